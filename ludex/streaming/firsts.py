@@ -1,0 +1,32 @@
+"""Emitting a key exactly once, when it is first complete."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str], parts: Sequence[str]) -> DataFrame:
+    """Each key with the lowest value of each of its ``parts``, in the batch that brings the last part.
+
+    A row leaves null the parts it does not bring. With one part this is deduplication, and with two
+    a join of two streams. Unlike ``dropDuplicates`` and stream-stream joins, an aggregate picks a
+    defined row, keeps one state row per key, and shrinks a hot key before the shuffle.
+
+    It needs the update output mode. A batch is recognised by its timestamp, which Spark records
+    and repeats on a replay.
+    """
+    batch_at = F.col("_batch_at")
+    seen = (
+        stream.withColumn("_batch_at", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(
+            *[F.min(part).alias(part) for part in parts],
+            F.array(*[F.min(F.when(F.col(part).isNotNull(), batch_at)) for part in parts]).alias("_first_at"),
+            F.max(batch_at).alias("_last_at"),
+        )
+    )
+    is_complete = reduce(and_, [F.col(part).isNotNull() for part in parts])
+    return seen.where(is_complete & F.array_contains("_first_at", F.col("_last_at"))).select(*keys, *parts)

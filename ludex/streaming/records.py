@@ -1,0 +1,80 @@
+"""Streams over records that arrive in the collection."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ludex.operators.ordering import OrderedGroups, highest, lowest
+from ludex.operators.skew import crowded_keys
+from ludex.plans.upsert import CurrentCatalog
+from ludex.schemas import BOOLEAN, DOCUMENT, DOUBLE, PRICE_PAID, TEXT, TIME, struct
+from ludex.scratch import materialize
+from ludex.session import run_together
+from ludex.sources import folders
+from ludex.sources.keyed_tables import KeyedTables
+from ludex.streaming.runner import Inbox, batch_load
+
+_ALERT = struct(
+    record_id=TEXT, source_key=TEXT, scraped_at=TIME, old_price=DOUBLE, new_price=DOUBLE, all_time_low=BOOLEAN
+)
+_KNOWN_PRICES = struct(source_key=TEXT, scraped_at=TIME, price=DOUBLE, low=DOUBLE)
+
+
+def stream_catalog(spark: SparkSession, inbox: Inbox, catalog: CurrentCatalog) -> StreamingQuery:
+    """Merge arriving records into ``catalog``, in any order. A replayed batch finds nothing to change."""
+    return inbox.start(inbox.read(spark, DOCUMENT), lambda batch, batch_no: catalog.load(batch, batch_load(batch_no)))
+
+
+def stream_price_drops(spark: SparkSession, inbox: Inbox, output: str) -> StreamingQuery:
+    """Append an alert whenever a fresh record shows a title cheaper than its previous fresh record.
+
+    Records have to arrive in the order of their ids. One is fresh if it was scraped later than all
+    before it. Each title's latest and lowest price live in a table rather than in per-key state, so
+    that one title's share of a batch can be split over tasks.
+    """
+    price = F.col(PRICE_PAID)
+    prices = inbox.read(spark, DOCUMENT).select("record_id", "source_key", "scraped_at", price.alias("price"))
+    known = KeyedTables(spark, f"{output}/known_prices", {"prices": _KNOWN_PRICES}, ["source_key"])
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        fresh = materialize(_fresh_prices(batch, known.read("prices", before=batch_no)))
+        alerts = fresh.where(F.col("price") < F.col("old_price")).withColumns(
+            {"new_price": F.col("price"), "all_time_low": F.col("price") < F.col("old_low")}
+        )
+        latest = fresh.groupBy("source_key").agg(
+            F.max("scraped_at").alias("scraped_at"),
+            F.max_by("price", "scraped_at").alias("price"),
+            F.min(F.least("price", "old_low")).alias("low"),
+        )
+        append = partial(folders.append_rows, alerts.select(*_ALERT.names), f"{output}/alerts", batch_load(batch_no))
+        run_together(spark, [append, partial(known.upsert, {"prices": latest}, batch_no)])
+
+    return inbox.start(prices.dropna(), store)
+
+
+def read_price_drops(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that ``stream_price_drops`` has raised."""
+    return folders.read_loads(spark, f"{output}/alerts", _ALERT)
+
+
+def _fresh_prices(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """A batch's fresh records, each with the latest and the lowest fresh price before it.
+
+    What is known of a title has no ``record_id`` and so sorts ahead of the title's new records.
+    """
+    scraped_at = F.col("scraped_at")
+    remembered = known.join(batch.select("source_key").distinct(), "source_key", "left_semi")
+    timeline = remembered.unionByName(batch.withColumn("low", F.col("price")), allowMissingColumns=True)
+    is_fresh = F.col("newest").isNull() | (scraped_at > F.col("newest"))
+    compared = (
+        OrderedGroups.of(timeline, ["source_key"], ["record_id"], sliced=bool(crowded_keys(batch, ["source_key"])))
+        .looking_back(newest=highest(scraped_at))
+        .looking_back(
+            previous=highest(F.when(is_fresh, F.struct(scraped_at, "price"))),
+            old_low=lowest(F.when(is_fresh, F.col("low"))),
+        )
+    )
+    fresh = compared.rows.where(is_fresh & F.col("record_id").isNotNull())
+    return fresh.select(*batch.columns, F.col("previous.price").alias("old_price"), "old_low")
