@@ -4,3 +4,22 @@
 new place in the session's shared folder, and what it returns is read back from there. The ``*_sql``
 modules state the same results independently in DuckDB's SQL, for the tests to compare with.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("crawl", "catalog", "pages", "links", "cleaning", "files", "quality", "reports", "streams", "models", "steps")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all topic modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

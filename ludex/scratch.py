@@ -7,16 +7,30 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ludex.session import is_local
+from ludex.sources.folders import temporary_folder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the session's shared folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/ludex-{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _shared_folder(spark).rstrip('/')}/ludex-{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block the scratch data made in it, so no lazy result may outlive the block."""
+    with temporary_folder(spark, _shared_folder(spark), "ludex-run") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def _shared_folder(spark: SparkSession) -> str:

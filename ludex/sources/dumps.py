@@ -14,7 +14,7 @@ from operator import or_
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.expressions import bind, computed_once
@@ -41,6 +41,17 @@ _FEED_START = re.compile(_NEXT_ARRAY)
 _FEED_JOINT = re.compile(rf"{_GAP}(?:,{_GAP}(?=\{{)|\]{_NEXT_ARRAY})")
 
 
+def read_dump_files(spark: SparkSession, path: str, layout: str, crawl_id: int) -> DataFrame:
+    """The table of files for the dumps of one layout and crawl at ``path``, a file, folder or pattern."""
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.lit(crawl_id).cast("long").alias("crawl_id"),
+        F.lit(layout).alias("layout"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("value").alias("body"),
+    )
+
+
 def dump_records(files: DataFrame) -> DataFrame:
     """The records of all files, each read by its layout. Files of other layouts are ignored."""
     return jsonl_records(files).unionByName(csv_records(files)).unionByName(json_feed_records(files))

@@ -6,7 +6,8 @@ this relies on a file system that renames folders atomically.
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,17 +53,26 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a new random name in ``parent``, and remove that folder when the block ends."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a new folder, which becomes ``target`` only if ``write`` does not raise."""
     file_system, location = _locate(spark, target)
     if file_system.exists(location):
         raise FileExistsError(target)
-    draft = f"{file_system.makeQualified(location).getParent().toString()}/_draft-{uuid.uuid4().hex}"
-    try:
+    with temporary_folder(spark, file_system.makeQualified(location).getParent().toString(), "_draft") as draft:
         write(f"{draft}/content")
         rename(spark, f"{draft}/content", target)
-    finally:
-        file_system.delete(_locate(spark, draft)[1], True)
 
 
 def load_folder(folder: str, load: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ludex.scratch import cached
+from ludex.scratch import cached, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = {
@@ -44,7 +44,7 @@ class Inbox:
         """
 
         def store_once(batch: DataFrame, batch_no: int) -> None:
-            with cached(batch) as rows:
+            with scratch_scope(batch.sparkSession), cached(batch) as rows:
                 store(rows, batch_no)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
