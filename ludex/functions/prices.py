@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ludex.functions.expressions import first_label
+from ludex.functions.text import DIGITS
 
 # The currencies the store quotes, by their sign, and its label for titles that cost nothing.
 CURRENCY_SIGNS = {"₫": "VND", "€": "EUR", "$": "USD"}
@@ -17,7 +18,7 @@ def parse_price(text: Column, decimal_mark: str = ",") -> Column:
     """
     if decimal_mark not in (",", "."):
         raise ValueError(f"The decimal mark must be a comma or a dot, not {decimal_mark!r}")
-    figure = F.regexp_replace(text, f"[^0-9{decimal_mark}]+", "")
+    figure = F.regexp_replace(text, f"[^{DIGITS}{decimal_mark}]", "")
     return F.replace(figure, F.lit(decimal_mark), F.lit(".")).try_cast("double")
 
 

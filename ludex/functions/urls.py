@@ -1,18 +1,20 @@
 """Addresses, taken apart with patterns because ``parse_url`` rejects the stray ``%`` of real links."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ludex.functions.expressions import bind
-from ludex.functions.text import ASCII_WHITE_SPACE, empty_to_null, null_to_empty, strip
+from ludex.functions.text import ASCII_WHITE_SPACE, DIGITS, LETTERS, empty_to_null, null_to_empty, strip
 
-_SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
+_SCHEME = f"[{LETTERS}][{LETTERS}{DIGITS}+.-]*+:"
 _ORIGIN = rf"\A(?:{_SCHEME})?+(?://[^/?#]*+)?+"
 # Groups: origin, path, query with fragment.
 _PARTS = rf"(?s)({_ORIGIN})([^?#]*+)(.*)"
 # Groups: scheme, slashes with user, host, everything after the host.
 _AUTHORITY = rf"(?s)\A({_SCHEME})?+(?:(//(?:[^/?#]*@)?)(\[[^\]/?#]*+\]|[^:/?#]*+))?(.*)"
-_LOWER_CASE_ORIGIN = r"\A[a-z]++://[a-z0-9.:-]*+(?:/|\z)"
+_LOWER_CASE_ORIGIN = rf"\Ahttps?://[{ascii_lowercase}{DIGITS}.:-]*+(?:/|\z)"
 
 
 def resolve_url(base: Column, href: Column) -> Column:
