@@ -36,7 +36,8 @@ def resolve_url(base: Column, href: Column) -> Column:
             .otherwise(bind(joined, _without_dot_segments))
         )
 
-    return bind(strip(null_to_empty(href), ASCII_WHITE_SPACE), resolve)
+    is_resolved = href.startswith("https://") & ~href.contains("/.") & (F.substring(href, -1, 1) > " ")
+    return F.when(is_resolved, href).otherwise(bind(strip(null_to_empty(href), ASCII_WHITE_SPACE), resolve))
 
 
 def _folder(url: Column, origin: Column) -> Column:

@@ -12,7 +12,8 @@ from ludex.models.supervised import TitleModel
 from ludex.schemas import LIST_PRICE
 
 FEATURE_BUCKETS = 512
-RIDGE = 0.1
+# Each weight is pulled towards zero as if by this many titles, so a small publisher counts for little.
+PRIOR_TITLES = 5
 # Beyond this the exponential of a predicted logarithm would be zero or infinite.
 _MAX_LOG_PRICE = 700.0
 
@@ -55,7 +56,8 @@ class PriceModel(TitleModel):
         reach = 1.5 * (high - low)
         fenced = logged.withColumn("target", _clamp(F.col("target"), low - reach, high + reach))
         hashing = FeatureHasher(inputCols=list(self.inputs()), outputCol="features", numFeatures=FEATURE_BUCKETS)
-        regression = LinearRegression(labelCol="target", regParam=RIDGE, solver="normal")
+        ridge = PRIOR_TITLES / examples.count()
+        regression = LinearRegression(labelCol="target", regParam=ridge, standardization=False, solver="normal")
         return PipelineModel([hashing, regression.fit(hashing.transform(fenced))])
 
     def prediction(self) -> Column:

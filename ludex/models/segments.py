@@ -24,7 +24,7 @@ def hardware_segments(records: DataFrame, n_segments: int = N_SEGMENTS) -> DataF
     started several times and the cheapest outcome wins.
     """
     titles = current_titles(records, values=("minimum_ram_gb", "minimum_rom_gb", "cleaned_cpu"))
-    points, n_titles = materialize_and_count(
+    points = materialize(
         titles.select(
             "source_key",
             F.log2(1 + F.col("minimum_ram_gb").cast("double")).alias("ram_level"),
@@ -32,10 +32,11 @@ def hardware_segments(records: DataFrame, n_segments: int = N_SEGMENTS) -> DataF
             cpu_level(F.col("cleaned_cpu")).alias("cpu_level"),
         )
     )
-    if not n_titles:
+    distinct, n_distinct = materialize_and_count(points.groupBy(*AXES).count().sortWithinPartitions(*AXES))
+    if n_distinct < 2:
         return points.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features")
-    weighted = vectors.transform(materialize(points.groupBy(*AXES).count().sortWithinPartitions(*AXES)))
+    weighted = vectors.transform(distinct)
     starts = [KMeans(k=n_segments, seed=seed, weightCol="count", predictionCol="segment") for seed in range(N_STARTS)]
     models = run_together(records.sparkSession, [partial(start.fit, weighted) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)

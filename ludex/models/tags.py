@@ -11,12 +11,13 @@ from ludex.models.supervised import TitleModel
 from ludex.schemas import TEXT
 
 WORD_BUCKETS = 2**15
+SMOOTHING = 0.1
 # The model has one weight per tag and bucket and goes to every executor, so many tags get fewer buckets.
 MAX_WEIGHTS = 2**24
 
 
 class TagModel(TitleModel):
-    """Naive Bayes over hashed words, which needs one pass over the titles and no vocabulary."""
+    """Complement naive Bayes over hashed words: one pass, no vocabulary, and fair to rare tags."""
 
     fields = ("game_tag", "name", "description")
     metric = "accuracy"
@@ -34,8 +35,8 @@ class TagModel(TitleModel):
     def fit(self, examples: DataFrame) -> PipelineModel:
         tags = StringIndexer(inputCol="label", outputCol="tag_no").fit(examples)
         buckets = max(1, min(WORD_BUCKETS, MAX_WEIGHTS // len(tags.labels)))
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True)
-        bayes = NaiveBayes(labelCol="tag_no", modelType="complement", probabilityCol="", rawPredictionCol="")
+        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
+        bayes = NaiveBayes(labelCol="tag_no", modelType="complement", smoothing=SMOOTHING)
         naming = IndexToString(inputCol="prediction", outputCol="tag", labels=tags.labels)
         return PipelineModel([hashing, bayes.fit(hashing.transform(tags.transform(examples))), naming])
 

@@ -45,11 +45,14 @@ _ENDED_BY_END = {
 }
 
 _IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_TEXT_ONLY = "|".join(
-    rf"{name}(?=[\s/>]){_IN_TAG}>.*?(?=</{name}[\s/>]|\Z)" for name in _RAW_TEXT + _ESCAPABLE_TEXT
+_TEXT_ONLY_NAMES = _RAW_TEXT + _ESCAPABLE_TEXT
+_TEXT_ONLY = "(?=[{}])(?:{})".format(
+    "".join(name[0] for name in _TEXT_ONLY_NAMES),
+    "|".join(rf"{name}(?=[\s/>]){_IN_TAG}>.*?(?=</{name}[\s/>]|\Z)" for name in _TEXT_ONLY_NAMES),
 )
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
 _MARKUP = re.compile(
-    rf"(?ais)(<(?:!--(?:-?>|.*?(?:--!?>|\Z))|{_TEXT_ONLY}|/?[a-z]{_IN_TAG}>?|[!?/][^>]*+>?))"
+    rf"(?ais)(<(?:/[a-z]++>|{_COMMENT}|{_TEXT_ONLY}|/?[a-z]{_IN_TAG}>?|[!?/][^>]*+>?))"
 )
 _TAG = re.compile(rf"(?ais)<(/?)([a-z][^\s/>]*+)({_IN_TAG})>(.*)")
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -79,13 +82,15 @@ class PageScanner:
     """
 
     def __init__(self, fields: Sequence[Field], rows: str | None = None):
-        self._steps, self._tags, self._fields, self._field_starts = [], {}, [], 0
-        for field in fields:
+        self._steps, self._tags, self._fields = [], {}, []
+        self._field_starts = self._field_ends = 0
+        for index, field in enumerate(fields):
             if field.take not in ("own_text", "leading_text", "all_text") and not field.take.startswith("@"):
                 raise ValueError(f"Unknown kind of value: {field.take!r}")
             (start, end), (outside_start, outside_end) = self._add(field.selector), self._add(field.outside)
             self._field_starts |= start | outside_start
-            self._fields.append((end, outside_end, field.take))
+            self._field_ends |= end
+            self._fields.append((index, end, outside_end, field.take))
         self._row_start, self._row_end = self._add(rows)
 
     def _add(self, selector: str | None) -> tuple[int, int]:
@@ -104,18 +109,17 @@ class PageScanner:
         records = [] if self._row_end else [[[] for _ in self._fields]]
         names = [""]
         frames = [(self._row_start or self._field_starts, 0, records[0] if records else None, (), ())]
-        pieces = _MARKUP.split(html)
+        pieces, known_tag = _MARKUP.split(html), self._tags.get
         for markup, text in zip(pieces[1::2], pieces[2::2]):
-            name, opens, fits, attributes, content = self._tags.get(markup) or self._read_tag(markup)
+            name, opens, implied_ends, fits, attributes, content = known_tag(markup) or self._read_tag(markup)
             if opens:
-                if name in _ENDED_BY_START:
-                    _end_element(names, frames, *_ENDED_BY_START[name])
-                if name in _BLOCKS and "p" in names:
-                    _end_element(names, frames, *_ENDED_BY_END["p"])
-                ready, matched, record, deep, _ = frames[-1]
+                for targets, stops in implied_ends:
+                    if not targets.isdisjoint(names):
+                        _end_element(names, frames, targets, stops)
+                ready, matched, record, deep, direct = frame = frames[-1]
                 if fits & ready:
-                    frame = self._enter(frames[-1], fits, attributes, records)
-                else:
+                    frame = self._enter(frame, fits, attributes, records)
+                elif direct is not deep:
                     frame = (ready, matched, record, deep, deep)
                 if name not in _VOID:
                     names.append(name)
@@ -127,7 +131,7 @@ class PageScanner:
             if text or content:
                 for values in frames[-1][4]:
                     values.append(content or unescape(text))
-        for index, (_, _, take) in enumerate(self._fields):
+        for index, _, _, take in self._fields:
             if take == "leading_text":
                 for record in records:
                     record[index] = [texts[0] for texts in record[index] if texts]
@@ -141,7 +145,7 @@ class PageScanner:
             ready, matched, record, deep = row_steps | self._field_starts, 0, [[] for _ in self._fields], ()
             records.append(record)
         hits, own = fits & ready, ()
-        for index, (end, outside_end, take) in enumerate(self._fields):
+        for index, end, outside_end, take in self._fields if hits & self._field_ends else ():
             if not hits & end or matched & outside_end:
                 continue
             if take == "own_text":
@@ -156,15 +160,18 @@ class PageScanner:
         return ready | hits << 1, matched | hits, record, deep, deep + own
 
     def _read_tag(self, markup: str) -> tuple:
-        """Name, whether it opens, the steps it fits, attributes, and the content of a text-only element."""
-        tag = (None, False, 0, {}, "")
+        """Name, whether it opens, what it ends, the steps it fits, attributes, and a text-only element's content."""
+        tag = (None, False, (), 0, {}, "")
         if parts := _TAG.match(markup):
-            name, attributes = parts[2].lower(), {}
-            for attribute, *value in _ATTRIBUTE.findall(parts[3]):
-                attributes.setdefault(attribute.lower(), _ENTITY.sub(_decode_in_attribute, "".join(value)))
-            marks = {f".{word}" for word in attributes.get("class", "").split()} | {f"#{attributes.get('id', '')}"}
-            fits = sum(1 << bit for bit, (of, needs) in enumerate(self._steps) if of in (name, "*") and needs <= marks)
-            tag = (name, not parts[1], fits, attributes, parts[4] if name in _RAW_TEXT else unescape(parts[4]))
+            slash, name, inside, content = parts.groups()
+            name = name.lower()
+            steps = [(bit, needs) for bit, (of, needs) in enumerate(self._steps) if of == name or of == "*"]
+            attributes = _attributes(inside) if steps else {}
+            marks = {f"#{attributes.get('id', '')}", *(f".{word}" for word in attributes.get("class", "").split())}
+            fits = sum(1 << bit for bit, needs in steps if needs <= marks)
+            implied_ends = [_ENDED_BY_START[name]] if name in _ENDED_BY_START else []
+            implied_ends += [_ENDED_BY_END["p"]] if name in _BLOCKS else []
+            tag = (name, not slash, implied_ends, fits, attributes, content if name in _RAW_TEXT else unescape(content))
         if len(self._tags) >= _TAG_CACHE_ENTRIES:
             self._tags.clear()
         if len(markup) <= _TAG_CACHE_LENGTH:
@@ -172,6 +179,12 @@ class PageScanner:
         return tag
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """The attributes in a tag's text; of a repeated one the first counts."""
+    written = reversed(_ATTRIBUTE.findall(text))
+    return {name.lower(): _ENTITY.sub(_decode_in_attribute, "".join(value)) for name, *value in written}
+
+
 def _decode_in_attribute(entity: re.Match) -> str:
     """Only whole entity names count in an attribute, so ``?a=1&copy=2`` stays a query."""
     return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]

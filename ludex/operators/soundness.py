@@ -1,7 +1,7 @@
 """Telling the games that can be trusted from the debris of reruns and key clashes.
 
 The four tables are stacked and grouped rather than joined, so a key that is repeated in several of
-them never multiplies rows.
+them never multiplies rows. Copies of a row count as one throughout.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,37 +14,40 @@ from ludex.operators.skew import crowded_keys, salted_join
 from ludex.schemas import CATALOG_KEYS, CATALOG_TABLES, CATALOG_VALUES
 
 
-def collapsed_rows(tables: Tables) -> DataFrame:
-    """The distinct rows of all four tables, each with its ``table_name``."""
-    return stack(tables[name].withColumn("table_name", F.lit(name)) for name in CATALOG_TABLES).distinct()
+def _all_alike(row: Column | str) -> Column:
+    """Whether a group's rows are copies of one; null if it has none. Cheaper than counting distinct rows."""
+    return F.min(row) == F.max(row)
 
 
 def judge_games(tables: Tables) -> DataFrame:
     """One row per non-null ``game_id``, with the ``reason`` to distrust it, or else with its values."""
+    companies = tables["game_companies"]
     sole_owners = (
-        tables["game_companies"]
-        .dropna(subset="publisher_id")
-        .distinct()
+        companies.dropna(subset="publisher_id")
         .groupBy("publisher_id")
-        .agg(F.max("game_id").alias("game_id"), (F.count("*") == 1).alias("is_sole_owner"))
+        .agg(F.max("game_id").alias("game_id"), _all_alike(F.struct(*companies.columns)).alias("is_sole_owner"))
         .where("is_sole_owner")
         .drop("publisher_id")
     )
-    evidence = stack([collapsed_rows(tables), sole_owners]).dropna(subset="game_id")
-    values = [F.max(name).alias(name) for name in ("publisher_id", *CATALOG_VALUES)]
-    return evidence.groupBy("game_id").agg(*values, _fault().alias("reason"))
-
-
-def _fault() -> Column:
-    rows_per_table = [F.count_if(F.col("table_name") == name) for name in CATALOG_TABLES]
-    return first_label(
+    packed = [
+        tables[name].select("game_id", F.struct(*schema.names[1:]).alias(name))
+        for name, schema in CATALOG_TABLES.items()
+    ]
+    fault = first_label(
         {
-            "conflicting_rows": F.greatest(*rows_per_table) > 1,
-            "missing_rows": F.least(*rows_per_table) == 0,
-            "null_publisher_id": F.count("publisher_id") == 0,
+            "conflicting_rows": ~F.least(*map(_all_alike, CATALOG_TABLES)),
+            "missing_rows": F.least(*map(F.count, CATALOG_TABLES)) == 0,
+            "null_publisher_id": F.count("game_companies.publisher_id") == 0,
             "shared_publisher_id": F.count("is_sole_owner") == 0,
         }
     )
+    return (
+        stack([*packed, sole_owners])
+        .dropna(subset="game_id")
+        .groupBy("game_id")
+        .agg(*[F.max(name).alias(name) for name in CATALOG_TABLES], fault.alias("reason"))
+        .select("game_id", *[f"{name}.*" for name in CATALOG_TABLES], "reason")
+    )
 
 
 def sound_games(tables: Tables) -> DataFrame:
@@ -53,9 +56,10 @@ def sound_games(tables: Tables) -> DataFrame:
 
 
 def unsound_rows(tables: Tables, judged: DataFrame) -> DataFrame:
-    """The collapsed rows that belong to no sound game of ``judged``, each with a ``reason``."""
-    rows, has_key = collapsed_rows(tables), F.col("game_id").isNotNull()
-    crowded = crowded_keys(stack(table.select("game_id") for table in tables.values()), ["game_id"])
+    """The distinct rows that belong to no sound game of ``judged``, with ``table_name`` and ``reason``."""
+    rows = stack(tables[name].withColumn("table_name", F.lit(name)) for name in CATALOG_TABLES)
+    has_key = F.col("game_id").isNotNull()
+    keyed, keyless = rows.where(has_key), rows.where(~has_key).withColumn("reason", F.lit("null_game_id"))
     faults = rejected(judged).select("game_id", "reason")
-    keyless = rows.where(~has_key).withColumn("reason", F.lit("null_game_id"))
-    return salted_join(rows.where(has_key), faults, ["game_id"], "inner", crowded).unionByName(keyless)
+    faulty = salted_join(keyed.distinct(), faults, ["game_id"], "inner", crowded_keys(keyed, ["game_id"]))
+    return faulty.unionByName(keyless.distinct())

@@ -30,7 +30,7 @@ def detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``row_id`` and ``columns`` of each logged row, once however often it was delivered."""
-    return read_table(spark, data_dir, "listing_rows").select("row_id", *columns).distinct()
+    return spread(read_table(spark, data_dir, "listing_rows"), "row_id").select("row_id", *columns).distinct()
 
 
 def listing_links(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

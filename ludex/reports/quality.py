@@ -13,7 +13,7 @@ from ludex.operators.links import REQUEST_KEY, first_sightings
 from ludex.operators.routing import LISTING, PageRouter
 from ludex.operators.skew import first_per_key, fits_broadcast, look_up
 from ludex.operators.storefront import DETAIL_VALUES, detail_values
-from ludex.plans.crawl import LINK_ORDER, CrawlScope, first_details, listed_links
+from ludex.plans.crawl import LINK_ORDER, CrawlScope, first_details, join_by_request, listed_links
 from ludex.schemas import PRICE_FIELDS, RECORD_FIELDS, TEXT
 from ludex.sources import dumps
 
@@ -37,7 +37,7 @@ def crawl_funnel(pages: DataFrame, scope: CrawlScope) -> DataFrame:
     details = first_details(pages, scope.router, tuple(REQUIRED_FIELDS))
     answered = F.col("followed") & F.col("page_id").isNotNull()
     steps = (
-        screen_records(with_prices(addresses.join(details, list(REQUEST_KEY), "left")))
+        screen_records(with_prices(join_by_request(addresses, details, "left")))
         .groupBy("crawl_id")
         .agg(
             F.sum("n_sightings").alias("n_links"),

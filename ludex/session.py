@@ -1,7 +1,8 @@
 """A Spark session for the command line, and the library's own session settings."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -15,12 +16,31 @@ MAX_GROUP_ROWS = "spark.ludex.maxGroupRows"
 _DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 64 * 1024 * 1024, MAX_GROUP_ROWS: 100_000}
 
 _MAX_CONCURRENT_ACTIONS = 8
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Loads and micro-batches repeat their plans, which together outgrow the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(app_name: str = "ludex", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session; master, memory and the shared folder come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    """Start or join a session; master, memory and the shared folder come from ``spark-submit`` or ``settings``."""
+    return SparkSession.builder.appName(app_name).config(map=_SESSION_SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those ``settings`` on which the session has made no choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:

@@ -59,7 +59,8 @@ MAX_CSV_RECORDS_PER_FILE = 200_000
 MAX_FEED_FILE_CHARACTERS = 16_000_000
 
 _CSV_SCHEMA = StructType([RECORD[name] for name in CSV_FIELD_ORDER])
-_CSV_DIALECT = {"multiLine": "true", "escape": '"', "lineSep": CRLF}
+# The reader's second escape character cannot be turned off; by default it is NUL, which text may hold.
+_CSV_DIALECT = {"multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": "\uffff", "lineSep": CRLF}
 
 
 def _json_object() -> Column:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludex.scratch import scratch_folder
+from ludex.session import default_settings
 from ludex.sources import folders
 from ludex.streaming.runner import Inbox
 
 DELIVERIES = 3
 
 _BORDER_SAMPLE = 1000
+_PARALLELISM_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 StartJob = Callable[[Inbox], StreamingQuery]
 
@@ -45,6 +47,10 @@ def _delivery_no(rows: DataFrame, order: str, deliveries: int) -> Column:
 
 def _deliver(spark: SparkSession, root: str, start: StartJob) -> None:
     inbox = Inbox(f"{root}/inbox", f"{root}/checkpoint")
-    for name in sorted(folders.list_names(spark, f"{root}/waiting"), key=lambda name: int(name.split("=")[1])):
-        folders.rename(spark, f"{root}/waiting/{name}", f"{inbox.folder}/{name}")
-        start(inbox).awaitTermination()
+    waiting = sorted(folders.list_names(spark, f"{root}/waiting"), key=lambda name: int(name.split("=")[1]))
+    # The checkpoint ends with this run, so state and listings can be sized for today's cores.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, dict.fromkeys(_PARALLELISM_SETTINGS, cores)):
+        for name in waiting:
+            folders.rename(spark, f"{root}/waiting/{name}", f"{inbox.folder}/{name}")
+            start(inbox).awaitTermination()

@@ -1,7 +1,6 @@
 """Reading a watched folder and running a stream over it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ludex.scratch import cached, scratch_scope
+from ludex.session import default_settings
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# No job may forget a key, so state is kept off the heap.
 _ON_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -49,23 +51,10 @@ class Inbox:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = results.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        with _state_on_disk(results.sparkSession):
+        with default_settings(results.sparkSession, _ON_DISK_STATE):
             return writer.trigger(**trigger).foreachBatch(store_once).start()
 
 
 def batch_load(batch_no: int) -> str:
     """The load name under which a batch is appended to an output, and so appended only once."""
     return f"batch-{batch_no}"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state off the heap, as no job may forget a key, unless the session has made its own choice."""
-    unset = [name for name in _ON_DISK_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _ON_DISK_STATE[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -54,6 +55,32 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def finished_queries():
+    return {}
+
+
+@pytest.fixture
+def result(request, spark, data_dir, finished_queries):
+    """What the test's ``query`` gives for ``data_dir``, as an Arrow table.
+
+    Small queries mostly wait, so the first case of a test runs the queries of all its cases side by side.
+    """
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    def kind(item):
+        return item.function, item.callspec.params["data_dir"]
+
+    if request.node not in finished_queries:
+        with ThreadPoolExecutor(6) as pool:
+            for item in request.session.items:
+                if "result" in item.fixturenames and kind(item) == kind(request.node):
+                    finished_queries[item] = pool.submit(run, item.callspec.params["query"])
+    return finished_queries.pop(request.node).result()
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make operators treat every lookup table as too large and every group of a few rows as crowded."""

@@ -89,3 +89,11 @@ def document(number: int, **changes) -> dict:
 
 def documents(spark, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(DOCUMENT)), DOCUMENT)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed at some step."""
+
+
+def stop(*_):
+    raise Stopped

@@ -194,22 +194,20 @@ EXPECTED = {
 SIZE_AWARE = (crawl.resume_crawl, quality.crawl_funnel, reports.tag_pairs, streams.stream_join_listing_detail)
 
 
-def _check(spark, data_dir, query):
-    result, expected = query(spark, data_dir), EXPECTED[query](data_dir)
-    assert_same_rows(result, pick(expected, result.columns))
-    return len(expected)
-
-
 @pytest.mark.parametrize("query", EXPECTED)
-def test_result(spark, data_dir, query):
-    assert _check(spark, data_dir, query) > 0
+def test_result(result, data_dir, query):
+    assert_same_rows(result, pick(EXPECTED[query](data_dir), result.column_names))
+    assert result.num_rows > 0
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_result_for_empty_tables(spark, empty_dir, query):
-    assert _check(spark, empty_dir, query) == 0
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
+def test_result_for_empty_tables(result, data_dir, query):
+    assert result.num_rows == 0
 
 
+@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("query", SIZE_AWARE)
-def test_result_by_the_strategies_for_huge_inputs(spark, awkward_dir, as_if_huge, query):
-    _check(spark, awkward_dir, query)
+@pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
+def test_result_by_the_strategies_for_huge_inputs(result, data_dir, query):
+    assert_same_rows(result, pick(EXPECTED[query](data_dir), result.column_names))
