@@ -68,10 +68,7 @@ class TitleModel(ABC):
         def write_results(draft: str) -> None:
             predictions.write.parquet(f"{draft}/predictions")
             stored = self._spark.read.schema(predictions.schema).parquet(f"{draft}/predictions")
-            test = stored.where(F.col("split") == TEST)
-            scores = self.evaluate(stored.where(in_train), test) if model and not test.isEmpty() else (None, None)
-            columns = [F.lit(value).cast(to.dataType).alias(to.name) for value, to in zip((self.metric, *scores), _REPORT)]
-            self._spark.range(1, numPartitions=1).select(*columns).write.json(f"{draft}/report")
+            self._measure(stored, is_trained=bool(model)).write.json(f"{draft}/report")
 
         def write(draft: str) -> None:
             saving = [partial(model.save, f"{draft}/model")] if model else []
@@ -89,6 +86,12 @@ class TitleModel(ABC):
         """The held-out ``metric`` of the ``model`` beside that of the ``baseline``."""
         return self._spark.read.schema(_REPORT).json(f"{self._folder}/report")
 
+    def _measure(self, predictions: DataFrame, is_trained: bool) -> DataFrame:
+        train, test = (predictions.where(F.col("split") == split) for split in (TRAIN, TEST))
+        scores = self.evaluate(train, test) if is_trained and not test.isEmpty() else (None, None)
+        values = [F.lit(self.metric), *(F.lit(score).cast(DOUBLE) for score in scores)]
+        return self._spark.range(1, numPartitions=1).select(*values).toDF(*_REPORT.names)
+
     def _titles(self, records: DataFrame) -> DataFrame:
         return newest_records(records, *self.fields).withColumns(self.inputs())
 

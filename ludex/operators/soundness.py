@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.expressions import first_label
-from ludex.operators.constraints import Tables, stack
 from ludex.operators.gates import accepted, rejected
 from ludex.operators.skew import crowded_keys, salted_join
+from ludex.operators.tables import Tables, stack
 from ludex.schemas import CATALOG_KEYS, CATALOG_TABLES, CATALOG_VALUES
 
 

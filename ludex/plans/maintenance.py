@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from ludex.functions.expressions import first_label
 from ludex.operators.cleaning import clean_values, short_keyed_rows
-from ludex.operators.constraints import Tables, split_tables, stack
 from ludex.operators.gates import accepted
 from ludex.operators.soundness import judge_games, unsound_rows
-from ludex.schemas import CATALOG_KEYS, CATALOG_TABLES, TEXT, struct
-from ludex.scratch import materialize
+from ludex.operators.tables import Tables, split_tables, stack
+from ludex.schemas import CATALOG_KEYS, CATALOG_TABLES, PARENT_TABLE, TEXT, struct
+from ludex.scratch import materialize, scratch_scope
 from ludex.sources import folders
 from ludex.sources.catalog import publish_checked
 
@@ -29,9 +29,9 @@ class GrowingCatalog:
 
     def tables(self) -> dict[str, DataFrame]:
         """The four tables with the rows of all loads."""
-        if not folders.list_names(self._spark, self._root):
-            return {name: folders.no_rows(self._spark, schema) for name, schema in CATALOG_TABLES.items()}
         loads = [f"{self._root}/{name}" for name in folders.list_names(self._spark, self._root)]
+        if not loads:
+            return {name: folders.no_rows(self._spark, schema) for name, schema in CATALOG_TABLES.items()}
         return {
             name: self._spark.read.schema(schema).parquet(*[f"{load}/{name}" for load in loads])
             for name, schema in CATALOG_TABLES.items()
@@ -54,7 +54,8 @@ class GrowingCatalog:
             logs = {APPENDED: judged.where(is_new).select(*_OUTCOME.names), QUARANTINE: judged.where(~is_new)}
             folders.write_tables(split_tables(judged.where(is_new)) | logs, draft)
 
-        folders.append_load(self._spark, self._root, write, load)
+        with scratch_scope(self._spark):
+            folders.append_load(self._spark, self._root, write, load)
         logs = {APPENDED: _OUTCOME, QUARANTINE: _OUTCOME}
         return stack(folders.read_tables(self._spark, folders.load_folder(self._root, load), logs).values())
 
@@ -89,5 +90,6 @@ def _with_outcome(candidates: DataFrame, existing: Tables) -> DataFrame:
 
 def repair_tables(tables: Tables, target: str) -> None:
     """Publish the sound games' four tables and a ``quarantine`` of all other rows at ``target``."""
-    judged = materialize(judge_games(tables))
-    publish_checked(split_tables(accepted(judged)) | {QUARANTINE: unsound_rows(tables, judged)}, target)
+    with scratch_scope(tables[PARENT_TABLE].sparkSession):
+        judged = materialize(judge_games(tables))
+        publish_checked(split_tables(accepted(judged)) | {QUARANTINE: unsound_rows(tables, judged)}, target)

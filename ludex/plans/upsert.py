@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ludex.functions.keys import stable_key
 from ludex.operators.cleaning import DEFAULT_RULES, CleaningRules
-from ludex.operators.constraints import join_tables, split_tables
 from ludex.operators.gates import rejected
+from ludex.operators.tables import join_tables, split_tables
 from ludex.operators.titles import current_titles
-from ludex.schemas import CATALOG_TABLES, TEXT, TIME, struct
-from ludex.scratch import materialize_and_count, scratch_folder
+from ludex.schemas import CATALOG_TABLES, REJECTED_DOCUMENT, TEXT, TIME, struct
+from ludex.scratch import materialize_and_count, scratch_folder, scratch_scope
 from ludex.session import run_together
 from ludex.sources import folders
 from ludex.sources.catalog import SOURCES_TABLE, check_written_keys
@@ -32,7 +32,7 @@ class CurrentCatalog:
         schemas = CATALOG_TABLES | {SOURCES_TABLE: _TITLE_SOURCES}
         self._tables = KeyedTables(spark, f"{root}/tables", schemas, ["game_id"])
         self._spark, self._rules = spark, rules
-        self.set_aside = f"{root}/set_aside"
+        self._set_aside_folder = f"{root}/set_aside"
 
     def tables(self) -> dict[str, DataFrame]:
         """The four tables as of the last finished load."""
@@ -42,13 +42,20 @@ class CurrentCatalog:
         """One wide row per title, with its winning ``record_id`` and when it was first and last seen."""
         return join_tables({SOURCES_TABLE: self._tables.read(SOURCES_TABLE)} | self.tables())
 
-    def load(self, records: DataFrame, load: str) -> None:
-        """Merge raw records in, and set aside those that cannot count, with a reason, under the name ``load``."""
+    def load(self, records: DataFrame) -> None:
+        """Merge raw records in, and set aside those that cannot count."""
+        with scratch_scope(self._spark):
+            run_together(self._spark, [partial(self._merge, records), partial(self._set_aside_unfit, records)])
+
+    def set_aside(self) -> DataFrame:
+        """The records that lack an address or fail cleaning, each once and with its ``reason``."""
+        return folders.read_loads(self._spark, self._set_aside_folder, REJECTED_DOCUMENT)
+
+    def _set_aside_unfit(self, records: DataFrame) -> None:
         reason = F.coalesce(F.when(F.col("source_key").isNull(), "no_source_key"), self._rules.drop_reason())
         unfit = rejected(records.withColumn("reason", reason))
-        run_together(
-            self._spark, [partial(self._merge, records), partial(folders.append_rows, unfit, self.set_aside, load)]
-        )
+        new = unfit.join(self.set_aside().select("record_id"), "record_id", "left_anti")
+        folders.append_rows(new, self._set_aside_folder)
 
     def _merge(self, records: DataFrame) -> None:
         """Write the titles that change. Of the stored catalog only the narrow sources table is read."""
@@ -76,17 +83,14 @@ def _recency() -> Column:
     return F.struct("last_seen_at", "record_id")
 
 
-def crawl_by_crawl(records: DataFrame) -> dict[int, DataFrame]:
-    """The records of each crawl. One pass sorts them into folders, so no crawl rescans the others."""
-    spark = records.sparkSession
-    folder = scratch_folder(spark, "crawls")
-    records.write.partitionBy("crawl_id").parquet(folder)
-    stored = spark.read.schema(records.schema).parquet(folder).select(*records.columns)
-    crawl_ids = sorted(int(name.removeprefix("crawl_id=")) for name in folders.list_names(spark, folder))
-    return {crawl_id: stored.where(F.col("crawl_id") == crawl_id) for crawl_id in crawl_ids}
-
-
 def upsert_crawls(records: DataFrame, catalog: CurrentCatalog) -> None:
-    """Load the records one crawl at a time; every finished load leaves a valid catalog."""
-    for crawl_id, of_crawl in crawl_by_crawl(records).items():
-        catalog.load(of_crawl, f"crawl-{crawl_id}")
+    """Load the records one crawl at a time; every finished load leaves a valid catalog.
+
+    One pass first sorts them into a folder per crawl, so that no load rescans the other crawls.
+    """
+    spark = records.sparkSession
+    with scratch_scope(spark):
+        folder = scratch_folder(spark, "crawls")
+        records.write.partitionBy("crawl_id").parquet(folder)
+        for crawl in folders.list_names(spark, folder):
+            catalog.load(spark.read.schema(records.schema).option("basePath", folder).parquet(f"{folder}/{crawl}"))

@@ -31,7 +31,8 @@ def parse_prices_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpu_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's processor requirement, cleaned and reduced to one of four tiers."""
-    texts = records(spark, data_dir).select("record_id", hardware.clean_cpu_text(F.col("minimum_cpu")).alias("cpu_text"))
+    cpu_text = hardware.clean_cpu_text(F.col("minimum_cpu"))
+    texts = records(spark, data_dir).select("record_id", cpu_text.alias("cpu_text"))
     return texts.withColumn("cleaned_cpu", hardware.cpu_tier(F.col("cpu_text")))
 
 

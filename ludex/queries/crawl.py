@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.operators.tables import stack
 from ludex.plans import crawl
-from ludex.plans.crawl import CrawlScope
+from ludex.plans.crawl import CrawlScope, ScrapeRules
 from ludex.queries.inputs import records, stored_pages
 from ludex.schemas import LIST_PRICE, REJECTED_DOCUMENT
 from ludex.scratch import scratch_folder
@@ -20,6 +21,13 @@ def pages_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.collection.read(spark).drop("record_id", "scraped_at")
 
 
+def scrape_with_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the stored pages, with those of moved titles won back by following redirects."""
+    rules = ScrapeRules(follow_redirects=True)
+    documents = crawl.scrape(stored_pages(spark, data_dir), CrawlScope.read(spark, data_dir), rules)
+    return documents.drop("record_id", "scraped_at")
+
+
 def join_listing_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link that a crawl follows, with the stored detail page it leads to, if any."""
     return crawl.match_detail_pages(stored_pages(spark, data_dir), CrawlScope.read(spark, data_dir))
@@ -36,5 +44,6 @@ def route_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "admission")
     collection, quarantine = Collection(f"{root}/collection"), f"{root}/quarantine"
     crawl.admit_records(records(spark, data_dir), collection, quarantine)
-    stored = read_loads(spark, quarantine, REJECTED_DOCUMENT).unionByName(collection.read(spark), allowMissingColumns=True)
-    return stored.select("record_id", F.col("reason").isNull().alias("accepted"), "reason", "review_summary", LIST_PRICE)
+    stored = stack([collection.read(spark), read_loads(spark, quarantine, REJECTED_DOCUMENT)])
+    is_accepted = F.col("reason").isNull().alias("accepted")
+    return stored.select("record_id", is_accepted, "reason", "review_summary", LIST_PRICE)

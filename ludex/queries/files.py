@@ -18,14 +18,14 @@ from ludex.sources.tables import read_table
 def sink_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the records to JSON Lines files, crawl by crawl; returns what is read back."""
     folder = scratch_folder(spark, "jsonl")
-    record_files.append_each_crawl(records(spark, data_dir), folder, record_files.append_jsonl)
+    record_files.append_jsonl(records(spark, data_dir), folder, record_files.crawl_load())
     return record_files.read_jsonl(spark, folder)
 
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the records to headerless CSV files, crawl by crawl; returns what is read back."""
     folder = scratch_folder(spark, "csv")
-    record_files.append_each_crawl(records(spark, data_dir), folder, record_files.append_csv)
+    record_files.append_csv(records(spark, data_dir), folder, record_files.crawl_load())
     return record_files.read_csv(spark, folder)
 
 

@@ -8,7 +8,7 @@ from ludex.operators import routing
 from ludex.operators.extraction import extract
 from ludex.operators.markup import Field
 from ludex.operators.storefront import OVERVIEW_VALUES, REQUIREMENT_VALUES, all_credits, detail_values, listing_values
-from ludex.queries.inputs import detail_pages, listing_pages, page_router, stored_pages
+from ludex.queries.inputs import detail_pages, listing_pages, page_router
 from ludex.sources.tables import read_table, spread
 
 ARTICLE_MARKUP = {

@@ -37,6 +37,11 @@ def reconcile_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_outputs(dump_files(spark, data_dir), records(spark, data_dir))
 
 
+def damaged_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump files that hold unreadable records or lack a proper end, with where the damage starts."""
+    return quality.damaged_dumps(dump_files(spark, data_dir))
+
+
 def dump_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types that the JSON Lines dumps really have."""
     return quality.schema_drift(dump_files(spark, data_dir))

@@ -48,7 +48,8 @@ def listed_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's best-seller rank per chart and crawl, and how far it moved since the crawl before."""
-    return charts.chart_rank_moves(read_table(spark, data_dir, "listing_rows"), read_table(spark, data_dir, "crawl_runs"))
+    listing_rows = read_table(spark, data_dir, "listing_rows")
+    return charts.chart_rank_moves(listing_rows, read_table(spark, data_dir, "crawl_runs"))
 
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ludex.functions import dates, hardware, prices, reviews, text
 from ludex.operators import gates
 from ludex.operators.cleaning import DEFAULT_RULES, TEXT_FIELDS, catalog_rows, clean_values
-from ludex.operators.constraints import split_tables, stack
 from ludex.operators.extraction import extract
 from ludex.operators.storefront import DETAIL_MARKUP, detail_values, listing_values
+from ludex.operators.tables import split_tables, stack
 from ludex.plans.crawl import CrawlScope, candidate_documents, scrape
 from ludex.queries import inputs
 from ludex.queries.inputs import records
@@ -172,12 +172,13 @@ def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
         "csv_feed": record_files.read_csv_feed(spark, outputs.csv_feed),
         "json_feed": record_files.read_json_feed(spark, outputs.json_feed),
     }
-    return stack(rows.agg(F.lit(name).alias("output"), F.count("*").alias("n_records")) for name, rows in stored.items())
+    n_records = F.count("*").alias("n_records")
+    return stack(rows.agg(F.lit(name).alias("output"), n_records) for name, rows in stored.items())
 
 
 def strip_special_chars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's four text fields with only ASCII letters, digits and white space left."""
-    return _per_record(spark, data_dir, **{field: DEFAULT_RULES.clean_text(field) for field in TEXT_FIELDS})
+    return clean_values(records(spark, data_dir)).select("record_id", *TEXT_FIELDS)
 
 
 def clean_cpu_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +198,8 @@ def parse_release_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_release_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each release text beside the catalog's form of it."""
-    return _per_record(spark, data_dir, "release_date", catalog_date=dates.format_release_date(DEFAULT_RULES.released_on()))
+    formatted = dates.format_release_date(DEFAULT_RULES.released_on())
+    return _per_record(spark, data_dir, "release_date", catalog_date=formatted)
 
 
 def parse_size_gb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +266,7 @@ def _from_details(spark: SparkSession, data_dir: str, *values: str) -> DataFrame
 
 
 def _per_record(spark: SparkSession, data_dir: str, *fields: str, **derived: Column) -> DataFrame:
-    return records(spark, data_dir).select("record_id", *fields, *[value.alias(name) for name, value in derived.items()])
+    return records(spark, data_dir).select("record_id", *fields).withColumns(derived)
 
 
 def _cleaned_where(spark: SparkSession, data_dir: str, condition: Column, value: str) -> DataFrame:

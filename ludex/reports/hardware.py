@@ -47,8 +47,8 @@ def playable_titles(requirements: DataFrame) -> DataFrame:
     )
 
     def add_if_it_runs(n_titles: Column, need: Column) -> Column:
-        runs = F.least(*[F.coalesce(need[part] <= F.col(part), F.lit(False)) for part in ("level", "ram_gb", "disk_gb")])
-        return n_titles + F.when(runs, need["count"]).otherwise(0)
+        cpu, ram, disk = (need[part] <= F.col(part) for part in ("level", "ram_gb", "disk_gb"))
+        return n_titles + F.when(cpu & ram & disk, need["count"]).otherwise(0)
 
     counted = machines.withColumn("n_titles", F.aggregate("classes", F.lit(0).cast("long"), add_if_it_runs))
     return counted.select("cpu", "ram_gb", "disk_gb", "n_titles", F.try_divide("n_titles", "n_all").alias("share"))

@@ -59,7 +59,8 @@ def crawl_diff(records: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     )
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    differing = [F.when((change == "changed") & ~old[name].eqNullSafe(new[name]), name) for name in sorted(RECORD_FIELDS)]
+    in_both = old.isNotNull() & new.isNotNull()
+    differing = [F.when(in_both & ~old[name].eqNullSafe(new[name]), name) for name in sorted(RECORD_FIELDS)]
     described = {"change": change, "changed_fields": F.array_compact(F.array(*differing))}
     return compared.where(~old.eqNullSafe(new)).withColumns(described).drop("old", "new")
 

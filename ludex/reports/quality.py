@@ -95,7 +95,8 @@ def publisher_mixups(detail_pages: DataFrame) -> DataFrame:
 
 def profile_record_fields(records: DataFrame) -> DataFrame:
     """Per crawl and record field: nulls, empty texts, exact distinct values and the longest value."""
-    values = records.unpivot("crawl_id", [F.col(name).cast("string").alias(name) for name in RECORD_FIELDS], "field", "value")
+    as_texts = [F.col(name).cast("string").alias(name) for name in RECORD_FIELDS]
+    values = records.unpivot("crawl_id", as_texts, "field", "value")
     length = F.when(~F.col("field").isin(*PRICE_FIELDS), F.length("value"))
     distinct = values.groupBy("crawl_id", "field", fingerprint(F.col("value")).alias("value")).agg(
         F.count("*").alias("n"), F.max(length).alias("length")
@@ -125,6 +126,21 @@ def reconcile_outputs(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def damaged_dumps(files: DataFrame) -> DataFrame:
+    """The dump files with anything unreadable: their records by status, and where the damage starts."""
+    status = F.col("status")
+    per_file = (
+        dumps.dump_records(files)
+        .groupBy("file_id", "crawl_id", "layout")
+        .agg(
+            *[F.count_if(status == name).alias(f"n_{name}") for name in dumps.RECORD_STATUSES],
+            F.bool_or(status == dumps.UNFINISHED).alias("unfinished"),
+            F.min(F.when(status != dumps.OK, F.col("position"))).alias("first_damage"),
+        )
+    )
+    return per_file.dropna(subset="first_damage")
+
+
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per crawl: each key and value type that occurs in the JSON Lines files, and in how many lines and files."""
     members = F.map_entries(marked_object(F.col("text"), MapType(TEXT, TEXT)))

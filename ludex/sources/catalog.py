@@ -4,7 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludex.operators.constraints import join_tables, require_valid_keys, split_tables
+from ludex.operators.constraints import require_valid_keys
+from ludex.operators.tables import join_tables, split_tables
 from ludex.schemas import CATALOG_TABLES, LONG, TEXT, struct
 from ludex.scratch import cached
 from ludex.sources import folders

@@ -4,20 +4,23 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
-from functools import partial
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from ludex.functions.text import null_to_empty
-from ludex.operators.constraints import KeyViolation, Tables, require_valid_keys
-from ludex.schemas import CATALOG_KEYS, CATALOG_TABLES, CHILD_TABLES, PARENT_TABLE, PRIMARY_KEYS
-from ludex.session import is_local, run_together
+from ludex.operators.constraints import require_valid_keys
+from ludex.operators.tables import split_tables
+from ludex.schemas import CATALOG_KEYS, CATALOG_TABLES, CATALOG_VALUES, CHILD_TABLES, PARENT_TABLE, PRIMARY_KEYS
+from ludex.scratch import cached
+from ludex.session import is_local
+from ludex.sources.folders import no_rows
 
 KEY_TYPE = "VARCHAR(64)"
 SETTINGS_PREFIX = "spark.ludex.database."
 
+_STAGING_ATTEMPTS = 3
 # Keys start with a title's first letters, so these cut a table into ranges for parallel reading.
 _KEY_RANGE_BORDERS = "CFILORT"
 
@@ -26,7 +29,7 @@ _KEY_RANGE_BORDERS = "CFILORT"
 class Database:
     """A JDBC address, with ``properties`` such as ``user`` and ``password``.
 
-    ``connections`` is the most that one table is written through at a time.
+    ``connections`` is the most that a load writes through at a time.
     """
 
     url: str = field(repr=False)
@@ -34,27 +37,28 @@ class Database:
     connections: int = 8
     batch_size: int = 5000
 
-    def load_catalog(self, tables: Tables) -> None:
-        """Append the four tables, parent first, and leave their primary and foreign keys in force.
+    def load_catalog(self, rows: DataFrame) -> None:
+        """Append keyed catalog rows to the four tables and leave their primary and foreign keys in force.
 
-        Games that a table already holds are not sent again, so running a stopped load again
-        completes it. Each task inserts in one transaction, which a lost executor rolls back. Any
-        failed insert or constraint raises.
+        Executors fill a staging table in parallel. One transaction then appends from it, parent table
+        first, and adds any missing keys, so a load that fails anywhere raises and appends nothing.
+        Absent tables are created, and games that are already there are not sent again.
         """
-        spark = tables[PARENT_TABLE].sparkSession
-        require_valid_keys(tables)
-        self._append_new(PARENT_TABLE, tables[PARENT_TABLE])
-        run_together(spark, [partial(self._append_new, name, tables[name]) for name in CHILD_TABLES])
-        with self._session(spark) as session:
-            session.add_missing_keys()
-            session.require_one_row_per_game()
+        spark = rows.sparkSession
+        for name, schema in CATALOG_TABLES.items():
+            columns = [StructField(of.name, of.dataType, of.name != PRIMARY_KEYS.get(name)) for of in schema]
+            self.append(name, no_rows(spark, StructType(columns)))
+        known = self.read(spark, PARENT_TABLE).select("game_id")
+        unknown = rows if known.isEmpty() else rows.join(known, "game_id", "left_anti")
+        with cached(unknown.select(*CATALOG_KEYS, *CATALOG_VALUES)) as new:
+            require_valid_keys(split_tables(new))
+            with self._staged(new) as staging, self._transaction(spark) as transaction:
+                transaction.append_from(staging)
+                transaction.add_missing_keys()
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a table, creating it if it is absent."""
+        """Append rows to a table, creating it if it is absent. Each task commits on its own."""
         key_types = ", ".join(f"{key} {KEY_TYPE}" for key in CATALOG_KEYS if key in rows.columns)
-        if key := PRIMARY_KEYS.get(name):
-            # Spark declares a column NOT NULL, as a primary key needs, only if its type says so.
-            rows = rows.withColumn(key, null_to_empty(rows[key]))
         writer = rows.write.options(
             numPartitions=self.connections, batchsize=self.batch_size, createTableColumnTypes=key_types
         )
@@ -62,8 +66,8 @@ class Database:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A catalog table, read in parallel by ranges of ``game_id``."""
-        with self._session(spark) as session:
-            key = session.quoted("game_id")
+        with self._transaction(spark) as transaction:
+            key = transaction.quoted("game_id")
         ranges = [
             f"{key} IS NULL OR {key} < '{_KEY_RANGE_BORDERS[0]}'",
             *(f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(_KEY_RANGE_BORDERS)),
@@ -71,60 +75,78 @@ class Database:
         ]
         return spark.read.jdbc(self.url, name, predicates=ranges, properties=dict(self.properties))
 
-    def _append_new(self, name: str, rows: DataFrame) -> None:
-        with self._session(rows.sparkSession) as session:
-            exists = session.has_table(name)
-        if exists:
-            rows = rows.join(self.read(rows.sparkSession, name).select("game_id"), "game_id", "left_anti")
-        self.append(name, rows)
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A table of this run's own that holds each row exactly once, for the length of the block.
+
+        A task whose executor is lost just after its commit runs again. The surplus shows in the row
+        count, and the rows are then staged anew.
+        """
+        spark, n_rows = rows.sparkSession, rows.count()
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = f"staging_{uuid.uuid4().hex[:20]}"
+            self.append(staging, no_rows(spark, rows.schema))
+            try:
+                self.append(staging, rows)
+                with self._transaction(spark) as transaction:
+                    n_staged = transaction.count(staging)
+                if n_staged == n_rows:
+                    yield staging
+                    return
+            finally:
+                with self._transaction(spark) as transaction:
+                    transaction.execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"The database received {n_staged} rows in place of {n_rows}.")
 
     @contextmanager
-    def _session(self, spark: SparkSession) -> Iterator["_Session"]:
+    def _transaction(self, spark: SparkSession) -> Iterator["_Transaction"]:
         with closing(_connect(spark, self.url, self.properties)) as connection:
-            yield _Session(connection)
+            connection.setAutoCommit(False)
+            try:
+                yield _Transaction(connection)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
 
-class _Session:
+class _Transaction:
     """The few statements that Spark's JDBC source cannot issue. No table rows pass through it."""
 
     def __init__(self, connection):
         self._statement, self._catalog = connection.createStatement(), connection.getMetaData()
         self._place = (connection.getCatalog(), connection.getSchema())
 
+    def execute(self, statement: str) -> None:
+        self._statement.execute(statement)
+
     def quoted(self, column: str) -> str:
         quote = self._catalog.getIdentifierQuoteString()
         return f"{quote}{column}{quote}"
 
-    def has_table(self, name: str) -> bool:
-        return _has_rows(self._catalog.getTables(*self._place, self._stored(name), None))
+    def count(self, name: str) -> int:
+        with closing(self._statement.executeQuery(f"SELECT COUNT(*) FROM {name}")) as result:
+            result.next()
+            return result.getLong(1)
+
+    def append_from(self, staging: str) -> None:
+        for name, schema in CATALOG_TABLES.items():
+            columns = ", ".join(map(self.quoted, schema.names))
+            self.execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
 
     def add_missing_keys(self) -> None:
         game_id = self.quoted("game_id")
         for name, key in PRIMARY_KEYS.items():
-            if not _has_rows(self._catalog.getPrimaryKeys(*self._place, self._stored(name))):
-                self._statement.execute(f"ALTER TABLE {name} ADD PRIMARY KEY ({self.quoted(key)})")
+            if not self._has(self._catalog.getPrimaryKeys, name):
+                self.execute(f"ALTER TABLE {name} ADD PRIMARY KEY ({self.quoted(key)})")
         for name in CHILD_TABLES:
-            if not _has_rows(self._catalog.getImportedKeys(*self._place, self._stored(name))):
-                self._statement.execute(
-                    f"ALTER TABLE {name} ADD FOREIGN KEY ({game_id}) REFERENCES {PARENT_TABLE} ({game_id})"
-                )
-
-    def require_one_row_per_game(self) -> None:
-        """Notice a task that ran twice after committing, in the tables that no primary key guards."""
-        game_id = self.quoted("game_id")
-        for name in CATALOG_TABLES.keys() - PRIMARY_KEYS.keys():
-            repeats = f"SELECT {game_id} FROM {name} WHERE {game_id} IS NOT NULL GROUP BY {game_id} HAVING COUNT(*) > 1"
-            self._statement.setMaxRows(1)
-            if _has_rows(self._statement.executeQuery(repeats)):
-                raise KeyViolation(f"{name} holds several rows for one game")
-
-    def _stored(self, name: str) -> str:
-        return name.upper() if self._catalog.storesUpperCaseIdentifiers() else name
-
+            if not self._has(self._catalog.getImportedKeys, name):
+                self.execute(f"ALTER TABLE {name} ADD FOREIGN KEY ({game_id}) REFERENCES {PARENT_TABLE} ({game_id})")
 
-def _has_rows(result) -> bool:
-    with closing(result):
-        return result.next()
+    def _has(self, list_keys, name: str) -> bool:
+        stored_name = name.upper() if self._catalog.storesUpperCaseIdentifiers() else name
+        with closing(list_keys(*self._place, stored_name)) as keys:
+            return keys.next()
 
 
 def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]):

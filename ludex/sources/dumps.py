@@ -27,7 +27,8 @@ from ludex.sources.record_files import CSV_FIELD_ORDER
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LAYOUTS = JSONL, CSV, CSV_FEED, JSON_FEED = "jsonl", "csv", "csv_feed", "json_feed"
-OK, MALFORMED, MISTYPED, UNFINISHED = "ok", "malformed", "mistyped", "unfinished"
+RECORD_STATUSES = OK, MALFORMED, MISTYPED = "ok", "malformed", "mistyped"
+UNFINISHED = "unfinished"
 
 _CSV_QUOTED = '(?:[^"]++|"")*+'
 _CSV_FIELD = rf'(?:"{_CSV_QUOTED}"?+)?+[^,\r\n]*+'
@@ -57,15 +58,10 @@ def dump_records(files: DataFrame) -> DataFrame:
     return jsonl_records(files).unionByName(csv_records(files)).unionByName(json_feed_records(files))
 
 
-def is_blank_line(text: Column) -> Column:
-    """Whether a line of a JSON Lines file holds nothing to judge."""
-    return ~text.rlike(r"[^ \t\r]")
-
-
 def jsonl_lines(files: DataFrame) -> DataFrame:
     """The non-blank lines of the JSON Lines files, as ``position`` and ``text``."""
     lines = _numbered(files.where(F.col("layout") == JSONL), F.split("body", "\n"), "text")
-    return lines.where(~is_blank_line(F.col("text")))
+    return lines.where(F.col("text").rlike(r"[^ \t\r]"))
 
 
 def jsonl_records(files: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ this relies on a file system that renames folders atomically.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ludex.session import run_together
@@ -87,6 +87,29 @@ def append_load(spark: SparkSession, folder: str, write: Callable[[str], None],
         publish(spark, target, write)
 
 
+def append_loads(
+    rows: DataFrame,
+    columns: Sequence[str | Column],
+    folder: str,
+    load: str | Column | None,
+    file_format: str,
+    **options: str,
+) -> None:
+    """``append_load`` for ``columns`` of ``rows``, where a ``load`` expression can name a load for each row.
+
+    However many loads there are, the rows are read once; the loads are then appended one by one.
+    """
+    spark = rows.sparkSession
+    if not isinstance(load, Column):
+        append_load(spark, folder, rows.select(*columns).write.format(file_format).options(**options).save, load)
+        return
+    with temporary_folder(spark, folder, "_draft") as draft:
+        named = rows.select(*columns, load.alias("load"))
+        named.write.save(f"{draft}/loads", file_format, partitionBy="load", **options)
+        for name in sorted(set(list_names(spark, f"{draft}/loads")) - set(list_names(spark, folder))):
+            rename(spark, f"{draft}/loads/{name}", f"{folder}/{name}")
+
+
 def append_rows(rows: DataFrame, folder: str, load: str | None = None) -> None:
     """``append_load`` for a Parquet table."""
     append_load(rows.sparkSession, folder, rows.write.parquet, load)

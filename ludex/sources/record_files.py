@@ -1,10 +1,10 @@
 """Records as files: append-only JSON Lines and CSV, and per-crawl CSV and JSON feeds.
 
-Every writer adds one load to its folder, without a shuffle; see ``folders.append_load``.
+Every writer adds whole loads to its folder, without a shuffle; see ``folders.append_load``.
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from ludex.functions.text import null_to_empty
 from ludex.schemas import DOCUMENT, LIST_PRICE, PRICE_PAID, RECORD, RECORD_FIELDS
-from ludex.session import run_together
 from ludex.sources import folders
 
 # The task code travels with the job, so executors do not need this package installed.
@@ -63,6 +62,11 @@ _CSV_SCHEMA = StructType([RECORD[name] for name in CSV_FIELD_ORDER])
 _CSV_DIALECT = {"multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": "\uffff", "lineSep": CRLF}
 
 
+def crawl_load() -> Column:
+    """As the ``load`` of an append: each crawl is appended on its own, unless it is already there."""
+    return F.concat(F.lit("crawl-"), F.col("crawl_id").cast("string"))
+
+
 def _json_object() -> Column:
     return F.to_json(F.struct(*JSON_FIELD_ORDER), {"ignoreNullFields": "false"})
 
@@ -77,10 +81,9 @@ def _csv_line() -> Column:
     return F.concat_ws(",", *[field(F.col(name).cast("string")) for name in CSV_FIELD_ORDER])
 
 
-def append_jsonl(records: DataFrame, folder: str, load: str | None = None) -> None:
+def append_jsonl(records: DataFrame, folder: str, load: str | Column | None = None) -> None:
     """Append one JSON object per record, with all twelve keys and non-ASCII text unescaped."""
-    writer = records.select(*JSON_FIELD_ORDER).write.option("ignoreNullFields", False)
-    folders.append_load(records.sparkSession, folder, writer.json, load)
+    folders.append_loads(records, JSON_FIELD_ORDER, folder, load, "json", ignoreNullFields="false")
 
 
 def read_jsonl(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,29 +91,16 @@ def read_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     return folders.read_loads(spark, folder, RECORD, "json", mode="FAILFAST")
 
 
-def append_csv(records: DataFrame, folder: str, load: str | None = None) -> None:
+def append_csv(records: DataFrame, folder: str, load: str | Column | None = None) -> None:
     """Append records as CSV without a header. Null and empty text both become an empty field."""
-    writer = records.select(_csv_line()).write.options(lineSep=CRLF, maxRecordsPerFile=MAX_CSV_RECORDS_PER_FILE)
-    folders.append_load(records.sparkSession, folder, writer.text, load)
+    options = {"lineSep": CRLF, "maxRecordsPerFile": str(MAX_CSV_RECORDS_PER_FILE)}
+    folders.append_loads(records, [_csv_line()], folder, load, "text", **options)
 
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The records that ``append_csv`` wrote."""
-    return folders.read_loads(spark, folder, _CSV_SCHEMA, "csv", mode="FAILFAST", **_CSV_DIALECT).select(
-        *RECORD_FIELDS
-    )
-
-
-def append_each_crawl(records: DataFrame, folder: str, append: Callable[[DataFrame, str, str], None]) -> None:
-    """Append every crawl's records as a load of its own, skipping the crawls that are already there.
-
-    The filter reaches the scan, so each append reads only the row groups that hold its crawl.
-    """
-    crawl_ids = sorted(row.crawl_id for row in records.select("crawl_id").distinct().collect())
-    run_together(
-        records.sparkSession,
-        [partial(append, records.where(F.col("crawl_id") == crawl), folder, f"crawl-{crawl}") for crawl in crawl_ids],
-    )
+    stored = folders.read_loads(spark, folder, _CSV_SCHEMA, "csv", mode="FAILFAST", **_CSV_DIALECT)
+    return stored.select(*RECORD_FIELDS)
 
 
 def export_csv_feed(

@@ -14,7 +14,7 @@ from ludex.scratch import materialize
 from ludex.session import run_together
 from ludex.sources import folders
 from ludex.sources.keyed_tables import KeyedTables
-from ludex.streaming.runner import Inbox, batch_load
+from ludex.streaming.runner import Batch, Inbox
 
 _ALERT = struct(
     record_id=TEXT, source_key=TEXT, scraped_at=TIME, old_price=DOUBLE, new_price=DOUBLE, all_time_low=BOOLEAN
@@ -24,22 +24,22 @@ _KNOWN_PRICES = struct(source_key=TEXT, scraped_at=TIME, price=DOUBLE, low=DOUBL
 
 def stream_catalog(spark: SparkSession, inbox: Inbox, catalog: CurrentCatalog) -> StreamingQuery:
     """Merge arriving records into ``catalog``, in any order. A replayed batch finds nothing to change."""
-    return inbox.start(inbox.read(spark, DOCUMENT), lambda batch, batch_no: catalog.load(batch, batch_load(batch_no)))
+    return inbox.start(inbox.read(spark, DOCUMENT), lambda batch: catalog.load(batch.rows))
 
 
 def stream_price_drops(spark: SparkSession, inbox: Inbox, output: str) -> StreamingQuery:
     """Append an alert whenever a fresh record shows a title cheaper than its previous fresh record.
 
     Records have to arrive in the order of their ids. One is fresh if it was scraped later than all
-    before it. Each title's latest and lowest price live in a table rather than in per-key state, so
-    that one title's share of a batch can be split over tasks.
+    before it. Each title's latest and lowest price live in a table in the checkpoint folder rather
+    than in per-key state, so that one title's share of a batch can be split over tasks.
     """
     price = F.col(PRICE_PAID)
     prices = inbox.read(spark, DOCUMENT).select("record_id", "source_key", "scraped_at", price.alias("price"))
-    known = KeyedTables(spark, f"{output}/known_prices", {"prices": _KNOWN_PRICES}, ["source_key"])
+    known = KeyedTables(spark, f"{inbox.checkpoint}/known_prices", {"prices": _KNOWN_PRICES}, ["source_key"])
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        fresh = materialize(_fresh_prices(batch, known.read("prices", before=batch_no)))
+    def store(batch: Batch) -> None:
+        fresh = materialize(_fresh_prices(batch.rows, known.read("prices", before=batch.number)))
         alerts = fresh.where(F.col("price") < F.col("old_price")).withColumns(
             {"new_price": F.col("price"), "all_time_low": F.col("price") < F.col("old_low")}
         )
@@ -48,15 +48,15 @@ def stream_price_drops(spark: SparkSession, inbox: Inbox, output: str) -> Stream
             F.max_by("price", "scraped_at").alias("price"),
             F.min(F.least("price", "old_low")).alias("low"),
         )
-        append = partial(folders.append_rows, alerts.select(*_ALERT.names), f"{output}/alerts", batch_load(batch_no))
-        run_together(spark, [append, partial(known.upsert, {"prices": latest}, batch_no)])
+        append = partial(folders.append_rows, alerts.select(*_ALERT.names), output, batch.load)
+        run_together(spark, [append, partial(known.upsert, {"prices": latest}, batch.number)])
 
     return inbox.start(prices.dropna(), store)
 
 
 def read_price_drops(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that ``stream_price_drops`` has raised."""
-    return folders.read_loads(spark, f"{output}/alerts", _ALERT)
+    return folders.read_loads(spark, output, _ALERT)
 
 
 def _fresh_prices(batch: DataFrame, known: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from ludex.schemas import INT, LONG, TEXT, TIME, struct
 from ludex.session import run_together
 from ludex.sources import dumps, folders
 from ludex.sources.collection import Collection
-from ludex.streaming.runner import Inbox, batch_load
+from ludex.streaming.runner import Batch, Inbox
 
 BAD_LINE = struct(file_id=LONG, crawl_id=LONG, position=INT, status=TEXT, text=TEXT)
 
@@ -37,10 +37,10 @@ def stream_dumps(spark: SparkSession, inbox: Inbox, collection: Collection, quar
     }
     is_ok = F.col("status") == dumps.OK
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        good, bad = batch.where(is_ok).withColumns(identity), batch.where(~is_ok).select(*BAD_LINE.names)
-        load = batch_load(batch_no)
-        run_together(spark, [partial(collection.insert, good, load), partial(folders.append_rows, bad, quarantine, load)])
+    def store(batch: Batch) -> None:
+        insert = partial(collection.insert, batch.rows.where(is_ok).withColumns(identity), batch.load)
+        bad_lines = batch.rows.where(~is_ok).select(*BAD_LINE.names)
+        run_together(spark, [insert, partial(folders.append_rows, bad_lines, quarantine, batch.load)])
 
     return inbox.start(dumps.jsonl_records(files), store)
 
@@ -56,7 +56,6 @@ def ingested_files(spark: SparkSession, collection: Collection, quarantine: str)
     file_id = F.conv(F.substring("record_id", 1, _FILE_ID_DIGITS), 16, -10).cast(LONG)
     good = collection.read(spark).select(file_id.alias("file_id"), "crawl_id", F.lit(dumps.OK).alias("status"))
     lines = good.unionByName(folders.read_loads(spark, quarantine, BAD_LINE).select(*good.columns))
-    statuses = (dumps.OK, dumps.MALFORMED, dumps.MISTYPED)
     return lines.groupBy("file_id", "crawl_id").agg(
-        *[F.count_if(F.col("status") == status).alias(f"n_{status}") for status in statuses]
+        *[F.count_if(F.col("status") == status).alias(f"n_{status}") for status in dumps.RECORD_STATUSES]
     )

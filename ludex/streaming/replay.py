@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ludex.scratch import scratch_folder
+from ludex.scratch import scratch_folder, scratch_scope
 from ludex.session import default_settings
 from ludex.sources import folders
 from ludex.streaming.runner import Inbox
@@ -24,18 +24,14 @@ def replay_table(rows: DataFrame, order: str, start: StartJob, deliveries: int =
 
     The job is started after each delivery and runs until it has caught up, as a scheduled job would.
     """
-    root = scratch_folder(rows.sparkSession, "replay")
     dealt = rows.withColumn("delivery", _delivery_no(rows, order, deliveries))
-    dealt.write.partitionBy("delivery").parquet(f"{root}/waiting")
-    _deliver(rows.sparkSession, root, start)
+    _deliver(rows.sparkSession, dealt.write.partitionBy("delivery").parquet, start)
 
 
 def replay_dump_files(files: DataFrame, start: StartJob, deliveries: int = DELIVERIES) -> None:
     """Like ``replay_table``, delivering each row's ``body`` as a file of its own."""
-    root = scratch_folder(files.sparkSession, "replay")
     dealt = files.select(_delivery_no(files, "file_id", deliveries).alias("delivery"), "crawl_id", "file_id", "body")
-    dealt.write.partitionBy("delivery", "crawl_id", "file_id").text(f"{root}/waiting")
-    _deliver(files.sparkSession, root, start)
+    _deliver(files.sparkSession, dealt.write.partitionBy("delivery", "crawl_id", "file_id").text, start)
 
 
 def _delivery_no(rows: DataFrame, order: str, deliveries: int) -> Column:
@@ -45,12 +41,13 @@ def _delivery_no(rows: DataFrame, order: str, deliveries: int) -> Column:
     return sum(((F.col(order) >= border).cast("int") for border in borders), F.lit(0))
 
 
-def _deliver(spark: SparkSession, root: str, start: StartJob) -> None:
-    inbox = Inbox(f"{root}/inbox", f"{root}/checkpoint")
-    waiting = sorted(folders.list_names(spark, f"{root}/waiting"), key=lambda name: int(name.split("=")[1]))
-    # The checkpoint ends with this run, so state and listings can be sized for today's cores.
+def _deliver(spark: SparkSession, write_deliveries: Callable[[str], None], start: StartJob) -> None:
+    checkpoint = scratch_folder(spark, "checkpoint")
+    # The checkpoint serves only this run, so state and listings can be sized for today's cores.
     cores = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, dict.fromkeys(_PARALLELISM_SETTINGS, cores)):
-        for name in waiting:
-            folders.rename(spark, f"{root}/waiting/{name}", f"{inbox.folder}/{name}")
+    with scratch_scope(spark), default_settings(spark, dict.fromkeys(_PARALLELISM_SETTINGS, cores)):
+        waiting, inbox = scratch_folder(spark, "waiting"), Inbox(scratch_folder(spark, "inbox"), checkpoint)
+        write_deliveries(waiting)
+        for name in sorted(folders.list_names(spark, waiting), key=lambda name: int(name.split("=")[1])):
+            folders.rename(spark, f"{waiting}/{name}", f"{inbox.folder}/{name}")
             start(inbox).awaitTermination()

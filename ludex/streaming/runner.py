@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,14 @@ _ON_DISK_STATE = {
 }
 
 
+class Batch(NamedTuple):
+    """One micro-batch. Its ``load`` name is the same on a replay and differs between checkpoints."""
+
+    rows: DataFrame
+    number: int
+    load: str
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A folder in which files arrive, and the checkpoint in which a job remembers how far it got.
@@ -38,23 +47,20 @@ class Inbox:
             options["maxFilesPerTrigger"] = str(self.max_files)
         return spark.readStream.load(self.folder, file_format, schema, recursiveFileLookup=True, **options)
 
-    def start(self, results: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand each batch of new or changed ``results`` to ``store``, with the batch's number.
+    def start(self, results: DataFrame, store: Callable[[Batch], None]) -> StreamingQuery:
+        """Hand each batch of new or changed ``results`` to ``store``.
 
         After a stop the last batch may come again, with the same number and rows, so ``store`` has to
         be idempotent. The batch is computed once, and in full even if ``store`` ignores it.
         """
 
-        def store_once(batch: DataFrame, batch_no: int) -> None:
-            with scratch_scope(batch.sparkSession), cached(batch) as rows:
-                store(rows, batch_no)
+        def store_once(rows: DataFrame, number: int) -> None:
+            spark = rows.sparkSession
+            job_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch_scope(spark), cached(rows):
+                store(Batch(rows, number, f"{job_id}-{number}"))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = results.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
         with default_settings(results.sparkSession, _ON_DISK_STATE):
             return writer.trigger(**trigger).foreachBatch(store_once).start()
-
-
-def batch_load(batch_no: int) -> str:
-    """The load name under which a batch is appended to an output, and so appended only once."""
-    return f"batch-{batch_no}"

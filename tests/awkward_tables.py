@@ -39,7 +39,9 @@ STORAGE = _values("| |500 MB|501 GB|1 TB|0.25TB|500 GB|007 GB|" + "9" * 30 + " G
 PROCESSORS = _values(
     "|Core i7 / Core I3|FX (Core i7 class)|i9 (a\nb) (c)|i(R)7|Core i9 or over, \\|i,3|ior9| Core i7 (or i3|\tx\t"
 )
-DESCRIPTIONS = _values("|™|a quiet farm|a quiet farm|A loud, LOUD farm.|space\u2028race\x85 2|a race|" + "long tale " * 9000)
+DESCRIPTIONS = _values(
+    "|™|a quiet farm|a quiet farm|A loud, LOUD farm.|space\u2028race\x85 2|a race|" + "long tale " * 9000
+)
 PRICES = (None, 0.0, 0.1, 19.99, 171.0, 175.0, 200.0, 200.0, 12500000.0, 1e21)
 PRICE_TEXTS = _values(
     "|Free|Free |120.000₫|120.000₫|90.000₫|19,99€|5,--€|,5|,|$19.99|$1,234.56|1,234,567|0₫|€5 or $6.50|1.2.3$|８₫"
@@ -144,7 +146,8 @@ def _listing_rows(random: Random) -> list[dict]:
 
 
 def _game_records(random: Random) -> list[dict]:
-    pools = (NAMES, DATES, PRICES, PRICES, REVIEWS, COMPANIES, COMPANIES, TAGS, DESCRIPTIONS, MEMORY, STORAGE, PROCESSORS)
+    pools = (NAMES, DATES, PRICES, PRICES, REVIEWS, COMPANIES, COMPANIES, TAGS, DESCRIPTIONS)
+    pools += (MEMORY, STORAGE, PROCESSORS)
     records, latest = [], {}
     for number in random.sample(range(10_000), 500):
         app = random.choice((None, _app(random), _app(random), _app(random), random.randrange(200)))
@@ -179,11 +182,13 @@ def _listing_html(random: Random) -> str:
 
 def _detail_html(random: Random) -> str:
     def links(attributes: str, pool: list) -> str:
-        return "".join(f"<a{attributes}>{escape(text or '')}</a>, " for text in random.choices(pool, k=random.randrange(5)))
+        texts = random.choices(pool, k=random.randrange(5))
+        return "".join(f"<a{attributes}>{escape(text or '')}</a>, " for text in texts)
 
     lines = [random.choice(MEMORY) or "", "4 GB RAM", f"{random.choice(STORAGE)} Available Space", "Intel Core i5"]
+    review = random.choice(REVIEWS)
     blocks = [
-        _element('<div class="summary column"><span class="game_review_summary">', random.choice(REVIEWS), "</span></div>"),
+        _element('<div class="summary column"><span class="game_review_summary">', review, "</span></div>"),
         f"<div id=developers_list class='{random.choice(('', 'column summary'))}'>{links('', COMPANIES)}</div>",
         f'<!-- <div class="summary column"><a>old</a> --><div class="summary column">{links("", COMPANIES)}</div>',
         f'<div class="popular_tags_ctn glance_tags_ctn"><p>{links(" class=app_tag", TAGS)}</div>',
@@ -285,9 +290,12 @@ def _loaded_tables(random: Random) -> dict[str, list[dict]]:
     tiers = ["Intel Core i3", "Intel Core i5", "Intel Core i7", "Intel Core i9", "intel core i3"]
     pick = random.choice
     return {
-        "loaded_games": table("name game_tag release_date description", lambda n: (pick(NAMES), pick(TAGS), pick(days), None)),
+        "loaded_games": table(
+            "name game_tag release_date description", lambda n: (pick(NAMES), pick(TAGS), pick(days), None)
+        ),
         "loaded_game_companies": table(
-            "publisher_id developer publisher", lambda n: (pick([f"Fe{n}"] * 12 + [None, "Fe3"]), "Fern", pick(COMPANIES))
+            "publisher_id developer publisher",
+            lambda n: (pick([f"Fe{n}"] * 12 + [None, "Fe3"]), "Fern", pick(COMPANIES)),
         ),
         "loaded_game_details": table(
             "final_price_number_discount final_price_number_original review_summary",

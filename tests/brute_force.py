@@ -124,7 +124,8 @@ def pages(data_dir: str, kind: str | None = None) -> list[dict]:
     for page in sorted(table_rows(data_dir, "store_pages"), key=lambda page: page["page_id"]):
         key = canonical(page["url"])
         usable = page["status"] // 100 == 2 and page["html"]
-        routed.append(page | {"source_key": key, "kind": ("listing" if key in starts else "detail") if usable else None})
+        role = "listing" if key in starts else "detail"
+        routed.append(page | {"source_key": key, "kind": role if usable else None})
     return [page for page in routed if kind is None or page["kind"] == kind]
 
 
@@ -167,7 +168,8 @@ def _robots_allow(url: str, rules: list[dict]) -> bool:
     parts = urlsplit(url)
     path = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
     own = [rule for rule in rules if rule["host"].lower() == parts.hostname and rule["prefix"]]
-    return max([(0, True), *((len(rule["prefix"]), rule["allow"]) for rule in own if path.startswith(rule["prefix"]))])[1]
+    applying = [(len(rule["prefix"]), rule["allow"]) for rule in own if path.startswith(rule["prefix"])]
+    return max(applying)[1] if applying else True
 
 
 @cache
@@ -219,11 +221,13 @@ def _price(text: str | None) -> float | None:
     return float(figure.replace(",", ".")) if figure.count(",") < min(2, len(figure)) else None
 
 
-def scraped_records(data_dir: str) -> list[dict]:
+def scraped_records(data_dir: str, moved_to: dict[tuple, int] | None = None) -> list[dict]:
+    """``moved_to`` gives the page that stands in for a request without one of its own."""
     by_id, records = {page["page_id"]: page for page in details(data_dir)}, []
     for request in requests(data_dir):
         paid, listed = _price(request["final_price_text"]), _price(request["original_price_text"])
-        record = request | by_id.get(request["detail_page_id"], {})
+        stand_in = (moved_to or {}).get((request["crawl_id"], request["source_key"]))
+        record = (by_id.get(request["detail_page_id"]) or by_id.get(stand_in, {})) | request
         record |= {PRICE_PAID: paid, LIST_PRICE: paid if listed is None else listed}
         record["review_summary"] = {None: "Mix"}.get(record.get("review_summary"), record.get("review_summary"))
         if record[LIST_PRICE] is not None and all(map(record.get, ("review_summary", *RECORD_FIELDS[9:]))):
@@ -265,15 +269,20 @@ def _jsonl(file: dict):
             yield number, _typed(json_value(line))
 
 
-def _json_feed(file: dict):
-    """Closes the array after every brace in turn and keeps the longest reading that is valid."""
-    rest, objects = file["body"], []
+def whole_arrays(rest: str) -> tuple[list[dict], str]:
+    """The objects of a feed's leading valid arrays, and the text after those."""
+    objects = []
     while True:
         ends = [match.end() for match in re.finditer(r"\]", rest)]
         end = first(end for end in ends if isinstance(json_value(rest[:end]), list))
         if end is None or not all(isinstance(item, dict) for item in json_value(rest[:end])):
-            break
+            return objects, rest
         objects, rest = objects + json_value(rest[:end]), rest[end:]
+
+
+def _json_feed(file: dict):
+    """Closes the last array after every brace in turn and keeps the longest reading that is valid."""
+    objects, rest = whole_arrays(file["body"])
     readings = (json_value(rest[: match.end()] + "]") for match in reversed(list(re.finditer("}", rest))))
     objects += first(found for found in readings if found and all(isinstance(item, dict) for item in found)) or []
     return enumerate(map(_typed, objects), 1)

@@ -84,7 +84,11 @@ def result(request, spark, data_dir, finished_queries):
 @pytest.fixture
 def as_if_huge(spark):
     """Make operators treat every lookup table as too large and every group of a few rows as crowded."""
-    settings = {MAX_BROADCAST_BYTES: "-1", MAX_GROUP_ROWS: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        MAX_BROADCAST_BYTES: "-1",
+        MAX_GROUP_ROWS: "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -7,45 +7,44 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from ludex.operators.cleaning import catalog_rows
-from ludex.operators.constraints import (
-    KeyViolation,
-    foreign_key_violations,
-    primary_key_violations,
-    require_valid_keys,
-    split_tables,
-)
+from ludex.operators.constraints import KeyViolation, foreign_key_violations, primary_key_violations, require_valid_keys
 from ludex.operators.soundness import sound_games
+from ludex.operators.tables import split_tables
 from ludex.plans.maintenance import GrowingCatalog, repair_tables
 from ludex.plans.upsert import CurrentCatalog
 from ludex.queries.inputs import records
-from ludex.schemas import CATALOG_TABLES, LONG, REJECTED_DOCUMENT, struct
+from ludex.schemas import CATALOG_TABLES, LONG, struct
 from ludex.sources.catalog import publish_catalog
-from ludex.sources.database import private_database
-from ludex.sources.folders import read_loads, read_tables
+from ludex.sources.database import Database, private_database
+from ludex.sources.folders import read_tables
 from ludex.sources.keyed_tables import KeyedTables
 from ludex.sources.tables import read_loaded_tables
 from tests.support import Stopped, assert_same_rows, document, documents, rows_of, stop
 
 
+def rows_for(spark, *numbers):
+    return catalog_rows(documents(spark, [document(number) for number in numbers]))
+
+
 def tables_for(spark, *numbers):
-    return split_tables(catalog_rows(documents(spark, [document(number) for number in numbers])))
+    return split_tables(rows_for(spark, *numbers))
 
 
 def test_published_tables_have_the_declared_shape(spark, tmp_path):
-    publish_catalog(catalog_rows(documents(spark, [document(1)])), f"{tmp_path}/catalog")
+    publish_catalog(rows_for(spark, 1), f"{tmp_path}/catalog")
     assert {name: spark.read.parquet(f"{tmp_path}/catalog/{name}").schema for name in CATALOG_TABLES} == CATALOG_TABLES
 
 
 def test_a_key_violation_publishes_nothing(spark, tmp_path):
     with pytest.raises(KeyViolation, match="primary key 'Mo"):
-        publish_catalog(catalog_rows(documents(spark, [document(1), document(1)])), f"{tmp_path}/catalog")
+        publish_catalog(rows_for(spark, 1, 1), f"{tmp_path}/catalog")
     assert not list(tmp_path.iterdir())
 
 
 def test_an_existing_target_is_never_replaced(spark, tmp_path):
     (tmp_path / "precious").touch()
     with pytest.raises(FileExistsError):
-        publish_catalog(catalog_rows(documents(spark, [document(1)])), str(tmp_path))
+        publish_catalog(rows_for(spark, 1), str(tmp_path))
     assert (tmp_path / "precious").exists()
 
 
@@ -54,11 +53,10 @@ def test_an_orphan_is_a_violation(spark):
         require_valid_keys(tables_for(spark, 1) | {"game_details": tables_for(spark, 2)["game_details"]})
 
 
-def test_the_database_enforces_its_keys_and_a_rerun_completes_a_load(spark):
+def test_the_database_enforces_its_keys_and_takes_a_game_once(spark):
     with private_database(spark) as database:
-        database.append("games", tables_for(spark, 1)["games"])
-        database.load_catalog(tables_for(spark, 1, 2))
-        database.load_catalog(tables_for(spark, 2, 3))
+        database.load_catalog(rows_for(spark, 1, 2))
+        database.load_catalog(rows_for(spark, 2, 3))
         for name, rows in tables_for(spark, 1, 2, 3).items():
             assert_same_rows(database.read(spark, name), rows)
             with pytest.raises(Py4JJavaError, match="duplicate key" if name == "games" else "foreign key"):
@@ -67,11 +65,26 @@ def test_the_database_enforces_its_keys_and_a_rerun_completes_a_load(spark):
             database.append("game_companies", tables_for(spark, 1)["game_companies"])
 
 
-@pytest.mark.parametrize(("stray_games", "failure"), [((9,), Py4JJavaError), ((1, 1), KeyViolation)])
-def test_a_database_whose_rows_break_a_key_fails_the_load(spark, stray_games, failure):
-    with private_database(spark) as database, pytest.raises(failure):
-        database.append("game_details", tables_for(spark, *stray_games)["game_details"])
-        database.load_catalog(tables_for(spark, 1))
+def test_a_key_that_cannot_be_added_fails_the_load_and_appends_nothing(spark):
+    with private_database(spark) as database:
+        database.append("game_details", tables_for(spark, 9)["game_details"])
+        with pytest.raises(Py4JJavaError, match="Foreign key"):
+            database.load_catalog(rows_for(spark, 1))
+        assert [database.read(spark, name).count() for name in CATALOG_TABLES] == [0, 0, 1, 0]
+
+
+def test_a_task_that_commits_twice_leaves_no_row_twice(spark, monkeypatch):
+    append, repeats = Database.append, [2]
+
+    def append_with_one_retry(database, name, rows):
+        for _ in range(repeats.pop() if repeats and not rows.isEmpty() else 1):
+            append(database, name, rows)
+
+    monkeypatch.setattr(Database, "append", append_with_one_retry)
+    with private_database(spark) as database:
+        database.load_catalog(rows_for(spark, 1, 2))
+        assert [database.read(spark, name).count() for name in CATALOG_TABLES] == [2] * 4
+    assert not repeats
 
 
 def test_upserts_keep_keys_and_survive_stops_repeats_and_late_records(spark, tmp_path, monkeypatch):
@@ -79,29 +92,29 @@ def test_upserts_keep_keys_and_survive_stops_repeats_and_late_records(spark, tmp
         return documents(spark, [document(number, source_key="moss", scraped_at=datetime(2024, 1, day)) | changes])
 
     catalog = CurrentCatalog(spark, str(tmp_path))
-    catalog.load(sighting(1, 10).union(sighting(2, 11, source_key=None)).union(sighting(3, 12, developer="™")), "a")
+    catalog.load(sighting(1, 10).union(sighting(2, 11, source_key=None)).union(sighting(3, 12, developer="™")))
     (first,) = rows_of(catalog.read())
 
     renamed = sighting(4, 20, name="Renamed", game_tag=None)
     with monkeypatch.context() as broken, pytest.raises(Stopped):
         broken.setattr("ludex.plans.upsert.check_written_keys", stop)
-        catalog.load(renamed, "b")
+        catalog.load(renamed)
     assert rows_of(catalog.read()) == [first]
 
-    for rows, load in ((renamed, "b"), (renamed, "b"), (sighting(5, 1, name="Oldest"), "c")):
-        catalog.load(rows, load)
+    for rows in (renamed, renamed.union(sighting(3, 12, developer="™")), sighting(5, 1, name="Oldest")):
+        catalog.load(rows)
     require_valid_keys(catalog.tables())
     seen = {"first_seen_at": datetime(2024, 1, 1), "last_seen_at": datetime(2024, 1, 20)}
     assert rows_of(catalog.read()) == [first | seen | {"record_id": f"{4:024x}", "name": "Renamed", "game_tag": None}]
-    set_aside = read_loads(spark, catalog.set_aside, REJECTED_DOCUMENT)
-    assert sorted(row.reason for row in set_aside.collect()) == ["no_developer", "no_source_key"]
+    assert sorted(row.reason for row in catalog.set_aside().collect()) == ["no_developer", "no_source_key"]
 
 
 def test_keyed_tables_merge_only_the_versions_since_the_last_full_one(spark, tmp_path):
     tables = KeyedTables(spark, str(tmp_path), {"rows": struct(id=LONG, value=LONG)}, ["id"], full_every=3)
     expected = {}
     for version in (7, 8, 9, 10, 11):
-        tables.upsert({"rows": spark.range(version, version + 2).withColumn("value", F.lit(version).cast(LONG))}, version)
+        changed = spark.range(version, version + 2).withColumn("value", F.lit(version).cast(LONG))
+        tables.upsert({"rows": changed}, version)
         expected |= {version: version, version + 1: version}
         assert dict(tables.read("rows").collect()) == expected
     tables.upsert({"rows": spark.range(1).withColumn("value", F.col("id"))}, 11)
@@ -121,7 +134,8 @@ def test_appending_adds_no_violation_and_a_second_time_nothing(spark, awkward_di
         assert rows.count() == before[name].count() + outcomes["appended"]
     for violations in (primary_key_violations, foreign_key_violations):
         assert_same_rows(violations(catalog.tables()), violations(before))
-    assert spark.read.parquet(f"{tmp_path}/load=june/quarantine").count() == sum(outcomes.values()) - outcomes["appended"]
+    quarantine = spark.read.parquet(f"{tmp_path}/load=june/quarantine")
+    assert quarantine.count() == sum(outcomes.values()) - outcomes["appended"]
 
 
 def test_candidates_that_share_a_key_are_all_quarantined(spark, tmp_path):

@@ -47,7 +47,8 @@ def test_a_refused_document_is_in_the_files_but_not_in_the_collection_or_feeds(s
     outputs.store(documents(spark, [document(1, name="small"), document(2, name="huge", description="x" * 900)]))
     everything, taken = ["huge", "small"], ["small"]
     assert list(names_by_output(spark, outputs).values()) == [everything, everything, taken, taken, taken]
-    assert read_loads(spark, outputs.refused, REJECTED_DOCUMENT).select("name", "reason").collect() == [("huge", "too_large")]
+    refused = read_loads(spark, outputs.refused, REJECTED_DOCUMENT)
+    assert refused.select("name", "reason").collect() == [("huge", "too_large")]
 
 
 def test_storing_a_stopped_load_again_completes_it(spark, tmp_path, monkeypatch):
@@ -99,8 +100,10 @@ def test_both_stages_can_be_stopped_and_started_again(spark, awkward_dir, tmp_pa
     assert not (tmp_path / "catalog").exists()
     run("ludex.plans.crawl.scrape")
     run("ludex.plans.crawl.scrape", "ludex.plans.catalog.build_catalog")
-    assert_same_rows(read_catalog(spark, target).select(*CATALOG_COLUMNS), expected_catalog(awkward_dir, tmp_path / "sql"))
-    assert_same_rows(record_files.read_jsonl(spark, outputs.jsonl), pick(plain.scraped_records(awkward_dir), RECORD_FIELDS))
+    published = read_catalog(spark, target).select(*CATALOG_COLUMNS)
+    assert_same_rows(published, expected_catalog(awkward_dir, tmp_path / "sql"))
+    lines = record_files.read_jsonl(spark, outputs.jsonl)
+    assert_same_rows(lines, pick(plain.scraped_records(awkward_dir), RECORD_FIELDS))
 
 
 def test_records_before_and_after_the_gates(spark, awkward_dir):
@@ -124,12 +127,12 @@ def test_restoring_quarantines_damage_and_adds_nothing_twice(spark, tmp_path):
         (2, 7, "json_feed", '[{"name": "a"}][{"name": "b"}, {"na'),
         (3, 7, "csv_feed", "name,final_price_number_original\r\nc,Free\r\n"),
     ]
-    collection = Collection(f"{tmp_path}/collection")
+    table, collection = spark.createDataFrame(files, INPUT_TABLES["dump_files"]), Collection(f"{tmp_path}/collection")
     for attempt in ("first", "second"):
-        restore_collection(spark.createDataFrame(files, INPUT_TABLES["dump_files"]), collection, f"{tmp_path}/{attempt}")
+        restore_collection(table, collection, f"{tmp_path}/{attempt}")
     assert sorted(row.name for row in collection.read(spark).collect()) == ["a", "b"]
-    quarantine = spark.read.parquet(f"{tmp_path}/first/output=quarantine").select("file_id", "position", "status", "text")
-    assert sorted(quarantine.collect()) == [
+    quarantine = spark.read.parquet(f"{tmp_path}/first/output=quarantine")
+    assert sorted(quarantine.select("file_id", "position", "status", "text").collect()) == [
         (1, 3, "malformed", '{"name": "b'),
         (2, 3, "unfinished", ', {"na'),
         (3, 1, "mistyped", "c,Free"),

@@ -59,10 +59,13 @@ TEXT_CASES = {
     prices.currency_of: {"5€ or $6": "EUR", "$5": "USD", "5₫": "VND", "5 kr": None, None: None},
     text.keep_ascii_words: {"Café & Co.™": "Caf  Co", "株式会社": "", "a\x0b\xa0\tb_": "a\x0b\tb", None: None},
     text.keep_unicode_words: {"Café™!": "Café", "株式\xa0会社。": "株式\xa0会社", "é²٣😀": "é٣"},
-    text.strip: {"\xa0  a  b\n　": "a  b", "​a": "​a", " ": "", None: None},
+    text.strip: {"\xa0\u2028 a  b\n\u3000": "a  b", "\u200ba": "\u200ba", " ": "", None: None},
     text.company_key: {"Fern & Co.": "fernco", "FÉRN-2": "férn2", "™": None},
     text.words: {"It's 2-D, naïve": ["it", "s", "2", "d", "na", "ve"], "": [], None: []},
-    reviews.review_bucket: {"Mix": "Mixed", "9 user reviews": "Mixed", "10 user reviews": "10 user reviews", None: None},
+    reviews.review_bucket: {
+        **dict.fromkeys(("Mix", "1 user reviews", "9 user reviews"), "Mixed"),
+        **{label: label for label in ("10 user reviews", "1 user review", "", None)},
+    },
     reviews.is_positive: {"Very Positive": True, "Mixed": False, "Negative": False, "Mix": None, "positive": None},
     catalog_date: {
         "5 Mar, 2021": "05/03/2021",
@@ -127,4 +130,5 @@ def test_a_canonical_address_is_its_own_canonical_form(spark):
 
 def test_exact_halves_of_a_percent_go_up(spark):
     paid = [171.0, 175.0, 199.5, 0.0, 200.0]
-    assert evaluate(spark, lambda price: prices.saving_percent(F.lit(200.0), price), paid, "double") == [15, 13, 0, 100, None]
+    percents = evaluate(spark, lambda price: prices.saving_percent(F.lit(200.0), price), paid, "double")
+    assert percents == [15, 13, 0, 100, None]

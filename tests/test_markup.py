@@ -6,6 +6,8 @@ from hypothesis import strategies as st
 
 from ludex.operators.markup import Field, PageScanner
 
+FRAGMENTS = [*"<>/='\" &;x", "<a", "<li>", "</a>", "<p>", "</", "<!--", "-->", "<script>", "<table>"]
+
 
 def values(html, *field):
     ((found,),) = PageScanner([Field(*field)]).scan(html)
@@ -68,7 +70,7 @@ def test_unsupported_fields_are_refused(field):
         PageScanner([field])
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" &;x", "<a", "<li>", "</a>", "<p>", "</", "<!--", "-->", "<script>", "<table>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_makes_it_fail(pieces):
     fields = [Field("p"), Field("a", "@x"), Field("*", "all_text"), Field("li", "leading_text")]
     assert len(PageScanner(fields).scan("".join(pieces))) == 1

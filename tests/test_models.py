@@ -101,7 +101,8 @@ def test_held_out_tags_change_no_prediction(spark, awkward_dir, tmp_path):
 def test_five_segments_explain_most_of_the_spread(spark, store_dir):
     rows = rows_of(models.hardware_segments(spark, store_dir))
     expected = f"""
-        SELECT source_key, log2(1 + minimum_ram_gb::DOUBLE) AS ram_level, log2(1 + minimum_rom_gb::DOUBLE) AS disk_level,
+        SELECT source_key, log2(1 + minimum_ram_gb::DOUBLE) AS ram_level,
+               log2(1 + minimum_rom_gb::DOUBLE) AS disk_level,
                instr('3579', right(cleaned_cpu, 1)) - 1 AS cpu_level
         FROM ({UPSERT_CATALOG})"""
     assert_same_rows(pick(rows, ["source_key", *segments.AXES]), run_sql(store_dir, expected))
@@ -161,7 +162,13 @@ def test_the_search_widens_until_it_reaches_the_quality_asked_for(spark, store_d
 @pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
 @pytest.mark.parametrize(
     "query",
-    [models.similar_titles, models.predict_tag, models.predict_price, models.predict_good_reviews, models.hardware_segments],
+    [
+        models.similar_titles,
+        models.predict_tag,
+        models.predict_price,
+        models.predict_good_reviews,
+        models.hardware_segments,
+    ],
 )
 def test_no_records_give_no_rows(result, data_dir, query):
     assert result.num_rows == 0

@@ -56,7 +56,8 @@ def test_row_numbers_run_on_across_partitions(skewed, as_if_huge):
 
 
 def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, skewed, as_if_huge):
-    table, names = skewed[1], spark.createDataFrame([("hot", "a"), ("k1", "b"), ("unused", "c")], "key string, name string")
+    _, table = skewed
+    names = spark.createDataFrame([("hot", "a"), ("k1", "b"), ("unused", "c")], "key string, name string")
     joined = salted_join(table, names.hint("merge"), ["key"], "left", crowded_keys(table, ["key"]))
     assert_same_rows(joined, table.join(names, "key", "left"))
     placed = joined.withColumn("task", F.spark_partition_id()).collect()

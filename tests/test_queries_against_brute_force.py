@@ -7,9 +7,10 @@ import pytest
 
 from ludex.operators.storefront import DETAIL_VALUES
 from ludex.queries import crawl, files, pages, quality, reports, steps, streams
+from ludex.queries.links_sql import RESOLVE_REDIRECTS
 from ludex.schemas import RECORD_FIELDS
 from tests import brute_force as plain
-from tests.support import assert_same_rows, pick, table_rows
+from tests.support import assert_same_rows, pick, rows_of, run_sql, table_rows
 
 
 def all_credits(data_dir):
@@ -39,12 +40,23 @@ def answered_requests(data_dir):
     return [request for request in plain.requests(data_dir) if request["detail_page_id"] is not None]
 
 
+def records_with_redirects(data_dir):
+    by_id, moved_to = {page["page_id"]: page for page in plain.pages(data_dir)}, {}
+    for end in rows_of(run_sql(data_dir, f"FROM ({RESOLVE_REDIRECTS}) ORDER BY final_page_id DESC")):
+        if by_id.get(end["final_page_id"], {}).get("kind") == "detail":
+            moved_to[end["crawl_id"], by_id[end["page_id"]]["source_key"]] = end["final_page_id"]
+    records = plain.scraped_records(data_dir, moved_to)
+    assert len(records) > len(plain.scraped_records(data_dir))
+    return records
+
+
 def open_requests(data_dir):
     rows = []
     for crawl_id in (run["crawl_id"] for run in table_rows(data_dir, "crawl_runs") if run["kept"] == "pages"):
         wanted = {link["source_key"]: "detail" for link in plain.requests(data_dir) if link["crawl_id"] == crawl_id}
+        stored = [page for page in plain.pages(data_dir) if page["crawl_id"] == crawl_id]
         for key, kind in (wanted | dict.fromkeys(plain.seeds(data_dir), "listing")).items():
-            tries = [page for page in plain.pages(data_dir) if (page["crawl_id"], page["source_key"]) == (crawl_id, key)]
+            tries = [page for page in stored if page["source_key"] == key]
             if not any(page["kind"] for page in tries):
                 attempts = {"n_attempts": len(tries), "last_status": tries[-1]["status"] if tries else None}
                 rows.append({"crawl_id": crawl_id, "source_key": key, "kind": kind} | attempts)
@@ -63,7 +75,7 @@ def crawl_funnel(data_dir):
         "n_records": plain.scraped_records(data_dir),
     }
     counts = {name: Counter(row["crawl_id"] for row in rows) for name, rows in stages.items()}
-    return [{"crawl_id": crawl_id} | {name: counts[name][crawl_id] for name in stages} for crawl_id in counts["n_pages"]]
+    return [{"crawl_id": key} | {name: counts[name][key] for name in stages} for key in counts["n_pages"]]
 
 
 def extraction_coverage(data_dir):
@@ -80,11 +92,12 @@ def extraction_coverage(data_dir):
 
 
 def publisher_mixups(data_dir):
-    return [
-        page | {"recorded_publisher": recorded, "listed_publisher": listed}
-        for page in plain.details(data_dir)
-        if (recorded := (page["publisher"] or "").strip() or None) != (listed := plain.first(page["credits"]["publisher"]))
-    ]
+    rows = []
+    for page in plain.details(data_dir):
+        recorded, listed = (page["publisher"] or "").strip() or None, plain.first(page["credits"]["publisher"])
+        if recorded != listed:
+            rows.append(page | {"recorded_publisher": recorded, "listed_publisher": listed})
+    return rows
 
 
 def tag_pairs(data_dir):
@@ -118,6 +131,18 @@ def restored(data_dir):
     return [dict(zip(columns, key), n_copies=len(found), n_layouts=len(set(found))) for key, found in layouts.items()]
 
 
+def damaged_dumps(data_dir):
+    rows = []
+    for file in table_rows(data_dir, "dump_files"):
+        found = [row for row in plain.dump_records(data_dir) if row["file_id"] == file["file_id"]]
+        statuses = Counter(row["status"] for row in found)
+        unfinished = file["layout"] == "json_feed" and bool(plain.whole_arrays(file["body"])[1].strip())
+        damage = [row["position"] for row in found if row["status"] != "ok"] + [len(found) + 1] * unfinished
+        counts = {f"n_{status}": statuses[status] for status in ("ok", "malformed", "mistyped")}
+        rows += [file | counts | {"unfinished": unfinished, "first_damage": damage[0]}] if damage else []
+    return rows
+
+
 def disagreements(data_dir):
     crawls = {file["crawl_id"] for file in table_rows(data_dir, "dump_files")}
     counts = defaultdict(lambda: dict.fromkeys(("n_jsonl", "n_csv", "n_csv_feed", "n_json_feed", "n_collection"), 0))
@@ -159,11 +184,13 @@ EXPECTED = {
     pages.extract_page_elements: page_elements,
     crawl.join_listing_detail: plain.requests,
     crawl.pages_to_records: plain.scraped_records,
+    crawl.scrape_with_redirects: records_with_redirects,
     crawl.resume_crawl: open_requests,
     quality.crawl_funnel: crawl_funnel,
     quality.extraction_coverage: extraction_coverage,
     quality.publisher_mixups: publisher_mixups,
     quality.reconcile_sinks: disagreements,
+    quality.damaged_dumps: damaged_dumps,
     quality.dump_schema_drift: schema_drift,
     reports.tag_pairs: tag_pairs,
     files.read_jsonl_dumps: dumped("jsonl"),

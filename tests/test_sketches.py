@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def test_price_quantiles(spark, data_dir):
         if row[PRICE_PAID] is not None:
             prices[row["game_tag"]].append(row[PRICE_PAID])
     estimates = reports.approx_price_quantiles(spark, data_dir).collect()
-    assert Counter(row[:2] for row in estimates) == Counter((tag, p) for tag in prices for p in (10, 25, 50, 75, 90, 99))
+    assert Counter(row[:2] for row in estimates) == Counter(product(prices, (10, 25, 50, 75, 90, 99)))
     for tag, percent, n_prices, price in estimates:
         assert n_prices == len(prices[tag]) and price in prices[tag]
         assert sum(other < price for other in prices[tag]) <= n_prices * (percent + 1) / 100 + 1

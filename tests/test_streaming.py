@@ -29,9 +29,9 @@ def second_batch_comes_twice(monkeypatch):
     start = Inbox.start
 
     def start_twice(inbox, results, store):
-        def store_and_stop(batch, batch_no):
-            store(batch, batch_no)
-            if batch_no == 1:
+        def store_and_stop(batch):
+            store(batch)
+            if batch.number == 1:
                 raise Stopped
 
         first = start(inbox, results, store_and_stop)
@@ -80,7 +80,7 @@ def test_a_running_job_emits_a_key_in_the_batch_that_completes_it(spark, tmp_pat
     (tmp_path / "inbox").mkdir()
     inbox, emitted = Inbox(f"{tmp_path}/inbox", f"{tmp_path}/checkpoint", interval="50 milliseconds", max_files=1), []
     pairs = first_arrivals(inbox.read(spark, schema), ["key"], ["left", "right"])
-    job = inbox.start(pairs, lambda batch, _: emitted.append(batch.collect()))
+    job = inbox.start(pairs, lambda batch: emitted.append(batch.rows.collect()))
     try:
         for rows in deliveries:
             spark.createDataFrame(rows, schema).coalesce(1).write.parquet(inbox.folder, mode="append")
