@@ -9,6 +9,7 @@ from ludex.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, size_limit
 
 # A key outside the largest thousand holds under a thousandth of the rows and is joined unsalted.
 _MAX_SALTED_KEYS = 1000
+_SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
@@ -59,7 +60,7 @@ def salted_join(
     """
     if not crowded:
         return rows.join(table, list(keys), how)
-    n_salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_crowded = F.xxhash64(*keys).isin(list(crowded))
     plain_columns = [name for name, kind in rows.dtypes if "<" not in kind]
     salt = F.when(is_crowded, F.pmod(F.hash(*plain_columns), F.lit(n_salts))).otherwise(0)

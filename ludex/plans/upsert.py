@@ -60,7 +60,7 @@ class CurrentCatalog:
     def _merge(self, records: DataFrame) -> None:
         """Write the titles that change. Of the stored catalog only the narrow sources table is read."""
         keys = {key: stable_key(F.lit(prefix), F.col("source_key")) for key, prefix in _KEY_PREFIXES.items()}
-        known = self._tables.read(SOURCES_TABLE).select(
+        known = self._tables.read(SOURCES_TABLE, only=records.withColumns(keys)).select(
             "source_key", _recency().alias("known"), F.col("first_seen_at").alias("known_since")
         )
         compared = current_titles(records, self._rules).join(known, "source_key", "left")

@@ -12,6 +12,9 @@ from ludex.sources import folders
 
 MAX_DOCUMENT_BYTES = 16 * 1024 * 1024
 
+# An upper bound on what field names, numbers and markers add to a document's text.
+_FRAMING_BYTES = 512
+_TEXT_FIELDS = [column.name for column in DOCUMENT if column.dataType == TEXT]
 _FORMAT_DEFAULTS = {"json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}}
 
 
@@ -45,7 +48,7 @@ class Collection:
 
         A bulk write fails as a whole, so documents are checked first and only the refused ones are lost.
         """
-        size = F.octet_length(F.to_json(F.struct(*DOCUMENT.names)))
+        size = sum(F.zeroifnull(F.octet_length(name)) for name in _TEXT_FIELDS) + _FRAMING_BYTES
         return F.when(F.col("record_id").isNull(), "no_id").when(size > self.max_document_bytes, "too_large")
 
     def insert(self, documents: DataFrame, load: str | None = None) -> None:

@@ -30,18 +30,25 @@ class KeyedTables:
         """The published version numbers, oldest first."""
         return sorted(int(name.removeprefix("version=")) for name in folders.list_names(self.spark, self.root))
 
-    def read(self, name: str, before: int | None = None) -> DataFrame:
-        """A table as it is now, or as it was before the version ``before``."""
+    def read(self, name: str, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """A table as it is now, or as it was before the version ``before``.
+
+        ``only`` narrows it to the keys of those rows before versions are merged, so that a small batch
+        scans the table but does not shuffle it.
+        """
         versions = [number for number in self.versions() if before is None or number < before]
         if not versions:
             return folders.no_rows(self.spark, self.schemas[name])
         last_full = (len(versions) - 1) // self.full_every * self.full_every
         paths = [f"{self._folder(number)}/{name}" for number in versions[last_full:]]
         rows = self.spark.read.schema(self.schemas[name]).parquet(*paths)
-        if len(paths) == 1:
-            return rows
         version = F.regexp_extract("_metadata.file_path", r"/version=([0-9]+)/[^/]+/[^/]+\z", 1).cast("long")
-        return last_per_key(rows.withColumn("_version", version), self.keys, ["_version"]).select(*rows.columns)
+        rows = rows.withColumn("_version", version)
+        if only is not None:
+            rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        if len(paths) > 1:
+            rows = last_per_key(rows, self.keys, ["_version"])
+        return rows.select(*self.schemas[name].names)
 
     def upsert(
         self,
@@ -49,12 +56,14 @@ class KeyedTables:
         version: int | None = None,
         check: Callable[[str], None] | None = None,
     ) -> None:
-        """Publish changed rows, at most one per key and table, unless ``version`` is already there.
+        """Publish changed rows, one per key and table, as the next version, or as ``version`` if that is new.
 
         ``check`` gets the written folder and may raise to keep it from being published.
         """
         versions = self.versions()
-        if version in versions:
+        if version is None:
+            version = max(versions, default=-1) + 1
+        elif version in versions:
             return
         tables = {name: changes[name].select(*schema.names) for name, schema in self.schemas.items()}
         if versions and len(versions) % self.full_every == 0:
@@ -68,7 +77,7 @@ class KeyedTables:
             if check:
                 check(draft)
 
-        folders.publish(self.spark, self._folder(max(versions, default=-1) + 1 if version is None else version), write)
+        folders.publish(self.spark, self._folder(version), write)
 
     def _folder(self, version: int) -> str:
         return f"{self.root}/version={version}"

@@ -39,7 +39,7 @@ def stream_price_drops(spark: SparkSession, inbox: Inbox, output: str) -> Stream
     known = KeyedTables(spark, f"{inbox.checkpoint}/known_prices", {"prices": _KNOWN_PRICES}, ["source_key"])
 
     def store(batch: Batch) -> None:
-        fresh = materialize(_fresh_prices(batch.rows, known.read("prices", before=batch.number)))
+        fresh = materialize(_fresh_prices(batch.rows, known.read("prices", before=batch.number, only=batch.rows)))
         alerts = fresh.where(F.col("price") < F.col("old_price")).withColumns(
             {"new_price": F.col("price"), "all_time_low": F.col("price") < F.col("old_low")}
         )
@@ -65,8 +65,7 @@ def _fresh_prices(batch: DataFrame, known: DataFrame) -> DataFrame:
     What is known of a title has no ``record_id`` and so sorts ahead of the title's new records.
     """
     scraped_at = F.col("scraped_at")
-    remembered = known.join(batch.select("source_key").distinct(), "source_key", "left_semi")
-    timeline = remembered.unionByName(batch.withColumn("low", F.col("price")), allowMissingColumns=True)
+    timeline = known.unionByName(batch.withColumn("low", F.col("price")), allowMissingColumns=True)
     is_fresh = F.col("newest").isNull() | (scraped_at > F.col("newest"))
     compared = (
         OrderedGroups.of(timeline, ["source_key"], ["record_id"], sliced=bool(crowded_keys(batch, ["source_key"])))

@@ -155,6 +155,14 @@ def test_neighbours_by_the_strategies_for_huge_inputs(spark, awkward_dir, as_if_
     assert share_of_best(models.similar_titles(spark, awkward_dir), awkward_dir) >= 0.8
 
 
+def test_a_title_whose_heavy_words_are_all_rare_still_gets_five_neighbours(spark):
+    rare = " ".join(f"rare{number}" for number in range(30))
+    texts = [f"{rare} farm", rare, *["farm"] * 200, "race"]
+    titles = [document(number, description=text) for number, text in enumerate(texts)]
+    found = Counter(row.source_key for row in similarity.similar_titles(documents(spark, titles)).collect())
+    assert [found[titles[number]["source_key"]] for number in (0, 1, 2, -1)] == [5, 1, 5, 0]
+
+
 def test_the_search_widens_until_it_reaches_the_quality_asked_for(spark, store_dir):
     assert share_of_best(similarity.similar_titles(records(spark, store_dir), quality=0.999), store_dir) >= 0.99
 

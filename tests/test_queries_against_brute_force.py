@@ -45,9 +45,7 @@ def records_with_redirects(data_dir):
     for end in rows_of(run_sql(data_dir, f"FROM ({RESOLVE_REDIRECTS}) ORDER BY final_page_id DESC")):
         if by_id.get(end["final_page_id"], {}).get("kind") == "detail":
             moved_to[end["crawl_id"], by_id[end["page_id"]]["source_key"]] = end["final_page_id"]
-    records = plain.scraped_records(data_dir, moved_to)
-    assert len(records) > len(plain.scraped_records(data_dir))
-    return records
+    return plain.scraped_records(data_dir, moved_to)
 
 
 def open_requests(data_dir):
@@ -238,3 +236,7 @@ def test_result_for_empty_tables(result, data_dir, query):
 @pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
 def test_result_by_the_strategies_for_huge_inputs(result, data_dir, query):
     assert_same_rows(result, pick(EXPECTED[query](data_dir), result.column_names))
+
+
+def test_the_tables_hold_titles_that_only_a_redirect_leads_to(data_dir):
+    assert len(records_with_redirects(data_dir)) > len(plain.scraped_records(data_dir))
