@@ -31,16 +31,24 @@ def build_session(app_name: str = "ludex", settings: dict[str, str] | None = Non
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those ``settings`` on which the session has made no choice."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those ``settings`` on which the session has made no choice of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:

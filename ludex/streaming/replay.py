@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludex.scratch import scratch_folder, scratch_scope
-from ludex.session import default_settings
+from ludex.session import temporary_settings, unless_chosen
 from ludex.sources import folders
 from ludex.streaming.runner import Inbox
 
 DELIVERIES = 3
 
 _BORDER_SAMPLE = 1000
-_PARALLELISM_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 StartJob = Callable[[Inbox], StreamingQuery]
 
@@ -44,9 +44,10 @@ def _delivery_no(rows: DataFrame, order: str, deliveries: int) -> Column:
 def _deliver(spark: SparkSession, write_deliveries: Callable[[str], None], start: StartJob) -> None:
     checkpoint = scratch_folder(spark, "checkpoint")
     # The checkpoint serves only this run, so state and listings can be sized for today's cores.
-    cores = str(spark.sparkContext.defaultParallelism)
-    with scratch_scope(spark), default_settings(spark, dict.fromkeys(_PARALLELISM_SETTINGS, cores)):
-        waiting, inbox = scratch_folder(spark, "waiting"), Inbox(scratch_folder(spark, "inbox"), checkpoint)
+    cores = spark.sparkContext.defaultParallelism
+    with scratch_scope(spark), temporary_settings(spark, unless_chosen(spark, {_LISTING_TASKS: str(cores)})):
+        waiting = scratch_folder(spark, "waiting")
+        inbox = Inbox(scratch_folder(spark, "inbox"), checkpoint, partitions=cores)
         write_deliveries(waiting)
         for name in sorted(folders.list_names(spark, waiting), key=lambda name: int(name.split("=")[1])):
             folders.rename(spark, f"{waiting}/{name}", f"{inbox.folder}/{name}")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ludex.scratch import cached, scratch_scope
-from ludex.session import default_settings
+from ludex.session import temporary_settings, unless_chosen
 
 # No job may forget a key, so state is kept off the heap.
 _ON_DISK_STATE = {
@@ -18,6 +19,8 @@ _ON_DISK_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
 
 
 class Batch(NamedTuple):
@@ -34,12 +37,15 @@ class Inbox:
 
     Without an ``interval`` a job works off what has arrived and ends; with one, such as
     ``1 minute``, it keeps watching. ``max_files`` bounds a batch, oldest files first.
+    ``partitions`` is the number of state partitions of a new checkpoint, by default the session's
+    number of shuffle partitions.
     """
 
     folder: str
     checkpoint: str
     interval: str | None = None
     max_files: int | None = None
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType, file_format: str = "parquet", **options: str) -> DataFrame:
         """The arriving files, at any depth, as a stream."""
@@ -62,5 +68,7 @@ class Inbox:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = results.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        with default_settings(results.sparkSession, _ON_DISK_STATE):
+        session = results.sparkSession
+        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with _STARTING, temporary_settings(session, unless_chosen(session, _ON_DISK_STATE) | sizing):
             return writer.trigger(**trigger).foreachBatch(store_once).start()
