@@ -4,6 +4,7 @@ It runs inside tasks and imports only the standard library.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from html import unescape
 from html.entities import html5
@@ -51,12 +52,12 @@ _TEXT_ONLY = "(?=[{}])(?:{})".format(
     "|".join(rf"{name}(?=[\s/>]){_IN_TAG}>.*?(?=</{name}[\s/>]|\Z)" for name in _TEXT_ONLY_NAMES),
 )
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
-_MARKUP = re.compile(
-    rf"(?ais)(<(?:/[a-z]++>|{_COMMENT}|{_TEXT_ONLY}|/?[a-z]{_IN_TAG}>?|[!?/][^>]*+>?))"
-)
+# Everything that is not text. A text-only element comes with its content; a cut-off tag runs to the end.
+_MARKUP = re.compile(rf"(?ais)(<(?:/[a-z]++>|{_COMMENT}|{_TEXT_ONLY}|/?[a-z]{_IN_TAG}>?|[!?/][^>]*+>?))")
 _TAG = re.compile(rf"(?ais)<(/?)([a-z][^\s/>]*+)({_IN_TAG})>(.*)")
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)")
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 _STEP = re.compile(r"([\w-]+|\*)?((?:[.#][\w-]+)*)")
 _TAG_CACHE_ENTRIES, _TAG_CACHE_LENGTH = 20_000, 500
 
@@ -74,12 +75,18 @@ class Field(NamedTuple):
     outside: str | None = None
 
 
-class PageScanner:
-    """Collects the values of ``fields`` for a whole page, or for each element that matches ``rows``.
+class _Frame(NamedTuple):
+    """What an open element hands down. Sets of selector steps are integers with one bit per step."""
+
+    ready: int  # the steps whose preceding steps have been matched by this element or its ancestors
+    matched: int  # the steps that this element or an ancestor has matched
+    record: list | None  # the page or row whose fields are being filled
+    deep: tuple = ()  # the lists that take text at any depth inside this element
+    direct: tuple = ()  # the lists that take text directly inside it, the deep ones included
 
-    Each selector step is one bit. An open element carries the steps that its descendants may match
-    next, the selectors matched so far, its record, and the lists that its text goes to.
-    """
+
+class PageScanner:
+    """Collects the values of ``fields`` for a whole page, or for each element that matches ``rows``."""
 
     def __init__(self, fields: Sequence[Field], rows: str | None = None):
         self._steps, self._tags, self._fields = [], {}, []
@@ -102,47 +109,47 @@ class PageScanner:
             raise ValueError(f"Unsupported selector: {selector!r}")
         first = len(self._steps)
         self._steps += [((step[1] or "*").lower(), set(re.findall(r"[.#][\w-]+", step[2]))) for step in steps]
-        return 1 << first, 1 << len(self._steps) - 1
+        return 1 << first, 1 << (len(self._steps) - 1)
 
     def scan(self, html: str) -> list[list[list[str]]]:
         """One record per page or row: for each field, its values in document order."""
         records = [] if self._row_end else [[[] for _ in self._fields]]
-        names = [""]
-        frames = [(self._row_start or self._field_starts, 0, records[0] if records else None, (), ())]
+        names, n_open = [""], defaultdict(int)
+        frames = [_Frame(self._row_start or self._field_starts, 0, records[0] if records else None)]
         pieces, known_tag = _MARKUP.split(html), self._tags.get
         for markup, text in zip(pieces[1::2], pieces[2::2]):
             name, opens, implied_ends, fits, attributes, content = known_tag(markup) or self._read_tag(markup)
             if opens:
                 for targets, stops in implied_ends:
-                    if not targets.isdisjoint(names):
-                        _end_element(names, frames, targets, stops)
-                ready, matched, record, deep, direct = frame = frames[-1]
-                if fits & ready:
+                    _end_element(names, n_open, frames, targets, stops)
+                frame = frames[-1]
+                if fits & frame.ready or frame.direct is not frame.deep:
                     frame = self._enter(frame, fits, attributes, records)
-                elif direct is not deep:
-                    frame = (ready, matched, record, deep, deep)
                 if name not in _VOID:
                     names.append(name)
                     frames.append(frame)
+                    n_open[name] += 1
             elif name == names[-1]:
                 del names[-1], frames[-1]
+                n_open[name] -= 1
             elif name:
-                _end_element(names, frames, *_ENDED_BY_END.get(name, ({name}, _SPECIAL)))
+                _end_element(names, n_open, frames, *_ENDED_BY_END.get(name, ({name}, _SPECIAL)))
             if text or content:
-                for values in frames[-1][4]:
-                    values.append(content or unescape(text))
+                for values in frames[-1].direct:
+                    values.append(content or _decode(text))
         for index, _, _, take in self._fields:
             if take == "leading_text":
                 for record in records:
                     record[index] = [texts[0] for texts in record[index] if texts]
         return records
 
-    def _enter(self, parent: tuple, fits: int, attributes: dict[str, str], records: list) -> tuple:
-        """The frame of an element that matches at least one step."""
+    def _enter(self, parent: _Frame, fits: int, attributes: dict[str, str], records: list) -> _Frame:
+        """The frame of an element that ``fits`` those steps and so cannot share that of its parent."""
         ready, matched, record, deep, _ = parent
         if fits & ready & self._row_end:
-            row_steps = ready & -self._row_start
-            ready, matched, record, deep = row_steps | self._field_starts, 0, [[] for _ in self._fields], ()
+            # A new row matches its fields afresh. The row selector was added last and has the highest bits.
+            ready = (ready & ~(self._row_start - 1)) | self._field_starts
+            matched, record, deep = 0, [[] for _ in self._fields], ()
             records.append(record)
         hits, own = fits & ready, ()
         for index, end, outside_end, take in self._fields if hits & self._field_ends else ():
@@ -157,7 +164,7 @@ class PageScanner:
                 deep += () if matched & end else (record[index],)
             elif take[1:] in attributes:
                 record[index].append(attributes[take[1:]])
-        return ready | hits << 1, matched | hits, record, deep, deep + own
+        return _Frame(ready | (hits << 1), matched | hits, record, deep, deep + own if own else deep)
 
     def _read_tag(self, markup: str) -> tuple:
         """Name, whether it opens, what it ends, the steps it fits, attributes, and a text-only element's content."""
@@ -171,7 +178,8 @@ class PageScanner:
             fits = sum(1 << bit for bit, needs in steps if needs <= marks)
             implied_ends = [_ENDED_BY_START[name]] if name in _ENDED_BY_START else []
             implied_ends += [_ENDED_BY_END["p"]] if name in _BLOCKS else []
-            tag = (name, not slash, implied_ends, fits, attributes, content if name in _RAW_TEXT else unescape(content))
+            tag = (name, not slash, implied_ends, fits, attributes, content if name in _RAW_TEXT else _decode(content))
+        # The pages of one site repeat most of their tags.
         if len(self._tags) >= _TAG_CACHE_ENTRIES:
             self._tags.clear()
         if len(markup) <= _TAG_CACHE_LENGTH:
@@ -185,19 +193,27 @@ def _attributes(text: str) -> dict[str, str]:
     return {name.lower(): _ENTITY.sub(_decode_in_attribute, "".join(value)) for name, *value in written}
 
 
+def _decode(text: str) -> str:
+    """Replace entities. ``unescape`` would raise on a character number with thousands of digits."""
+    return unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text
+
+
 def _decode_in_attribute(entity: re.Match) -> str:
     """Only whole entity names count in an attribute, so ``?a=1&copy=2`` stays a query."""
-    return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+    return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
 
-def _end_element(names: list[str], frames: list[tuple], targets: set[str], stops: set[str]) -> None:
+def _end_element(names: list[str], n_open: dict[str, int], frames: list[_Frame], targets: set, stops: set) -> None:
     """End the innermost open target and all inside it; blocks outlast a formatting element, though."""
+    if not any(map(n_open.get, targets)):
+        return
     for depth in range(len(names) - 1, 0, -1):
         if names[depth] in targets:
-            inner = range(depth + 1, len(names)) if names[depth] in _FORMATTING else ()
-            outlasting = [index for index in inner if names[index] in _SPECIAL]
-            frames[depth:] = [frames[index] for index in outlasting]
-            names[depth:] = [names[index] for index in outlasting]
+            outlasting = _SPECIAL if names[depth] in _FORMATTING else ()
+            for inner in range(len(names) - 1, depth - 1, -1):
+                if names[inner] not in outlasting:
+                    n_open[names[inner]] -= 1
+                    del names[inner], frames[inner]
             return
         if names[depth] in stops:
             return

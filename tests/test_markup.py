@@ -70,6 +70,11 @@ def test_unsupported_fields_are_refused(field):
         PageScanner([field])
 
 
+def test_hostile_pages_neither_raise_nor_stall():
+    assert values("<p>&#" + "9" * 5000 + ";", "p") == ["\ufffd"]
+    assert values("<div><b>" * 50_000 + "</i>" * 50_000 + "<p>deep", "p") == ["deep"]
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_makes_it_fail(pieces):
     fields = [Field("p"), Field("a", "@x"), Field("*", "all_text"), Field("li", "leading_text")]
