@@ -35,6 +35,11 @@ def test_published_tables_have_the_declared_shape(spark, tmp_path):
     assert {name: spark.read.parquet(f"{tmp_path}/catalog/{name}").schema for name in CATALOG_TABLES} == CATALOG_TABLES
 
 
+def test_keys_depend_neither_on_row_order_nor_on_partitioning(spark, awkward_dir):
+    rows = records(spark, awkward_dir)
+    assert_same_rows(catalog_rows(rows.repartition(7, "name").sortWithinPartitions("developer")), catalog_rows(rows))
+
+
 def test_a_key_violation_publishes_nothing(spark, tmp_path):
     with pytest.raises(KeyViolation, match="primary key 'Mo"):
         publish_catalog(rows_for(spark, 1, 1), f"{tmp_path}/catalog")

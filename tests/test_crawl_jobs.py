@@ -115,6 +115,13 @@ def test_records_before_and_after_the_gates(spark, awkward_dir):
     assert len(set(scraped["record_id"].to_pylist())) == scraped.num_rows < len(answered)
 
 
+def test_pages_stored_again_later_change_no_record(spark, awkward_dir):
+    pages = stored_pages(spark, awkward_dir)
+    again = pages.withColumns({"page_id": F.col("page_id") + 10_000, "html": F.regexp_replace("html", "Moss", "Fern")})
+    scraped = crawl.scrape(again.union(pages), crawl.CrawlScope.read(spark, awkward_dir))
+    assert_same_rows(scraped.drop("record_id", "scraped_at"), plain.scraped_records(awkward_dir))
+
+
 def test_descriptions_are_their_joined_text_nodes(spark, awkward_dir):
     joined = steps.join_text_nodes(spark, awkward_dir).select("page_id", F.col("text").alias("description"))
     assert_same_rows(joined, pick(plain.details(awkward_dir), joined.columns))

@@ -22,6 +22,11 @@ def data_files(folder):
     return sorted(path for path in folder.rglob("*") if path.is_file() and not path.name.startswith((".", "_")))
 
 
+def writer_and_reader(output):
+    verb = "export" if output.endswith("feed") else "append"
+    return getattr(record_files, f"{verb}_{output}"), getattr(record_files, f"read_{output}")
+
+
 def csv_rows(path):
     with open(path, newline="", encoding="utf-8") as file:
         return list(csv.reader(file, strict=True))
@@ -50,7 +55,7 @@ def test_csv_is_rfc_4180_without_a_header(spark, tmp_path):
 
 @pytest.mark.parametrize("kind", ["jsonl", "csv"])
 def test_appends_keep_earlier_files_and_a_named_load_goes_in_once(spark, tmp_path, kind):
-    append, read = getattr(record_files, f"append_{kind}"), getattr(record_files, f"read_{kind}")
+    append, read = writer_and_reader(kind)
     append(documents(spark, TRICKY), str(tmp_path), "first")
     earlier = {path: path.read_bytes() for path in data_files(tmp_path)}
     for load in ("first", None):
@@ -82,7 +87,21 @@ def test_every_short_text_of_special_characters_comes_back_unchanged(spark, tmp_
     special = " \t\r\n\",\\#'\x00\x85\u2028\ufeff😀a"
     texts = ["".join(characters) for length in (1, 2, 3) for characters in product(special, repeat=length)]
     records = [document(0, name=text, developer=text, minimum_cpu=text) for text in texts]
-    write = getattr(record_files, f"export_{output}" if output.endswith("feed") else f"append_{output}")
+    write, read = writer_and_reader(output)
     write(documents(spark, records), str(tmp_path))
-    stored = getattr(record_files, f"read_{output}")(spark, str(tmp_path))
-    assert_same_rows(stored.select(*RECORD_FIELDS), pick(records, RECORD_FIELDS))
+    assert_same_rows(read(spark, str(tmp_path)).select(*RECORD_FIELDS), pick(records, RECORD_FIELDS))
+
+
+@pytest.mark.parametrize("output", ["jsonl", "csv", "csv_feed", "json_feed"])
+def test_the_draft_of_a_killed_writer_is_not_read(spark, tmp_path, output):
+    write, read = writer_and_reader(output)
+    write(documents(spark, TRICKY), str(tmp_path / "_draft-1"))
+    write(documents(spark, TRICKY[:1]), str(tmp_path))
+    assert read(spark, str(tmp_path)).count() == 1
+
+
+def test_appending_by_crawl_skips_the_crawls_that_are_there(spark, tmp_path):
+    for records in (TRICKY[:1], TRICKY):
+        record_files.append_jsonl(documents(spark, records), str(tmp_path), record_files.crawl_load())
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["load=crawl-1", "load=crawl-2"]
+    assert_same_rows(record_files.read_jsonl(spark, str(tmp_path)), pick(TRICKY, RECORD_FIELDS))
