@@ -3,10 +3,12 @@
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludex.operators import markup
@@ -17,36 +19,50 @@ cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def extract(
-    pages: DataFrame, keep: Sequence[str], fields: Mapping[str, Field], rows: str | None = None
-) -> DataFrame:
+class Layout(NamedTuple):
+    """What to take from one kind of page: ``fields`` of the whole page, or of each element matching ``rows``."""
+
+    fields: Mapping[str, Field]
+    rows: str | None = None
+
+
+def extract(pages: DataFrame, keep: Sequence[str], fields: Mapping[str, Field], rows: str | None = None) -> DataFrame:
     """Parse each page's ``html`` once and give every field as an array of its values in document order.
 
     The result has the ``keep`` columns and one row per page. With a ``rows`` selector it has one row
     per matching element instead, numbered from 0 in ``pos``, and fields are matched within it.
     Filters and pruning do not pass through this step, so narrow ``pages`` and ``fields`` beforehand.
     """
-    source = pages.select(*keep, "html")
-    schema = T.StructType(source.schema.fields[:-1]).add("pos", T.IntegerType())
-    for name in fields:
-        schema.add(name, T.ArrayType(T.StringType()))
-    scan = partial(_scan_batches, PageScanner(list(fields.values()), rows), schema.names)
-    extracted = source.mapInArrow(scan, schema)
+    extracted = extract_by_kind(pages, keep, F.lit("page"), {"page": Layout(fields, rows)})
     return extracted if rows else extracted.drop("pos")
 
 
+def extract_by_kind(pages: DataFrame, keep: Sequence[str], kind: Column, layouts: Mapping[str, Layout]) -> DataFrame:
+    """``extract`` for several kinds of page in one scan. The fields of a row's other kinds are null."""
+    is_parsed = kind.isin([name for name, layout in layouts.items() if layout.fields or layout.rows])
+    source = pages.select(*keep, kind.alias("_kind"), F.when(is_parsed, F.col("html")).alias("_html"))
+    schema = T.StructType(source.schema.fields[: len(keep)]).add("pos", T.IntegerType())
+    scanners = {}
+    for name, (fields, rows) in layouts.items():
+        scanners[name] = (PageScanner(list(fields.values()), rows), list(fields))
+        for field in fields:
+            schema.add(field, T.ArrayType(T.StringType()))
+    return source.mapInArrow(partial(_scan_batches, scanners, schema.names), schema)
+
+
 def _scan_batches(
-    scanner: PageScanner, names: list[str], batches: Iterator[pa.RecordBatch]
+    scanners: Mapping[str, tuple[PageScanner, list[str]]], names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        *kept, html = batch.columns
-        found = [
-            (page, pos, *record)
-            for page, body in enumerate(html)
-            for pos, record in enumerate(scanner.scan(body.as_py() or ""))
-        ]
+        *kept, kinds, bodies = batch.columns
+        found = []
+        for page, (kind, html) in enumerate(zip(kinds.to_pylist(), bodies)):
+            scanner, fields = scanners[kind]
+            records = scanner.scan(html.as_py() or "")
+            found += [(page, pos, dict(zip(fields, record))) for pos, record in enumerate(records)]
         if found:
-            pages, positions, *fields = zip(*found)
+            pages, positions, rows = zip(*found)
             columns = [column.take(pa.array(pages)) for column in kept] + [pa.array(positions, pa.int32())]
-            columns += [pa.array(values, pa.list_(pa.string())) for values in fields]
+            for field in names[len(columns) :]:
+                columns.append(pa.array([row.get(field) for row in rows], pa.list_(pa.string())))
             yield pa.RecordBatch.from_arrays(columns, names)

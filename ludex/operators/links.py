@@ -93,11 +93,11 @@ class LinkPolicy:
         self._domains, self._robots = AllowedDomains(runs), RobotsRules(rules)
 
     def mark(self, links: DataFrame) -> DataFrame:
-        """Add ``on_domain``, and ``followed`` for the links that the robots rules allow as well."""
-        marked = self._domains.mark(self._robots.mark(links))
+        """Add ``host``, ``on_domain``, and ``followed`` for the links that the robots rules allow as well."""
+        marked = self._domains.mark(self._robots.mark(links.withColumn("host", url_host(F.col("source_key")))))
         followed = F.col("on_domain") & F.col("robots_allow")
         return marked.withColumn("followed", followed).drop("robots_allow", "rule_prefix")
 
     def followed(self, links: DataFrame) -> DataFrame:
-        """The links that pass both checks."""
-        return self.mark(links).where("followed").select(*links.columns)
+        """The links that pass both checks, with their ``host``."""
+        return self.mark(links).where("followed").drop("on_domain", "followed")

@@ -70,13 +70,18 @@ class PageRouter:
         page_no = F.when(is_usable(), F.col("page_no"))
         return self._with_page_no(pages).withColumns({"kind": kind, "page_no": page_no})
 
+    def usable_pages(self, pages: DataFrame) -> DataFrame:
+        """``route`` without the unusable pages, which are dropped in the scan."""
+        kind = F.when(F.col("page_no").isNotNull(), LISTING).otherwise(DETAIL)
+        return self._with_page_no(pages.where(is_usable())).withColumn("kind", kind)
+
     def listing_pages(self, pages: DataFrame) -> DataFrame:
-        """The usable pages at a start address, with their ``source_key``."""
-        return self._with_page_no(pages.where(is_usable())).where(F.col("page_no").isNotNull())
+        """The usable pages at a start address."""
+        return self.usable_pages(pages).where(F.col("page_no").isNotNull())
 
     def detail_pages(self, pages: DataFrame) -> DataFrame:
-        """The usable pages at any other address, with their ``source_key``."""
-        return self._with_page_no(pages.where(is_usable())).where(F.col("page_no").isNull())
+        """The usable pages at any other address."""
+        return self.usable_pages(pages).where(F.col("page_no").isNull())
 
     def _with_page_no(self, pages: DataFrame) -> DataFrame:
         pages = with_source_key(pages)

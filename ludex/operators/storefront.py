@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ludex.functions.hardware import cpu_line, ram_line, storage_line
 from ludex.functions.text import join_text_nodes, null_to_empty, strip, stripped_texts
-from ludex.operators.extraction import extract
+from ludex.operators.extraction import Layout, extract, extract_by_kind
 from ludex.operators.markup import Field
+from ludex.operators.routing import DETAIL, LISTING
 
 # The store's markup: the selectors of a listing row, its values, and the values of a detail page.
 LISTING_ROW = "a.search_result_row"
@@ -63,9 +64,17 @@ def _read(values: Sequence[str]) -> list[Column]:
     return [_READERS.get(value, _first)(F.col(_source(value))).alias(value) for value in values]
 
 
+def _listing_layout(values: Sequence[str]) -> Layout:
+    return Layout({value: LISTING_MARKUP[value] for value in values}, LISTING_ROW)
+
+
+def _detail_layout(values: Sequence[str]) -> Layout:
+    return Layout({_source(value): DETAIL_MARKUP[_source(value)] for value in values})
+
+
 def listing_values(pages: DataFrame, keep: Sequence[str], values: Sequence[str] = LISTING_VALUES) -> DataFrame:
     """One row per result row of the listing ``pages``: the ``keep`` columns, ``pos`` and ``values``."""
-    matches = extract(pages, keep, {value: LISTING_MARKUP[value] for value in values}, rows=LISTING_ROW)
+    matches = extract(pages, keep, *_listing_layout(values))
     return matches.select(*keep, "pos", *_read(values))
 
 
@@ -75,10 +84,17 @@ def detail_values(pages: DataFrame, keep: Sequence[str], values: Sequence[str] =
     ``publisher`` is the first company link of any summary block, which on some layouts is the
     developer's; ``publishers`` lists the links outside the developer block.
     """
-    matches = extract(pages, keep, {_source(value): DETAIL_MARKUP[_source(value)] for value in values})
+    matches = extract(pages, keep, *_detail_layout(values))
     return matches.select(*keep, *_read(values))
 
 
+def page_values(pages: DataFrame, keep: Sequence[str], listing: Sequence[str], detail: Sequence[str]) -> DataFrame:
+    """``listing_values`` and ``detail_values`` from one scan of usable pages that have a ``kind``."""
+    layouts = {LISTING: _listing_layout(listing), DETAIL: _detail_layout(detail)}
+    matches = extract_by_kind(pages, [*keep, "kind"], F.col("kind"), layouts)
+    return matches.select(*keep, "kind", "pos", *_read([*listing, *detail]))
+
+
 def all_credits(pages: DataFrame) -> DataFrame:
     """Every developer, publisher and tag of each detail page, as ``page_id, role, pos, value``."""
     lists = detail_values(pages, ["page_id"], tuple(CREDIT_LISTS.values()))

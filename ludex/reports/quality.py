@@ -9,11 +9,11 @@ from ludex.functions.json_values import as_text, json_type, marked_object
 from ludex.functions.text import empty_to_null, fingerprint, is_filled, null_to_empty, strip
 from ludex.operators.cleaning import DEFAULT_RULES, CleaningRules
 from ludex.operators.gates import REQUIRED_FIELDS, screen_records, with_prices
-from ludex.operators.links import REQUEST_KEY, first_sightings
+from ludex.operators.links import REQUEST_KEY
 from ludex.operators.routing import LISTING, PageRouter
 from ludex.operators.skew import first_per_key, fits_broadcast, look_up
 from ludex.operators.storefront import DETAIL_VALUES, detail_values
-from ludex.plans.crawl import LINK_ORDER, CrawlScope, first_details, join_by_request, listed_links
+from ludex.plans.crawl import CrawlScope, linked_addresses, sightings
 from ludex.schemas import PRICE_FIELDS, RECORD_FIELDS, TEXT
 from ludex.sources import dumps
 
@@ -32,17 +32,17 @@ def cleaning_funnel(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 
 def crawl_funnel(pages: DataFrame, scope: CrawlScope) -> DataFrame:
     """Per crawl: the pages stored, and how many links survive each step on the way to a record."""
-    links = listed_links(pages, scope, ["original_price_text", "final_price_text"])
-    addresses = scope.policy.mark(first_sightings(links, LINK_ORDER))
-    details = first_details(pages, scope.router, tuple(REQUIRED_FIELDS))
+    price_texts = ["original_price_text", "final_price_text"]
+    seen = sightings(scope.router.usable_pages(pages), price_texts, list(REQUIRED_FIELDS))
+    addresses = scope.policy.mark(linked_addresses(seen)).select("*", "link.*", "page.*")
     answered = F.col("followed") & F.col("page_id").isNotNull()
     steps = (
-        screen_records(with_prices(join_by_request(addresses, details, "left")))
+        screen_records(with_prices(addresses))
         .groupBy("crawl_id")
         .agg(
-            F.sum("n_sightings").alias("n_links"),
-            F.sum(F.when(F.col("on_domain"), F.col("n_sightings"))).alias("n_on_domain"),
-            F.sum(F.when(F.col("followed"), F.col("n_sightings"))).alias("n_allowed"),
+            F.sum("n_links").alias("n_links"),
+            F.sum(F.when(F.col("on_domain"), F.col("n_links"))).alias("n_on_domain"),
+            F.sum(F.when(F.col("followed"), F.col("n_links"))).alias("n_allowed"),
             F.count_if("followed").alias("n_requests"),
             F.count_if(answered).alias("n_with_page"),
             F.count_if(answered & F.col("reason").isNull()).alias("n_records"),

@@ -30,10 +30,11 @@ def test_cleaning_is_one_scan_without_shuffle_or_python(spark, store_dir, plan_o
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
-def test_scraping_parses_each_kind_of_page_once_and_shuffles_no_html(spark, store_dir, plan_of):
+def test_scraping_reads_and_parses_the_pages_once_and_shuffles_no_html(spark, store_dir, plan_of):
     records = scrape(read_table(spark, store_dir, "store_pages"), CrawlScope.read(spark, store_dir))
-    assert plan_of(records).count("MapInArrow") == 2
+    assert plan_of(records).count("MapInArrow") == 1
     plan = plan_of(records, "formatted")
+    assert plan.count("store_pages.parquet") == 1
     assert shuffled_columns(plan) and not any("html" in columns for columns in shuffled_columns(plan))
     assert "GreaterThanOrEqual(status,200)" in plan
 
