@@ -54,11 +54,11 @@ def screen_records(records: DataFrame) -> DataFrame:
     return with_defaults(records).withColumn("reason", F.coalesce(missing_field(), F.when(~has_price(), "no_price")))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(assessed: DataFrame) -> DataFrame:
     """The rows without a ``reason``."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return assessed.where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(assessed: DataFrame) -> DataFrame:
     """The rows with a ``reason``."""
-    return judged.where(F.col("reason").isNotNull())
+    return assessed.where(F.col("reason").isNotNull())

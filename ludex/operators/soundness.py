@@ -19,7 +19,7 @@ def _all_alike(row: Column | str) -> Column:
     return F.min(row) == F.max(row)
 
 
-def judge_games(tables: Tables) -> DataFrame:
+def assess_games(tables: Tables) -> DataFrame:
     """One row per non-null ``game_id``, with the ``reason`` to distrust it, or else with its values."""
     companies = tables["game_companies"]
     sole_owners = (
@@ -52,14 +52,14 @@ def judge_games(tables: Tables) -> DataFrame:
 
 def sound_games(tables: Tables) -> DataFrame:
     """One wide row per game that has exactly one row in each table and a ``publisher_id`` of its own."""
-    return accepted(judge_games(tables)).select(*CATALOG_KEYS, *CATALOG_VALUES)
+    return accepted(assess_games(tables)).select(*CATALOG_KEYS, *CATALOG_VALUES)
 
 
-def unsound_rows(tables: Tables, judged: DataFrame) -> DataFrame:
-    """The distinct rows that belong to no sound game of ``judged``, with ``table_name`` and ``reason``."""
+def unsound_rows(tables: Tables, assessed: DataFrame) -> DataFrame:
+    """The distinct rows that belong to no sound game of ``assessed``, with ``table_name`` and ``reason``."""
     rows = stack(tables[name].withColumn("table_name", F.lit(name)) for name in CATALOG_TABLES)
     has_key = F.col("game_id").isNotNull()
     keyed, keyless = rows.where(has_key), rows.where(~has_key).withColumn("reason", F.lit("null_game_id"))
-    faults = rejected(judged).select("game_id", "reason")
+    faults = rejected(assessed).select("game_id", "reason")
     faulty = salted_join(keyed.distinct(), faults, ["game_id"], "inner", crowded_keys(keyed, ["game_id"]))
     return faulty.unionByName(keyless.distinct())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ludex.functions.expressions import first_label
 from ludex.operators.cleaning import clean_values, short_keyed_rows
 from ludex.operators.gates import accepted
-from ludex.operators.soundness import judge_games, unsound_rows
+from ludex.operators.soundness import assess_games, unsound_rows
 from ludex.operators.tables import Tables, split_tables, stack
 from ludex.schemas import CATALOG_KEYS, CATALOG_TABLES, PARENT_TABLE, TEXT, struct
 from ludex.scratch import materialize, scratch_scope
@@ -49,10 +49,10 @@ class GrowingCatalog:
         """
 
         def write(draft: str) -> None:
-            judged = materialize(clean_values(_with_outcome(short_keyed_rows(records), self.tables())))
+            assessed = materialize(clean_values(_with_outcome(short_keyed_rows(records), self.tables())))
             is_new = F.col("outcome") == APPENDED
-            logs = {APPENDED: judged.where(is_new).select(*_OUTCOME.names), QUARANTINE: judged.where(~is_new)}
-            folders.write_tables(split_tables(judged.where(is_new)) | logs, draft)
+            logs = {APPENDED: assessed.where(is_new).select(*_OUTCOME.names), QUARANTINE: assessed.where(~is_new)}
+            folders.write_tables(split_tables(assessed.where(is_new)) | logs, draft)
 
         with scratch_scope(self._spark):
             folders.append_load(self._spark, self._root, write, load)
@@ -84,12 +84,12 @@ def _with_outcome(candidates: DataFrame, existing: Tables) -> DataFrame:
             "taken": F.col("n_claims") == 1,
         }
     )
-    judged = candidates.join(worst, "record_id", "left")
-    return judged.withColumn("outcome", F.coalesce(fault, F.lit(APPENDED))).drop("n_claims")
+    assessed = candidates.join(worst, "record_id", "left")
+    return assessed.withColumn("outcome", F.coalesce(fault, F.lit(APPENDED))).drop("n_claims")
 
 
 def repair_tables(tables: Tables, target: str) -> None:
     """Publish the sound games' four tables and a ``quarantine`` of all other rows at ``target``."""
     with scratch_scope(tables[PARENT_TABLE].sparkSession):
-        judged = materialize(judge_games(tables))
-        publish_checked(split_tables(accepted(judged)) | {QUARANTINE: unsound_rows(tables, judged)}, target)
+        assessed = materialize(assess_games(tables))
+        publish_checked(split_tables(accepted(assessed)) | {QUARANTINE: unsound_rows(tables, assessed)}, target)

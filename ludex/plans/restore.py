@@ -13,16 +13,16 @@ from ludex.sources.collection import Collection
 RECORD_ID_LENGTH = 24
 
 
-def store_salvage(judged: DataFrame, target: str) -> DataFrame:
+def store_salvage(assessed: DataFrame, target: str) -> DataFrame:
     """Publish what a dump reader gave, in one pass, and return it as stored.
 
     Readable records go to ``<target>/output=records``. The others go to ``<target>/output=quarantine``
     with their file, position and text.
     """
     output = F.when(F.col("status") == dumps.OK, "records").otherwise("quarantine")
-    routed = judged.withColumn("output", output)
-    folders.publish(judged.sparkSession, target, routed.write.partitionBy("output").parquet)
-    return judged.sparkSession.read.schema(routed.schema).parquet(target)
+    routed = assessed.withColumn("output", output)
+    folders.publish(assessed.sparkSession, target, routed.write.partitionBy("output").parquet)
+    return assessed.sparkSession.read.schema(routed.schema).parquet(target)
 
 
 def distinct_records(readable: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ from ludex.sources import dumps
 
 def cleaning_funnel(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per crawl: how many records each cleaning rule drops, how many are kept, and how many of those undated."""
-    judged = records.select("crawl_id", computed_once(reason=rules.drop_reason(), day=rules.released_on()))
+    assessed = records.select("crawl_id", computed_once(reason=rules.drop_reason(), day=rules.released_on()))
     is_kept = F.col("reason").isNull()
-    return judged.groupBy("crawl_id").agg(
+    return assessed.groupBy("crawl_id").agg(
         F.count("*").alias("n_records"),
         *[F.count_if(F.col("reason") == reason).alias(f"n_{reason}") for reason in rules.drop_conditions()],
         F.count_if(is_kept).alias("n_kept"),

@@ -66,7 +66,7 @@ def jsonl_lines(files: DataFrame) -> DataFrame:
 
 def jsonl_records(files: DataFrame) -> DataFrame:
     """One row per non-blank line of the JSON Lines files."""
-    return judge_json(jsonl_lines(files))
+    return typed_json(jsonl_lines(files))
 
 
 def json_feed_records(files: DataFrame) -> DataFrame:
@@ -78,14 +78,14 @@ def json_feed_records(files: DataFrame) -> DataFrame:
     pieces = _numbered(files.where(F.col("layout") == JSON_FEED), split("body"), "piece")
     objects = pieces.withColumn("text", F.when(F.col("piece.whole"), F.col("piece.text")))
     return (
-        judge_json(objects)
+        typed_json(objects)
         .withColumn("status", F.when(F.col("piece.whole"), F.col("status")).otherwise(UNFINISHED))
         .withColumn("text", F.when(F.col("status") != OK, F.col("piece.text")))
         .drop("piece")
     )
 
 
-def judge_json(lines: DataFrame) -> DataFrame:
+def typed_json(lines: DataFrame) -> DataFrame:
     """Read the column ``text`` as a record. Unknown keys are ignored; of a repeated key the last counts."""
     shape = struct(**{STRING_MARK + name: TEXT for name in RECORD_FIELDS})
     parsed = lines.select("*", computed_once(members=marked_object(F.col("text"), shape)))
@@ -94,7 +94,7 @@ def judge_json(lines: DataFrame) -> DataFrame:
         ~json_type(value).isin("null", "number" if name in PRICE_FIELDS else "string") for name, value in raw.items()
     ]
     values = {name: as_number(value) if name in PRICE_FIELDS else as_text(value) for name, value in raw.items()}
-    return _judged(parsed, F.col("members").isNull(), reduce(or_, wrong_types), values).drop("members")
+    return _with_status(parsed, F.col("members").isNull(), reduce(or_, wrong_types), values).drop("members")
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def csv_records(files: DataFrame) -> DataFrame:
     malformed = ~F.array_size(cells).eqNullSafe(F.col("width"))
     mistyped = reduce(or_, [~raw[name].rlike(_DECIMAL) for name in PRICE_FIELDS])
     values = {name: value.try_cast("double") if name in PRICE_FIELDS else value for name, value in raw.items()}
-    return _judged(records, malformed, mistyped, values).drop("records", "header", "places", "width", "record")
+    return _with_status(records, malformed, mistyped, values).drop("records", "header", "places", "width", "record")
 
 
 def _csv_record(text: Column) -> Column:
@@ -139,7 +139,7 @@ def _numbered(files: DataFrame, items: Column, name: str) -> DataFrame:
     return exploded.withColumn("position", F.col("position") + 1)
 
 
-def _judged(rows: DataFrame, malformed: Column, mistyped: Column, values: Mapping[str, Column]) -> DataFrame:
+def _with_status(rows: DataFrame, malformed: Column, mistyped: Column, values: Mapping[str, Column]) -> DataFrame:
     status = F.when(malformed, MALFORMED).when(mistyped, MISTYPED).otherwise(OK)
     is_ok = F.col("status") == OK
     fields = {name: F.when(is_ok, value) for name, value in values.items()}

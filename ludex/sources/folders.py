@@ -5,6 +5,7 @@ which is what makes jobs restartable. Nothing is ever overwritten. Like streamin
 this relies on a file system that renames folders atomically.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -77,6 +78,8 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> N
 
 def load_folder(folder: str, load: str) -> str:
     """Where an append-only ``folder`` keeps the load of that name."""
+    if not re.fullmatch(r"[\w.-]+", load):
+        raise ValueError(f"A load's name may hold only letters, digits, '_', '.' and '-', unlike {load!r}")
     return f"{folder}/load={load}"
 
 

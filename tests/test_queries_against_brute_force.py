@@ -1,222 +1,21 @@
 """The queries that parse pages or dump files give what the plain Python versions give."""
 
-from collections import Counter, defaultdict
-from itertools import combinations
-
 import pytest
 
-from ludex.operators.storefront import DETAIL_VALUES
-from ludex.queries import crawl, files, pages, quality, reports, steps, streams
-from ludex.queries.links_sql import RESOLVE_REDIRECTS
-from ludex.schemas import RECORD_FIELDS
+from ludex.queries import crawl, quality, reports, streams
 from tests import brute_force as plain
-from tests.support import assert_same_rows, pick, rows_of, run_sql, table_rows
-
-
-def all_credits(data_dir):
-    return [
-        {"page_id": page["page_id"], "role": role, "pos": pos, "value": value}
-        for page in plain.details(data_dir)
-        for role, values in page["credits"].items()
-        for pos, value in enumerate(values)
-    ]
-
-
-def page_elements(data_dir):
-    return [
-        {
-            "page_id": page["page_id"],
-            "title": root.first_text("title"),
-            "ad_text": root.first_text("div.ad"),
-            "nav_links": [link.attributes["href"] for link in root.select("nav a") if "href" in link.attributes],
-            "article_text": root.running_text("article"),
-        }
-        for page in table_rows(data_dir, "pages")
-        for root in [plain.parse_html(page["html"])]
-    ]
-
-
-def answered_requests(data_dir):
-    return [request for request in plain.requests(data_dir) if request["detail_page_id"] is not None]
-
-
-def records_with_redirects(data_dir):
-    by_id, moved_to = {page["page_id"]: page for page in plain.pages(data_dir)}, {}
-    for end in rows_of(run_sql(data_dir, f"FROM ({RESOLVE_REDIRECTS}) ORDER BY final_page_id DESC")):
-        if by_id.get(end["final_page_id"], {}).get("kind") == "detail":
-            moved_to[end["crawl_id"], by_id[end["page_id"]]["source_key"]] = end["final_page_id"]
-    return plain.scraped_records(data_dir, moved_to)
-
-
-def open_requests(data_dir):
-    rows = []
-    for crawl_id in (run["crawl_id"] for run in table_rows(data_dir, "crawl_runs") if run["kept"] == "pages"):
-        wanted = {link["source_key"]: "detail" for link in plain.requests(data_dir) if link["crawl_id"] == crawl_id}
-        stored = [page for page in plain.pages(data_dir) if page["crawl_id"] == crawl_id]
-        for key, kind in (wanted | dict.fromkeys(plain.seeds(data_dir), "listing")).items():
-            tries = [page for page in stored if page["source_key"] == key]
-            if not any(page["kind"] for page in tries):
-                attempts = {"n_attempts": len(tries), "last_status": tries[-1]["status"] if tries else None}
-                rows.append({"crawl_id": crawl_id, "source_key": key, "kind": kind} | attempts)
-    return rows
-
-
-def crawl_funnel(data_dir):
-    stages = {
-        "n_pages": plain.pages(data_dir),
-        "n_listing_pages": plain.pages(data_dir, "listing"),
-        "n_links": plain.links(data_dir),
-        "n_on_domain": [link for link in plain.links(data_dir) if link["on_domain"]],
-        "n_allowed": [link for link in plain.links(data_dir) if link["followed"]],
-        "n_requests": plain.requests(data_dir),
-        "n_with_page": answered_requests(data_dir),
-        "n_records": plain.scraped_records(data_dir),
-    }
-    counts = {name: Counter(row["crawl_id"] for row in rows) for name, rows in stages.items()}
-    return [{"crawl_id": key} | {name: counts[name][key] for name in stages} for key in counts["n_pages"]]
-
-
-def extraction_coverage(data_dir):
-    by_crawl, rows, shares = defaultdict(list), [], {}
-    for page in plain.first_per_request(plain.details(data_dir)).values():
-        by_crawl[page["crawl_id"]].append(page)
-    for _, crawl_id in sorted((min(page["fetched_at"] for page in found), key) for key, found in by_crawl.items()):
-        for field in DETAIL_VALUES:
-            n_pages, n_filled = len(by_crawl[crawl_id]), sum(bool(page[field]) for page in by_crawl[crawl_id])
-            counts = {"n_pages": n_pages, "n_filled": n_filled, "share": n_filled / n_pages}
-            rows.append({"crawl_id": crawl_id, "field": field, "previous_share": shares.get(field)} | counts)
-            shares[field] = counts["share"]
-    return rows
-
-
-def publisher_mixups(data_dir):
-    rows = []
-    for page in plain.details(data_dir):
-        recorded, listed = (page["publisher"] or "").strip() or None, plain.first(page["credits"]["publisher"])
-        if recorded != listed:
-            rows.append(page | {"recorded_publisher": recorded, "listed_publisher": listed})
-    return rows
-
-
-def tag_pairs(data_dir):
-    newest = {page["source_key"]: sorted(set(page["credits"]["tag"])) for page in plain.details(data_dir)}
-    lists = list(filter(None, newest.values()))
-    alone = Counter(tag for tags in lists for tag in tags)
-    together = Counter(pair for tags in lists for pair in combinations(tags, 2))
-    return [
-        {"tag_a": a, "tag_b": b, "n_titles": n, "lift": n * len(lists) / (alone[a] * alone[b])}
-        for (a, b), n in together.items()
-        if n >= 2
-    ]
-
-
-def dumped(*layouts):
-    return lambda data_dir: [
-        row | {"line_no": row["position"], "record_no": row["position"]}
-        for row in plain.dump_records(data_dir)
-        if row["layout"] in layouts
-    ]
-
-
-def readable(data_dir):
-    return [row for row in plain.dump_records(data_dir) if row["status"] == "ok"]
-
-
-def restored(data_dir):
-    columns, layouts = ("crawl_id", *RECORD_FIELDS), defaultdict(list)
-    for row in readable(data_dir):
-        layouts[tuple(None if row[name] == "" else row[name] for name in columns)].append(row["layout"])
-    return [dict(zip(columns, key), n_copies=len(found), n_layouts=len(set(found))) for key, found in layouts.items()]
-
-
-def damaged_dumps(data_dir):
-    rows = []
-    for file in table_rows(data_dir, "dump_files"):
-        found = [row for row in plain.dump_records(data_dir) if row["file_id"] == file["file_id"]]
-        statuses = Counter(row["status"] for row in found)
-        unfinished = file["layout"] == "json_feed" and bool(plain.whole_arrays(file["body"])[1].strip())
-        damage = [row["position"] for row in found if row["status"] != "ok"] + [len(found) + 1] * unfinished
-        counts = {f"n_{status}": statuses[status] for status in ("ok", "malformed", "mistyped")}
-        rows += [file | counts | {"unfinished": unfinished, "first_damage": damage[0]}] if damage else []
-    return rows
-
-
-def disagreements(data_dir):
-    crawls = {file["crawl_id"] for file in table_rows(data_dir, "dump_files")}
-    counts = defaultdict(lambda: dict.fromkeys(("n_jsonl", "n_csv", "n_csv_feed", "n_json_feed", "n_collection"), 0))
-    for row in readable(data_dir) + table_rows(data_dir, "game_records"):
-        counts[row["crawl_id"], row["name"] or ""][f"n_{row.get('layout', 'collection')}"] += 1
-    return [
-        {"crawl_id": crawl_id, "name": name} | found
-        for (crawl_id, name), found in counts.items()
-        if crawl_id in crawls and len(set(found.values())) > 1
-    ]
-
-
-def schema_drift(data_dir):
-    kinds = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
-    seen = defaultdict(list)
-    for file in table_rows(data_dir, "dump_files"):
-        for found in map(plain.json_value, file["body"].split("\n") if file["layout"] == "jsonl" else []):
-            for key, value in found.items() if isinstance(found, dict) else []:
-                seen[file["crawl_id"], key, kinds.get(type(value), "null")].append(file["file_id"])
-    return [
-        dict(zip(("crawl_id", "field", "json_type"), key))
-        | {"n_lines": len(ids), "n_files": len(set(ids)), "declared": key[1] in RECORD_FIELDS}
-        for key, ids in seen.items()
-    ]
-
-
-def ingested(data_dir):
-    counts = defaultdict(lambda: {"n_ok": 0, "n_malformed": 0, "n_mistyped": 0})
-    for row in dumped("jsonl")(data_dir):
-        counts[row["file_id"], row["crawl_id"]][f"n_{row['status']}"] += 1
-    return [{"file_id": file_id, "crawl_id": crawl_id} | found for (file_id, crawl_id), found in counts.items()]
-
-
-EXPECTED = {
-    pages.extract_listing_rows: plain.links,
-    pages.extract_detail_fields: plain.details,
-    pages.extract_requirements: plain.details,
-    pages.extract_all_credits: all_credits,
-    pages.extract_page_elements: page_elements,
-    crawl.join_listing_detail: plain.requests,
-    crawl.pages_to_records: plain.scraped_records,
-    crawl.scrape_with_redirects: records_with_redirects,
-    crawl.resume_crawl: open_requests,
-    quality.crawl_funnel: crawl_funnel,
-    quality.extraction_coverage: extraction_coverage,
-    quality.publisher_mixups: publisher_mixups,
-    quality.reconcile_sinks: disagreements,
-    quality.damaged_dumps: damaged_dumps,
-    quality.dump_schema_drift: schema_drift,
-    reports.tag_pairs: tag_pairs,
-    files.read_jsonl_dumps: dumped("jsonl"),
-    files.read_csv_dumps: dumped("csv", "csv_feed"),
-    files.read_json_feeds: dumped("json_feed"),
-    files.restore_from_dumps: restored,
-    streams.stream_pages_to_records: plain.scraped_records,
-    streams.stream_join_listing_detail: answered_requests,
-    streams.stream_ingest_dumps: ingested,
-    **dict.fromkeys(
-        (steps.extract_title, steps.extract_release_text, steps.extract_price_texts, steps.extract_link), plain.links
-    ),
-    **dict.fromkeys(
-        (
-            steps.extract_description,
-            steps.extract_review,
-            steps.extract_developer,
-            steps.extract_publisher,
-            steps.extract_first_tag,
-            steps.extract_requirement_lines,
-            steps.pick_ram_line,
-            steps.pick_storage_line,
-            steps.pick_cpu_line,
-        ),
-        plain.details,
-    ),
-}
-SIZE_AWARE = (crawl.resume_crawl, quality.crawl_funnel, reports.tag_pairs, streams.stream_join_listing_detail)
+from tests.expected_results import EXPECTED, records_with_redirects
+from tests.support import assert_same_rows, pick
+
+# The queries that change their strategy for large lookup tables or crowded keys.
+SIZE_AWARE = (
+    crawl.resume_crawl,
+    crawl.scrape_with_redirects,
+    quality.crawl_funnel,
+    quality.reconcile_sinks,
+    reports.tag_pairs,
+    streams.stream_join_listing_detail,
+)
 
 
 @pytest.mark.parametrize("query", EXPECTED)

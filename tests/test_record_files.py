@@ -105,3 +105,8 @@ def test_appending_by_crawl_skips_the_crawls_that_are_there(spark, tmp_path):
         record_files.append_jsonl(documents(spark, records), str(tmp_path), record_files.crawl_load())
     assert sorted(path.name for path in tmp_path.iterdir()) == ["load=crawl-1", "load=crawl-2"]
     assert_same_rows(record_files.read_jsonl(spark, str(tmp_path)), pick(TRICKY, RECORD_FIELDS))
+
+
+def test_a_load_cannot_be_named_like_a_path(spark, tmp_path):
+    with pytest.raises(ValueError, match="load's name"):
+        record_files.append_jsonl(documents(spark, TRICKY), str(tmp_path), "june/../../elsewhere")

@@ -8,8 +8,8 @@ from ludex.queries.links_sql import FILTER_ALLOWED_DOMAINS, FILTER_ROBOTS_RULES
 from ludex.schemas import LONG, TEXT, struct
 from ludex.streaming.firsts import first_arrivals
 from ludex.streaming.runner import Inbox
+from tests.expected_results import EXPECTED
 from tests.support import Stopped, assert_same_rows, pick, rows_of, run_sql
-from tests.test_queries_against_brute_force import EXPECTED
 
 FOLLOWABLE = f"SELECT * FROM ({FILTER_ALLOWED_DOMAINS}) SEMI JOIN ({FILTER_ROBOTS_RULES}) USING (row_id)"
 STREAMS = [
