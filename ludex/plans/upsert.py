@@ -36,11 +36,11 @@ class CurrentCatalog:
 
     def tables(self) -> dict[str, DataFrame]:
         """The four tables as of the last finished load."""
-        return {name: self._tables.read(name) for name in CATALOG_TABLES}
+        return self._read_together(*CATALOG_TABLES)
 
     def read(self) -> DataFrame:
         """One wide row per title, with its winning ``record_id`` and when it was first and last seen."""
-        return join_tables({SOURCES_TABLE: self._tables.read(SOURCES_TABLE)} | self.tables())
+        return join_tables(self._read_together(SOURCES_TABLE, *CATALOG_TABLES))
 
     def load(self, records: DataFrame) -> None:
         """Merge raw records in, and set aside those that cannot count."""
@@ -51,6 +51,11 @@ class CurrentCatalog:
         """The records that lack an address or fail cleaning, each once and with its ``reason``."""
         return folders.read_loads(self._spark, self._set_aside_folder, REJECTED_DOCUMENT)
 
+    def _read_together(self, *names: str) -> dict[str, DataFrame]:
+        """Tables of one and the same version, even if a load finishes meanwhile."""
+        version = self._tables.next_version()
+        return {name: self._tables.read(name, before=version) for name in names}
+
     def _set_aside_unfit(self, records: DataFrame) -> None:
         reason = F.coalesce(F.when(F.col("source_key").isNull(), "no_source_key"), self._rules.drop_reason())
         unfit = rejected(records.withColumn("reason", reason))

@@ -10,25 +10,27 @@ from pyspark.sql.types import StructType
 from ludex.operators.skew import last_per_key
 from ludex.sources import folders
 
+_WHOLE, _CHANGES = "whole", "changes"
+
 
 @dataclass(frozen=True)
 class KeyedTables:
-    """Tables with common ``keys`` that change together, stored as ``<root>/version=<n>/<table>``.
+    """Tables with common ``keys`` that change together, stored as ``<root>/<version>-<kind>/<table>``.
 
-    A version holds only the rows that changed, so an upsert costs what its batch costs. Every
-    ``full_every``-th version holds the whole tables, which bounds what a reader has to merge; the
-    versions before it are no longer read. There must be one writer at a time.
+    Most versions hold only the rows that changed, so an upsert costs what its batch costs. Every
+    ``whole_every``-th holds the whole tables, which bounds what a reader has to merge; the versions
+    before it are no longer read. There must be one writer at a time.
     """
 
     spark: SparkSession
     root: str
     schemas: Mapping[str, StructType]
     keys: Sequence[str]
-    full_every: int = 10
+    whole_every: int = 10
 
-    def versions(self) -> list[int]:
-        """The published version numbers, oldest first."""
-        return sorted(int(name.removeprefix("version=")) for name in folders.list_names(self.spark, self.root))
+    def next_version(self) -> int:
+        """The number after that of the last published version."""
+        return max(self._kinds(), default=-1) + 1
 
     def read(self, name: str, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """A table as it is now, or as it was before the version ``before``.
@@ -36,14 +38,11 @@ class KeyedTables:
         ``only`` narrows it to the keys of those rows before versions are merged, so that a small batch
         scans the table but does not shuffle it.
         """
-        versions = [number for number in self.versions() if before is None or number < before]
-        if not versions:
+        paths = [f"{folder}/{name}" for folder in self._current_folders(before)]
+        if not paths:
             return folders.no_rows(self.spark, self.schemas[name])
-        last_full = (len(versions) - 1) // self.full_every * self.full_every
-        paths = [f"{self._folder(number)}/{name}" for number in versions[last_full:]]
-        rows = self.spark.read.schema(self.schemas[name]).parquet(*paths)
-        version = F.regexp_extract("_metadata.file_path", r"/version=([0-9]+)/[^/]+/[^/]+\z", 1).cast("long")
-        rows = rows.withColumn("_version", version)
+        version = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[a-z]+/[^/]+/[^/]+\z", 1).cast("long")
+        rows = self.spark.read.schema(self.schemas[name]).parquet(*paths).withColumn("_version", version)
         if only is not None:
             rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
         if len(paths) > 1:
@@ -60,13 +59,13 @@ class KeyedTables:
 
         ``check`` gets the written folder and may raise to keep it from being published.
         """
-        versions = self.versions()
         if version is None:
-            version = max(versions, default=-1) + 1
-        elif version in versions:
+            version = self.next_version()
+        elif version < self.next_version():
             return
         tables = {name: changes[name].select(*schema.names) for name, schema in self.schemas.items()}
-        if versions and len(versions) % self.full_every == 0:
+        kind = _CHANGES if 0 < len(self._current_folders()) < self.whole_every else _WHOLE
+        if kind == _WHOLE:
             tables = {
                 name: rows.unionByName(self.read(name).join(rows, list(self.keys), "left_anti"))
                 for name, rows in tables.items()
@@ -77,7 +76,16 @@ class KeyedTables:
             if check:
                 check(draft)
 
-        folders.publish(self.spark, self._folder(version), write)
+        folders.publish(self.spark, f"{self.root}/{version}-{kind}", write)
+
+    def _kinds(self) -> dict[int, str]:
+        names = (name.split("-") for name in folders.list_names(self.spark, self.root))
+        return {int(version): kind for version, kind in names}
 
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/version={version}"
+    def _current_folders(self, before: int | None = None) -> list[str]:
+        """The last whole version and the changes since."""
+        kinds = {version: kind for version, kind in self._kinds().items() if before is None or version < before}
+        if kinds and _WHOLE not in kinds.values():
+            raise FileNotFoundError(f"{self.root} has changes but no whole version for them to apply to")
+        start = max((version for version, kind in kinds.items() if kind == _WHOLE), default=0)
+        return [f"{self.root}/{version}-{kind}" for version, kind in kinds.items() if version >= start]

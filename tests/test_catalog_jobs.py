@@ -1,5 +1,7 @@
 """Keys hold in whatever the catalog jobs publish, and reruns do no harm."""
 
+import shutil
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -114,8 +116,8 @@ def test_upserts_keep_keys_and_survive_stops_repeats_and_late_records(spark, tmp
     assert sorted(row.reason for row in catalog.set_aside().collect()) == ["no_developer", "no_source_key"]
 
 
-def test_keyed_tables_merge_only_the_versions_since_the_last_full_one(spark, tmp_path):
-    tables = KeyedTables(spark, str(tmp_path), {"rows": struct(id=LONG, value=LONG)}, ["id"], full_every=3)
+def test_keyed_tables_merge_only_the_versions_since_the_last_whole_one(spark, tmp_path):
+    tables = KeyedTables(spark, str(tmp_path / "all"), {"rows": struct(id=LONG, value=LONG)}, ["id"], whole_every=3)
     expected = {}
     for version in (7, 8, 9, 10, 11):
         changed = spark.range(version, version + 2).withColumn("value", F.lit(version).cast(LONG))
@@ -125,7 +127,16 @@ def test_keyed_tables_merge_only_the_versions_since_the_last_full_one(spark, tmp
     tables.upsert({"rows": spark.range(1).withColumn("value", F.col("id"))}, 11)
     assert dict(tables.read("rows").collect()) == expected
     assert dict(tables.read("rows", before=9).collect()) == {7: 7, 8: 8, 9: 8}
-    assert {path.split("/")[-3] for path in tables.read("rows").inputFiles()} == {"version=10", "version=11"}
+    assert {path.split("/")[-3] for path in tables.read("rows").inputFiles()} == {"10-whole", "11-changes"}
+
+    def without(*archived):
+        folder = tmp_path / "".join(archived)
+        shutil.copytree(tables.root, folder, ignore=shutil.ignore_patterns(*archived))
+        return replace(tables, root=str(folder))
+
+    assert dict(without("7-whole").read("rows").collect()) == expected
+    with pytest.raises(FileNotFoundError):
+        without("7-whole", "10-whole").read("rows")
 
 
 def test_appending_adds_no_violation_and_a_second_time_nothing(spark, awkward_dir, tmp_path):
