@@ -1,7 +1,9 @@
 """Token ids for batches of texts, from a file of the ``tokenizers`` library."""
 
-from collections.abc import Callable
-from itertools import chain, islice
+import re
+from array import array
+from collections.abc import Callable, Iterator
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,8 @@ from ludex.llm.arrays import binary_column, offsets_of, ragged_bytes
 _MAX_REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 64
 _PROBE = " It's  one\tTwo,\n\n3,4\r\n(five)\vsix.\fété... A.b "
+_BRACKETED = re.compile(r"[<\[][^\s.,]*[>\]]")
+_is_plain = re.compile("[a-z]+").fullmatch
 
 
 class TextTokenizer:
@@ -39,7 +43,8 @@ class WordTokenizer(TextTokenizer):
         super().__init__(definition)
         self._known: dict[str, bytes] = {}
         probe = pa.array([_PROBE])
-        if self.encode(probe) != TextTokenizer.encode(self, probe):
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if self.encode(probe) != TextTokenizer.encode(self, probe) or not all(map(_BRACKETED.fullmatch, added)):
             raise ValueError("This tokenizer gives other ids when it is applied word by word.")
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -52,8 +57,13 @@ class WordTokenizer(TextTokenizer):
         words = words.to_numpy(zero_copy_only=False)
         codes = pa.array(list(map(self._known.get, words)), pa.binary())
         new_words = words[np.asarray(codes.is_null())].tolist()
-        batches = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(new_words), _WORDS_PER_CALL))
-        new_codes = list(chain.from_iterable(map(self._encode_words, batches)))
+        # Normalizing and splitting change nothing in a plain word, so it goes straight to the model.
+        others = chain.from_iterable(map(self._encode_words, _batches(list(filterfalse(_is_plain, new_words)))))
+        split = self._tokenizer.model.tokenize
+        new_codes = [
+            array("I", [token.id for token in split(word)]).tobytes() if _is_plain(word) else next(others)
+            for word in new_words
+        ]
         self._known.update(zip(new_words, new_codes))
         return pc.replace_with_mask(codes, codes.is_null(), pa.array(new_codes, pa.binary()))
 
@@ -64,6 +74,10 @@ class WordTokenizer(TextTokenizer):
         return [packed[start:end] for start, end in zip(borders, borders[1:])]
 
 
+def _batches(words: list[str]) -> Iterator[list[str]]:
+    return (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+
+
 def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.Array]) -> pa.Array:
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
