@@ -13,6 +13,8 @@ from ludex.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, table, tuples
 from tests.support import table_rows
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 LONG_WORDS = [" " * 300, "the" * 100, "=" * 254, "=" * 256]
 TEXTS = st.lists(st.text() | st.text("the rain.=\n漢", max_size=90) | st.sampled_from(LONG_WORDS), min_size=1, max_size=4)
 

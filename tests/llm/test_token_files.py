@@ -15,6 +15,8 @@ from ludex.llm.tokenizing import TextTokenizer, WordTokenizer
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, table, tuples
 from tests.support import table_rows
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 FRAGMENTS = ["It", "it", "J̌", "É", "Σ", "'s", "'", ".", ",", "?", "7", " ", "\n", "\x1c", "\xa0", "<|endoftext|>"]
 
