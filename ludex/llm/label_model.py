@@ -29,7 +29,9 @@ class LabelModel(NamedTuple):
     parents: np.ndarray
 
 
-def fit_label_model(votes: np.ndarray, says_toxic: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray) -> LabelModel:
+def fit_label_model(
+    votes: np.ndarray, says_toxic: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray
+) -> LabelModel:
     """Fit the model to distinct ballots, the rows of the boolean matrix ``votes``.
 
     ``unlabelled`` counts the texts with each ballot, and ``labelled`` those known to be clean and

@@ -22,8 +22,10 @@ from pyspark.sql.types import StructType
 
 from ludex.llm.arrays import list_column, text_chunks
 from ludex.llm.label_model import LabelModel, fit_label_model
+from ludex.llm.shingles import shingle_sets
 from ludex.llm.stems import Words, mine_stems
 from ludex.llm.voters import STANDARD_VOTERS, Pattern, Voter, cast_votes, mined_voters, stems_of
+from ludex.operators.skew import first_per_key
 from ludex.scratch import materialize, materialize_and_count, scratch_scope
 from ludex.sources.tables import spread
 
@@ -141,9 +143,21 @@ def _score(model: ToxicityModel, text: Column) -> Column:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``text, label`` of at most ``max_examples`` ids; that bound is also the bound of the broadcast."""
-    chosen = labels.select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    return materialize(texts.join(F.broadcast(materialize(chosen)), "doc_id").select("text", "label").distinct())
+    """``text, label`` of at most ``max_examples`` ids; that bound is also the bound of the broadcast.
+
+    Texts with one MinHash give one example, or every word of a much-copied toxic text would look toxic.
+    """
+    chosen = materialize(labels.select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    examples = texts.join(F.broadcast(chosen), "doc_id")
+    signed = examples.mapInArrow(_add_min_hash, f"{examples.schema.toDDL()}, min_hash long")
+    return materialize(first_per_key(signed, ["min_hash"], ["doc_id"]).select("text", "label"))
+
+
+def _add_min_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        shingles, offsets = shingle_sets(chunk["text"], n_words=5)
+        lowest = np.append(shingles.view(np.int64), 0)[offsets[:-1]]
+        yield chunk.append_column("min_hash", pa.array(np.where(np.diff(offsets) > 0, lowest, 0)))
 
 
 def _vote(voters: Sequence[Voter], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
