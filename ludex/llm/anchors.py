@@ -50,7 +50,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor_lengt
     is_kept = is_inside[borders[:-1]]
     first, end = borders[:-1][is_kept], borders[1:][is_kept]
     bases, ends = offsets[rows[first]], np.append(starts, n_windows)[end]
-    return AnchorRuns(rows[first], starts[first] - bases, ends - bases, anchors[first], places[first] != places[end - 1])
+    recurs = places[first] != places[end - 1]
+    return AnchorRuns(rows[first], starts[first] - bases, ends - bases, anchors[first], recurs)
 
 
 def _string_hashes(pieces: np.ndarray, length: int) -> np.ndarray:

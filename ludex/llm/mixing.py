@@ -125,7 +125,8 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 def _thresholds(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """For each source: its ``target``, the whole ``epochs`` in it, and the ``threshold`` that takes the rest."""
     sources = _weigh(sized.groupBy("key").agg(F.sum("size").alias("source_size")), recipe)
-    targets = _targets(sources, recipe).withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
+    epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
+    targets = _targets(sources, recipe).withColumn("epochs", epochs)
     budget = F.col("target") - F.col("epochs") * F.col("source_size")
     unsettled = targets.where(budget > 0).select("key", budget.alias("budget"), F.lit(0).cast("long").alias("bucket"))
     settled = targets.where(budget <= 0).select("key", F.lit(0).cast("long").alias("threshold"))

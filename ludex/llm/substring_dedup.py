@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ludex.llm.anchors import anchor_runs
 from ludex.llm.arrays import binary_column, offsets_of, ragged_bytes, ranges, run_borders, text_chunks
 from ludex.llm.suffix_array import permuted_common_prefixes, suffix_array
-from ludex.llm.tables import attach, attach_to_row, join_evenly, one_per_id, stored_result
+from ludex.llm.tables import attach, attach_to_row, join_evenly, one_per_id, stored_result, task_count
 from ludex.scratch import materialize, materialize_and_count
 from ludex.sources.tables import spread
 
@@ -130,9 +130,7 @@ def _first_occurrences(passages: DataFrame, length: int) -> DataFrame:
         passages = marked.where(F.isnotnull("n_bytes")).mapInArrow(cut_again, passages.schema)
     else:
         passages = _combine_equal(passages)
-    # Sorting suffixes costs far more than moving them, so the partitions are not to be coalesced by size.
-    n_partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = reduce(DataFrame.unionByName, fitting, passages).repartition(n_partitions, "key")
+    dealt = reduce(DataFrame.unionByName, fitting, passages).repartition(task_count(passages.sparkSession), "key")
     return dealt.sortWithinPartitions("key").mapInArrow(partial(_search, length), "doc_id long, start int, end int")
 
 

@@ -27,6 +27,11 @@ def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
     return spark.read.schema(result.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The partitions for a step that costs far more than its shuffle suggests; named, they are not coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Of rows that share a non-null ``key``, keep the one with the greatest ``content``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ludex.llm.arrays import binary_column, offsets_of, ragged_bytes, run_borders, text_chunks
 from ludex.llm.direct_codes import DirectCodes, encode
 from ludex.llm.files import SharedFolder, new_file_name, shared_folder, write_files
-from ludex.llm.tables import once_per_worker
+from ludex.llm.tables import once_per_worker, task_count
 from ludex.llm.tokenizing import TextTokenizer, WordTokenizer
 from ludex.scratch import scratch_scope
 from ludex.sources.folders import publish
@@ -41,10 +41,9 @@ def write_tokens(docs: DataFrame, target: str, tokenizer_path: str, end_id: int,
     spark = docs.sparkSession
     tokenizer = once_per_worker(spark, tokenizer_path, WordTokenizer if by_word else TextTokenizer)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.nvl(F.col("text"), F.lit(""))).alias("text"))
-    # Tokenizing costs far more than moving the texts, so the partitions are not to be coalesced by size.
-    n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["doc_id", F.substring("text", 1, 32)]
-    ordered = texts.repartitionByRange(n_files, *order).sortWithinPartitions("doc_id", "text")
+    # The start of the text divides the rows of a repeated id, and keeps the sampled range borders short.
+    ranges = texts.repartitionByRange(task_count(spark), "doc_id", F.substring("text", 1, 32))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
 
     def write(folder: str) -> None:
         written = write_files(
@@ -93,8 +92,8 @@ def _write_file(
     with folder.create(name) as file:
         for chunk in text_chunks(batches, _SEGMENT_TEXT_BYTES):
             ids, offsets = ragged_bytes(tokenizer().encode(chunk["text"]), np.uint32)
-            ids = np.insert(ids, offsets[1:], end_id)
-            documents = np.column_stack([chunk["doc_id"].fill_null(0), chunk["doc_id"].is_valid(), np.diff(offsets) + 1])
+            ids, doc_ids = np.insert(ids, offsets[1:], end_id), chunk["doc_id"]
+            documents = np.column_stack([doc_ids.fill_null(0), doc_ids.is_valid(), np.diff(offsets) + 1])
             segment = documents.astype("<i8").tobytes() + encode(ids)
             segments.append((file.tell(), file.write(segment), len(documents), len(ids)))
         file.write(np.array(segments, "<i8").tobytes())

@@ -8,8 +8,9 @@ from tests.llm.support import ODD_TEXTS, corpus, prose, table
 from tests.support import table_rows
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+RESERVED = "LicenseRef-All-Rights-Reserved"
 NOTICES = {
-    "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+    "All rights reserved.": RESERVED,
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "Released under the MIT License.": "MIT",
@@ -30,7 +31,7 @@ def test_entire_texts_match_despite_their_form_but_not_with_other_words(spark):
     cases = {
         f"MIT License\n\nCopyright (c) 2020 Jo Example\n\n{MIT}": (["MIT"], True),
         f"/* © Example Ltd\r\n{commented}\r\n */": (["MIT"], True),
-        f"Copyright 1999 Example\nAll rights reserved.\n{renumbered}": (["BSD-3-Clause", NOTICES["All rights reserved."]], True),
+        f"Copyright 1999 Example\nAll rights reserved.\n{renumbered}": (["BSD-3-Clause", RESERVED], True),
         f"{prose(1, 200_000)}\n#\n{MIT}\n\nmore\n// SPDX-License-Identifier: MPL-2.0": (["MIT", "MPL-2.0"], False),
         MIT.replace("free of charge", "for a fee"): ([], False),
         f"{MIT} Not for resale.": ([], False),

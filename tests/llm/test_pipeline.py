@@ -52,11 +52,13 @@ def test_empty_tables_give_no_rows(spark, empty_tables):
 
 def test_every_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, empty_tables):
     passage = prose(999, 60)
-    clean = {number: prose(number, 150) for number in range(100)} | dict(enumerate(ODD_TEXTS[:-1], 100)) | {None: "no id"}
+    clean = {number: prose(number, 150) for number in range(100)}
+    clean |= dict(enumerate(ODD_TEXTS[:-1], 100)) | {None: "no id"}
     copies = {200: clean[1], 201: edited(clean[2], 1, 1)}
     sharing = {300: f"first {passage} {prose(998, 60)}", 301: f"SECOND:{passage}:TWO"}
     toxic = {number: f"{prose(number, 50)} you stupid, worthless idiot" for number in range(400, 412)}
-    docs = corpus(spark, [(*row, f"source{len(row[1] or '') % 3}") for row in (clean | copies | sharing | toxic).items()])
+    texts = clean | copies | sharing | toxic
+    docs = corpus(spark, [(doc_id, text, f"source{len(text or '') % 3}") for doc_id, text in texts.items()])
 
     outputs = [docs.union(docs.where("doc_id = 5"))]
     for _, stage in corpus_pipeline.STAGES:
@@ -69,4 +71,5 @@ def test_every_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, empty_
     assert outputs[3].where("not n_chars <=> length(text)").isEmpty()
     assert set(mixed) < set(cut) and set(mixed.values()) == {1, 2}
     library = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.PIECE_MODEL))
-    assert Counter((doc_id, ids if ids is None else library.decode(ids)) for doc_id, ids, _ in outputs[-1].collect()) == mixed
+    decoded = [(doc_id, ids if ids is None else library.decode(ids)) for doc_id, ids, _ in outputs[-1].collect()]
+    assert Counter(decoded) == mixed

@@ -1,3 +1,4 @@
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +11,14 @@ from ludex.llm import queries
 from ludex.llm.arrays import scramble_one
 from ludex.llm.merge_dropout import PieceModel
 from ludex.llm.sentence_pieces import decode_pieces, encode_pieces
-from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, table, tuples
+from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, tuples
 from tests.support import table_rows
 
 pytestmark = pytest.mark.usefixtures("tokenizer_files")
 
 LONG_WORDS = [" " * 300, "the" * 100, "=" * 254, "=" * 256]
-TEXTS = st.lists(st.text() | st.text("the rain.=\n漢", max_size=90) | st.sampled_from(LONG_WORDS), min_size=1, max_size=4)
+TEXT = st.text() | st.text("the rain.=\n漢", max_size=90) | st.sampled_from(LONG_WORDS)
+TEXTS = st.lists(TEXT, min_size=1, max_size=4)
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +45,10 @@ def brute_force(library: SentencePieceProcessor, text: str, key: int, dropout: f
     """Merge the best unskipped pair of the whole text until there is none."""
     pieces = list(enumerate(f" {text}".replace(" ", "▁"))) if text else []
     while True:
-        pairs = [(at, start, library[left + right]) for at, ((start, left), (_, right)) in enumerate(zip(pieces, pieces[1:]))]
+        pairs = [(start, library[left + right]) for (start, left), (_, right) in pairwise(pieces)]
         agenda = [
             (-library.get_score(piece), at)
-            for at, start, piece in pairs
+            for at, (start, piece) in enumerate(pairs)
             if piece != library.unk_id() and scramble_one(key + (start << 24) + piece) / 2**64 >= dropout
         ]
         if not agenda:
@@ -77,7 +79,7 @@ def test_odd_rows_come_back_whole(spark, path, library):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 200_000), "ab" * 30_000]), (None, "no id"), (3, "one")]
     encoded = encode_pieces(corpus(spark, rows), path)
     assert tuples(decode_pieces(encoded, path)) == in_order(rows)
-    decoded = [(row.doc_id, row.ids if row.ids is None else library.decode(row.ids), row.lossless) for row in encoded.collect()]
+    decoded = [(doc_id, ids if ids is None else library.decode(ids), same) for doc_id, ids, same in encoded.collect()]
     assert in_order(decoded) == in_order((*row, True) for row in rows)
 
 
@@ -90,7 +92,7 @@ def test_segmentations_vary_with_id_and_seed_but_not_with_partitioning(spark, pa
 
 def test_ids_from_elsewhere_decode(spark, path, library):
     rows = [(1, [1, *library.encode("so it is"), 2]), (2, [library["so"], None, 10**6]), (3, [library["<0xC3>"]])]
-    decoded = tuples(decode_pieces(table(spark, rows, "doc_id long, own array<int>").selectExpr("doc_id", "own ids"), path))
+    decoded = tuples(decode_pieces(spark.createDataFrame(rows, "doc_id long, ids array<int>"), path))
     assert decoded == [(1, "so it is"), (2, "so ⁇  ⁇ "), (3, "�")]
 
 

@@ -95,8 +95,8 @@ def test_cut_documents_keep_their_columns_and_whole_characters(spark):
 
 def test_the_sample_documents(spark, store_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(store_dir, "documents")}
-    expected = {
-        (doc_id, len(texts[doc_id].encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, (spans, kept) in brute_force(texts, 100).items()
-    }
+    expected = set()
+    for doc_id, (spans, kept) in brute_force(texts, 100).items():
+        n_bytes = len(texts[doc_id].encode())
+        expected.add((doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert set(tuples(queries.suffix_array_dedup(spark, store_dir))) == expected

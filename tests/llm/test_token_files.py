@@ -39,7 +39,9 @@ def word_tokenizer():
     return WordTokenizer(definition(queries.WORD_TOKENIZER))
 
 
-@pytest.mark.parametrize("n_ids, n_symbols", [(0, 1), (1, 1), (257, 300), (4096, 256), (50_001, 9000), (200_000, 90_000)])
+@pytest.mark.parametrize(
+    "n_ids, n_symbols", [(0, 1), (1, 1), (257, 300), (4096, 256), (50_001, 9000), (200_000, 90_000)]
+)
 def test_codes_give_every_id_in_sequence_and_by_position(n_ids, n_symbols):
     rng = np.random.default_rng(n_ids)
     ids, positions = rng.integers(0, n_symbols, n_ids).astype(np.uint32) * 3, rng.permutation(n_ids)

@@ -26,7 +26,7 @@ def text_of(number: int) -> str:
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return corpus(spark, [*((number, text_of(number)) for number in range(800)), *enumerate(ODD_TEXTS, 1001), (None, "x")])
+    return corpus(spark, [*enumerate(map(text_of, range(800))), *enumerate(ODD_TEXTS, 1001), (None, "x")])
 
 
 @pytest.fixture(scope="module")

@@ -80,7 +80,8 @@ def test_the_files_are_sequences_of_well_formed_records(archive):
     digests = {each["WARC-Record-ID"]: f"sha256:{hashlib.sha256(each['payload']).hexdigest()}" for each in responses}
     assert (len(responses), len(revisits)) == (len(pages()) - 80, 80)
     assert all(each["WARC-Payload-Digest"] == digests[each["WARC-Record-ID"]] for each in responses)
-    assert all((each["WARC-Payload-Digest"], each["payload"]) == (digests[each["WARC-Refers-To"]], b"") for each in revisits)
+    assert all(each["WARC-Payload-Digest"] == digests[each["WARC-Refers-To"]] for each in revisits)
+    assert not any(each["payload"] for each in revisits)
 
 
 def test_a_lookup_reads_only_its_own_block(spark, tmp_path):
