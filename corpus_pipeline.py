@@ -16,6 +16,7 @@ from ludex.llm.mixing import mix
 from ludex.llm.queries import MIX_RECIPE, PIECE_MODEL, TOXICITY_THRESHOLD, tokenizer_path, toxicity_model
 from ludex.llm.sentence_pieces import encode_pieces
 from ludex.llm.substring_dedup import remove_repeats
+from ludex.llm.tables import stored_result
 from ludex.llm.toxicity import drop_toxic
 from ludex.scratch import materialize
 
@@ -56,7 +57,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+
+    def apply_stages() -> DataFrame:
+        docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+        for number, (_, stage) in enumerate(STAGES):
+            docs = stage(spark, materialize(docs) if number else docs, sf_dir)
+        return docs
+
+    return stored_result(spark, apply_stages)
