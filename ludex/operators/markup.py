@@ -4,8 +4,10 @@ It runs inside tasks and imports only the standard library.
 """
 
 import re
+from bisect import bisect
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from html import unescape
 from html.entities import html5
 from typing import NamedTuple
@@ -24,6 +26,12 @@ _BLOCKS = _HEADINGS | set(
     "footer form header hgroup hr li main menu nav ol p pre search section summary table ul".split()
 )
 _SPECIAL = _BLOCKS | _SCOPES | _TABLE_PARTS | {"button", "select"}
+_FOREIGN = ("svg", "math")
+# Interrupted formatting is resumed at text and at other start tags than these, and never between table cells.
+_NOT_RESUMING = _BLOCKS | _TABLE_PARTS | {*_RAW_TEXT, *_ESCAPABLE_TEXT, *"base body head html link meta".split()}
+_BETWEEN_CELLS = _SECTIONS | {"table", "tr"}
+# The standard's own bounds: equal elements that are resumed, and blocks that a formatting end tag can pass.
+_MAX_EQUAL_RESUMED, _MAX_PASSED_BLOCKS = 3, 7
 
 # For a tag: the open elements it ends, and those at which the search for them stops.
 _ENDED_BY_START = {
@@ -57,7 +65,7 @@ _MARKUP = re.compile(rf"(?ais)(<(?:/[a-z]++>|{_COMMENT}|{_TEXT_ONLY}|/?[a-z]{_IN
 _TAG = re.compile(rf"(?ais)<(/?)([a-z][^\s/>]*+)({_IN_TAG})>(.*)")
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)")
-_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
+_LONG_NUMBER = re.compile("&#(?=[0-9]{8})0*([0-9]{1,8})[0-9]*")
 _STEP = re.compile(r"([\w-]+|\*)?((?:[.#][\w-]+)*)")
 _TAG_CACHE_ENTRIES, _TAG_CACHE_LENGTH = 20_000, 500
 
@@ -85,6 +93,71 @@ class _Frame(NamedTuple):
     direct: tuple = ()  # the lists that take text directly inside it, the deep ones included
 
 
+class _Tag(NamedTuple):
+    name: str | None
+    opens: bool = False
+    implied_ends: Sequence[tuple[set, set]] = ()
+    fits: int = 0  # the selector steps that the element matches by itself
+    attributes: dict[str, str] | None = None
+    content: str = ""  # of a text-only element
+    has_slash: bool = False  # whether it is written as ``<name/>``
+
+
+class _OpenElements:
+    """The elements that are open at some point of a page, outermost first, with their frames."""
+
+    def __init__(self, root: _Frame, enter: Callable[..., _Frame]):
+        self.tags, self.frames, self._enter = [_Tag("")], [root], enter
+        # Where in ``tags`` each name stands, so that no search has to walk through the others.
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        # Formatting elements that something other than their own end tag has closed.
+        self.interrupted: list[_Tag] = []
+
+    def push(self, tag: _Tag, frame: _Frame) -> None:
+        self.depths[tag.name].append(len(self.tags))
+        self.tags.append(tag)
+        self.frames.append(frame)
+
+    def resume_formatting(self) -> None:
+        if self.tags[-1].name not in _BETWEEN_CELLS:
+            for tag in self.interrupted:
+                self.push(tag, self._enter(self.frames[-1], tag.fits, tag.attributes))
+            self.interrupted.clear()
+
+    def end(self, targets: set, stops: set) -> None:
+        """End the innermost target and all inside it, unless one of the ``stops`` is further in."""
+        for place in reversed(range(len(self.interrupted))):
+            if self.interrupted[place].name in targets:
+                del self.interrupted[place]
+                return
+        depth = self._innermost(targets)
+        if not depth or depth < len(self.tags) - 1 and self._innermost(stops) > depth:
+            return
+        name = self.tags[depth].name
+        if name in _FORMATTING and self._count_blocks(inside=depth) > _MAX_PASSED_BLOCKS:
+            return
+        ended = list(zip(self.tags[depth:], self.frames[depth:], self.frames[depth - 1 :]))
+        del self.tags[depth:], self.frames[depth:]
+        for tag, _, _ in ended:
+            self.depths[tag.name].pop()
+        earlier, self.interrupted[:] = self.interrupted[:], []
+        for tag, frame, parent in ended[1:]:
+            if tag.name in _FORMATTING and self.interrupted.count(tag) < _MAX_EQUAL_RESUMED:
+                self.interrupted.append(tag)
+            elif tag.name in _SPECIAL and name in _FORMATTING:
+                # A block outlasts a formatting element, but what follows in it is no longer inside that element.
+                self.resume_formatting()
+                is_row = frame.record is not parent.record
+                self.push(tag, frame if is_row else self._enter(self.frames[-1], tag.fits, None))
+        self.interrupted[:] = [] if name in _SCOPES or name in _TABLE_PARTS else self.interrupted + earlier
+
+    def _innermost(self, names: set) -> int:
+        return max([depths[-1] for depths in map(self.depths.get, names) if depths], default=0)
+
+    def _count_blocks(self, inside: int) -> int:
+        return sum(len(depths) - bisect(depths, inside) for depths in map(self.depths.get, _SPECIAL) if depths)
+
+
 class PageScanner:
     """Collects the values of ``fields`` for a whole page, or for each element that matches ``rows``."""
 
@@ -114,27 +187,31 @@ class PageScanner:
     def scan(self, html: str) -> list[list[list[str]]]:
         """One record per page or row: for each field, its values in document order."""
         records = [] if self._row_end else [[[] for _ in self._fields]]
-        names, n_open = [""], defaultdict(int)
-        frames = [_Frame(self._row_start or self._field_starts, 0, records[0] if records else None)]
+        enter = partial(self._enter, records)
+        page = _OpenElements(_Frame(self._row_start or self._field_starts, 0, records[0] if records else None), enter)
+        tags, frames, depths, interrupted = page.tags, page.frames, page.depths, page.interrupted
         pieces, known_tag = _MARKUP.split(html), self._tags.get
         for markup, text in zip(pieces[1::2], pieces[2::2]):
-            name, opens, implied_ends, fits, attributes, content = known_tag(markup) or self._read_tag(markup)
+            tag = known_tag(markup) or self._read_tag(markup)
+            name, opens, implied_ends, fits, attributes, content, has_slash = tag
             if opens:
                 for targets, stops in implied_ends:
-                    _end_element(names, n_open, frames, targets, stops)
+                    if interrupted or any(map(depths.get, targets)):
+                        page.end(targets, stops)
+                if interrupted and name not in _NOT_RESUMING:
+                    page.resume_formatting()
                 frame = frames[-1]
                 if fits & frame.ready or frame.direct is not frame.deep:
-                    frame = self._enter(frame, fits, attributes, records)
-                if name not in _VOID:
-                    names.append(name)
-                    frames.append(frame)
-                    n_open[name] += 1
-            elif name == names[-1]:
-                del names[-1], frames[-1]
-                n_open[name] -= 1
+                    frame = enter(frame, fits, attributes)
+                if name not in _VOID and not (has_slash and (name in _FOREIGN or any(map(depths.get, _FOREIGN)))):
+                    page.push(tag, frame)
+            elif name == tags[-1].name and not interrupted:
+                del tags[-1], frames[-1], depths[name][-1]
             elif name:
-                _end_element(names, n_open, frames, *_ENDED_BY_END.get(name, ({name}, _SPECIAL)))
+                page.end(*_ENDED_BY_END.get(name, ({name}, _SPECIAL)))
             if text or content:
+                if interrupted and not content:
+                    page.resume_formatting()
                 for values in frames[-1].direct:
                     values.append(content or _decode(text))
         for index, _, _, take in self._fields:
@@ -143,8 +220,8 @@ class PageScanner:
                     record[index] = [texts[0] for texts in record[index] if texts]
         return records
 
-    def _enter(self, parent: _Frame, fits: int, attributes: dict[str, str], records: list) -> _Frame:
-        """The frame of an element that ``fits`` those steps and so cannot share that of its parent."""
+    def _enter(self, records: list, parent: _Frame, fits: int, attributes: dict[str, str] | None) -> _Frame:
+        """The frame of an element that ``fits`` those steps. Without ``attributes`` it has been entered before."""
         ready, matched, record, deep, _ = parent
         if fits & ready & self._row_end:
             # A new row matches its fields afresh. The row selector was added last and has the highest bits.
@@ -157,18 +234,19 @@ class PageScanner:
                 continue
             if take == "own_text":
                 own += (record[index],)
+            elif take == "all_text":
+                deep += () if matched & end else (record[index],)
+            elif attributes is None:
+                continue
             elif take == "leading_text":
                 record[index].append([])
                 own += (record[index][-1],)
-            elif take == "all_text":
-                deep += () if matched & end else (record[index],)
             elif take[1:] in attributes:
                 record[index].append(attributes[take[1:]])
         return _Frame(ready | (hits << 1), matched | hits, record, deep, deep + own if own else deep)
 
-    def _read_tag(self, markup: str) -> tuple:
-        """Name, whether it opens, what it ends, the steps it fits, attributes, and a text-only element's content."""
-        tag = (None, False, (), 0, {}, "")
+    def _read_tag(self, markup: str) -> _Tag:
+        tag = _Tag(None)
         if parts := _TAG.match(markup):
             slash, name, inside, content = parts.groups()
             name = name.lower()
@@ -178,7 +256,8 @@ class PageScanner:
             fits = sum(1 << bit for bit, needs in steps if needs <= marks)
             implied_ends = [_ENDED_BY_START[name]] if name in _ENDED_BY_START else []
             implied_ends += [_ENDED_BY_END["p"]] if name in _BLOCKS else []
-            tag = (name, not slash, implied_ends, fits, attributes, content if name in _RAW_TEXT else _decode(content))
+            content = content if name in _RAW_TEXT else _decode(content)
+            tag = _Tag(name, not slash, implied_ends, fits, attributes, content, inside.endswith("/"))
         # The pages of one site repeat most of their tags.
         if len(self._tags) >= _TAG_CACHE_ENTRIES:
             self._tags.clear()
@@ -195,25 +274,9 @@ def _attributes(text: str) -> dict[str, str]:
 
 def _decode(text: str) -> str:
     """Replace entities. ``unescape`` would raise on a character number with thousands of digits."""
-    return unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _decode_in_attribute(entity: re.Match) -> str:
     """Only whole entity names count in an attribute, so ``?a=1&copy=2`` stays a query."""
     return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
-
-
-def _end_element(names: list[str], n_open: dict[str, int], frames: list[_Frame], targets: set, stops: set) -> None:
-    """End the innermost open target and all inside it; blocks outlast a formatting element, though."""
-    if not any(map(n_open.get, targets)):
-        return
-    for depth in range(len(names) - 1, 0, -1):
-        if names[depth] in targets:
-            outlasting = _SPECIAL if names[depth] in _FORMATTING else ()
-            for inner in range(len(names) - 1, depth - 1, -1):
-                if names[inner] not in outlasting:
-                    n_open[names[inner]] -= 1
-                    del names[inner], frames[inner]
-            return
-        if names[depth] in stops:
-            return

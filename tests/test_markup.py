@@ -1,5 +1,8 @@
 """How the page scanner reads markup. The broken pages here are made up for the tests."""
 
+import time
+import timeit
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -37,6 +40,18 @@ def values(html, *field):
         ("<p>1 < 2 &trade; &#x27; &bogus; &amp</p>", "p", ["1 < 2 ™ ' &bogus; &"]),
         ("<p>cut <a href='x>y", "p", ["cut "]),
         ("<p>cut <!-- never closed <p>x", "p", ["cut "]),
+        ("<ul><li><strong>2 GB VRAM<li> 8 GB RAM</ul>", "li", []),
+        ("<ul><li><b>a<li>b</b>c<li>d</ul>", "li", ["c", "d"]),
+        ("<div id=developers_list><p><a>One<p>Two</div>", "div#developers_list a", ["One", "Two"]),
+        ("<p><a>one</p></a><p>no", "a", ["one"]),
+        ("<p><a class=x>one<p><a>no</a>no", "a.x", ["one"]),
+        ("<b><i>a</b>b</i>c", "i", ["a", "b"]),
+        ("<b><div>a</b><p>no</div>", "b p", []),
+        ("<table><tr><td><b>a<td>b</table>c", "b", ["a"]),
+        ('<li><svg class="i"/> 8 GB RAM</li>', "li", [" 8 GB RAM"]),
+        ("<svg><g/>a</svg><span/>b", "svg", ["a"]),
+        ("<li><span/>no</li>", "li", []),
+        ("<p>&#" + "0" * 200 + "65;&#00000000;", "p", ["A\ufffd"]),
     ],
 )
 def test_own_text(html, selector, expected):
@@ -64,6 +79,11 @@ def test_fields_are_matched_within_their_row():
     assert scanner.scan(html) == [[[], ["1"]], [["yes"], []]]
 
 
+def test_what_follows_the_end_of_a_row_is_outside_it_even_in_a_block_left_open():
+    scanner = PageScanner([Field("div.price")], rows="a.row")
+    assert scanner.scan("<a class=row><div></a><div class=price>9,99</div>") == [[[]]]
+
+
 @pytest.mark.parametrize("field", [Field("div > a"), Field("a[href]"), Field(""), Field("a", "text")])
 def test_unsupported_fields_are_refused(field):
     with pytest.raises(ValueError):
@@ -75,6 +95,15 @@ def test_hostile_pages_neither_raise_nor_stall():
     assert values("<div><b>" * 50_000 + "</i>" * 50_000 + "<p>deep", "p") == ["deep"]
 
 
+@pytest.mark.parametrize("parts", [("<p><button>", "<div>", ""), ("", "<b><div>", "</b>"), ("<i><td>", "<u>", "</i>")])
+def test_the_time_grows_with_the_length_of_the_page_and_no_faster(parts):
+    def seconds(count):
+        return min(timeit.repeat(lambda: values(parts[0] + parts[1] * count + parts[2] * count, "p"), **once))
+
+    once = {"number": 1, "repeat": 3, "timer": time.process_time}
+    assert seconds(16_000) < 64 * seconds(1000)
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_makes_it_fail(pieces):
     fields = [Field("p"), Field("a", "@x"), Field("*", "all_text"), Field("li", "leading_text")]
