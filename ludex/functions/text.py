@@ -15,6 +15,12 @@ ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
 WHITE_SPACE = ASCII_WHITE_SPACE + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
+# The small letters whose capital has another small letter, with that one. All lie below U+2000.
+_SECOND_FORMS = {
+    letter: letter.upper().lower()
+    for letter in map(chr, range(0x2000))
+    if len(letter.upper()) == 1 and letter.upper().lower() != letter.lower()
+}
 
 
 def strip(text: Column, characters: str = WHITE_SPACE) -> Column:
@@ -64,7 +70,13 @@ def keep_unicode_words(text: Column) -> Column:
 
 def company_key(name: Column) -> Column:
     """A name's letters and digits in lower case, shared by its spellings; null if it has none."""
-    return empty_to_null(F.lower(F.regexp_replace(name, r"[^\p{L}\p{Nd}]+", "")))
+    # Left to ``lower``, the first would depend on its neighbours and the second become two characters.
+    return empty_to_null(F.lower(F.translate(F.regexp_replace(name, r"[^\p{L}\p{Nd}]+", ""), "Σİ", "σi")))
+
+
+def caseless_company_key(name: Column) -> Column:
+    """``company_key`` with one small letter for each capital, so that ``ς`` is ``σ`` and ``ı`` is ``i``."""
+    return F.translate(company_key(name), "".join(_SECOND_FORMS), "".join(_SECOND_FORMS.values()))
 
 
 def words(text: Column) -> Column:

@@ -1,14 +1,14 @@
 """Grouping and joining when one key may hold a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, size_limit
 
-# A key outside the largest thousand holds under a thousandth of the rows and is joined unsalted.
-_MAX_SALTED_KEYS = 1000
+# Crowded keys are known by their hash slot, so their list stays short however many there are.
+_KEY_SLOTS = 65_536
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
@@ -38,16 +38,29 @@ def _one_per_key(
     return chosen.select("*", "_row.*").drop("_row")
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> list[int]:
-    """Hashes of the keys that have too many rows for one task. Only the key columns are read.
+def key_slot(keys: Sequence[str]) -> Column:
+    """One of a fixed number of slots, chosen by the hash of ``keys``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS)).cast("int")
+
+
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for thousands of numbers, which are sent to the JVM as one text instead of one by one."""
+    listed = ", ".join(map(str, numbers))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], at_most: int | None = None, limit: int | None = None
+) -> list[int]:
+    """The ``key_slot`` of every key with more rows than one task should get. Only the key columns are read.
 
     ``at_most`` is a known bound on the rows of any key; a low one saves the count.
     """
-    limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+    limit = limit or size_limit(rows.sparkSession, MAX_GROUP_ROWS)
     if at_most is not None and at_most <= limit:
         return []
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > limit)
-    return [row.key_hash for row in sizes.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
+    sizes = rows.groupBy(F.xxhash64(*keys), key_slot(keys).alias("slot")).count()
+    return sizes.where(F.col("count") > limit).agg(F.collect_set("slot")).first()[0]
 
 
 def salted_join(
@@ -55,18 +68,19 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which the ``crowded`` keys of ``rows`` are dealt out over many tasks.
 
-    Only the table rows of those keys are copied. ``table`` must have few rows per key, and the rows
-    of a crowded key must differ in some column that is not nested.
+    Only the table rows of those keys are copied. The salt comes from a row's values and its partition,
+    which spreads even identical rows and, unlike a row number, is the same when a task is retried.
     """
     if not crowded:
         return rows.join(table, list(keys), how)
     n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_crowded = F.xxhash64(*keys).isin(list(crowded))
-    plain_columns = [name for name, kind in rows.dtypes if "<" not in kind]
-    salt = F.when(is_crowded, F.pmod(F.hash(*plain_columns), F.lit(n_salts))).otherwise(0)
+    is_crowded = is_among(_SALT, crowded)
+    plain_columns = [f"`{name}`" for name, kind in rows.dtypes if "<" not in kind]
+    salt = F.when(is_crowded, F.pmod(F.hash(F.spark_partition_id(), *plain_columns), F.lit(n_salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_crowded, n_salts - 1).otherwise(0)))
-    copies = table.withColumn(_SALT, every_salt)
-    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
+    salted = rows.withColumn(_SALT, key_slot(keys)).withColumn(_SALT, salt)
+    copies = table.withColumn(_SALT, key_slot(keys)).withColumn(_SALT, every_salt)
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def fits_broadcast(table: DataFrame, copies: Column | int = 1, max_bytes: int | None = None) -> bool:
@@ -84,5 +98,4 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, sm
     """Join a table with one row per key: by broadcast if it was measured as ``small``, else salted."""
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
-    crowded = [] if rows.isStreaming else crowded_keys(rows, keys)
-    return salted_join(rows, table.hint("merge"), keys, how, crowded)
+    return salted_join(rows, table.hint("merge"), keys, how, crowded_keys(rows, keys))

@@ -1,17 +1,22 @@
 """Developers and publishers: who they are, how they are spelled, and who works with whom."""
 
+from collections.abc import Callable
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.dates import parse_catalog_date
 from ludex.functions.expressions import computed_once
 from ludex.functions.reviews import is_positive
-from ludex.functions.text import company_key, fingerprint, is_filled
+from ludex.functions.text import caseless_company_key, company_key, fingerprint, is_filled
 from ludex.operators.components import summarize_components
 from ludex.operators.ordering import exact_quantiles
+from ludex.operators.skew import crowded_keys, salted_join
 from ludex.operators.titles import current_titles
 from ludex.schemas import LIST_PRICE
 from ludex.scratch import materialize
+from ludex.session import MAX_GROUP_ROWS, size_limit
 
 ROLES = ("developer", "publisher")
 MIN_VARIANT_LENGTH = 6
@@ -22,15 +27,15 @@ def _commonest(value: str, count: str) -> Column:
     return F.min_by(value, F.struct(-F.col(count), value))
 
 
-def mentions(records: DataFrame) -> DataFrame:
+def mentions(records: DataFrame, key: Callable[[Column], Column] = company_key) -> DataFrame:
     """One row per record and role that names a company, with its ``spelling`` and ``company_key``."""
     named = records.unpivot(["record_id", "source_key"], list(ROLES), "role", "spelling")
-    return named.select("*", computed_once(company_key=company_key(F.col("spelling")))).dropna(subset="company_key")
+    return named.select("*", computed_once(company_key=key(F.col("spelling")))).dropna(subset="company_key")
 
 
 def company_tables(records: DataFrame) -> dict[str, DataFrame]:
     """``companies``, with one row per company, and ``company_links``, which ties records to them."""
-    mentioned = mentions(records)
+    mentioned = mentions(records, caseless_company_key)
     names = (
         mentioned.groupBy("company_key", "spelling")
         .count()
@@ -66,7 +71,11 @@ def company_name_variants(records: DataFrame) -> DataFrame:
         pattern = F.concat(F.left(key, "at"), F.lit("*"), F.substr(key, F.col("at") + 1 + hidden))
         return places.select("id", F.xxhash64(pattern).alias("pattern"))
 
-    matches = patterns(hidden=1).withColumnRenamed("id", "other").join(patterns(1).union(patterns(0)), "pattern")
+    # The pairs of a pattern grow with the square of its keys.
+    replaced = patterns(hidden=1)
+    crowded = crowded_keys(replaced, ["pattern"], limit=isqrt(size_limit(records.sparkSession, MAX_GROUP_ROWS)))
+    others = replaced.withColumnRenamed("id", "other")
+    matches = salted_join(others, replaced.union(patterns(hidden=0)), ["pattern"], "inner", crowded)
     pairs = (
         matches.where(F.col("id") != F.col("other"))
         .select(F.least("id", "other").alias("left"), F.greatest("id", "other").alias("right"))

@@ -132,3 +132,8 @@ def test_exact_halves_of_a_percent_go_up(spark):
     paid = [171.0, 175.0, 199.5, 0.0, 200.0]
     percents = evaluate(spark, lambda price: prices.saving_percent(F.lit(200.0), price), paid, "double")
     assert percents == [15, 13, 0, 100, None]
+
+
+def test_a_change_of_case_never_separates_companies(spark):
+    names = ["ΟΔΟΣ ΑΕ", "Οδος ΑΕ", "İIı i", "Straße É", "STRAẞE é", "µſ", "™"]
+    assert evaluate(spark, text.caseless_company_key, names) == [*["οδοσαε"] * 2, "iiii", *["straßeé"] * 2, "μs", None]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ludex.operators.components import connected_components
 from ludex.operators.ordering import OrderedGroups, exact_quantiles, highest, lowest, total, with_row_number
 from ludex.operators.routing import seed_urls
-from ludex.operators.skew import crowded_keys, fits_broadcast, salted_join
+from ludex.operators.skew import crowded_keys, fits_broadcast, key_slot, salted_join
 from ludex.schemas import INPUT_TABLES
 from tests.support import assert_same_rows
 
@@ -64,6 +64,18 @@ def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, skewed, as_
     assert len({row.task for row in placed if row.key == "hot"}) > 1
 
 
+def test_identical_rows_of_a_hot_key_are_spread_too(spark, as_if_huge):
+    rows, names = spark.range(400, numPartitions=20).select(F.col("id") * 0).toDF("id"), spark.range(1).hint("merge")
+    placed = salted_join(rows, names, ["id"], "left", crowded_keys(rows, ["id"])).select(F.spark_partition_id())
+    tasks = placed.collect()
+    assert len(tasks) == 400 and len(set(tasks)) > 3
+
+
+def test_any_number_of_keys_can_be_crowded(spark, as_if_huge):
+    rows = spark.range(12_000).select((F.col("id") % 3000).alias("key"))
+    assert set(crowded_keys(rows, ["key"])) == {row[0] for row in rows.select(key_slot(["key"])).collect()}
+
+
 def test_the_broadcast_check_counts_exploded_rows(spark):
     assert fits_broadcast(spark.range(10))
     assert not fits_broadcast(spark.range(10), copies=10**9)
