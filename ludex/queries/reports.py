@@ -52,6 +52,17 @@ def chart_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.chart_rank_moves(listing_rows, read_table(spark, data_dir, "crawl_runs"))
 
 
+def sale_rank_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far titles move in the charts when a sale starts, lasts or ends, by depth, beside those at full price."""
+    listing_rows = read_table(spark, data_dir, "listing_rows")
+    return charts.sale_rank_effect(listing_rows, read_table(spark, data_dir, "crawl_runs"))
+
+
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's price level from crawl to crawl in each currency, comparing each title only with itself."""
+    return prices.price_index(read_table(spark, data_dir, "listing_rows"), read_table(spark, data_dir, "crawl_runs"))
+
+
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags that appear together on titles, and how much more often than by chance."""
     return tags.tag_pairs(detail_pages(spark, data_dir))

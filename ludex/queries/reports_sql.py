@@ -1,7 +1,7 @@
 """The exact results of ``reports`` in DuckDB's SQL."""
 
 from ludex.queries.catalog_sql import REPAIR_LOADED_TABLES, UPSERT_CATALOG
-from ludex.queries.cleaning_sql import CLEANED, price
+from ludex.queries.cleaning_sql import CLEANED, PARSE_PRICES, PARSE_PRICES_BY_CURRENCY, price
 from ludex.schemas import RECORD_FIELDS
 
 
@@ -13,16 +13,19 @@ def _company_key(name: str) -> str:
     return rf"nullif(lower(regexp_replace({name}, '[^\p{{L}}\p{{Nd}}]', '', 'g')), '')"
 
 
-_NEWEST_FIRST = "ORDER BY scraped_at DESC, record_id DESC"
-_TIERS = "['Intel Core i3', 'Intel Core i5', 'Intel Core i7', 'Intel Core i9']"
-_MENTIONS = f"""
+def _mentions(spelling: str = "spelling") -> str:
+    return f"""
 mentions AS (
-    SELECT *, {_company_key("spelling")} AS company_key
+    SELECT *, {_company_key(spelling)} AS company_key
     FROM (SELECT source_key, 'developer' AS role, developer AS spelling FROM game_records
           UNION ALL SELECT source_key, 'publisher', publisher FROM game_records)
     WHERE company_key IS NOT NULL
 )"""
 
+
+_NEWEST_FIRST = "ORDER BY scraped_at DESC, record_id DESC"
+_TIERS = "['Intel Core i3', 'Intel Core i5', 'Intel Core i7', 'Intel Core i9']"
+
 TITLES_BY_CPU_AND_REVIEW = f"""
 WITH {CLEANED}
 SELECT cleaned_cpu, review_summary, count(*) AS n_records, count(DISTINCT source_key) AS n_titles
@@ -132,6 +135,47 @@ FROM ranks LEFT JOIN ranks earlier
     ON earlier.template_id = ranks.template_id AND earlier.app_no = ranks.app_no
     AND earlier.edition = ranks.edition - 1"""
 
+SALE_RANK_EFFECT = f"""
+WITH offers AS (
+    SELECT template_id, crawl_id, {_app_no("href")} AS app_no,
+           final_price_number_discount AS paid, final_price_number_original AS listed,
+           dense_rank() OVER (PARTITION BY template_id ORDER BY started_at, crawl_id) AS edition
+    FROM listing_rows JOIN crawl_runs USING (crawl_id) JOIN ({PARSE_PRICES}) USING (row_id) WHERE app_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY template_id, crawl_id, app_no ORDER BY page_no, pos, row_id) = 1
+),
+cuts AS (
+    SELECT *, if(paid < listed, round(round(100 * (listed - paid) / listed, 9))::INTEGER // 25 * 25, NULL) AS band
+    FROM offers WHERE paid IS NOT NULL
+)
+SELECT CASE WHEN earlier.band IS NULL THEN if(later.band IS NULL, 'none', 'started')
+            ELSE if(later.band IS NULL, 'ended', 'continued') END AS sale_change,
+       coalesce(later.band, earlier.band, 0) AS cut_band, count(*) AS n_moves,
+       count(*) FILTER (places_gained > 0) / count(*) AS share_up, avg(places_gained) AS mean_gain,
+       median(places_gained) AS median_gain
+FROM ({CHART_RANK_MOVES}) JOIN cuts later USING (template_id, crawl_id, app_no)
+JOIN cuts earlier
+    ON earlier.template_id = later.template_id AND earlier.app_no = later.app_no AND earlier.edition = later.edition - 1
+GROUP BY ALL"""
+
+PRICE_INDEX = f"""
+WITH prices AS (
+    SELECT currency, crawl_id, {_app_no("href")} AS app_no, final_price,
+           dense_rank() OVER (PARTITION BY currency ORDER BY started_at, crawl_id) AS edition
+    FROM listing_rows JOIN crawl_runs USING (crawl_id) JOIN ({PARSE_PRICES_BY_CURRENCY}) USING (row_id)
+    WHERE app_no IS NOT NULL AND currency IS NOT NULL AND final_price > 0
+    QUALIFY row_number() OVER (PARTITION BY currency, crawl_id, app_no ORDER BY seen_at, row_id) = 1
+),
+steps AS (
+    SELECT later.currency, later.crawl_id, later.edition, count(*) AS n_titles, count(earlier.app_no) AS n_matched,
+           geomean(later.final_price / earlier.final_price) AS price_ratio
+    FROM prices later LEFT JOIN prices earlier
+        ON earlier.currency = later.currency AND earlier.app_no = later.app_no AND earlier.edition = later.edition - 1
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (edition),
+       100 * product(coalesce(price_ratio, 1)) OVER (PARTITION BY currency ORDER BY edition) AS index_value
+FROM steps"""
+
 PUBLISHER_PORTFOLIOS = f"""
 SELECT publisher, count(*) AS n_titles, count(DISTINCT developer) AS n_developers,
        median(final_price_number_original) AS median_price,
@@ -143,7 +187,7 @@ WHERE trim(publisher, ' ') <> ''
 GROUP BY publisher"""
 
 COMPANY_DIMENSION = f"""
-WITH {_MENTIONS}
+WITH {_mentions("upper(spelling)")}
 SELECT company_key, first(spelling ORDER BY n_mentions DESC, spelling) AS display_name,
        count(DISTINCT spelling) AS n_spellings,
        count(DISTINCT source_key) FILTER (role = 'developer') AS n_developed,
@@ -152,7 +196,7 @@ FROM (SELECT *, count(*) OVER (PARTITION BY spelling) AS n_mentions FROM mention
 GROUP BY company_key"""
 
 COMPANY_NAME_VARIANTS = f"""
-WITH {_MENTIONS},
+WITH {_mentions()},
 companies AS (SELECT company_key AS text, count(*) AS n FROM mentions WHERE length(company_key) >= 6 GROUP BY ALL),
 shortened AS (
     SELECT text, place, left(text, place) || substr(text, place + 2) AS rest
@@ -167,7 +211,7 @@ SELECT key_a, key_b, a.n AS mentions_a, b.n AS mentions_b
 FROM pairs JOIN companies a ON a.text = key_a JOIN companies b ON b.text = key_b"""
 
 COMPANY_GROUPS = f"""
-WITH RECURSIVE {_MENTIONS},
+WITH RECURSIVE {_mentions()},
 credits AS (SELECT {_company_key("developer")} AS a, {_company_key("publisher")} AS b FROM game_records),
 partners AS (SELECT a, b FROM credits WHERE a <> b UNION SELECT b, a FROM credits WHERE a <> b),
 reached AS (

@@ -1,32 +1,67 @@
-"""Best-seller ranks, recovered from where titles stood in the listings."""
+"""Best-seller ranks, recovered from where titles stood in the listings, and what sales do to them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.functions.expressions import first_label
+from ludex.functions.prices import saving_percent
 from ludex.functions.urls import app_number
-from ludex.operators.ordering import OrderedGroups, total
-from ludex.operators.skew import crowded_keys, fits_broadcast, look_up, salted_join
-from ludex.scratch import materialize_and_count
+from ludex.operators.editions import in_previous_edition, numbered_editions
+from ludex.operators.gates import with_prices
+from ludex.operators.ordering import OrderedGroups, exact_quantiles, total
+from ludex.operators.skew import crowded_keys, salted_join
+from ludex.schemas import LIST_PRICE, PRICE_PAID
+from ludex.scratch import materialize, materialize_and_count
+
+CUT_BAND_PERCENT = 25
 
 _EDITION = ("template_id", "crawl_id")
 
 
 def chart_rank_moves(listing_rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Each title's rank per chart and crawl, and the places it gained since the chart's previous crawl."""
-    listed = listing_rows.withColumn("app_no", app_number(F.col("href"))).dropna(subset="app_no")
-    slots, n_slots = materialize_and_count(
-        listed.groupBy(*_EDITION, "app_no").agg(F.min(F.struct("page_no", "pos")).alias("slot"))
+    return _ranks(listing_rows, runs).select(*_EDITION, "app_no", "chart_rank", "previous_rank", "places_gained")
+
+
+def sale_rank_effect(listing_rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """How titles move from one crawl of a chart to the next, by what became of their sale and by its depth.
+
+    ``sale_change`` is ``started``, ``continued``, ``ended`` or ``none``. ``cut_band`` is the saving in
+    percent, rounded down to a quarter; for a sale that ended it is the saving before.
+    """
+    offers = _ranks(listing_rows, runs, "row_id", "original_price_text", "final_price_text").select("*", "slot.*")
+    paid, cut = F.col(PRICE_PAID), saving_percent(F.col(LIST_PRICE), F.col(PRICE_PAID))
+    compared = with_prices(offers).select(
+        "places_gained",
+        (paid.isNotNull() & _before(paid).isNotNull()).alias("is_priced"),
+        cut.alias("cut"),
+        _before(cut).alias("previous_cut"),
     )
+    is_on_sale, was_on_sale = F.isnotnull("cut"), F.isnotnull("previous_cut")
+    change = first_label({"continued": is_on_sale & was_on_sale, "started": is_on_sale, "ended": was_on_sale})
+    band = F.floor(F.coalesce("cut", "previous_cut", F.lit(0)) / CUT_BAND_PERCENT) * CUT_BAND_PERCENT
+    groups = {"sale_change": F.coalesce(change, F.lit("none")), "cut_band": band.cast("int")}
+    moves = materialize(compared.where("is_priced").withColumns(groups).select(*groups, "places_gained"))
+    summaries = moves.groupBy(*groups).agg(
+        F.count("*").alias("n_moves"),
+        (F.count_if(F.col("places_gained") > 0) / F.count("*")).alias("share_up"),
+        F.avg("places_gained").alias("mean_gain"),
+    )
+    return summaries.join(exact_quantiles(moves, list(groups), "places_gained", median_gain=0.5), list(groups))
+
+
+def _ranks(listing_rows: DataFrame, runs: DataFrame, *values: str) -> DataFrame:
+    """A row per chart, crawl and title. Its ``slot`` is its first place there, followed by that row's ``values``."""
+    listed = listing_rows.withColumn("app_no", app_number(F.col("href"))).dropna(subset="app_no")
+    firsts = listed.groupBy(*_EDITION, "app_no").agg(F.min(F.struct("page_no", "pos", *values)).alias("slot"))
+    slots, n_slots = materialize_and_count(firsts)
     crowded = crowded_keys(slots, _EDITION, at_most=n_slots)
-    chart = OrderedGroups.of(slots, _EDITION, ["slot", "app_no"], sliced=bool(crowded))
+    chart = OrderedGroups.of(slots, _EDITION, ["slot.page_no", "slot.pos", "app_no"], sliced=bool(crowded))
     ranks = chart.looking_back(ahead=total(F.lit(1))).rows.withColumn("chart_rank", (F.col("ahead") + 1).cast("int"))
+    numbered = salted_join(ranks, numbered_editions(slots, runs, "template_id"), _EDITION, "inner", crowded)
+    moved = numbered.withColumn("previous_rank", _before(F.col("chart_rank")))
+    return moved.withColumn("places_gained", F.col("previous_rank") - F.col("chart_rank"))
+
 
-    # Both windows below hold at most one row per crawl.
-    starts = runs.select("crawl_id", "started_at")
-    editions = look_up(slots.select(*_EDITION).distinct(), starts, ["crawl_id"], "inner", fits_broadcast(starts))
-    edition_no = F.row_number().over(Window.partitionBy("template_id").orderBy("started_at", "crawl_id"))
-    numbered = salted_join(ranks, editions.withColumn("edition_no", edition_no), _EDITION, "inner", crowded)
-    appearances = Window.partitionBy("template_id", "app_no").orderBy("edition_no").rangeBetween(-1, -1)
-    return numbered.select(
-        *_EDITION, "app_no", "chart_rank", F.max("chart_rank").over(appearances).alias("previous_rank")
-    ).withColumn("places_gained", F.col("previous_rank") - F.col("chart_rank"))
+def _before(value: Column) -> Column:
+    return in_previous_edition(value, "template_id", "app_no")

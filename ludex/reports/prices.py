@@ -1,16 +1,19 @@
 """Prices, discounts and sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.functions.prices import parse_price, saving_percent, saving_share
+from ludex.functions.expressions import computed_once
+from ludex.functions.prices import currency_of, parse_local_price, parse_price, saving_percent, saving_share
 from ludex.functions.text import is_filled
 from ludex.functions.urls import app_number
+from ludex.operators.editions import in_previous_edition, numbered_editions
 from ludex.operators.gates import with_prices
 from ludex.operators.ordering import OrderedGroups, as_of_join, runs, top_per_key
-from ludex.operators.skew import first_per_key
+from ludex.operators.skew import first_per_key, fits_broadcast, look_up
 from ludex.operators.titles import newest_records
 from ludex.schemas import LIST_PRICE, PRICE_FIELDS, PRICE_PAID
+from ludex.scratch import materialize
 
 
 def price_cube(games: DataFrame) -> DataFrame:
@@ -87,3 +90,30 @@ def listed_price_as_of(records: DataFrame, listing_rows: DataFrame) -> DataFrame
     return as_of_join(probes, quotes, "app_no", "at", "record_id").select(
         "record_id", "recorded_price", "event.row_id", F.col("event_time").alias("seen_at"), "event.listed_price"
     )
+
+
+def price_index(listing_rows: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """The price level of each crawl per currency, as a chain index that starts at 100.
+
+    ``price_ratio`` is the geometric mean of the price changes of those titles that the currency's
+    previous crawl priced too, so titles that enter or leave the charts do not move the index. A
+    title's price in a crawl is the first one seen; free titles do not count.
+    """
+    offer = computed_once(
+        app_no=app_number(F.col("href")),
+        currency=F.coalesce(currency_of(F.col("final_price_text")), currency_of(F.col("original_price_text"))),
+        price=parse_local_price(F.col("final_price_text")),
+    )
+    offers = listing_rows.select("crawl_id", "seen_at", "row_id", offer).dropna().where("price > 0")
+    prices = materialize(first_per_key(offers, ["currency", "crawl_id", "app_no"], ["seen_at", "row_id"]))
+    editions = materialize(numbered_editions(prices, crawl_runs, "currency"))
+    ratio = F.col("price") / in_previous_edition(F.col("price"), "currency", "app_no")
+    steps = (
+        look_up(prices, editions, ["currency", "crawl_id"], "inner", fits_broadcast(editions))
+        .withColumn("change", F.log(ratio))
+        .groupBy("currency", "crawl_id", "edition_no")
+        .agg(F.count("*").alias("n_titles"), F.count("change").alias("n_matched"), F.avg("change").alias("change"))
+    )
+    so_far = F.sum(F.zeroifnull("change")).over(Window.partitionBy("currency").orderBy("edition_no"))
+    levels = {"price_ratio": F.exp("change"), "index_value": 100 * F.exp(so_far)}
+    return steps.withColumns(levels).drop("edition_no", "change")
