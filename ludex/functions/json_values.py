@@ -2,7 +2,8 @@
 
 Spark's reader turns any value into text, so ``"0"`` and ``0`` come out alike, and it ignores what
 follows the first value. Marking every string beforehand keeps types apart, and wrapping the text in
-an envelope makes anything after the object an error.
+an envelope makes anything after the object an error. The envelope ends in an unmarked key, which no
+marked text can imitate.
 """
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ from ludex.functions.expressions import bind, first_label
 from ludex.schemas import TEXT, struct
 
 STRING_MARK = "s"
+# Reader options. By default the parser refuses valid JSON with very long strings or numbers or deep nesting.
+NO_SIZE_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
@@ -24,11 +27,12 @@ def marked_object(text: Column, shape: T.StructType | T.MapType) -> Column:
     Keys and string values start with ``STRING_MARK``; other values are their JSON text.
     """
     marked = F.regexp_replace(text, _STRING, f'"{STRING_MARK}$1')
-    envelope = struct(values=T.ArrayType(shape), closed=T.BooleanType(), broken=TEXT)
-    parsed = F.from_json(F.concat(F.lit('{"values":['), marked, F.lit('],"closed":true}')), envelope, _STRICT)
+    element = T.StructType([*shape.fields, T.StructField("end", TEXT)]) if isinstance(shape, T.StructType) else shape
+    wrapped = F.concat(F.lit('{"values":['), marked, F.lit(',{"end":""}]}'))
+    parsed = F.from_json(wrapped, struct(values=T.ArrayType(element), broken=TEXT), _STRICT | NO_SIZE_LIMITS)
 
     def only_value(found: Column) -> Column:
-        is_whole = found["closed"] & found["broken"].isNull() & (F.array_size(found["values"]) == 1)
+        is_whole = found["broken"].isNull() & F.get(found["values"], 1)["end"].isNotNull()
         return F.when(is_whole, F.get(found["values"], 0))
 
     return bind(parsed, only_value)

@@ -8,7 +8,7 @@ this relies on a file system that renames folders atomically.
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 
 from ludex.session import run_together
 
+_ORIGIN = "_origin"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -49,6 +51,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is still free."""
     file_system, old = _locate(spark, source)
@@ -72,21 +94,40 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         file_system.delete(location, True)
 
 
-def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
-    """Let ``write`` fill a new folder, which becomes ``target`` only if ``write`` does not raise."""
+def publish(spark: SparkSession, target: str, write: Callable[[str], None], origin: str | None = None) -> None:
+    """Let ``write`` fill a new folder, which becomes ``target`` only if ``write`` does not raise.
+
+    ``origin`` describes what the content was made from, for ``is_published``.
+    """
     file_system, location = _locate(spark, target)
     if file_system.exists(location):
         raise FileExistsError(target)
     with temporary_folder(spark, file_system.makeQualified(location).getParent().toString(), "_draft") as draft:
         write(f"{draft}/content")
+        if origin:
+            _write_text(spark, f"{draft}/content/{_ORIGIN}", origin)
         rename(spark, f"{draft}/content", target)
 
 
-def load_folder(folder: str, load: str) -> str:
-    """Where an append-only ``folder`` keeps the load of that name."""
+def is_published(spark: SparkSession, target: str, origin: str) -> bool:
+    """Whether ``target`` was published from this ``origin``. It is an error if it holds anything else."""
+    if not exists(spark, target):
+        return False
+    if (found := _read_text(spark, f"{target}/{_ORIGIN}")) != origin:
+        raise FileExistsError(f"{target} was made from {found or 'something unknown'}, not from {origin}")
+    return True
+
+
+def checked_load_name(load: str) -> str:
+    """``load``, if it can be part of a folder's name."""
     if not re.fullmatch(r"[\w.-]+", load):
         raise ValueError(f"A load's name may hold only letters, digits, '_', '.' and '-', unlike {load!r}")
-    return f"{folder}/load={load}"
+    return load
+
+
+def load_folder(folder: str, load: str) -> str:
+    """Where an append-only ``folder`` keeps the load of that name."""
+    return f"{folder}/load={checked_load_name(load)}"
 
 
 def append_load(spark: SparkSession, folder: str, write: Callable[[str], None], load: str | None) -> None:

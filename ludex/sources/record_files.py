@@ -4,6 +4,7 @@ Every writer adds whole loads to its folder, without a shuffle; see ``folders.ap
 """
 
 import sys
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ludex.functions.json_values import NO_SIZE_LIMITS
 from ludex.functions.text import null_to_empty
 from ludex.schemas import DOCUMENT, LIST_PRICE, PRICE_PAID, RECORD, RECORD_FIELDS
 from ludex.sources import folders
@@ -62,9 +64,13 @@ _CSV_SCHEMA = StructType([RECORD[name] for name in CSV_FIELD_ORDER])
 _CSV_DIALECT = {"multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": "\uffff", "lineSep": CRLF}
 
 
-def crawl_load() -> Column:
-    """As the ``load`` of an append: each crawl is appended on its own, unless it is already there."""
-    return F.concat(F.lit("crawl-"), F.col("crawl_id").cast("string"))
+def crawl_load(run: str | None = None) -> Column:
+    """As the ``load`` of an append: each crawl is appended on its own.
+
+    Repeating a named ``run`` adds only the crawls that it has not stored yet. Any other run adds all
+    its records, so late records of a known crawl are kept.
+    """
+    return F.format_string(f"crawl-%d-{folders.checked_load_name(run or uuid.uuid4().hex)}", "crawl_id")
 
 
 def _json_object() -> Column:
@@ -88,7 +94,7 @@ def append_jsonl(records: DataFrame, folder: str, load: str | Column | None = No
 
 def read_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """The records that ``append_jsonl`` wrote."""
-    return folders.read_loads(spark, folder, RECORD, "json", mode="FAILFAST")
+    return folders.read_loads(spark, folder, RECORD, "json", mode="FAILFAST", **NO_SIZE_LIMITS)
 
 
 def append_csv(records: DataFrame, folder: str, load: str | Column | None = None) -> None:
@@ -125,7 +131,7 @@ def export_json_feed(
 
 def read_json_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The records that ``export_json_feed`` wrote, with the ``crawl_id`` of their feed."""
-    return _read_feed(spark, folder, "json", RECORD, multiLine="true")
+    return _read_feed(spark, folder, "json", RECORD, multiLine="true", **NO_SIZE_LIMITS)
 
 
 def _export_feed(

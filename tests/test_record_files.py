@@ -100,11 +100,12 @@ def test_the_draft_of_a_killed_writer_is_not_read(spark, tmp_path, output):
     assert read(spark, str(tmp_path)).count() == 1
 
 
-def test_appending_by_crawl_skips_the_crawls_that_are_there(spark, tmp_path):
-    for records in (TRICKY[:1], TRICKY):
-        record_files.append_jsonl(documents(spark, records), str(tmp_path), record_files.crawl_load())
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["load=crawl-1", "load=crawl-2"]
-    assert_same_rows(record_files.read_jsonl(spark, str(tmp_path)), pick(TRICKY, RECORD_FIELDS))
+def test_appending_by_crawl_keeps_late_records_and_skips_what_the_same_run_has_stored(spark, tmp_path):
+    late = [document(4, name="Late")]
+    for records, run in ((TRICKY[:1], "june"), (TRICKY, "june"), (late, "july"), (late, "july")):
+        record_files.append_jsonl(documents(spark, records), str(tmp_path), record_files.crawl_load(run))
+    assert {path.name for path in tmp_path.iterdir()} == {"load=crawl-1-june", "load=crawl-2-june", "load=crawl-1-july"}
+    assert_same_rows(record_files.read_jsonl(spark, str(tmp_path)), pick(TRICKY + late, RECORD_FIELDS))
 
 
 def test_a_load_cannot_be_named_like_a_path(spark, tmp_path):
