@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from functools import partial
+from typing import Protocol
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,16 @@ TEST_DIGITS = ("0", "1", "2", "3")
 _REPORT = struct(metric=TEXT, model=DOUBLE, baseline=DOUBLE)
 
 
+class Fitted(Protocol):
+    """What a model has learned, such as a ``PipelineModel``."""
+
+    def transform(self, titles: DataFrame, /) -> DataFrame:
+        """Add the columns that ``TitleModel.prediction`` reads."""
+
+    def save(self, path: str, /) -> None:
+        """Write what ``TitleModel.load`` reads."""
+
+
 class TitleModel(ABC):
     """Learns from the newest record of each title and keeps ``model``, ``predictions`` and ``report`` in a folder."""
 
@@ -44,9 +55,13 @@ class TitleModel(ABC):
         """The columns that the pipeline reads. None of them may give the label away."""
 
     @abstractmethod
-    def fit(self, examples: DataFrame) -> PipelineModel:
+    def fit(self, examples: DataFrame) -> Fitted:
         """Learn from at least one row of ``inputs`` and ``label``."""
 
+    def load(self, path: str) -> Fitted:
+        """What ``fit`` gave, as it was saved."""
+        return PipelineModel.load(path)
+
     @abstractmethod
     def prediction(self) -> Column:
         """The predicted value, from the pipeline's output."""
@@ -78,8 +93,11 @@ class TitleModel(ABC):
         return self._spark.read.schema(predictions.schema).parquet(f"{self._folder}/predictions")
 
     def predict(self, records: DataFrame) -> DataFrame:
-        """``source_key, predicted`` for the titles of later crawls, from the saved model."""
-        model = PipelineModel.load(f"{self._folder}/model")
+        """``source_key, predicted`` for the titles of later crawls; null if the saved model had no examples."""
+        if not folders.exists(self._spark, f"{self._folder}/report"):
+            raise FileNotFoundError(f"There is no saved model at {self._folder}")
+        path = f"{self._folder}/model"
+        model = self.load(path) if folders.exists(self._spark, path) else None
         return self._apply(model, self._titles(records)).select("source_key", "predicted")
 
     def report(self) -> DataFrame:
@@ -95,7 +113,7 @@ class TitleModel(ABC):
     def _titles(self, records: DataFrame) -> DataFrame:
         return newest_records(records, *self.fields).withColumns(self.inputs())
 
-    def _apply(self, model: PipelineModel | None, titles: DataFrame) -> DataFrame:
+    def _apply(self, model: Fitted | None, titles: DataFrame) -> DataFrame:
         if model is None:
             return titles.withColumn("predicted", F.lit(None).cast(self.prediction_type))
         return model.transform(titles).withColumn("predicted", self.prediction())

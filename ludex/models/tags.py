@@ -1,23 +1,53 @@
 """Proposing a tag from a title's name and description."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.text import is_filled, words
 from ludex.models.supervised import TitleModel
-from ludex.schemas import TEXT
+from ludex.operators.skew import fits_broadcast, look_up
+from ludex.schemas import DOUBLE, TEXT, struct
+from ludex.scratch import materialize
+from ludex.sources.tables import spread
 
-WORD_BUCKETS = 2**15
 SMOOTHING = 0.1
-# The model has one weight per tag and bucket and goes to every executor, so many tags get fewer buckets.
-MAX_WEIGHTS = 2**24
+
+# A word that every title is given. It leads to the tag that wins when no real word speaks for any.
+_ANY_TITLE = ""
+_WEIGHTS = struct(word=TEXT, tag=TEXT, gain=DOUBLE, gain_per_word=DOUBLE)
+
+
+class TagWeights(NamedTuple):
+    """A table with a row for each word and tag that were seen together, so it holds any number of either.
+
+    A tag scores the ``gain`` of each of a title's words, plus ``gain_per_word`` times their number.
+    """
+
+    table: DataFrame
+
+    def transform(self, titles: DataFrame) -> DataFrame:
+        """Add the best-scoring ``tag`` to each title."""
+        title, n_words = F.xxhash64("source_key").alias("title"), F.size("words").alias("n_words")
+        every_word = F.explode(F.array_append("words", _ANY_TITLE)).alias("word")
+        uses = spread(titles, "source_key").select(title, n_words, every_word)
+        score = F.round(F.sum("gain") + F.max(F.col("n_words") * F.col("gain_per_word")), 9)
+        scores = _joined(uses, self.table, "word").groupBy("title", "tag").agg(score.alias("score"))
+        best = scores.groupBy("title").agg(F.max_by("tag", F.struct("score", "tag")).alias("tag"))
+        return titles.select("*", title).join(best, "title")
+
+    def save(self, path: str) -> None:
+        """Write the table."""
+        self.table.write.parquet(path)
+
+
+def _joined(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return look_up(rows, table, [key], "inner", fits_broadcast(table))
 
 
 class TagModel(TitleModel):
-    """Complement naive Bayes over hashed words: one pass, no vocabulary, and fair to rare tags."""
+    """Complement naive Bayes over all words: one pass of counting, and fair to rare tags."""
 
     fields = ("game_tag", "name", "description")
     metric = "accuracy"
@@ -32,13 +62,22 @@ class TagModel(TitleModel):
     def inputs(self) -> dict[str, Column]:
         return {"words": words(F.concat_ws(" ", "name", "description"))}
 
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        tags = StringIndexer(inputCol="label", outputCol="tag_no").fit(examples)
-        buckets = max(1, min(WORD_BUCKETS, MAX_WEIGHTS // len(tags.labels)))
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
-        bayes = NaiveBayes(labelCol="tag_no", modelType="complement", smoothing=SMOOTHING)
-        naming = IndexToString(inputCol="prediction", outputCol="tag", labels=tags.labels)
-        return PipelineModel([hashing, bayes.fit(hashing.transform(tags.transform(examples))), naming])
+    def fit(self, examples: DataFrame) -> TagWeights:
+        """A word speaks for a tag by how much rarer it is among the titles of all other tags."""
+        uses = examples.select(F.col("label").alias("tag"), F.explode_outer("words").alias("word"))
+        counts = materialize(uses.groupBy("word", "tag").agg(F.count("word").alias("n")))
+        n_all, n_distinct = counts.agg(F.sum("n"), F.count_distinct("word")).first()
+        by_word = counts.groupBy("word").agg((F.sum("n") + SMOOTHING).alias("n_anywhere"))
+        n_elsewhere = n_all - F.sum("n") + SMOOTHING * (n_distinct + 1)
+        by_tag = counts.groupBy("tag").agg(F.log(n_elsewhere).alias("gain_per_word"))
+        gain = F.log(F.col("n_anywhere") / (F.col("n_anywhere") - F.col("n")))
+        seen = _joined(_joined(counts, by_word, "word"), by_tag, "tag").withColumn("gain", gain)
+        default = by_tag.orderBy(F.desc("gain_per_word"), F.desc("tag")).limit(1)
+        default = default.withColumns({"word": F.lit(_ANY_TITLE), "gain": F.lit(0.0)})
+        return TagWeights(materialize(seen.select(*_WEIGHTS.names).unionByName(default)))
+
+    def load(self, path: str) -> TagWeights:
+        return TagWeights(self._spark.read.schema(_WEIGHTS).parquet(path))
 
     def prediction(self) -> Column:
         return F.col("tag")

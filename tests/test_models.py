@@ -16,7 +16,8 @@ from ludex.models.tags import TagModel
 from ludex.queries import models
 from ludex.queries.catalog_sql import UPSERT_CATALOG
 from ludex.queries.inputs import records
-from tests.support import assert_same_rows, document, documents, pick, rows_of, run_sql, table_rows
+from ludex.session import temporary_settings
+from tests.support import assert_same_rows, document, documents, pick, rows_of, run_sql, table_rows, write_table
 
 MODELS = (TagModel, PriceModel, ReceptionModel)
 
@@ -98,6 +99,30 @@ def test_held_out_tags_change_no_prediction(spark, awkward_dir, tmp_path):
     assert_same_rows(before, after)
 
 
+def test_each_of_thousands_of_tags_can_be_learned(spark, tmp_path):
+    titles = [document(number, game_tag=f"tag{number}", description=f"word{number}") for number in range(4000)]
+    predictions = TagModel(spark, str(tmp_path / "model")).train(documents(spark, titles))
+    assert predictions.where("split = 'train' and label != predicted").isEmpty()
+
+
+def test_a_new_crawl_is_scored_by_models_of_the_earlier_ones(spark, store_dir, tmp_path):
+    runs = sorted(table_rows(store_dir, "crawl_runs"), key=lambda run: (run["started_at"], run["crawl_id"]))
+    new = [run for run in runs if run["kept"] == "records" and run["finished_at"]][-1]
+    rows = sorted(table_rows(store_dir, "game_records"), key=lambda row: (row["scraped_at"], row["record_id"]))
+    earlier = [row for row in rows if row["crawl_id"] in {run["crawl_id"] for run in runs[: runs.index(new)]}]
+    titles = {row["source_key"]: row for row in rows if row["crawl_id"] == new["crawl_id"] and row["source_key"]}
+    tags = TagModel(spark, str(tmp_path / "model"))
+    tags.train(documents(spark, earlier))
+    predicted = dict(tags.predict(documents(spark, list(titles.values()))).collect())
+    known = {row["source_key"] for row in earlier}
+    expected = [row | {"is_new": key not in known, "predicted_tag": predicted[key]} for key, row in titles.items()]
+
+    scored = rows_of(models.score_new_crawl(spark, store_dir))
+    columns = ["source_key", "crawl_id", "record_id", "is_new", "predicted_tag"]
+    assert_same_rows(pick(scored, columns), pick(expected, columns))
+    assert all(0 < row["predicted_price"] < math.inf and 0 <= row["p_positive"] <= 1 for row in scored)
+
+
 def test_five_segments_explain_most_of_the_spread(spark, store_dir):
     rows = rows_of(models.hardware_segments(spark, store_dir))
     expected = f"""
@@ -163,8 +188,27 @@ def test_a_title_whose_heavy_words_are_all_rare_still_gets_five_neighbours(spark
     assert [found[titles[number]["source_key"]] for number in (0, 1, 2, -1)] == [5, 1, 5, 0]
 
 
-def test_the_search_widens_until_it_reaches_the_quality_asked_for(spark, store_dir):
-    assert share_of_best(similarity.similar_titles(records(spark, store_dir), quality=0.999), store_dir) >= 0.99
+def test_the_highest_quality_is_the_exact_result(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "_BLOCK_TITLES", 200)
+    assert share_of_best(similarity.similar_titles(records(spark, store_dir), quality=1), store_dir) == pytest.approx(1)
+
+
+def test_decoys_that_hold_the_heaviest_words_do_not_hide_the_true_neighbours(spark, tmp_path):
+    shared, texts = " ".join(f"all{number}" for number in range(300)), []
+    for title in range(20):
+        own = " ".join(f"own{title}x{number}" for number in range(10))
+        texts += [f"{shared} {own} {own}", *(own + f" decoy{title}x{number}" * 50 for number in range(6))]
+    texts += [f"pair{number // 2}" + f" filler{number}" * 30 for number in range(1000)]
+    titles = [document(number, description=text) for number, text in enumerate(texts)]
+    write_table(tmp_path / "game_records.parquet", "game_records", titles)
+    assert share_of_best(models.similar_titles(spark, str(tmp_path)), str(tmp_path)) >= 0.8
+
+
+def test_neighbours_do_not_depend_on_partitioning(spark, awkward_dir):
+    expected = rows_of(models.similar_titles(spark, awkward_dir))
+    uncoalesced = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, uncoalesced):
+        assert_same_rows(similarity.similar_titles(records(spark, awkward_dir).repartition(7)), expected)
 
 
 @pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
@@ -175,6 +219,7 @@ def test_the_search_widens_until_it_reaches_the_quality_asked_for(spark, store_d
         models.predict_tag,
         models.predict_price,
         models.predict_good_reviews,
+        models.score_new_crawl,
         models.hardware_segments,
     ],
 )
