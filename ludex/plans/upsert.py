@@ -11,11 +11,12 @@ from ludex.operators.gates import rejected
 from ludex.operators.tables import join_tables, split_tables
 from ludex.operators.titles import current_titles
 from ludex.schemas import CATALOG_TABLES, REJECTED_DOCUMENT, TEXT, TIME, struct
-from ludex.scratch import materialize_and_count, scratch_folder, scratch_scope
+from ludex.scratch import materialize, materialize_and_count, scratch_folder, scratch_scope
 from ludex.session import run_together
 from ludex.sources import folders
 from ludex.sources.catalog import SOURCES_TABLE, check_written_keys
 from ludex.sources.keyed_tables import KeyedTables
+from ludex.sources.lookups import Ledger
 
 _TITLE_SOURCES = struct(game_id=TEXT, source_key=TEXT, record_id=TEXT, first_seen_at=TIME, last_seen_at=TIME)
 # Keys follow from the address alone, so they outlast a change of name or publisher.
@@ -30,9 +31,9 @@ class CurrentCatalog:
 
     def __init__(self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES):
         schemas = CATALOG_TABLES | {SOURCES_TABLE: _TITLE_SOURCES}
-        self._tables = KeyedTables(spark, f"{root}/tables", schemas, ["game_id"])
+        self._tables = KeyedTables(spark, f"{root}/tables", schemas, ["game_id"], looked_up=[SOURCES_TABLE])
         self._spark, self._rules = spark, rules
-        self._set_aside_folder = f"{root}/set_aside"
+        self._set_aside = Ledger(spark, f"{root}/set_aside", REJECTED_DOCUMENT, ["crawl_id", "record_id"])
 
     def tables(self) -> dict[str, DataFrame]:
         """The four tables as of the last finished load."""
@@ -49,7 +50,7 @@ class CurrentCatalog:
 
     def set_aside(self) -> DataFrame:
         """The records that lack an address or fail cleaning, each once and with its ``reason``."""
-        return folders.read_loads(self._spark, self._set_aside_folder, REJECTED_DOCUMENT)
+        return self._set_aside.read()
 
     def _read_together(self, *names: str) -> dict[str, DataFrame]:
         """Tables of one and the same version, even if a load finishes meanwhile."""
@@ -58,12 +59,10 @@ class CurrentCatalog:
 
     def _set_aside_unfit(self, records: DataFrame) -> None:
         reason = F.coalesce(F.when(F.col("source_key").isNull(), "no_source_key"), self._rules.drop_reason())
-        unfit = rejected(records.withColumn("reason", reason))
-        new = unfit.join(self.set_aside().select("record_id"), "record_id", "left_anti")
-        folders.append_rows(new, self._set_aside_folder)
+        self._set_aside.append_absent(materialize(rejected(records.withColumn("reason", reason))))
 
     def _merge(self, records: DataFrame) -> None:
-        """Write the titles that change. Of the stored catalog only the narrow sources table is read."""
+        """Write the titles that change. Of the stored catalog only their rows of the sources table are read."""
         keys = {key: stable_key(F.lit(prefix), F.col("source_key")) for key, prefix in _KEY_PREFIXES.items()}
         known = self._tables.read(SOURCES_TABLE, only=records.withColumns(keys)).select(
             "source_key", _recency().alias("known"), F.col("first_seen_at").alias("known_since")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from ludex.operators.constraints import require_valid_keys
 from ludex.operators.tables import split_tables
 from ludex.schemas import CATALOG_KEYS, CATALOG_TABLES, CATALOG_VALUES, CHILD_TABLES, PARENT_TABLE, PRIMARY_KEYS
-from ludex.scratch import cached
+from ludex.scratch import materialize, scratch_scope
 from ludex.session import is_local
 from ludex.sources.folders import no_rows
 
@@ -21,15 +21,13 @@ KEY_TYPE = "VARCHAR(64)"
 SETTINGS_PREFIX = "spark.ludex.database."
 
 _STAGING_ATTEMPTS = 3
-# Keys start with a title's first letters, so these cut a table into ranges for parallel reading.
-_KEY_RANGE_BORDERS = "CFILORT"
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC address, with ``properties`` such as ``user`` and ``password``.
 
-    ``connections`` is the most that a load writes through at a time.
+    ``connections`` is the most that are read or written through at a time.
     """
 
     url: str = field(repr=False)
@@ -50,7 +48,8 @@ class Database:
             self.append(name, no_rows(spark, StructType(columns)))
         known = self.read(spark, PARENT_TABLE).select("game_id")
         unknown = rows if known.isEmpty() else rows.join(known, "game_id", "left_anti")
-        with cached(unknown.select(*CATALOG_KEYS, *CATALOG_VALUES)) as new:
+        with scratch_scope(spark):
+            new = materialize(unknown.select(*CATALOG_KEYS, *CATALOG_VALUES))
             require_valid_keys(split_tables(new))
             with self._staged(new) as staging, self._transaction(spark) as transaction:
                 transaction.append_from(staging)
@@ -65,13 +64,15 @@ class Database:
         writer.jdbc(self.url, name, "append", dict(self.properties))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """A catalog table, read in parallel by ranges of ``game_id``."""
+        """A catalog table, read in parallel by equally large ranges of ``game_id``."""
         with self._transaction(spark) as transaction:
             key = transaction.quoted("game_id")
+            borders = transaction.quantiles(name, key, self.connections) or [""]
+        literals = ["'" + border.replace("'", "''") + "'" for border in borders]
         ranges = [
-            f"{key} IS NULL OR {key} < '{_KEY_RANGE_BORDERS[0]}'",
-            *(f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(_KEY_RANGE_BORDERS)),
-            f"{key} >= '{_KEY_RANGE_BORDERS[-1]}'",
+            f"{key} IS NULL OR {key} < {literals[0]}",
+            *(f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(literals)),
+            f"{key} >= {literals[-1]}",
         ]
         return spark.read.jdbc(self.url, name, predicates=ranges, properties=dict(self.properties))
 
@@ -111,7 +112,7 @@ class Database:
 
 
 class _Transaction:
-    """The few statements that Spark's JDBC source cannot issue. No table rows pass through it."""
+    """The few statements that Spark's JDBC source cannot issue. No table passes through it."""
 
     def __init__(self, connection):
         self._statement, self._catalog = connection.createStatement(), connection.getMetaData()
@@ -129,6 +130,15 @@ class _Transaction:
             result.next()
             return result.getLong(1)
 
+    def quantiles(self, name: str, column: str, n_parts: int) -> list[str]:
+        """The distinct values that cut a text column into ``n_parts`` of equal size, in the database's own order."""
+        n_rows, borders = self.count(name), []
+        for part in range(1, n_parts if n_rows else 0):
+            query = f"SELECT {column} FROM {name} ORDER BY {column} OFFSET {n_rows * part // n_parts} ROWS"
+            with closing(self._statement.executeQuery(f"{query} FETCH FIRST 1 ROWS ONLY")) as result:
+                borders += [result.getString(1)] if result.next() else []
+        return list(dict.fromkeys(filter(None, borders)))
+
     def append_from(self, staging: str) -> None:
         for name, schema in CATALOG_TABLES.items():
             columns = ", ".join(map(self.quoted, schema.names))

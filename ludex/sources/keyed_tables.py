@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ludex.operators.skew import last_per_key
 from ludex.sources import folders
+from ludex.sources.lookups import WantedKeys, in_slot_order, with_slot
 
 _WHOLE, _CHANGES = "whole", "changes"
 
@@ -17,16 +18,18 @@ _WHOLE, _CHANGES = "whole", "changes"
 class KeyedTables:
     """Tables with common ``keys`` that change together, stored as ``<root>/<version>-<kind>/<table>``.
 
-    Most versions hold only the rows that changed, so an upsert costs what its batch costs. Every
-    ``whole_every``-th holds the whole tables, which bounds what a reader has to merge; the versions
-    before it are no longer read. There must be one writer at a time.
+    Most versions hold only the rows that changed. Once those have grown to ``max_change_ratio`` times
+    the size of the last whole version, the next one holds the whole tables again. Rewriting thus
+    costs a fixed share of what was changed, and a reader merges a bounded multiple of the tables.
+    The tables named in ``looked_up`` are laid out for reading by key. There must be one writer at a time.
     """
 
     spark: SparkSession
     root: str
     schemas: Mapping[str, StructType]
     keys: Sequence[str]
-    whole_every: int = 10
+    looked_up: Sequence[str] = ()
+    max_change_ratio: float = 3
 
     def next_version(self) -> int:
         """The number after that of the last published version."""
@@ -36,15 +39,15 @@ class KeyedTables:
         """A table as it is now, or as it was before the version ``before``.
 
         ``only`` narrows it to the keys of those rows before versions are merged, so that a small batch
-        scans the table but does not shuffle it.
+        reads little of the table and shuffles none of it.
         """
         paths = [f"{folder}/{name}" for folder in self._current_folders(before)]
         if not paths:
             return folders.no_rows(self.spark, self.schemas[name])
         version = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[a-z]+/[^/]+/[^/]+\z", 1).cast("long")
-        rows = self.spark.read.schema(self.schemas[name]).parquet(*paths).withColumn("_version", version)
+        rows = self.spark.read.schema(with_slot(self.schemas[name])).parquet(*paths).withColumn("_version", version)
         if only is not None:
-            rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+            rows = WantedKeys(only, self.keys).select_from(rows)
         if len(paths) > 1:
             rows = last_per_key(rows, self.keys, ["_version"])
         return rows.select(*self.schemas[name].names)
@@ -64,12 +67,14 @@ class KeyedTables:
         elif version < self.next_version():
             return
         tables = {name: changes[name].select(*schema.names) for name, schema in self.schemas.items()}
-        kind = _CHANGES if 0 < len(self._current_folders()) < self.whole_every else _WHOLE
+        sizes = [folders.size_in_bytes(self.spark, folder) for folder in self._current_folders()]
+        kind = _CHANGES if sizes and sum(sizes[1:]) < self.max_change_ratio * sizes[0] else _WHOLE
         if kind == _WHOLE:
             tables = {
                 name: rows.unionByName(self.read(name).join(rows, list(self.keys), "left_anti"))
                 for name, rows in tables.items()
             }
+        tables |= {name: in_slot_order(tables[name], self.keys) for name in self.looked_up}
 
         def write(draft: str) -> None:
             folders.write_tables(tables, draft)

@@ -36,7 +36,8 @@ def stream_price_drops(spark: SparkSession, inbox: Inbox, output: str) -> Stream
     """
     price = F.col(PRICE_PAID)
     prices = inbox.read(spark, DOCUMENT).select("record_id", "source_key", "scraped_at", price.alias("price"))
-    known = KeyedTables(spark, f"{inbox.checkpoint}/known_prices", {"prices": _KNOWN_PRICES}, ["source_key"])
+    state = f"{inbox.checkpoint}/known_prices"
+    known = KeyedTables(spark, state, {"prices": _KNOWN_PRICES}, ["source_key"], looked_up=["prices"])
 
     def store(batch: Batch) -> None:
         fresh = materialize(_fresh_prices(batch.rows, known.read("prices", before=batch.number, only=batch.rows)))

@@ -72,6 +72,14 @@ def test_the_database_enforces_its_keys_and_takes_a_game_once(spark):
             database.append("game_companies", tables_for(spark, 1)["game_companies"])
 
 
+def test_keys_of_any_alphabet_are_read_in_equal_ranges(spark):
+    rows = catalog_rows(documents(spark, [document(number, name="zz") for number in range(40)]))
+    with private_database(spark) as database:
+        database.load_catalog(rows)
+        read = replace(database, connections=4).read(spark, "games").select(F.spark_partition_id())
+        assert sorted(row[0] for row in read.collect()) == sorted([0, 1, 2, 3] * 10)
+
+
 def test_a_key_that_cannot_be_added_fails_the_load_and_appends_nothing(spark):
     with private_database(spark) as database:
         database.append("game_details", tables_for(spark, 9)["game_details"])
@@ -117,7 +125,8 @@ def test_upserts_keep_keys_and_survive_stops_repeats_and_late_records(spark, tmp
 
 
 def test_keyed_tables_merge_only_the_versions_since_the_last_whole_one(spark, tmp_path):
-    tables = KeyedTables(spark, str(tmp_path / "all"), {"rows": struct(id=LONG, value=LONG)}, ["id"], whole_every=3)
+    schemas = {"rows": struct(id=LONG, value=LONG)}
+    tables = KeyedTables(spark, str(tmp_path / "all"), schemas, ["id"], looked_up=["rows"], max_change_ratio=1.5)
     expected = {}
     for version in (7, 8, 9, 10, 11):
         changed = spark.range(version, version + 2).withColumn("value", F.lit(version).cast(LONG))
@@ -139,6 +148,13 @@ def test_keyed_tables_merge_only_the_versions_since_the_last_whole_one(spark, tm
         without("7-whole", "10-whole").read("rows")
 
 
+def test_small_changes_do_not_make_a_large_keyed_table_be_rewritten(spark, tmp_path):
+    tables = KeyedTables(spark, str(tmp_path), {"rows": struct(id=LONG)}, ["id"])
+    for size in (100_000, *[1] * 11):
+        tables.upsert({"rows": spark.range(size, numPartitions=1)})
+    assert [path.name for path in tmp_path.glob("*-whole")] == ["0-whole"]
+
+
 def test_appending_adds_no_violation_and_a_second_time_nothing(spark, awkward_dir, tmp_path):
     before, catalog = read_loaded_tables(spark, awkward_dir), GrowingCatalog(spark, str(tmp_path))
     catalog.adopt(before, "existing")
