@@ -33,36 +33,42 @@ def extract(pages: DataFrame, keep: Sequence[str], fields: Mapping[str, Field],
     per matching element instead, numbered from 0 in ``pos``, and fields are matched within it.
     Filters and pruning do not pass through this step, so narrow ``pages`` and ``fields`` beforehand.
     """
-    extracted = extract_by_kind(pages, keep, F.lit("page"), {"page": Layout(fields, rows)})
+    extracted = extract_layouts(pages, keep, F.lit(["page"]), {"page": Layout(fields, rows)}).drop("layout")
     return extracted if rows else extracted.drop("pos")
 
 
-def extract_by_kind(pages: DataFrame, keep: Sequence[str], kind: Column, layouts: Mapping[str, Layout]) -> DataFrame:
-    """``extract`` for several kinds of page in one scan. The fields of a row's other kinds are null."""
-    is_parsed = kind.isin([name for name, layout in layouts.items() if layout.fields or layout.rows])
-    source = pages.select(*keep, kind.alias("_kind"), F.when(is_parsed, F.col("html")).alias("_html"))
-    schema = T.StructType(source.schema.fields[: len(keep)]).add("pos", T.IntegerType())
+def extract_layouts(pages: DataFrame, keep: Sequence[str], names: Column, layouts: Mapping[str, Layout]) -> DataFrame:
+    """``extract`` for several layouts in one scan; the array ``names`` tells which of them apply to a page.
+
+    A row names its ``layout``, and the fields of the other layouts are null.
+    """
+    parsing = F.lit([name for name, layout in layouts.items() if layout.fields or layout.rows]).cast("array<string>")
+    html = F.when(F.arrays_overlap(names, parsing), F.col("html"))
+    source = pages.select(*keep, names.alias("_layouts"), html.alias("_html"))
+    schema = T.StructType(source.schema.fields[: len(keep)]).add("layout", T.StringType()).add("pos", T.IntegerType())
     scanners = {}
     for name, (fields, rows) in layouts.items():
-        scanners[name] = (PageScanner(list(fields.values()), rows), list(fields))
+        scanners[name] = (PageScanner(list(fields.values()), rows) if fields or rows else None, list(fields))
         for field in fields:
             schema.add(field, T.ArrayType(T.StringType()))
     return source.mapInArrow(partial(_scan_batches, scanners, schema.names), schema)
 
 
 def _scan_batches(
-    scanners: Mapping[str, tuple[PageScanner, list[str]]], names: list[str], batches: Iterator[pa.RecordBatch]
+    scanners: Mapping[str, tuple[PageScanner | None, list[str]]], names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        *kept, kinds, bodies = batch.columns
+        *kept, layouts_by_page, bodies = batch.columns
         found = []
-        for page, (kind, html) in enumerate(zip(kinds.to_pylist(), bodies)):
-            scanner, fields = scanners[kind]
-            records = scanner.scan(html.as_py() or "")
-            found += [(page, pos, dict(zip(fields, record))) for pos, record in enumerate(records)]
+        for page, (layouts, html) in enumerate(zip(layouts_by_page.to_pylist(), bodies)):
+            for layout in layouts:
+                scanner, fields = scanners[layout]
+                records = scanner.scan(html.as_py() or "") if scanner else [[]]
+                found += [(page, layout, pos, dict(zip(fields, record))) for pos, record in enumerate(records)]
         if found:
-            pages, positions, rows = zip(*found)
-            columns = [column.take(pa.array(pages)) for column in kept] + [pa.array(positions, pa.int32())]
+            pages, layouts, positions, rows = zip(*found)
+            columns = [column.take(pa.array(pages)) for column in kept]
+            columns += [pa.array(layouts), pa.array(positions, pa.int32())]
             for field in names[len(columns) :]:
                 columns.append(pa.array([row.get(field) for row in rows], pa.list_(pa.string())))
             yield pa.RecordBatch.from_arrays(columns, names)

@@ -18,15 +18,21 @@ REQUIRED_FIELDS = {
 }
 
 
-def with_prices(listing_rows: DataFrame, by_currency: bool = False) -> DataFrame:
-    """Add both price fields, read from the price texts.
+def with_shown_prices(listing_rows: DataFrame, by_currency: bool = False) -> DataFrame:
+    """Add both price fields, read from the price texts. Outside a sale no list price is shown.
 
     By default the comma is the decimal mark everywhere and a free title has no price.
     ``by_currency`` reads dollars with a decimal dot and free titles as zero.
     """
     read = parse_local_price if by_currency else parse_price
-    paid = listing_rows.withColumn(PRICE_PAID, read(F.col("final_price_text")))
-    return paid.withColumn(LIST_PRICE, list_price_or_paid(read(F.col("original_price_text")), F.col(PRICE_PAID)))
+    texts = {PRICE_PAID: "final_price_text", LIST_PRICE: "original_price_text"}
+    return listing_rows.withColumns({price: read(F.col(text)) for price, text in texts.items()})
+
+
+def with_prices(listing_rows: DataFrame, by_currency: bool = False) -> DataFrame:
+    """``with_shown_prices``, with the price paid in place of a missing list price."""
+    list_price = list_price_or_paid(F.col(LIST_PRICE), F.col(PRICE_PAID))
+    return with_shown_prices(listing_rows, by_currency).withColumn(LIST_PRICE, list_price)
 
 
 def with_defaults(records: DataFrame) -> DataFrame:

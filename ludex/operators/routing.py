@@ -1,16 +1,22 @@
 """Start addresses, and sorting stored responses into listing, detail and unusable pages."""
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.expressions import computed_once
 from ludex.functions.urls import canonical_url
+from ludex.operators.extraction import Layout, extract_layouts
 from ludex.operators.skew import fits_broadcast, look_up
 from ludex.scratch import materialize
 
 PAGE_PLACEHOLDER = "{page}"
 LISTING, DETAIL, UNUSABLE = "listing", "detail", "unusable"
+RESPONSE = "response"
 
+_ROUTE = ("source_key", "kind", "page_no")
 _PAGES_PER_BLOCK = 10_000
 
 
@@ -48,10 +54,11 @@ def _shape() -> Column:
 
 
 class PageRouter:
-    """Tells listing pages, whose address is a start address, from detail pages.
+    """Tells listing pages, whose address is a start address, from detail pages, without shuffling their HTML.
 
     Start addresses are broadcast if they are few. If not, their shapes (addresses without digits)
-    are, and only the pages shaped like a start address are shuffled to be checked exactly.
+    are, if those are few. A page that may be at a start address is then parsed as both kinds, and
+    the exact check is made on the values extracted from it.
     """
 
     def __init__(self, templates: DataFrame):
@@ -64,30 +71,68 @@ class PageRouter:
             self._shapes = materialize(self.seeds.select(_shape(), F.lit(True).alias("seed_like")).distinct())
             self._few_shapes = fits_broadcast(self._shapes)
 
-    def route(self, pages: DataFrame) -> DataFrame:
-        """Add ``source_key``, ``kind`` and, for listing pages, ``page_no``."""
-        kind = F.when(~is_usable(), UNUSABLE).when(F.col("page_no").isNotNull(), LISTING).otherwise(DETAIL)
-        page_no = F.when(is_usable(), F.col("page_no"))
-        return self._with_page_no(pages).withColumns({"kind": kind, "page_no": page_no})
-
-    def usable_pages(self, pages: DataFrame) -> DataFrame:
-        """``route`` without the unusable pages, which are dropped in the scan."""
-        kind = F.when(F.col("page_no").isNotNull(), LISTING).otherwise(DETAIL)
-        return self._with_page_no(pages.where(is_usable())).withColumn("kind", kind)
+    def route(self, pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns of every page with its ``source_key``, ``kind`` and, for listing pages, ``page_no``."""
+        return self._settle(self._guess(pages).select(*keep, *_ROUTE))
 
-    def listing_pages(self, pages: DataFrame) -> DataFrame:
+    def listing_pages(self, pages: DataFrame) -> "PagesOfKind":
         """The usable pages at a start address."""
-        return self.usable_pages(pages).where(F.col("page_no").isNotNull())
+        return PagesOfKind(self, pages, LISTING)
 
-    def detail_pages(self, pages: DataFrame) -> DataFrame:
+    def detail_pages(self, pages: DataFrame) -> "PagesOfKind":
         """The usable pages at any other address."""
-        return self.usable_pages(pages).where(F.col("page_no").isNull())
+        return PagesOfKind(self, pages, DETAIL)
+
+    def extract(self, pages: DataFrame, keep: Sequence[str], layouts: Mapping[str, Layout]) -> DataFrame:
+        """``extract_layouts`` with the layout of each page's kind, in one scan; ``keep`` may name ``route``'s columns.
+
+        A layout under the name ``RESPONSE`` applies to every page, usable or not.
+        """
+        kind, kinds = F.col("kind"), [name for name in layouts if name != RESPONSE]
+        applying = F.array_compact(F.array(*[F.when(kind.isNull() | (kind == name), name) for name in kinds]))
+        if RESPONSE in layouts:
+            guessed, applying = self._guess(pages), F.array_append(applying, RESPONSE)
+        else:
+            guessed = self._guess(pages.where(is_usable())).where(kind.isNull() | kind.isin(kinds))
+        if self._few_seeds:
+            return extract_layouts(guessed, keep, applying, layouts)
+        added = [name for name in _ROUTE if name not in keep]
+        settled = self._settle(extract_layouts(guessed, [*keep, *added], applying, layouts))
+        return settled.where(F.col("layout").isin(kind, RESPONSE)).drop(*added)
 
-    def _with_page_no(self, pages: DataFrame) -> DataFrame:
+    def _guess(self, pages: DataFrame) -> DataFrame:
+        """``route`` as far as a broadcast can tell; the ``kind`` is null where it cannot."""
         pages = with_source_key(pages)
         if self._few_seeds:
-            return look_up(pages, self.seeds, ["source_key"], "left", small=True)
-        shaped = look_up(pages.select("*", _shape()), self._shapes, ["shape"], "left", self._few_shapes)
-        checked = look_up(shaped.where("seed_like"), self.seeds, ["source_key"], "left", small=False)
-        others = shaped.where(F.col("seed_like").isNull())
-        return checked.unionByName(others, allowMissingColumns=True).drop("shape", "seed_like")
+            pages = look_up(pages, self.seeds, ["source_key"], "left", small=True)
+            kind, page_no = _kind_by_page_no(), F.when(is_usable(), F.col("page_no"))
+        else:
+            kind, page_no = F.lit(None), F.lit(None).cast("int")
+            if self._few_shapes:
+                pages = look_up(pages.select("*", _shape()), self._shapes, ["shape"], "left", small=True)
+                kind = F.when(F.col("seed_like").isNull(), DETAIL)
+        return pages.withColumns({"kind": F.when(is_usable(), kind).otherwise(UNUSABLE), "page_no": page_no})
+
+    def _settle(self, guessed: DataFrame) -> DataFrame:
+        if self._few_seeds:
+            return guessed
+        guessed = materialize(guessed)
+        doubtful = guessed.where(F.col("kind").isNull()).drop("page_no")
+        checked = look_up(doubtful, self.seeds, ["source_key"], "left", small=False)
+        return guessed.where(F.col("kind").isNotNull()).unionByName(checked.withColumn("kind", _kind_by_page_no()))
+
+
+class PagesOfKind(NamedTuple):
+    """The listing or the detail pages among stored ``pages``, ready to have values extracted."""
+
+    router: PageRouter
+    pages: DataFrame
+    kind: str
+
+    def extract(self, keep: Sequence[str], layout: Layout) -> DataFrame:
+        """The ``keep`` columns, ``pos``, and the matches of each field of ``layout``."""
+        return self.router.extract(self.pages, keep, {self.kind: layout}).drop("layout")
+
+
+def _kind_by_page_no() -> Column:
+    return F.when(F.col("page_no").isNotNull(), LISTING).otherwise(DETAIL)

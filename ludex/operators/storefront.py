@@ -1,15 +1,17 @@
 """Where the store's listing and detail pages keep their values, and how each one is read."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.hardware import cpu_line, ram_line, storage_line
 from ludex.functions.text import join_text_nodes, null_to_empty, strip, stripped_texts
-from ludex.operators.extraction import Layout, extract, extract_by_kind
+from ludex.operators.extraction import Layout
 from ludex.operators.markup import Field
-from ludex.operators.routing import DETAIL, LISTING
+from ludex.operators.routing import LISTING, PageRouter, PagesOfKind
 
 # The store's markup: the selectors of a listing row, its values, and the values of a detail page.
 LISTING_ROW = "a.search_result_row"
@@ -38,6 +40,17 @@ REQUIREMENT_VALUES = ("minimum_ram", "minimum_rom", "minimum_cpu")
 DETAIL_VALUES = OVERVIEW_VALUES + REQUIREMENT_VALUES
 CREDIT_LISTS = {"developer": "developers", "publisher": "publishers", "tag": "tags"}
 
+# Other selectors for some of the names above. They are tried in turn, and the first that finds anything counts.
+Selectors = Mapping[str, Sequence[str]]
+NO_SELECTORS: Selectors = MappingProxyType({})
+# What the store's newer layouts need: tags in a plainer block, and requirements in one column.
+NEWER_LAYOUTS: Selectors = {
+    "game_tag": ["div.glance_tags_ctn a.app_tag"],
+    "lines": [DETAIL_MARKUP["lines"].selector, "div.game_area_sys_req_full ul.bb_ul li"],
+}
+
+_MARKUP = LISTING_MARKUP | DETAIL_MARKUP
+
 
 def _first(matches: Column) -> Column:
     return F.get(matches, 0)
@@ -60,42 +73,57 @@ def _source(value: str) -> str:
     return "lines" if value in REQUIREMENT_VALUES else value
 
 
-def _read(values: Sequence[str]) -> list[Column]:
-    return [_READERS.get(value, _first)(F.col(_source(value))).alias(value) for value in values]
+def _read(values: Sequence[str], selectors: Selectors = NO_SELECTORS) -> list[Column]:
+    def matches(value: str) -> Column:
+        *preferred, last = _alternatives(_source(value), selectors)
+        return F.coalesce(*[F.when(F.array_size(name) > 0, F.col(name)) for name in preferred], last)
+
+    return [_READERS.get(value, _first)(matches(value)).alias(value) for value in values]
 
 
-def _listing_layout(values: Sequence[str]) -> Layout:
-    return Layout({value: LISTING_MARKUP[value] for value in values}, LISTING_ROW)
+def _alternatives(name: str, selectors: Selectors) -> dict[str, Field]:
+    usual = _MARKUP[name]
+    tried = selectors.get(name, [usual.selector])
+    return {f"{name}_{number}": usual._replace(selector=selector) for number, selector in enumerate(tried)}
 
 
-def _detail_layout(values: Sequence[str]) -> Layout:
-    return Layout({_source(value): DETAIL_MARKUP[_source(value)] for value in values})
+def _fields(values: Sequence[str], selectors: Selectors = NO_SELECTORS) -> dict[str, Field]:
+    if unknown := selectors.keys() - _MARKUP.keys():
+        raise ValueError(f"No selector is needed for {sorted(unknown)}; the names are {', '.join(_MARKUP)}.")
+    return {name: field for value in values for name, field in _alternatives(_source(value), selectors).items()}
 
 
-def listing_values(pages: DataFrame, keep: Sequence[str], values: Sequence[str] = LISTING_VALUES) -> DataFrame:
+def listing_values(pages: PagesOfKind, keep: Sequence[str], values: Sequence[str] = LISTING_VALUES) -> DataFrame:
     """One row per result row of the listing ``pages``: the ``keep`` columns, ``pos`` and ``values``."""
-    matches = extract(pages, keep, *_listing_layout(values))
-    return matches.select(*keep, "pos", *_read(values))
+    return pages.extract(keep, Layout(_fields(values), LISTING_ROW)).select(*keep, "pos", *_read(values))
 
 
-def detail_values(pages: DataFrame, keep: Sequence[str], values: Sequence[str] = DETAIL_VALUES) -> DataFrame:
+def detail_values(pages: PagesOfKind, keep: Sequence[str], values: Sequence[str] = DETAIL_VALUES) -> DataFrame:
     """One row per detail page: the ``keep`` columns and ``values``. Only their selectors are matched.
 
     ``publisher`` is the first company link of any summary block, which on some layouts is the
     developer's; ``publishers`` lists the links outside the developer block.
     """
-    matches = extract(pages, keep, *_detail_layout(values))
-    return matches.select(*keep, *_read(values))
-
-
-def page_values(pages: DataFrame, keep: Sequence[str], listing: Sequence[str], detail: Sequence[str]) -> DataFrame:
-    """``listing_values`` and ``detail_values`` from one scan of usable pages that have a ``kind``."""
-    layouts = {LISTING: _listing_layout(listing), DETAIL: _detail_layout(detail)}
-    matches = extract_by_kind(pages, [*keep, "kind"], F.col("kind"), layouts)
-    return matches.select(*keep, "kind", "pos", *_read([*listing, *detail]))
-
-
-def all_credits(pages: DataFrame) -> DataFrame:
+    return pages.extract(keep, Layout(_fields(values))).select(*keep, *_read(values))
+
+
+def page_values(
+    pages: DataFrame,
+    router: PageRouter,
+    keep: Sequence[str],
+    wanted: Mapping[str, Sequence[str]],
+    selectors: Selectors = NO_SELECTORS,
+) -> DataFrame:
+    """``listing_values`` and ``detail_values`` from one scan. ``wanted`` has the values for each ``layout``."""
+    layouts = {
+        kind: Layout(_fields(values, selectors), LISTING_ROW if kind == LISTING else None)
+        for kind, values in wanted.items()
+    }
+    values = _read(list(chain.from_iterable(wanted.values())), selectors)
+    return router.extract(pages, keep, layouts).select(*keep, "layout", "pos", *values)
+
+
+def all_credits(pages: PagesOfKind) -> DataFrame:
     """Every developer, publisher and tag of each detail page, as ``page_id, role, pos, value``."""
     lists = detail_values(pages, ["page_id"], tuple(CREDIT_LISTS.values()))
     by_role = lists.unpivot(

@@ -39,13 +39,13 @@ def distinct_records(readable: DataFrame) -> DataFrame:
     )
 
 
-def restore_collection(files: DataFrame, collection: Collection, salvage: str) -> DataFrame:
-    """Insert every different readable record of the dump ``files`` into ``collection``, and return them.
+def restore_collection(assessed: DataFrame, collection: Collection, salvage: str) -> DataFrame:
+    """Insert every different readable record that a dump reader gave into ``collection``, and return them.
 
     ``salvage`` is a new path for ``store_salvage``. Dumps hold neither ids, times nor addresses, so a
     document's id is a digest of its content; that is why a rerun inserts nothing twice.
     """
-    salvaged = store_salvage(dumps.dump_records(files), salvage)
+    salvaged = store_salvage(assessed, salvage)
     restored = materialize(distinct_records(salvaged.where(F.col("output") == "records")))
     identity = {
         "record_id": digest(F.to_json(F.struct("crawl_id", *RECORD_FIELDS)), RECORD_ID_LENGTH),

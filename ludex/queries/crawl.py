@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.operators.links import REQUEST_KEY
 from ludex.operators.tables import stack
 from ludex.plans import crawl
 from ludex.plans.crawl import CrawlScope, ScrapeRules
 from ludex.queries.inputs import records, stored_pages
-from ludex.schemas import LIST_PRICE, REJECTED_DOCUMENT
+from ludex.schemas import LIST_PRICE, RECORD_FIELDS, REJECTED_DOCUMENT
 from ludex.scratch import scratch_folder
 from ludex.sources.collection import Collection
 from ludex.sources.folders import read_loads
@@ -25,7 +26,7 @@ def scrape_with_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the stored pages, with those of moved titles won back by following redirects."""
     rules = ScrapeRules(follow_redirects=True)
     documents = crawl.scrape(stored_pages(spark, data_dir), CrawlScope.read(spark, data_dir), rules)
-    return documents.drop("record_id", "scraped_at")
+    return documents.select(*REQUEST_KEY, *crawl.JOURNEY, *RECORD_FIELDS)
 
 
 def join_listing_detail(spark: SparkSession, data_dir: str) -> DataFrame:

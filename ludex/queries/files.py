@@ -61,7 +61,8 @@ def read_json_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a collection from all dump files; returns each record with how often it was found."""
     root = scratch_folder(spark, "restore")
-    return restore_collection(dump_files(spark, data_dir), Collection(f"{root}/collection"), f"{root}/salvage")
+    assessed = dumps.dump_records(dump_files(spark, data_dir))
+    return restore_collection(assessed, Collection(f"{root}/collection"), f"{root}/salvage")
 
 
 def _of_known_crawls(spark: SparkSession, data_dir: str) -> DataFrame:

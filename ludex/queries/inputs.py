@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ludex.operators.links import resolve_links
-from ludex.operators.routing import PageRouter
+from ludex.operators.routing import PageRouter, PagesOfKind
 from ludex.sources.collection import Collection
 from ludex.sources.tables import read_table, spread
 
@@ -18,12 +18,12 @@ def page_router(spark: SparkSession, data_dir: str) -> PageRouter:
     return PageRouter(read_table(spark, data_dir, "listing_templates"))
 
 
-def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_pages(spark: SparkSession, data_dir: str) -> PagesOfKind:
     """The usable listing pages."""
     return page_router(spark, data_dir).listing_pages(stored_pages(spark, data_dir))
 
 
-def detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_pages(spark: SparkSession, data_dir: str) -> PagesOfKind:
     """The usable detail pages."""
     return page_router(spark, data_dir).detail_pages(stored_pages(spark, data_dir))
 
@@ -33,9 +33,9 @@ def listing_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return spread(read_table(spark, data_dir, "listing_rows"), "row_id").select("row_id", *columns).distinct()
 
 
-def listing_links(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``listing_rows`` with each row's resolved ``link``, ``source_key`` and ``host``."""
-    return resolve_links(listing_rows(spark, data_dir, "page_url", "href", *columns), "page_url")
+def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged row, repeats included, with its resolved ``link``, ``source_key`` and ``host``."""
+    return resolve_links(spread(read_table(spark, data_dir, "listing_rows"), "row_id"), "page_url")
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,27 +10,28 @@ from ludex.sources.tables import read_table
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing link made absolute, with its host and the canonical address that identifies it."""
-    return listing_links(spark, data_dir).select("row_id", "link", "source_key", "host")
+    return listing_links(spark, data_dir).select("row_id", "link", "source_key", "host").distinct()
 
 
 def filter_allowed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that stay on the domains their crawl may visit."""
     domains = AllowedDomains(read_table(spark, data_dir, "crawl_runs"))
-    marked = domains.mark(listing_links(spark, data_dir, "crawl_id"))
-    return marked.where("on_domain").select("row_id", "crawl_id", "host", "source_key")
+    marked = domains.mark(listing_links(spark, data_dir))
+    return marked.where("on_domain").select("row_id", "crawl_id", "host", "source_key").distinct()
 
 
 def filter_robots_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that their host's robots rules allow, with the prefix that decided."""
-    marked = RobotsRules(read_table(spark, data_dir, "robots_rules")).mark(listing_links(spark, data_dir))
-    return marked.where("robots_allow").select("row_id", "source_key", "rule_prefix")
+    links = listing_links(spark, data_dir).select("row_id", "source_key", "host")
+    marked = RobotsRules(read_table(spark, data_dir, "robots_rules")).mark(links)
+    return marked.where("robots_allow").select("row_id", "source_key", "rule_prefix").distinct()
 
 
 def dedup_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """One request per crawl and canonical address, with the listing values of its first sighting."""
     values = ("name", "release_date", "original_price_text", "final_price_text")
-    links = listing_links(spark, data_dir, "crawl_id", "seen_at", *values)
-    firsts = first_sightings(links.select(*REQUEST_KEY, "seen_at", "row_id", *values), ["seen_at", "row_id"])
+    links = listing_links(spark, data_dir).select(*REQUEST_KEY, "seen_at", "row_id", *values).distinct()
+    firsts = first_sightings(links, ["seen_at", "row_id"])
     return firsts.select(*REQUEST_KEY, "row_id", *values, "n_sightings")
 
 

@@ -26,8 +26,7 @@ def seed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored response sorted into listing, detail or unusable, before any parsing."""
-    routed = page_router(spark, data_dir).route(read_table(spark, data_dir, "store_pages"))
-    return routed.select("page_id", "crawl_id", "source_key", "kind", "page_no")
+    return page_router(spark, data_dir).route(read_table(spark, data_dir, "store_pages"), ["page_id", "crawl_id"])
 
 
 def extract_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:

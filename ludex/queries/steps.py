@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ludex.functions import dates, hardware, prices, reviews, text
 from ludex.operators import gates
 from ludex.operators.cleaning import DEFAULT_RULES, TEXT_FIELDS, catalog_rows, clean_values
-from ludex.operators.extraction import extract
+from ludex.operators.extraction import Layout
 from ludex.operators.storefront import DETAIL_MARKUP, detail_values, listing_values
 from ludex.operators.tables import split_tables, stack
 from ludex.plans.crawl import CrawlScope, candidate_documents, scrape
@@ -25,8 +25,8 @@ from ludex.sources.tables import read_table
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pages with their content and kind, as the extraction receives them."""
-    routed = inputs.page_router(spark, data_dir).route(read_table(spark, data_dir, "store_pages"))
-    return routed.select("page_id", "url", "html", "kind")
+    pages, content = read_table(spark, data_dir, "store_pages"), ["page_id", "url", "html"]
+    return inputs.page_router(spark, data_dir).route(pages, content).select(*content, "kind")
 
 
 def scan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +101,13 @@ def pick_cpu_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_text_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text nodes of every description beside the running text made of them."""
-    nodes = extract(inputs.detail_pages(spark, data_dir), ["page_id"], {"nodes": DETAIL_MARKUP["description"]})
-    return nodes.withColumn("text", text.join_text_nodes(F.col("nodes")))
+    nodes = inputs.detail_pages(spark, data_dir).extract(["page_id"], Layout({"nodes": DETAIL_MARKUP["description"]}))
+    return nodes.select("page_id", "nodes", text.join_text_nodes(F.col("nodes")).alias("text"))
 
 
 def resolve_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing link as written, beside its page and its absolute form."""
-    return inputs.listing_links(spark, data_dir).select("row_id", "page_url", "href", "link")
+    return inputs.listing_links(spark, data_dir).select("row_id", "page_url", "href", "link").distinct()
 
 
 def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:

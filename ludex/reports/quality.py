@@ -10,10 +10,10 @@ from ludex.functions.text import empty_to_null, fingerprint, is_filled, null_to_
 from ludex.operators.cleaning import DEFAULT_RULES, CleaningRules
 from ludex.operators.gates import REQUIRED_FIELDS, screen_records, with_prices
 from ludex.operators.links import REQUEST_KEY
-from ludex.operators.routing import LISTING, PageRouter
+from ludex.operators.routing import LISTING, PageRouter, PagesOfKind
 from ludex.operators.skew import first_per_key, fits_broadcast, look_up
 from ludex.operators.storefront import DETAIL_VALUES, detail_values
-from ludex.plans.crawl import CrawlScope, linked_addresses, sightings
+from ludex.plans.crawl import CrawlScope, sightings
 from ludex.schemas import PRICE_FIELDS, RECORD_FIELDS, TEXT
 from ludex.sources import dumps
 
@@ -33,27 +33,25 @@ def cleaning_funnel(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 def crawl_funnel(pages: DataFrame, scope: CrawlScope) -> DataFrame:
     """Per crawl: the pages stored, and how many links survive each step on the way to a record."""
     price_texts = ["original_price_text", "final_price_text"]
-    seen = sightings(scope.router.usable_pages(pages), price_texts, list(REQUIRED_FIELDS))
-    addresses = scope.policy.mark(linked_addresses(seen)).select("*", "link.*", "page.*")
-    answered = F.col("followed") & F.col("page_id").isNotNull()
-    steps = (
-        screen_records(with_prices(addresses))
-        .groupBy("crawl_id")
-        .agg(
-            F.sum("n_links").alias("n_links"),
-            F.sum(F.when(F.col("on_domain"), F.col("n_links"))).alias("n_on_domain"),
-            F.sum(F.when(F.col("followed"), F.col("n_links"))).alias("n_allowed"),
-            F.count_if("followed").alias("n_requests"),
-            F.count_if(answered).alias("n_with_page"),
-            F.count_if(answered & F.col("reason").isNull()).alias("n_records"),
-        )
+    seen = sightings(pages, scope.router, price_texts, list(REQUIRED_FIELDS), responses=True)
+    addresses = seen.groupBy(*REQUEST_KEY).agg(
+        F.min("link").alias("link"),
+        F.min("page").alias("page"),
+        F.count("link").alias("n_links"),
+        F.count("response").alias("n_pages"),
+        F.count_if(F.col("response.kind") == LISTING).alias("n_listing_pages"),
     )
-    stored = (
-        scope.router.route(pages)
-        .groupBy("crawl_id")
-        .agg(F.count("*").alias("n_pages"), F.count_if(F.col("kind") == LISTING).alias("n_listing_pages"))
+    assessed = screen_records(with_prices(scope.policy.mark(addresses).select("*", "link.*", "page.*")))
+    requested = F.col("followed") & (F.col("n_links") > 0)
+    answered = requested & F.col("page_id").isNotNull()
+    return assessed.groupBy("crawl_id").agg(
+        *[F.sum(count).alias(count) for count in ("n_pages", "n_listing_pages", "n_links")],
+        F.sum(F.when(F.col("on_domain"), F.col("n_links")).otherwise(0)).alias("n_on_domain"),
+        F.sum(F.when(F.col("followed"), F.col("n_links")).otherwise(0)).alias("n_allowed"),
+        F.count_if(requested).alias("n_requests"),
+        F.count_if(answered).alias("n_with_page"),
+        F.count_if(answered & F.col("reason").isNull()).alias("n_records"),
     )
-    return stored.join(steps, "crawl_id", "left").fillna(0)
 
 
 def extraction_coverage(pages: DataFrame, router: PageRouter) -> DataFrame:
@@ -82,7 +80,7 @@ def extraction_coverage(pages: DataFrame, router: PageRouter) -> DataFrame:
     )
 
 
-def publisher_mixups(detail_pages: DataFrame) -> DataFrame:
+def publisher_mixups(detail_pages: PagesOfKind) -> DataFrame:
     """The pages whose recorded publisher is not the first one listed outside the developer block."""
     compared = detail_values(detail_pages, ["page_id", "crawl_id"], ["publisher", "publishers"]).select(
         "page_id",

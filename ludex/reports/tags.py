@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.operators.routing import PagesOfKind
 from ludex.operators.skew import crowded_keys, last_per_key, salted_join
 from ludex.operators.storefront import detail_values
 from ludex.scratch import materialize_and_count
 
 
-def tag_pairs(detail_pages: DataFrame, min_titles: int = 2) -> DataFrame:
+def tag_pairs(detail_pages: PagesOfKind, min_titles: int = 2) -> DataFrame:
     """The pairs of tags that share at least ``min_titles`` titles, with their lift over chance.
 
     A title is represented by its newest page. Pairs are formed only within one page's list, after
-    tags too rare to qualify are gone and titles with the same list are counted as one.
+    tags too rare to qualify are gone and titles with the same list are counted as one. The pairs of
+    a long list are formed by many tasks.
     """
     tagged = detail_values(detail_pages, ["source_key", "page_id"], ["tags"])
     titles, n_titles = materialize_and_count(
@@ -29,6 +31,7 @@ def tag_pairs(detail_pages: DataFrame, min_titles: int = 2) -> DataFrame:
     )
     pairs = (
         lists.select("*", F.posexplode("tags").alias("index", "a"))
+        .repartition("a", "tags")
         .withColumn("b", F.explode(F.slice("tags", F.col("index") + 2, F.array_size("tags"))))
         .groupBy("a", "b")
         .agg(F.sum("count").alias("n_titles"))

@@ -37,6 +37,8 @@ DOCUMENT = T.StructType(
     struct(record_id=TEXT, crawl_id=LONG, scraped_at=TIME, source_key=TEXT).fields + RECORD.fields
 )
 REJECTED_DOCUMENT = T.StructType(DOCUMENT.fields + struct(reason=TEXT).fields)
+# A document with the address at which its request ended, and the number of redirects on the way.
+REDIRECTED_DOCUMENT = T.StructType(DOCUMENT.fields + struct(final_key=TEXT, hops=INT).fields)
 
 # The four catalog tables, parent first.
 CATALOG_TABLES = {

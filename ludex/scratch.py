@@ -57,14 +57,3 @@ def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple
     """``materialize``, with the number of rows that satisfy ``where`` (by default all)."""
     stored = materialize(rows)
     return stored, (stored if where is None else stored.where(where)).count()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the actions of a block; blocks lost with an executor are recomputed."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

@@ -3,24 +3,28 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ludex.functions.expressions import first_label
 from ludex.operators.constraints import require_valid_keys
 from ludex.operators.tables import join_tables, split_tables
-from ludex.schemas import CATALOG_TABLES, LONG, TEXT, struct
-from ludex.scratch import cached
+from ludex.schemas import CATALOG_KEYS, CATALOG_TABLES, CATALOG_VALUES, LONG, TEXT, struct
+from ludex.scratch import materialize, materialize_and_count, scratch_scope
 from ludex.sources import folders
 
 # A fifth table beside the four, which tells from which record each game came.
 SOURCES_TABLE = "game_sources"
 SOURCES = struct(game_id=TEXT, record_id=TEXT, crawl_id=LONG, source_key=TEXT)
 
+_REVISION = "revision="
+
 
 def check_written_keys(spark: SparkSession, folder: str) -> None:
     """Raise ``KeyViolation`` unless the keys hold in the four tables as they were written."""
     require_valid_keys(folders.read_tables(spark, folder, CATALOG_TABLES))
 
 
-def publish_checked(tables: Mapping[str, DataFrame], target: str) -> None:
+def publish_checked(tables: Mapping[str, DataFrame], target: str, origin: str | None = None) -> None:
     """Publish the four catalog tables, and any others given with them, all together or not at all."""
     spark = next(iter(tables.values())).sparkSession
 
@@ -28,15 +32,41 @@ def publish_checked(tables: Mapping[str, DataFrame], target: str) -> None:
         folders.write_tables(tables, draft)
         check_written_keys(spark, draft)
 
-    folders.publish(spark, target, write)
+    folders.publish(spark, target, write, origin)
 
 
-def publish_catalog(rows: DataFrame, target: str) -> None:
+def publish_catalog(rows: DataFrame, target: str, origin: str | None = None) -> None:
     """Split keyed catalog rows into their tables and publish those, reading the source only once."""
-    with cached(rows) as once:
-        publish_checked(split_tables(once) | {SOURCES_TABLE: once.select(*SOURCES.names)}, target)
+    with scratch_scope(rows.sparkSession):
+        staged = materialize(rows)
+        publish_checked(split_tables(staged) | {SOURCES_TABLE: staged.select(*SOURCES.names)}, target, origin)
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """One wide row per game of a published catalog, with the record it came from."""
-    return join_tables(folders.read_tables(spark, folder, CATALOG_TABLES | {SOURCES_TABLE: SOURCES}))
+    """One wide row per game of a published catalog's latest revision, with the record it came from."""
+    revision = _latest_revision(spark, folder)
+    current = f"{folder}/{_REVISION}{revision}" if revision else folder
+    return join_tables(folders.read_tables(spark, current, CATALOG_TABLES | {SOURCES_TABLE: SOURCES}))
+
+
+def revise_catalog(rows: DataFrame, folder: str) -> DataFrame:
+    """Make ``rows`` the content of a published catalog, in which the records that it holds keep their keys.
+
+    If anything differs, the tables are published anew as ``<folder>/revision=<n>``. Returns each
+    ``record_id`` with its ``change``: ``added``, ``updated``, ``unchanged`` or ``removed``.
+    """
+    spark, values = rows.sparkSession, F.struct(*CATALOG_VALUES)
+    before = read_catalog(spark, folder).select("record_id", F.struct(*CATALOG_KEYS).alias("keys"), values.alias("old"))
+    change = first_label({"added": F.isnull("old"), "removed": F.isnull("game_id"), "updated": values != F.col("old")})
+    kept_keys = {key: F.coalesce(f"keys.{key}", key) for key in CATALOG_KEYS}
+    compared = rows.join(before, "record_id", "full").withColumns({"change": change, **kept_keys}).drop("keys", "old")
+    compared, n_changes = materialize_and_count(compared, where=F.isnotnull("change"))
+    if n_changes:
+        remaining = compared.where(~F.col("change").eqNullSafe("removed"))
+        publish_catalog(remaining, f"{folder}/{_REVISION}{_latest_revision(spark, folder) + 1}")
+    return compared.select("record_id", F.coalesce("change", F.lit("unchanged")).alias("change"))
+
+
+def _latest_revision(spark: SparkSession, folder: str) -> int:
+    names = [name for name in folders.list_names(spark, folder) if name.startswith(_REVISION)]
+    return max((int(name.removeprefix(_REVISION)) for name in names), default=0)

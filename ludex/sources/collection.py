@@ -7,15 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ludex.schemas import DOCUMENT, TEXT
+from ludex.functions.json_values import NO_SIZE_LIMITS
+from ludex.operators.skew import fits_broadcast, look_up
+from ludex.schemas import DOCUMENT, TEXT, struct
+from ludex.scratch import materialize_and_count
 from ludex.sources import folders
-
-MAX_DOCUMENT_BYTES = 16 * 1024 * 1024
+from ludex.sources.keyed_tables import KeyedTables
 
 # An upper bound on what field names, numbers and markers add to a document's text.
 _FRAMING_BYTES = 512
 _TEXT_FIELDS = [column.name for column in DOCUMENT if column.dataType == TEXT]
-_FORMAT_DEFAULTS = {"json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}}
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"} | NO_SIZE_LIMITS
 
 
 @dataclass(frozen=True)
@@ -23,13 +25,16 @@ class Collection:
     """A folder of files, or with no ``path`` a Spark connector such as ``mongodb`` and its ``options``.
 
     ``id_field`` is the store's name for ``record_id``; document databases call it ``_id``.
+    ``max_document_bytes`` is the store's own limit on a document, if it has one. ``schema`` may add
+    fields after those of ``DOCUMENT``.
     """
 
     path: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     id_field: str = "record_id"
-    max_document_bytes: int = MAX_DOCUMENT_BYTES
+    max_document_bytes: int | None = None
+    schema: StructType = DOCUMENT
 
     def create(self, spark: SparkSession) -> None:
         """Make a new collection readable before its first insert."""
@@ -37,31 +42,55 @@ class Collection:
             folders.create(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All documents, with the declared schema. A folder that does not exist is an error."""
-        schema = StructType([StructField(self.id_field, TEXT), *DOCUMENT.fields[1:]])
+        """All documents, with the declared schema and as patched. A folder that does not exist is an error."""
+        schema = StructType([StructField(self.id_field, TEXT), *self.schema.fields[1:]])
         reader = spark.read.format(self.format).schema(schema).options(**self._options)
         documents = reader.load(self.path, recursiveFileLookup=True) if self.path else reader.load()
-        return documents.withColumnRenamed(self.id_field, "record_id")
+        documents = documents.withColumnRenamed(self.id_field, "record_id")
+        if not (self.path and self._patches(spark).next_version()):
+            return documents
+        patches = self._patches(spark).read("documents")
+        patched = patches.select("record_id")
+        unpatched = look_up(documents, patched, ["record_id"], "left_anti", fits_broadcast(patched))
+        return unpatched.unionByName(patches.dropna(subset="document").select("document.*"))
 
     def refusal(self) -> Column:
         """Why the store would refuse a document, or null.
 
         A bulk write fails as a whole, so documents are checked first and only the refused ones are lost.
         """
-        size = sum(F.zeroifnull(F.octet_length(name)) for name in _TEXT_FIELDS) + _FRAMING_BYTES
-        return F.when(F.col("record_id").isNull(), "no_id").when(size > self.max_document_bytes, "too_large")
+        reason = F.when(F.col("record_id").isNull(), "no_id")
+        if self.max_document_bytes is None:
+            return reason
+        size = sum(F.zeroifnull(F.octet_length(name)).cast("long") for name in _TEXT_FIELDS) + _FRAMING_BYTES
+        return reason.when(size > self.max_document_bytes, "too_large")
 
     def insert(self, documents: DataFrame, load: str | None = None) -> None:
         """Insert documents without touching those already stored. Repeating a named ``load`` adds nothing."""
         if load and not self.path:
             documents = self.absent(documents)
-        stored = documents.select(*DOCUMENT.names).withColumnRenamed("record_id", self.id_field)
+        stored = documents.select(*self.schema.names).withColumnRenamed("record_id", self.id_field)
         writer = stored.write.format(self.format).options(**self._options)
         if self.path:
             folders.append_load(documents.sparkSession, self.path, writer.save, load)
         else:
             writer.save(mode="append")
 
+    def replace(self, outdated: DataFrame, documents: DataFrame) -> None:
+        """Put ``documents`` in the place of the stored ones that are ``outdated``, all at once.
+
+        Only the differences are written, below ``_patches``, and nothing if there are none.
+        """
+        if not self.path:
+            raise ValueError("Only a collection in a folder can be patched.")
+        whole = F.struct(*self.schema.names)
+        before = outdated.select("record_id", whole.alias("old"))
+        after = documents.select("record_id", whole.alias("new"))
+        differing = before.join(after, "record_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        patches, n_patches = materialize_and_count(differing.select("record_id", F.col("new").alias("document")))
+        if n_patches:
+            self._patches(documents.sparkSession).upsert({"documents": patches.distinct()})
+
     def absent(self, documents: DataFrame) -> DataFrame:
         """The documents whose ``record_id`` the collection does not hold yet."""
         spark = documents.sparkSession
@@ -69,6 +98,11 @@ class Collection:
             return documents
         return documents.join(self.read(spark).select("record_id"), "record_id", "left_anti")
 
+    def _patches(self, spark: SparkSession) -> KeyedTables:
+        """A patch stands in for the inserted document of its id. One without a document withdraws it."""
+        patch = struct(record_id=TEXT, document=self.schema)
+        return KeyedTables(spark, f"{self.path}/_patches", {"documents": patch}, ["record_id"])
+
     @property
     def _options(self) -> dict[str, str]:
-        return {**_FORMAT_DEFAULTS.get(self.format, {}), **self.options}
+        return {**(_JSON_OPTIONS if self.format == "json" else {}), **self.options}

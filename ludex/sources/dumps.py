@@ -14,13 +14,16 @@ from operator import or_
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.expressions import bind, computed_once
 from ludex.functions.json_values import STRING_MARK, as_number, as_text, json_type, marked_object
 from ludex.functions.text import empty_to_null
+from ludex.operators.skew import fits_broadcast, look_up
 from ludex.schemas import PRICE_FIELDS, RECORD_FIELDS, TEXT, struct
+from ludex.scratch import materialize
+from ludex.sources import folders
 from ludex.sources.record_files import CSV_FIELD_ORDER
 
 # The task code travels with the job, so executors do not need this package installed.
@@ -42,15 +45,46 @@ _FEED_START = re.compile(_NEXT_ARRAY)
 _FEED_JOINT = re.compile(rf"{_GAP}(?:,{_GAP}(?=\{{)|\]{_NEXT_ARRAY})")
 
 
-def read_dump_files(spark: SparkSession, path: str, layout: str, crawl_id: int) -> DataFrame:
-    """The table of files for the dumps of one layout and crawl at ``path``, a file, folder or pattern."""
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+def read_dumps(spark: SparkSession, path: str, layout: str, crawl_id: int | None = None) -> DataFrame:
+    """The records of the dumps of one layout and crawl at ``path``, a file, folder or pattern.
+
+    JSON Lines files of any size are read by many tasks. The other layouts allow line breaks inside a
+    record, so that only a reader that starts at the top can tell where one ends.
+    """
+    is_split = layout == JSONL
+    scan = spark.read.text(path, wholetext=not is_split, lineSep="\n", recursiveFileLookup=True)
+    origin = (
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.lit(crawl_id).cast("long").alias("crawl_id"),
         F.lit(layout).alias("layout"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("body"),
     )
+    if is_split:
+        return split_jsonl_records(scan.select(*origin, *line_of_split()))
+    files = scan.select(*origin, F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    return json_feed_records(files) if layout == JSON_FEED else csv_records(files)
+
+
+def write_dump_files(files: DataFrame, target: str) -> None:
+    """Turn a table of files into files again, as ``<target>/crawl_id=<id>/file_id=<id>/*.txt``."""
+    bodies = files.select("crawl_id", "file_id", "body")
+    folders.publish(files.sparkSession, target, bodies.write.partitionBy("crawl_id", "file_id").text)
+
+
+def line_of_split() -> list[Column]:
+    """What ``split_jsonl_records`` needs from a scan of text lines."""
+    names = {"path": "_metadata.file_path", "split": "_metadata.file_block_start", "text": "value"}
+    return [F.col(source).alias(name) for name, source in names.items()]
+
+
+def split_jsonl_records(lines: DataFrame) -> DataFrame:
+    """``jsonl_records`` for files that were read in splits. Lines are numbered from the splits' line counts."""
+    lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
+    splits = lines.groupBy("path", "split").agg(F.max("position").alias("last"), F.count("*").alias("n_lines"))
+    n_lines_so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split"))
+    shifts = materialize(splits.select("path", "split", (n_lines_so_far - F.col("last")).alias("shift")))
+    shifted = look_up(_non_blank(lines), shifts, ["path", "split"], "inner", fits_broadcast(shifts))
+    position = (F.col("position") + F.col("shift")).cast("int")
+    return typed_json(shifted.withColumn("position", position).drop("split", "shift"))
 
 
 def dump_records(files: DataFrame) -> DataFrame:
@@ -60,7 +94,10 @@ def dump_records(files: DataFrame) -> DataFrame:
 
 def jsonl_lines(files: DataFrame) -> DataFrame:
     """The non-blank lines of the JSON Lines files, as ``position`` and ``text``."""
-    lines = _numbered(files.where(F.col("layout") == JSONL), F.split("body", "\n"), "text")
+    return _non_blank(_numbered(files.where(F.col("layout") == JSONL), F.split("body", "\n"), "text"))
+
+
+def _non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("text").rlike(r"[^ \t\r]"))
 
 

@@ -27,6 +27,6 @@ def spread(scan: DataFrame, row_key: str) -> DataFrame:
     never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() >= cores:
+    if 2 * scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores, row_key)

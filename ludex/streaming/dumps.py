@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludex.schemas import INT, LONG, TEXT, TIME, struct
+from ludex.scratch import materialize
 from ludex.session import run_together
 from ludex.sources import dumps, folders
 from ludex.sources.collection import Collection
@@ -23,12 +24,11 @@ def stream_dumps(spark: SparkSession, inbox: Inbox, collection: Collection, quar
     A file's path has to name its ids, as in ``crawl_id=7/file_id=12.jsonl``. A document's
     ``record_id`` is made of the file id and line number, and its time is that of the file.
     """
-    files = inbox.read(spark, struct(value=TEXT), "text", wholetext="true").select(
+    lines = inbox.read(spark, struct(value=TEXT), "text", lineSep="\n").select(
         _id_in_path("file_id"),
         _id_in_path("crawl_id"),
-        F.lit(dumps.JSONL).alias("layout"),
         F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("value").alias("body"),
+        *dumps.line_of_split(),
     )
     identity = {
         "record_id": F.format_string(f"%0{_FILE_ID_DIGITS}x%08x", "file_id", "position"),
@@ -38,11 +38,12 @@ def stream_dumps(spark: SparkSession, inbox: Inbox, collection: Collection, quar
     is_ok = F.col("status") == dumps.OK
 
     def store(batch: Batch) -> None:
-        insert = partial(collection.insert, batch.rows.where(is_ok).withColumns(identity), batch.load)
-        bad_lines = batch.rows.where(~is_ok).select(*BAD_LINE.names)
+        assessed = materialize(dumps.split_jsonl_records(batch.rows))
+        insert = partial(collection.insert, assessed.where(is_ok).withColumns(identity), batch.load)
+        bad_lines = assessed.where(~is_ok).select(*BAD_LINE.names)
         run_together(spark, [insert, partial(folders.append_rows, bad_lines, quarantine, batch.load)])
 
-    return inbox.start(dumps.jsonl_records(files), store)
+    return inbox.start(lines, store)
 
 
 def _id_in_path(name: str) -> Column:

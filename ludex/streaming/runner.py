@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ludex.scratch import cached, scratch_scope
+from ludex.scratch import scratch_scope
 from ludex.session import temporary_settings, unless_chosen
 
 # No job may forget a key, so state is kept off the heap.
@@ -57,13 +57,13 @@ class Inbox:
         """Hand each batch of new or changed ``results`` to ``store``.
 
         After a stop the last batch may come again, with the same number and rows, so ``store`` has to
-        be idempotent. The batch is computed once, and in full even if ``store`` ignores it.
+        be idempotent. Every action on the batch computes it anew.
         """
 
         def store_once(rows: DataFrame, number: int) -> None:
             spark = rows.sparkSession
             job_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope(spark), cached(rows):
+            with scratch_scope(spark):
                 store(Batch(rows, number, f"{job_id}-{number}"))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

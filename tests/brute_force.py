@@ -177,13 +177,15 @@ def details(data_dir: str) -> list[dict]:
     return [page | _detail_values(parse_html(page["html"])) for page in pages(data_dir, "detail")]
 
 
+def requirements(lines: list[str]) -> dict:
+    patterns = {"minimum_ram": "RAM", "minimum_rom": "(?i)storage|available space", "minimum_cpu": "Core i"}
+    return {name: first(filter(re.compile(pattern).search, lines)) for name, pattern in patterns.items()}
+
+
 def _detail_values(root: Element) -> dict:
     def names(elements) -> list[str]:
         return list(filter(None, ((first(own_texts([element])) or "").strip() for element in elements)))
 
-    def line(pattern: str) -> str | None:
-        return first(filter(re.compile(pattern).search, lines))
-
     lines = own_texts(root.select("div.game_area_sys_req_leftCol ul.bb_ul li"))
     developers, tag = root.select("div#developers_list a"), root.first_text(TAG_LINKS)
     return {
@@ -193,9 +195,7 @@ def _detail_values(root: Element) -> dict:
         "publisher": root.first_text("div.summary.column a"),
         "game_tag": tag and tag.strip(),
         "lines": lines,
-        "minimum_ram": line("RAM"),
-        "minimum_rom": line("(?i)storage|available space"),
-        "minimum_cpu": line("Core i"),
+        **requirements(lines),
         "credits": {
             "developer": names(developers),
             "publisher": names(link for link in root.select("div.summary.column a") if link not in developers),
@@ -221,20 +221,28 @@ def _price(text: str | None) -> float | None:
     return float(figure.replace(",", ".")) if figure.count(",") < min(2, len(figure)) else None
 
 
-def scraped_records(data_dir: str, moved_to: dict[tuple, int] | None = None) -> list[dict]:
-    """``moved_to`` gives the page that stands in for a request without one of its own."""
-    by_id, records = {page["page_id"]: page for page in details(data_dir)}, []
+def assembled_records(data_dir: str, answers: dict[tuple, dict] | None = None) -> list[dict]:
+    """Before defaults and gates. ``answers`` has the values of each request's page, by default of its own first one."""
+    answers = first_per_request(details(data_dir)) if answers is None else answers
+    records = []
     for request in requests(data_dir):
-        paid, listed = _price(request["final_price_text"]), _price(request["original_price_text"])
-        stand_in = (moved_to or {}).get((request["crawl_id"], request["source_key"]))
-        record = (by_id.get(request["detail_page_id"]) or by_id.get(stand_in, {})) | request
-        record |= {PRICE_PAID: paid, LIST_PRICE: paid if listed is None else listed}
-        record["review_summary"] = {None: "Mix"}.get(record.get("review_summary"), record.get("review_summary"))
-        if record[LIST_PRICE] is not None and all(map(record.get, ("review_summary", *RECORD_FIELDS[9:]))):
-            records.append({name: record[name] for name in ("crawl_id", "source_key", *RECORD_FIELDS)})
+        if page := answers.get((request["crawl_id"], request["source_key"])):
+            prices = {PRICE_PAID: request["final_price_text"], LIST_PRICE: request["original_price_text"]}
+            record = page | request | {name: _price(text) for name, text in prices.items()}
+            names = ("crawl_id", "source_key", "final_key", "hops", *RECORD_FIELDS)
+            records.append({name: record[name] for name in names if name in record})
     return records
 
 
+def scraped_records(data_dir: str, answers: dict[tuple, dict] | None = None) -> list[dict]:
+    records = assembled_records(data_dir, answers)
+    for record in records:
+        record[LIST_PRICE] = record[PRICE_PAID] if record[LIST_PRICE] is None else record[LIST_PRICE]
+        record["review_summary"] = "Mix" if record["review_summary"] is None else record["review_summary"]
+    needed = ("review_summary", *RECORD_FIELDS[9:])
+    return [record for record in records if record[LIST_PRICE] is not None and all(map(record.get, needed))]
+
+
 def json_value(text: str):
     """The value of strictly valid JSON text, else ``None``."""
     try:

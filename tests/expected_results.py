@@ -5,10 +5,9 @@ from itertools import combinations
 
 from ludex.operators.storefront import DETAIL_VALUES
 from ludex.queries import crawl, files, pages, quality, reports, steps, streams
-from ludex.queries.links_sql import RESOLVE_REDIRECTS
 from ludex.schemas import RECORD_FIELDS
 from tests import brute_force as plain
-from tests.support import rows_of, run_sql, table_rows
+from tests.support import table_rows
 
 
 def all_credits(data_dir):
@@ -39,11 +38,16 @@ def answered_requests(data_dir):
 
 
 def records_with_redirects(data_dir):
-    by_id, moved_to = {page["page_id"]: page for page in plain.pages(data_dir)}, {}
-    for end in rows_of(run_sql(data_dir, f"FROM ({RESOLVE_REDIRECTS}) ORDER BY final_page_id DESC")):
-        if by_id.get(end["final_page_id"], {}).get("kind") == "detail":
-            moved_to[end["crawl_id"], by_id[end["page_id"]]["source_key"]] = end["final_page_id"]
-    return plain.scraped_records(data_dir, moved_to)
+    redirects = [page for page in plain.pages(data_dir) if page["status"] in (301, 302, 303, 307, 308)]
+    answering = plain.details(data_dir) + [page for page in redirects if page["redirect_to"] is not None]
+    firsts, answers = plain.first_per_request(sorted(answering, key=lambda page: page["page_id"])), {}
+    for request, page in firsts.items():
+        for hops in range(21):
+            if page and page["kind"]:
+                answers[request] = page | {"final_key": page["source_key"], "hops": hops}
+                break
+            page = page and firsts.get((page["crawl_id"], plain.canonical(page["redirect_to"])))
+    return plain.scraped_records(data_dir, answers)
 
 
 def open_requests(data_dir):
@@ -194,6 +198,8 @@ EXPECTED = {
     files.read_json_feeds: dumped("json_feed"),
     files.restore_from_dumps: restored,
     streams.stream_pages_to_records: plain.scraped_records,
+    streams.stream_crawl_to_feeds: records_with_redirects,
+    steps.assemble_item: plain.assembled_records,
     streams.stream_join_listing_detail: answered_requests,
     streams.stream_ingest_dumps: ingested,
     **dict.fromkeys(

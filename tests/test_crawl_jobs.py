@@ -1,20 +1,24 @@
 """What the crawl and restore jobs store, and how they behave when stopped or run again."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from ludex.operators.cleaning import CORRECTED_RULES
 from ludex.plans import catalog as catalog_plans
 from ludex.plans import crawl
 from ludex.plans.restore import restore_collection
 from ludex.queries import catalog, steps
 from ludex.queries.catalog_sql import RECORDS_TO_TABLES
 from ludex.queries.inputs import stored_pages
-from ludex.schemas import CATALOG_VALUES, INPUT_TABLES, RECORD_FIELDS, REJECTED_DOCUMENT
+from ludex.schemas import CATALOG_KEYS, CATALOG_VALUES, INPUT_TABLES, RECORD_FIELDS, REJECTED_DOCUMENT
 from ludex.sources import record_files
 from ludex.sources.catalog import read_catalog
 from ludex.sources.collection import Collection
+from ludex.sources.dumps import dump_records
 from ludex.sources.folders import read_loads
-from ludex.sources.outputs import RecordOutputs
+from ludex.sources.outputs import RecordOutputs, export_feeds
 from tests import brute_force as plain
 from tests.support import Stopped, assert_same_rows, document, documents, pick, rows_of, run_sql, stop, write_table
 
@@ -32,14 +36,14 @@ def names_by_output(spark, outputs):
     return {output: sorted(row.name for row in rows.collect()) for output, rows in stored.items()}
 
 
-def expected_catalog(data_dir, folder):
-    """The brute-force records, cleaned by the SQL statement of the cleaning job."""
-    scraped = {str(number): record for number, record in enumerate(plain.scraped_records(data_dir))}
+def cleaned_by_sql(records, folder, columns=CATALOG_COLUMNS):
+    """Brute-force records, cleaned by the SQL statement of the cleaning job."""
+    scraped = {str(number): record for number, record in enumerate(records)}
     for name in INPUT_TABLES:
         rows = [record | {"record_id": key} for key, record in scraped.items()] if name == "game_records" else []
         write_table(folder / f"{name}.parquet", name, rows)
     cleaned = rows_of(run_sql(str(folder), RECORDS_TO_TABLES))
-    return pick([scraped[row["record_id"]] | row for row in cleaned], CATALOG_COLUMNS)
+    return pick([scraped[row["record_id"]] | row for row in cleaned], columns)
 
 
 def test_a_refused_document_is_in_the_files_but_not_in_the_collection_or_feeds(spark, tmp_path):
@@ -51,6 +55,14 @@ def test_a_refused_document_is_in_the_files_but_not_in_the_collection_or_feeds(s
     assert refused.select("name", "reason").collect() == [("huge", "too_large")]
 
 
+def test_a_very_long_record_reaches_every_output_whole(spark, tmp_path):
+    outputs = RecordOutputs.under(str(tmp_path), Collection(f"{tmp_path}/collection", "json"))
+    name = "x" * 21_000_000
+    write_table(tmp_path / "long.parquet", "game_records", [document(1, name=name)])
+    outputs.store(Collection(f"{tmp_path}/long.parquet").read(spark))
+    assert all(names == [name] for names in names_by_output(spark, outputs).values())
+
+
 def test_storing_a_stopped_load_again_completes_it(spark, tmp_path, monkeypatch):
     outputs, rows = RecordOutputs.under(str(tmp_path)), documents(spark, [document(1, name="only")])
     with monkeypatch.context() as broken, pytest.raises(Stopped):
@@ -80,7 +92,7 @@ def test_a_collection_behind_a_connector_takes_a_named_load_once(spark, tmp_path
 
 def test_pages_become_catalog_rows(spark, store_dir, tmp_path):
     rows = catalog.pages_to_tables(spark, store_dir).select(*CATALOG_COLUMNS)
-    assert_same_rows(rows, expected_catalog(store_dir, tmp_path))
+    assert_same_rows(rows, cleaned_by_sql(plain.scraped_records(store_dir), tmp_path))
 
 
 def test_both_stages_can_be_stopped_and_started_again(spark, awkward_dir, tmp_path, monkeypatch):
@@ -101,15 +113,97 @@ def test_both_stages_can_be_stopped_and_started_again(spark, awkward_dir, tmp_pa
     run("ludex.plans.crawl.scrape")
     run("ludex.plans.crawl.scrape", "ludex.plans.catalog.build_catalog")
     published = read_catalog(spark, target).select(*CATALOG_COLUMNS)
-    assert_same_rows(published, expected_catalog(awkward_dir, tmp_path / "sql"))
+    assert_same_rows(published, cleaned_by_sql(plain.scraped_records(awkward_dir), tmp_path / "sql"))
     lines = record_files.read_jsonl(spark, outputs.jsonl)
     assert_same_rows(lines, pick(plain.scraped_records(awkward_dir), RECORD_FIELDS))
 
+    (tmp_path / "empty").mkdir()
+    pages = stored_pages(spark, awkward_dir)
+    for other in ({"load": "july"}, {"cleaning": CORRECTED_RULES}, {"target": f"{tmp_path}/empty"}):
+        with pytest.raises(FileExistsError):
+            catalog_plans.crawl_to_catalog(pages, scope, outputs, **{"target": target, "load": "june"} | other)
+    assert not outputs.has_stored(spark, "july")
+
+
+def test_a_backfill_adds_and_updates_what_the_newer_layouts_hold(spark, store_dir, tmp_path):
+    def reread(page):
+        root = plain.parse_html(page["html"])
+        tag = root.first_text("div.glance_tags_ctn a.app_tag")
+        lines = page["lines"] or plain.own_texts(root.select("div.game_area_sys_req_full ul.bb_ul li"))
+        return page | plain.requirements(lines) | {"game_tag": tag and tag.strip()}
+
+    corrected = plain.scraped_records(store_dir, plain.first_per_request(list(map(reread, plain.details(store_dir)))))
+    before = plain.first_per_request(cleaned_by_sql(plain.scraped_records(store_dir), tmp_path / "before"))
+    expected = [
+        row | {"change": "added" if key not in before else "unchanged" if row == before[key] else "updated"}
+        for key, row in plain.first_per_request(cleaned_by_sql(corrected, tmp_path / "after")).items()
+    ]
+    assert_same_rows(catalog.backfill_catalog(spark, store_dir).drop(*CATALOG_KEYS), expected)
+    assert len({row["change"] for row in expected}) == 3
+
+
+def test_a_backfill_keeps_keys_survives_a_stop_and_changes_nothing_again(spark, awkward_dir, tmp_path, monkeypatch):
+    pages, scope = stored_pages(spark, awkward_dir), crawl.CrawlScope.read(spark, awkward_dir)
+    collection, target = Collection(f"{tmp_path}/collection"), f"{tmp_path}/catalog"
+    collection.insert(documents(spark, [document(1, crawl_id=999)]))
+    outputs = RecordOutputs(collection, f"{tmp_path}/refused")
+    catalog_plans.crawl_to_catalog(pages.where("page_id % 3 != 0"), scope, outputs, target, "june")
+    before = rows_of(read_catalog(spark, target))
+    rules = crawl.ScrapeRules(selectors={"publisher": ["a.app_tag"], "developer": ["a.app_tag"]})
+
+    with monkeypatch.context() as broken, pytest.raises(Stopped):
+        broken.setattr("ludex.sources.catalog.check_written_keys", stop)
+        catalog_plans.backfill(pages, scope, collection, target, rules)
+    assert_same_rows(read_catalog(spark, target), before)
+
+    changes = dict(catalog_plans.backfill(pages, scope, collection, target, rules).collect())
+    after, keys = rows_of(read_catalog(spark, target)), ["record_id", *CATALOG_KEYS]
+    assert set(changes.values()) == {"added", "updated", "unchanged", "removed"}
+    assert_same_rows(
+        pick([row for row in after if changes[row["record_id"]] != "added"], keys),
+        pick([row for row in before if changes[row["record_id"]] != "removed"], keys),
+    )
+    assert_same_rows(collection.read(spark), [*rows_of(crawl.scrape(pages, scope, rules)), document(1, crawl_id=999)])
+
+    files = set(tmp_path.rglob("*"))
+    assert catalog_plans.backfill(pages, scope, collection, target, rules).where("change != 'unchanged'").isEmpty()
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_lines_without_ids_become_catalog_rows(spark, data_dir, tmp_path):
+    lines = [row for row in plain.dump_records(data_dir) if (row["layout"], row["status"]) == ("jsonl", "ok")]
+    expected = cleaned_by_sql(lines, tmp_path, CATALOG_VALUES)
+    assert_same_rows(catalog.jsonl_to_tables(spark, data_dir).drop(*CATALOG_KEYS), expected)
+
+
+def test_equal_lines_all_stay_with_keys_that_do_not_depend_on_their_files(spark, as_if_huge, tmp_path):
+    lines = [json.dumps(row) for row in pick([*[document(1)] * 8, document(2, name="Fern")], RECORD_FIELDS)]
+    for name, text in {"one/a": lines, "two/a": lines[:3:-1], "two/b": [*lines[:4], "cut {"]}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(text))
+    catalog_plans.build_catalog(spark, Collection(f"{tmp_path}/one", "json"), f"{tmp_path}/first")
+    catalog_plans.jsonl_to_catalog(spark, f"{tmp_path}/two", f"{tmp_path}/second", f"{tmp_path}/salvage")
+    rows = rows_of(read_catalog(spark, f"{tmp_path}/first"))
+    assert sorted(row["game_id"][:2] for row in rows) == ["Fe", *["Mo"] * 8]
+    assert_same_rows(read_catalog(spark, f"{tmp_path}/second"), rows)
+    (bad,) = spark.read.parquet(f"{tmp_path}/salvage/output=quarantine").collect()
+    assert (bad.text, bad.position) == ("cut {", 5) and bad.path.endswith("two/b")
+
+
+def test_feeds_of_a_collection_are_exported_once(spark, tmp_path):
+    rows, target = [document(1), document(2, crawl_id=2)], f"{tmp_path}/feeds"
+    for _ in range(2):
+        export_feeds(documents(spark, rows), target)
+    with pytest.raises(FileExistsError):
+        export_feeds(documents(spark, [*rows, document(3)]), target)
+    expected = pick(rows, ["crawl_id", *RECORD_FIELDS])
+    assert_same_rows(record_files.read_csv_feed(spark, f"{target}/csv_feed"), expected)
+    assert_same_rows(record_files.read_json_feed(spark, f"{target}/json_feed"), expected)
+
 
 def test_records_before_and_after_the_gates(spark, awkward_dir):
-    answered = [request for request in plain.requests(awkward_dir) if request["detail_page_id"] is not None]
-    columns = ["crawl_id", "source_key", "name", "release_date"]
-    assert_same_rows(steps.assemble_item(spark, awkward_dir).select(*columns), pick(answered, columns))
+    answered = plain.assembled_records(awkward_dir)
+    assert_same_rows(steps.assemble_item(spark, awkward_dir), answered)
     scraped = steps.pages_to_items(spark, awkward_dir).toArrow()
     assert_same_rows(scraped.drop(["record_id", "scraped_at"]), plain.scraped_records(awkward_dir))
     assert len(set(scraped["record_id"].to_pylist())) == scraped.num_rows < len(answered)
@@ -136,7 +230,7 @@ def test_restoring_quarantines_damage_and_adds_nothing_twice(spark, tmp_path):
     ]
     table, collection = spark.createDataFrame(files, INPUT_TABLES["dump_files"]), Collection(f"{tmp_path}/collection")
     for attempt in ("first", "second"):
-        restore_collection(table, collection, f"{tmp_path}/{attempt}")
+        restore_collection(dump_records(table), collection, f"{tmp_path}/{attempt}")
     assert sorted(row.name for row in collection.read(spark).collect()) == ["a", "b"]
     quarantine = spark.read.parquet(f"{tmp_path}/first/output=quarantine")
     assert sorted(quarantine.select("file_id", "position", "status", "text").collect()) == [

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ludex.operators.cleaning import catalog_rows
-from ludex.plans.crawl import CrawlScope, scrape
+from ludex.plans.crawl import CrawlScope, open_requests, scrape
 from ludex.queries import reports
+from ludex.reports.quality import crawl_funnel
 from ludex.sources.dumps import dump_records
+from ludex.sources.lookups import Ledger, WantedKeys
 from ludex.sources.tables import read_table, spread
 
 
@@ -39,6 +42,33 @@ def test_scraping_reads_and_parses_the_pages_once_and_shuffles_no_html(spark, st
     assert "GreaterThanOrEqual(status,200)" in plan
 
 
+@pytest.mark.parametrize("job", [scrape, crawl_funnel, open_requests])
+def test_pages_are_read_once_and_never_shuffled_even_if_nothing_can_be_broadcast(
+    spark, awkward_dir, as_if_huge, plan_of, monkeypatch, job
+):
+    scope, plans, write = CrawlScope.read(spark, awkward_dir), [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    result = job(read_table(spark, awkward_dir, "store_pages"), scope)
+    all_steps = "".join(plans) + plan_of(result, "formatted")
+    assert all_steps.count("store_pages.parquet") == 1
+    assert not any("html" in columns for columns in shuffled_columns(all_steps))
+
+
+def test_a_lookup_in_a_ledger_is_pushed_down_to_crawls_and_slots(spark, tmp_path, plan_of):
+    rows = spark.range(1000).selectExpr("id % 4 as crawl_id", "id")
+    ledger = Ledger(spark, str(tmp_path), rows.schema, rows.columns)
+    ledger.append(rows)
+    found = ledger.find(WantedKeys(rows.where("id in (5, 9)"), rows.columns))
+    plan = plan_of(found, "formatted")
+    assert re.search(r"PartitionFilters: .*crawl_id", plan) and "In(key_slot" in plan and not shuffled_columns(plan)
+    assert sorted(found.collect()) == [(1, 5), (1, 9)]
+
+
 def test_dumps_are_read_without_a_shuffle(spark, store_dir, plan_of):
     assert "Exchange" not in plan_of(dump_records(read_table(spark, store_dir, "dump_files")))
 

@@ -15,6 +15,7 @@ SIZE_AWARE = (
     quality.reconcile_sinks,
     reports.tag_pairs,
     streams.stream_join_listing_detail,
+    streams.stream_crawl_to_feeds,
 )
 
 

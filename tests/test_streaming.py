@@ -1,26 +1,37 @@
 """Streams store each result once, even when a batch comes again after a stop."""
 
+from itertools import count
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from ludex.plans.crawl import CrawlScope, ScrapeRules
 from ludex.queries import streams, streams_sql
 from ludex.queries.links_sql import FILTER_ALLOWED_DOMAINS, FILTER_ROBOTS_RULES
-from ludex.schemas import LONG, TEXT, struct
-from ludex.streaming.firsts import first_arrivals
+from ludex.schemas import INPUT_TABLES
+from ludex.sources.outputs import RecordOutputs
+from ludex.sources.record_files import read_csv, read_jsonl
+from ludex.streaming import replay
+from ludex.streaming.crawl import known_requests, stream_records
 from ludex.streaming.runner import Inbox
 from tests.expected_results import EXPECTED
-from tests.support import Stopped, assert_same_rows, pick, rows_of, run_sql
+from tests.support import Stopped, assert_same_rows, pick, rows_of, run_sql, write_table
 
 FOLLOWABLE = f"SELECT * FROM ({FILTER_ALLOWED_DOMAINS}) SEMI JOIN ({FILTER_ROBOTS_RULES}) USING (row_id)"
-STREAMS = [
-    streams.stream_pages_to_records,
+ORDER_FREE_STREAMS = [
     streams.stream_dedup_links,
-    streams.stream_join_listing_detail,
     streams.stream_fetch_health,
     streams.stream_catalog_upsert,
-    streams.stream_price_drops,
     streams.stream_ingest_dumps,
 ]
+STREAMS = [
+    streams.stream_crawl_to_feeds,
+    streams.stream_pages_to_records,
+    streams.stream_join_listing_detail,
+    streams.stream_price_drops,
+    *ORDER_FREE_STREAMS,
+]
 
 
 @pytest.fixture
@@ -52,6 +63,15 @@ def check_queue(queue, data_dir):
     assert_same_rows(queue.drop(["row_id"]), distinct)
 
 
+def check(result, data_dir, query):
+    if query is streams.stream_dedup_links:
+        check_queue(result, data_dir)
+    elif query in EXPECTED:
+        assert_same_rows(result, pick(EXPECTED[query](data_dir), result.column_names))
+    else:
+        assert_same_rows(result, run_sql(data_dir, getattr(streams_sql, query.__name__.upper())))
+
+
 @pytest.mark.parametrize("query", [streams.stream_dedup_links])
 @pytest.mark.parametrize("data_dir", ["store_dir", "empty_dir"], indirect=True)
 def test_the_queue_holds_each_followable_address_once(result, data_dir, query):
@@ -62,29 +82,47 @@ def test_the_queue_holds_each_followable_address_once(result, data_dir, query):
 @pytest.mark.parametrize("query", STREAMS)
 @pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
 def test_a_replayed_batch_changes_nothing(result, data_dir, query):
-    if query is streams.stream_dedup_links:
-        check_queue(result, data_dir)
-    elif query in EXPECTED:
-        assert_same_rows(result, pick(EXPECTED[query](data_dir), result.column_names))
-    else:
-        assert_same_rows(result, run_sql(data_dir, getattr(streams_sql, query.__name__.upper())))
+    check(result, data_dir, query)
 
 
-def test_a_running_job_emits_a_key_in_the_batch_that_completes_it(spark, tmp_path):
-    schema = struct(key=TEXT, left=LONG, right=LONG)
-    deliveries = [
-        [("both", 2, None), ("both", 1, None), ("both", None, 3), ("left first", 4, None), ("right first", None, 5)],
-        [("both", 6, None), ("left first", 7, None), ("right first", 8, None), ("alone", 9, None)],
-        [("left first", None, 10), ("right first", None, 11), ("both", None, 12)],
-    ]
-    (tmp_path / "inbox").mkdir()
-    inbox, emitted = Inbox(f"{tmp_path}/inbox", f"{tmp_path}/checkpoint", interval="50 milliseconds", max_files=1), []
-    pairs = first_arrivals(inbox.read(spark, schema), ["key"], ["left", "right"])
-    job = inbox.start(pairs, lambda batch: emitted.append(batch.rows.collect()))
-    try:
-        for rows in deliveries:
-            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(inbox.folder, mode="append")
-            job.processAllAvailable()
-    finally:
-        job.stop()
-    assert emitted == [[("both", 1, 3)], [("right first", 8, 5)], [("left first", 4, 10)]]
+@pytest.fixture
+def deliveries_in_any_order(monkeypatch):
+    """Deal rows to deliveries by a hash of all their values instead of by ranges of their ids."""
+    monkeypatch.setattr(replay, "_delivery_no", lambda rows, _, count: F.pmod(F.hash(*rows.columns), F.lit(count)))
+
+
+@pytest.mark.usefixtures("deliveries_in_any_order")
+@pytest.mark.parametrize("query", ORDER_FREE_STREAMS)
+@pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
+def test_the_order_of_arrival_changes_nothing(result, data_dir, query):
+    check(result, data_dir, query)
+
+
+def test_a_record_is_stored_in_the_batch_that_closes_its_chain_of_redirects(spark, tmp_path):
+    shop, fields = "https://shop.example.com", INPUT_TABLES["store_pages"].names
+    listing = "".join(
+        f"<a class=search_result_row href=/{name}><div class=discount_final_price>5</div></a>" for name in "abcde"
+    )
+    detail = "<div class=game_area_sys_req_leftCol><ul class=bb_ul><li>1 GB RAM<li>1 GB storage<li>Core i5"
+    # Each response is an address with a page or, after an arrow, the address that it redirects to.
+    deliveries = ["a x b>y d>z e>e", "c>v y>x a>x x>z", "v>b"]
+    scope = CrawlScope(
+        spark.createDataFrame([(1, f"{shop}/top", 1, 1)], INPUT_TABLES["listing_templates"]),
+        spark.createDataFrame([(1, None, None, "pages", [])], INPUT_TABLES["crawl_runs"]),
+        spark.createDataFrame([], INPUT_TABLES["robots_rules"]),
+    )
+    listed = spark.createDataFrame([(0, 1, f"{shop}/top", None, 200, None, listing)], INPUT_TABLES["store_pages"])
+    inbox = Inbox(f"{tmp_path}/inbox", f"{tmp_path}/checkpoint")
+    outputs = RecordOutputs.under(str(tmp_path), feeds=False)
+    known, page_ids, stored = known_requests(listed, scope), count(1), []
+
+    def response(text):
+        answer = (301, f"{shop}/{text[2]}", None) if ">" in text else (200, None, detail)
+        return dict(zip(fields, (next(page_ids), 1, f"{shop}/{text[0]}", None, *answer)))
+
+    for number, delivery in enumerate(deliveries):
+        write_table(tmp_path / f"inbox/{number}.parquet", "store_pages", list(map(response, delivery.split())))
+        stream_records(inbox, scope.router, known, outputs, ScrapeRules(follow_redirects=True)).awaitTermination()
+        stored.append("".join(sorted(row.source_key[-1] for row in outputs.collection.read(spark).collect())))
+    assert stored == ["a", "ab", "abc"]
+    assert read_jsonl(spark, outputs.jsonl).count() == read_csv(spark, outputs.csv).count() == 3
