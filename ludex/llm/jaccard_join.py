@@ -24,25 +24,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.llm.arrays import (
-    binary_column,
-    list_column,
-    ragged_bytes,
-    ragged_lists,
-    row_numbers,
-    run_borders,
-    scramble,
-    text_chunks,
-)
+from ludex.llm.arrays import list_column, ragged_lists, row_numbers, text_chunks
 from ludex.llm.clusters import classes_of, group_members, unite
 from ludex.llm.inverted_lists import InvertedLists
 from ludex.llm.shingles import shingle_sets
 from ludex.llm.tables import attach, attach_to_row, into_tiles, join_evenly, one_per_id, stored_result
+from ludex.llm.unshared_shingles import count_unshared_shingles
 from ludex.scratch import materialize
 from ludex.sources.tables import spread
 
-# A hash bucket holds as many shingles as this much text has.
-_BUCKET_TEXT_BYTES = 8 * 1024 * 1024
 # The most documents and shingles that one side of a tile is meant to hold.
 _PART_DOCUMENTS = 512
 _PART_SHINGLES = 500_000
@@ -76,17 +66,17 @@ def _join(docs: DataFrame, n_words: int, threshold: float) -> DataFrame:
     texts = spread(docs.select(F.col("doc_id").cast("long").alias("id"), "text").where(F.isnotnull("id")), "id")
 
     def join() -> DataFrame:
-        isolated = materialize(_isolated(texts, n_words, share))
-        others = attach(texts, materialize(texts.select("id").join(isolated, "id", "left_anti")), "id", "inner")
+        counted = materialize(count_unshared_shingles(texts, n_words))
+        may_link = (F.col("n_shingles") > 0) & _is_enough(F.col("n_shingles") - F.col("n_unshared"), share)
+        searched = attach(texts, counted.where(may_link).select("id"), "id", "inner")
         schema = "id long, n_shingles long, digest binary, shingles array<long>"
-        sets = materialize(others.mapInArrow(partial(_shingle, n_words), schema))
-        members = sets.where("n_shingles > 0").drop("shingles")
+        sets = materialize(searched.mapInArrow(partial(_shingle, n_words), schema))
+        members = sets.drop("shingles")
         classes = materialize(classes_of(members))
         distinct = materialize(sets.drop("digest").join(classes.drop("digest"), "id"))
         tiles = _tiles(distinct, share).groupBy("leader", "low_part", "high_part")
         links = materialize(tiles.applyInArrow(lambda tile: _search(share, tile), "id long, other long, n_links long"))
-        alone = isolated.union(sets.where("n_shingles = 0").select("id", "n_shingles"))
-        alone = alone.withColumns({"n_links": F.lit(0), "component_id": F.col("id")})
+        alone = counted.where(~may_link).selectExpr("id", "n_shingles", "0 as n_links", "id as component_id")
         return alone.unionByName(group_members(members, classes, links)).withColumnRenamed("id", "doc_id")
 
     return stored_result(docs.sparkSession, join)
@@ -96,72 +86,6 @@ def _is_enough(n_shared: Column, share: Fraction) -> Column:
     return n_shared * share.denominator >= F.col("n_shingles") * share.numerator
 
 
-def _isolated(texts: DataFrame, n_words: int, share: Fraction) -> DataFrame:
-    """``id, n_shingles`` of the documents that have too many shingles of their own to link with any other.
-
-    This is the only step that sees every shingle, so they travel packed and as short tags. A clash of
-    tags makes a shingle look shared, which may keep a document in the search but never takes one out.
-    """
-    n_buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_TEXT_BYTES
-    packed = "bucket long, id binary, n_shingles binary, value binary"
-    tags = texts.mapInArrow(partial(_deal_tags, n_words, n_buckets), packed)
-    counts = tags.groupBy("bucket").applyInArrow(lambda bucket: _count_unshared(n_buckets, bucket), packed)
-    totals = counts.groupBy("bucket").applyInArrow(_add_counts, "id long, n_shingles long, n_unshared long")
-    return totals.where(~_is_enough(F.col("n_shingles") - F.col("n_unshared"), share)).drop("n_unshared")
-
-
-def _pack(buckets: np.ndarray, ids: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with the ids, set sizes and values of its entries side by side."""
-    order, buckets = _sort_short_keys(buckets)
-    borders = run_borders(buckets)
-    columns = {"id": ids, "n_shingles": sizes.astype(np.uint32), "value": values.astype(np.uint32)}
-    packed = {name: binary_column(column[order], borders) for name, column in columns.items()}
-    return pa.record_batch({"bucket": buckets[borders[:-1]].astype(np.int64)} | packed)
-
-
-def _unpack(rows: pa.Table) -> list[np.ndarray]:
-    types = {"id": np.int64, "n_shingles": np.uint32, "value": np.uint32}
-    return [ragged_bytes(rows[name], dtype)[0] for name, dtype in types.items()]
-
-
-def _sort_short_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A stable order of 32-bit keys, and the keys in that order; several times faster than ``argsort``."""
-    numbered = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
-    numbered.sort()
-    return numbered.astype(np.uint32), (numbered >> 32).astype(np.uint32)
-
-
-def _deal_tags(n_words: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shingle that the chunk itself shows to be shared is sent only once, marked by a set size of zero."""
-    for chunk in text_chunks(batches):
-        shingles, offsets = shingle_sets(chunk["text"], n_words)
-        sizes = np.diff(offsets)
-        ids, sizes = np.repeat(chunk["id"].to_numpy(), sizes), np.repeat(sizes, sizes)
-        order, _ = _sort_short_keys(shingles.astype(np.uint32))
-        again = np.flatnonzero(np.diff(shingles[order]) == 0)
-        sizes[order[again]] = 0
-        shingles, ids, sizes = (np.delete(column, order[again + 1]) for column in (shingles, ids, sizes))
-        yield _pack((shingles >> 32) * n_buckets >> 32, ids, sizes, shingles)
-
-
-def _count_unshared(n_buckets: int, bucket: pa.Table) -> pa.Table:
-    ids, sizes, tags = _unpack(bucket)
-    order, tags = _sort_short_keys(tags)
-    again = np.flatnonzero(tags[1:] == tags[:-1])
-    is_unshared = sizes > 0
-    is_unshared[order[again]] = is_unshared[order[again + 1]] = False
-    ids, sizes = ids[is_unshared], sizes[is_unshared]
-    runs = run_borders(ids)
-    ids, sizes = ids[runs[:-1]], sizes[runs[:-1]]
-    return pa.table(_pack(scramble(ids.view(np.uint64)) % n_buckets, ids, sizes, np.diff(runs)))
-
-
-def _add_counts(bucket: pa.Table) -> pa.Table:
-    entries = pa.table([column.astype(np.int64) for column in _unpack(bucket)], ["id", "n_shingles", "count"])
-    totals = entries.group_by(["id", "n_shingles"], use_threads=False).aggregate([("count", "sum")])
-    return totals.rename_columns({"count_sum": "n_unshared"})
-
-
 def _shingle(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         shingles, offsets = shingle_sets(chunk["text"], n_words)

@@ -1,6 +1,7 @@
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ludex.llm import jaccard_join as module
-from ludex.llm import queries
+from ludex.llm import queries, unshared_shingles
 from ludex.llm.arrays import offsets_of
 from ludex.llm.inverted_lists import InvertedLists
 from ludex.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -63,6 +64,16 @@ def test_divide_skip_finds_every_set_with_enough_elements(n_elements, density):
             assert counts.tolist() == overlaps[found].tolist()
 
 
+def test_unshared_shingles_are_counted_across_buckets_for_ids_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(unshared_shingles, "_BUCKET_TEXT_BYTES", 50_000)
+    texts = crowded_texts() | {-(2**63): prose(7, 50), 2**63 - 1: prose(8, 50)}
+    sets = {doc_id: shingles(text, 3) for doc_id, text in texts.items()}
+    holders = Counter(chain.from_iterable(sets.values()))
+    expected = [(doc_id, len(own), sum(holders[shingle] == 1 for shingle in own)) for doc_id, own in sets.items()]
+    rows = corpus(spark, texts.items()).selectExpr("doc_id as id", "text")
+    assert tuples(unshared_shingles.count_unshared_shingles(rows, 3)) == in_order(expected)
+
+
 def test_the_join_equals_brute_force(spark):
     texts = crowded_texts()
     assert tuples(jaccard_join(corpus(spark, texts.items()))) == brute_force(texts, 5, 0.8)
@@ -70,7 +81,7 @@ def test_the_join_equals_brute_force(spark):
 
 def test_tiles_and_salts_lose_no_link(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(module, "_PART_DOCUMENTS", 7)
-    monkeypatch.setattr(module, "_BUCKET_TEXT_BYTES", 50_000)
+    monkeypatch.setattr(unshared_shingles, "_BUCKET_TEXT_BYTES", 50_000)
     texts = crowded_texts()
     assert tuples(jaccard_join(corpus(spark, texts.items()), 3, 0.9)) == brute_force(texts, 3, 0.9)
 
