@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MAX_ROUNDS = 100
+_MAX_ITERATIONS = 100
 _TOLERANCE = 1e-6
 # Imagined texts, divided among the labels by their shares, that keep every chance above zero.
 _SMOOTHING = 1.0
@@ -41,7 +41,7 @@ def fit_label_model(
     anchors = labelled * max(1.0, unlabelled.sum() / max(labelled.sum(), 1))
     # The first guess is the majority, with silence and single votes counting as clean.
     posteriors = 1 / (1 + np.exp(-4 * (votes @ np.where(says_toxic, 1.0, -1.0) - 1.5)))
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         weights = anchors + unlabelled[:, None] * np.column_stack([1 - posteriors, posteriors])
         shares = (weights.sum(axis=0) + 0.5) / (weights.sum() + 1)
         joint = _joint_chances(votes, weights, shares)

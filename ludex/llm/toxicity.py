@@ -143,14 +143,14 @@ def _score(model: ToxicityModel, text: Column) -> Column:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``text, label`` of at most ``max_examples`` ids; that bound is also the bound of the broadcast.
+    """``min_hash, text, label`` of at most ``max_examples`` ids; that bound is also the bound of the broadcast.
 
     Texts with one MinHash give one example, or every word of a much-copied toxic text would look toxic.
     """
     chosen = materialize(labels.select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    examples = texts.join(F.broadcast(chosen), "doc_id")
+    examples = texts.join(F.broadcast(chosen), "doc_id").drop("doc_id")
     signed = examples.mapInArrow(_add_min_hash, f"{examples.schema.toDDL()}, min_hash long")
-    return materialize(first_per_key(signed, ["min_hash"], ["doc_id"]).select("text", "label"))
+    return materialize(first_per_key(signed, ["min_hash"], ["label", "text"]))
 
 
 def _add_min_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,13 +180,14 @@ def _fit_classifier(examples: DataFrame, features: Features) -> tuple[np.ndarray
 
     No weight is negative, so adding abuse to a text cannot make it look cleaner.
     """
-    schema = StructType().add("features", VectorUDT()).add("chance", "double")
+    schema = StructType().add("features", VectorUDT()).add("chance", "double").add("min_hash", "long")
     vectors, n_examples = materialize_and_count(examples.mapInArrow(partial(_vectorize, features), schema))
     if not n_examples:
         return np.zeros(features.size), -np.inf
     chance = F.greatest(F.lit(1e-4), F.least(F.lit(1 - 1e-4), "chance"))
     both = F.stack(F.lit(2), F.lit(1.0), chance, F.lit(0.0), 1 - chance).alias("label", "weight")
-    weighted = vectors.select("features", both).coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+    # The bounded sample is summed in one fixed order, so that reruns give the same weights to the last bit.
+    weighted = vectors.repartition(1).sortWithinPartitions("min_hash").select("features", both)
     fitted = LogisticRegression(
         weightCol="weight",
         regParam=_PENALTY / n_examples,
@@ -204,4 +205,4 @@ def _vectorize(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterato
         sparse, size = np.zeros(len(chunk), np.int8), np.full(len(chunk), features.size, np.int32)
         parts = [sparse, size, list_column(places.astype(np.int32), offsets), list_column(values, offsets)]
         vectors = pa.StructArray.from_arrays(parts, ["type", "size", "indices", "values"])
-        yield pa.record_batch({"features": vectors, "chance": chunk["label"]})
+        yield pa.record_batch({"features": vectors, "chance": chunk["label"], "min_hash": chunk["min_hash"]})
