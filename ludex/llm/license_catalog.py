@@ -88,7 +88,11 @@ _FAMILIES = (
     ("CC-BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives", ["3.0", "4.0"]),
 )
 # A notice is one choice from each of these, with a name in the middle.
-_NOTICE_STARTS = (["", "This work is"], ["licensed under", "released under", "distributed under"], ["", "the", "a"])
+_NOTICE_STARTS = (
+    ["", "This project is", "This software is", "This work is"],
+    ["distributed under", "licensed under", "released under"],
+    ["", "a", "the"],
+)
 _NOTICE_ENDS = ["", "License"]
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from ludex.llm.arrays import binary_column, offsets_of, ragged_bytes
 
-_MAX_REMEMBERED_WORDS = 800_000
+_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_LENGTH = 800_000, 32
 _WORDS_PER_CALL = 64
 _PROBE = " It's  one\tTwo,\n\n3,4\r\n(five)\vsix.\fété... A.b "
 _BRACKETED = re.compile(r"[<\[][^\s.,]*[>\]]")
@@ -64,7 +64,7 @@ class WordTokenizer(TextTokenizer):
             array("I", [token.id for token in split(word)]).tobytes() if _is_plain(word) else next(others)
             for word in new_words
         ]
-        self._known.update(zip(new_words, new_codes))
+        self._known |= {word: code for word, code in zip(new_words, new_codes) if len(word) <= _MAX_REMEMBERED_LENGTH}
         return pc.replace_with_mask(codes, codes.is_null(), pa.array(new_codes, pa.binary()))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
