@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from ludex.llm.arrays import binary_column, offsets_of, ragged_bytes
 
-_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_LENGTH = 800_000, 32
+_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_LENGTH = 500_000, 32
 _WORDS_PER_CALL = 64
 _PROBE = " It's  one\tTwo,\n\n3,4\r\n(five)\vsix.\fété... A.b "
 _BRACKETED = re.compile(r"[<\[][^\s.,]*[>\]]")
