@@ -145,9 +145,10 @@ def test_a_backfill_adds_and_updates_what_the_newer_layouts_hold(spark, store_di
 def test_a_backfill_keeps_keys_survives_a_stop_and_changes_nothing_again(spark, awkward_dir, tmp_path, monkeypatch):
     pages, scope = stored_pages(spark, awkward_dir), crawl.CrawlScope.read(spark, awkward_dir)
     collection, target = Collection(f"{tmp_path}/collection"), f"{tmp_path}/catalog"
-    collection.insert(documents(spark, [document(1, crawl_id=999)]))
+    # One record of another crawl, which stays, and one that the pages of its crawl do not give.
+    collection.insert(documents(spark, [document(1, crawl_id=999), document(2, crawl_id=5)]))
     outputs = RecordOutputs(collection, f"{tmp_path}/refused")
-    catalog_plans.crawl_to_catalog(pages.where("page_id % 3 != 0"), scope, outputs, target, "june")
+    catalog_plans.crawl_to_catalog(pages, scope, outputs, target, "june")
     before = rows_of(read_catalog(spark, target))
     rules = crawl.ScrapeRules(selectors={"publisher": ["a.app_tag"], "developer": ["a.app_tag"]})
 
