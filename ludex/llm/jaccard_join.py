@@ -28,7 +28,15 @@ from ludex.llm.arrays import list_column, ragged_lists, row_numbers, text_chunks
 from ludex.llm.clusters import classes_of, group_members, unite
 from ludex.llm.inverted_lists import InvertedLists
 from ludex.llm.shingles import shingle_sets
-from ludex.llm.tables import attach, attach_to_row, into_tiles, join_evenly, one_per_id, stored_result
+from ludex.llm.tables import (
+    attach,
+    attach_to_row,
+    into_tiles,
+    join_evenly,
+    one_per_id,
+    stored_result,
+    use_small_batches,
+)
 from ludex.llm.unshared_shingles import count_unshared_shingles
 from ludex.scratch import materialize
 from ludex.sources.tables import spread
@@ -62,6 +70,7 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
 def _join(docs: DataFrame, n_words: int, threshold: float) -> DataFrame:
     if n_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
+    use_small_batches(docs.sparkSession)
     share = Fraction(threshold).limit_denominator(1_000_000)
     texts = spread(docs.select(F.col("doc_id").cast("long").alias("id"), "text").where(F.isnotnull("id")), "id")
 

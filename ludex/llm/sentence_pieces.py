@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ludex.llm.arrays import list_column, offsets_of, text_chunks
 from ludex.llm.merge_dropout import PieceModel
-from ludex.llm.tables import once_per_worker
+from ludex.llm.tables import once_per_worker, use_small_batches
 from ludex.sources.tables import spread
 
 # Merging keeps several numbers per character, and is fastest while they fit the processor's cache.
@@ -33,6 +33,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout must lie between 0 and 1.")
+    use_small_batches(docs.sparkSession)
     model = once_per_worker(docs.sparkSession, model_path, PieceModel)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     keyed = spread(texts, "doc_id").withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
@@ -45,6 +46,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     Null ids give a null text. Control ids stand for nothing, a null or foreign id for the model's
     unknown piece, and bytes that are not UTF-8 for U+FFFD. Other columns are ignored.
     """
+    use_small_batches(encoded.sparkSession)
     model = once_per_worker(encoded.sparkSession, model_path, PieceModel)
     rows = encoded.select(F.col("doc_id").cast("long"), "ids")
     decoded = rows.mapInArrow(partial(_decode, model), "doc_id long, text binary")

@@ -9,7 +9,7 @@ A window is a string of ``length`` bytes. All occurrences of a window have to me
    reaches ``length``, and the earliest of them is the one that stays.
 
 Equal passages are combined before the shuffle. A key that is still too large for a shard is cut
-again by longer anchors, in the end by whole windows, so a shard is bounded whatever the corpus holds.
+again by longer anchors, in the end by whole windows, so no number of copies can overfill a shard.
 Hashes only route: every decision compares the bytes themselves.
 """
 
@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from ludex.llm.anchors import anchor_runs
 from ludex.llm.arrays import binary_column, offsets_of, ragged_bytes, ranges, run_borders, text_chunks
 from ludex.llm.suffix_array import permuted_common_prefixes, suffix_array
-from ludex.llm.tables import attach, attach_to_row, join_evenly, one_per_id, stored_result, task_count
+from ludex.llm.tables import (
+    attach,
+    attach_to_row,
+    join_evenly,
+    one_per_id,
+    stored_result,
+    task_count,
+    use_small_batches,
+)
 from ludex.scratch import materialize, materialize_and_count
 from ludex.sources.tables import spread
 
@@ -62,6 +70,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     if length < 1:
         raise ValueError("A window needs at least one byte.")
+    use_small_batches(docs.sparkSession)
     docs = one_per_id(docs, "doc_id", "text")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).where(F.isnotnull("doc_id"))
     spans = stored_result(docs.sparkSession, partial(_find_spans, spread(texts, "doc_id"), length))

@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 
 from ludex.operators.skew import crowded_keys, fits_broadcast, look_up, salted_join
 from ludex.scratch import scratch_folder, scratch_scope
-from ludex.session import temporary_settings
+from ludex.session import temporary_settings, unless_chosen
 
 Model = TypeVar("Model")
 
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4_000_000)}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    A batch is buffered several times outside the heap. The setting stays, because results are lazy.
+    """
+    for name, value in unless_chosen(spark, _SMALL_BATCHES).items():
+        spark.conf.set(name, value)
 
 
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ludex.llm.arrays import binary_column, offsets_of, ragged_bytes, run_borders, text_chunks
 from ludex.llm.direct_codes import DirectCodes, encode
 from ludex.llm.files import SharedFolder, new_file_name, shared_folder, write_files
-from ludex.llm.tables import once_per_worker, task_count
+from ludex.llm.tables import once_per_worker, task_count, use_small_batches
 from ludex.llm.tokenizing import TextTokenizer, WordTokenizer
 from ludex.scratch import scratch_scope
 from ludex.sources.folders import publish
@@ -39,6 +39,7 @@ def write_tokens(docs: DataFrame, target: str, tokenizer_path: str, end_id: int,
     one in the order of their texts. No rows give an empty corpus. Other columns are ignored.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     tokenizer = once_per_worker(spark, tokenizer_path, WordTokenizer if by_word else TextTokenizer)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.nvl(F.col("text"), F.lit(""))).alias("text"))
     # The start of the text divides the rows of a repeated id, and keeps the sampled range borders short.

@@ -24,6 +24,7 @@ from ludex.llm.arrays import list_column, text_chunks
 from ludex.llm.label_model import LabelModel, fit_label_model
 from ludex.llm.shingles import shingle_sets
 from ludex.llm.stems import Words, mine_stems
+from ludex.llm.tables import use_small_batches
 from ludex.llm.voters import STANDARD_VOTERS, Pattern, Voter, cast_votes, mined_voters, stems_of
 from ludex.operators.skew import first_per_key
 from ludex.scratch import materialize, materialize_and_count, scratch_scope
@@ -117,6 +118,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``score_toxicity`` puts below ``threshold``."""
+    use_small_batches(docs.sparkSession)
     return docs.where(_score(model, _readable(F.col("text"))) < threshold)
 
 
@@ -125,6 +127,7 @@ def _readable(text: Column) -> Column:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     return spread(docs.select(F.col("doc_id").cast("long"), _readable(F.col("text")).alias("text")), "doc_id")
 
 
