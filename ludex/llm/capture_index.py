@@ -72,7 +72,8 @@ def look_up_urls(urls: DataFrame, folder: str, schema: str) -> DataFrame:
     keys = urls.select(url_key(F.col("url")).alias("key")).distinct()
     routed = keys.mapInArrow(partial(_route, shards), "shard long, key string")
     search = partial(_search, shared_folder(spark, f"{folder}/blocks"), shards)
-    entries = routed.repartition("shard").sortWithinPartitions("shard", "key").mapInArrow(search, "entry string")
+    by_shard = routed.repartitionById(max(len(listed), 1), F.col("shard").cast("int"))
+    entries = by_shard.sortWithinPartitions("shard", "key").mapInArrow(search, "entry string")
     return entries.select(F.inline(F.array(F.from_json("entry", schema))))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ludex.llm.arrays import CHUNK_BYTES
 from ludex.llm.capture_index import BLOCK_LINES, look_up_urls, write_index
 from ludex.llm.files import SharedFolder, new_file_name, shared_folder, write_files
-from ludex.llm.tables import attach, join_evenly
+from ludex.llm.tables import attach, join_evenly, task_count, use_small_batches
 from ludex.scratch import materialize, scratch_scope
 from ludex.sources.folders import publish
 
@@ -54,6 +54,7 @@ def write_archive(
     archive. Other columns are ignored.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     captured_at = (captured_at or datetime.now(UTC)).astimezone(UTC)
     payload = F.nvl(F.col("html"), F.lit("")).cast("binary")
     url = F.make_valid_utf8("url")
@@ -92,7 +93,8 @@ def read_captures(captures: DataFrame, archive: str) -> DataFrame:
     """
     folder = shared_folder(captures.sparkSession, f"{archive}/records")
     file, offset = F.col("record.file"), F.col("record.offset")
-    places = captures.select("record", "original").repartition(file, F.floor(offset / _READ_SPAN_BYTES))
+    span = F.floor(offset / _READ_SPAN_BYTES)
+    places = captures.select("record", "original").repartition(task_count(captures.sparkSession), file, span)
     read = partial(_read_records, folder)
     return places.sortWithinPartitions(file, offset).mapInArrow(read, from_arrow_schema(_READ))
 
