@@ -11,6 +11,7 @@ import sys
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -44,6 +45,25 @@ _NEXT_ARRAY = rf"(?:{_GAP}\[{_GAP}\])*+{_GAP}(?:\[{_GAP}(?=\{{)|\Z)"
 _FEED_START = re.compile(_NEXT_ARRAY)
 _FEED_JOINT = re.compile(rf"{_GAP}(?:,{_GAP}(?=\{{)|\]{_NEXT_ARRAY})")
 
+_CSV_COLUMNS = "records", "header", "places", "width", "record"
+
+
+class _Reading(NamedTuple):
+    """What one format makes of a record."""
+
+    malformed: Column
+    mistyped: Column
+    values: Mapping[str, Column]
+
+    def unless(self, condition: Column, other: "_Reading") -> "_Reading":
+        """This reading, but the ``other`` one for the rows that satisfy ``condition``."""
+
+        def choose(own: Column, others: Column) -> Column:
+            return F.when(condition, others).otherwise(own)
+
+        values = {name: choose(value, other.values[name]) for name, value in self.values.items()}
+        return _Reading(choose(self.malformed, other.malformed), choose(self.mistyped, other.mistyped), values)
+
 
 def read_dumps(spark: SparkSession, path: str, layout: str, crawl_id: int | None = None) -> DataFrame:
     """The records of the dumps of one layout and crawl at ``path``, a file, folder or pattern.
@@ -88,8 +108,17 @@ def split_jsonl_records(lines: DataFrame) -> DataFrame:
 
 
 def dump_records(files: DataFrame) -> DataFrame:
-    """The records of all files, each read by its layout. Files of other layouts are ignored."""
-    return jsonl_records(files).unionByName(csv_records(files)).unionByName(json_feed_records(files))
+    """The records of all files, each read by its layout, in one scan. Files of other layouts are ignored."""
+    # A file is empty to the readers of the other layouts, so each zipped entry holds one kind of record.
+    lines = F.split(_body_of(JSONL), "\n")
+    entries = F.arrays_zip(lines.alias("line"), _csv_data().alias("record"), _feed_pieces().alias("piece"))
+    rows = _numbered(_csv_tables(files.where(F.col("layout").isin(*LAYOUTS))), entries, "entry")
+    rows = rows.select("*", "entry.*").where(F.isnotnull("record") | F.isnotnull("piece") | _is_filled(F.col("line")))
+    is_csv = F.isnotnull("record")
+    rows = rows.withColumn("text", F.coalesce("record.text", "piece.text", "line"))
+    parsed = _with_members(rows, F.when(~is_csv & F.nvl(F.col("piece.whole"), F.lit(True)), F.col("text")))
+    judged = _with_status(parsed, _json_reading().unless(is_csv, _csv_reading()))
+    return _mark_unfinished(judged).drop("entry", "line", "members", *_CSV_COLUMNS)
 
 
 def jsonl_lines(files: DataFrame) -> DataFrame:
@@ -98,7 +127,11 @@ def jsonl_lines(files: DataFrame) -> DataFrame:
 
 
 def _non_blank(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("text").rlike(r"[^ \t\r]"))
+    return lines.where(_is_filled(F.col("text")))
+
+
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"[^ \t\r]")
 
 
 def jsonl_records(files: DataFrame) -> DataFrame:
@@ -111,50 +144,71 @@ def json_feed_records(files: DataFrame) -> DataFrame:
 
     A file that does not end properly gets one more row, ``unfinished``, with the text left over.
     """
-    split = F.arrow_udf(_split_feeds, "array<struct<text: string, whole: boolean>>")
-    pieces = _numbered(files.where(F.col("layout") == JSON_FEED), split("body"), "piece")
-    objects = pieces.withColumn("text", F.when(F.col("piece.whole"), F.col("piece.text")))
-    return (
-        typed_json(objects)
-        .withColumn("status", F.when(F.col("piece.whole"), F.col("status")).otherwise(UNFINISHED))
-        .withColumn("text", F.when(F.col("status") != OK, F.col("piece.text")))
-        .drop("piece")
-    )
+    pieces = _numbered(files.where(F.col("layout") == JSON_FEED), _feed_pieces(), "piece")
+    parsed = _with_members(pieces.withColumn("text", F.col("piece.text")), F.when(F.col("piece.whole"), F.col("text")))
+    return _mark_unfinished(_with_status(parsed, _json_reading())).drop("members")
 
 
 def typed_json(lines: DataFrame) -> DataFrame:
     """Read the column ``text`` as a record. Unknown keys are ignored; of a repeated key the last counts."""
+    return _with_status(_with_members(lines, F.col("text")), _json_reading()).drop("members")
+
+
+def csv_records(files: DataFrame) -> DataFrame:
+    """One row per record of the CSV files and CSV feeds. A feed's header and its repeats are skipped."""
+    records = _numbered(_csv_tables(files.where(F.col("layout").isin(CSV, CSV_FEED))), _csv_data(), "record")
+    return _with_status(records.withColumn("text", F.col("record.text")), _csv_reading()).drop(*_CSV_COLUMNS)
+
+
+def _body_of(*layouts: str) -> Column:
+    return F.when(F.col("layout").isin(*layouts), F.col("body")).otherwise("")
+
+
+def _feed_pieces() -> Column:
+    return F.arrow_udf(_split_feeds, "array<struct<text: string, whole: boolean>>")(_body_of(JSON_FEED))
+
+
+def _mark_unfinished(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("status", F.when(~F.col("piece.whole"), UNFINISHED).otherwise(F.col("status"))).drop("piece")
+
+
+def _with_members(rows: DataFrame, text: Column) -> DataFrame:
     shape = struct(**{STRING_MARK + name: TEXT for name in RECORD_FIELDS})
-    parsed = lines.select("*", computed_once(members=marked_object(F.col("text"), shape)))
+    return rows.select("*", computed_once(members=marked_object(text, shape)))
+
+
+def _json_reading() -> _Reading:
     raw = {name: F.col("members")[STRING_MARK + name] for name in RECORD_FIELDS}
     wrong_types = [
         ~json_type(value).isin("null", "number" if name in PRICE_FIELDS else "string") for name, value in raw.items()
     ]
     values = {name: as_number(value) if name in PRICE_FIELDS else as_text(value) for name, value in raw.items()}
-    return _with_status(parsed, F.col("members").isNull(), reduce(or_, wrong_types), values).drop("members")
+    return _Reading(F.col("members").isNull(), reduce(or_, wrong_types), values)
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """One row per record of the CSV files and CSV feeds. A feed's header and its repeats are skipped."""
-    is_feed = F.col("layout") == CSV_FEED
-    parsed = F.transform(F.regexp_extract_all("body", F.lit(_CSV_RECORD), 0), _csv_record)
-    header = F.when(is_feed, F.get("records", 0)["cells"]).otherwise(F.lit(list(CSV_FIELD_ORDER)))
+def _csv_tables(files: DataFrame) -> DataFrame:
+    """Add each file's CSV ``records``, its ``header`` with its ``width``, and the ``places`` of the twelve fields."""
+    parsed = F.transform(F.regexp_extract_all(_body_of(CSV, CSV_FEED), F.lit(_CSV_RECORD), 0), _csv_record)
+    header = F.when(F.col("layout") == CSV_FEED, F.get("records", 0)["cells"]).otherwise(F.lit(list(CSV_FIELD_ORDER)))
     places = F.transform(F.lit(list(RECORD_FIELDS)), lambda name: F.array_position("header", name).cast("int") - 1)
-    tables = (
-        files.where(F.col("layout").isin(CSV, CSV_FEED))
-        .select("*", computed_once(records=parsed))
+    return (
+        files.select("*", computed_once(records=parsed))
         .withColumn("header", header)
         .withColumns({"places": places, "width": F.array_size("header")})
     )
-    data = F.filter("records", lambda record: ~(is_feed & record["cells"].eqNullSafe(F.col("header"))))
-    records = _numbered(tables, data, "record").withColumn("text", F.col("record.text"))
 
+
+def _csv_data() -> Column:
+    is_feed = F.col("layout") == CSV_FEED
+    return F.filter("records", lambda record: ~(is_feed & record["cells"].eqNullSafe(F.col("header"))))
+
+
+def _csv_reading() -> _Reading:
     cells = F.col("record.cells")
     raw = {name: empty_to_null(F.get(cells, F.col("places")[index])) for index, name in enumerate(RECORD_FIELDS)}
-    malformed = ~F.array_size(cells).eqNullSafe(F.col("width"))
     mistyped = reduce(or_, [~raw[name].rlike(_DECIMAL) for name in PRICE_FIELDS])
     values = {name: value.try_cast("double") if name in PRICE_FIELDS else value for name, value in raw.items()}
-    return _with_status(records, malformed, mistyped, values).drop("records", "header", "places", "width", "record")
+    return _Reading(~F.array_size(cells).eqNullSafe(F.col("width")), mistyped, values)
 
 
 def _csv_record(text: Column) -> Column:
@@ -176,10 +230,10 @@ def _numbered(files: DataFrame, items: Column, name: str) -> DataFrame:
     return exploded.withColumn("position", F.col("position") + 1)
 
 
-def _with_status(rows: DataFrame, malformed: Column, mistyped: Column, values: Mapping[str, Column]) -> DataFrame:
-    status = F.when(malformed, MALFORMED).when(mistyped, MISTYPED).otherwise(OK)
+def _with_status(rows: DataFrame, reading: _Reading) -> DataFrame:
+    status = F.when(reading.malformed, MALFORMED).when(reading.mistyped, MISTYPED).otherwise(OK)
     is_ok = F.col("status") == OK
-    fields = {name: F.when(is_ok, value) for name, value in values.items()}
+    fields = {name: F.when(is_ok, value) for name, value in reading.values.items()}
     return rows.select("*", computed_once(status=status)).withColumns({"text": F.when(~is_ok, F.col("text")), **fields})
 
 

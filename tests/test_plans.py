@@ -69,8 +69,9 @@ def test_a_lookup_in_a_ledger_is_pushed_down_to_crawls_and_slots(spark, tmp_path
     assert sorted(found.collect()) == [(1, 5), (1, 9)]
 
 
-def test_dumps_are_read_without_a_shuffle(spark, store_dir, plan_of):
-    assert "Exchange" not in plan_of(dump_records(read_table(spark, store_dir, "dump_files")))
+def test_dumps_are_read_in_one_scan_without_a_shuffle(spark, store_dir, plan_of):
+    plan = plan_of(dump_records(read_table(spark, store_dir, "dump_files")))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
 def test_reports_do_not_read_descriptions_they_do_not_need(spark, store_dir, plan_of):
