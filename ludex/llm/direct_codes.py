@@ -20,8 +20,10 @@ Layout, little-endian, with every part filled up to a multiple of eight bytes:
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from ludex.llm.arrays import offsets_of
+from ludex.llm.files import StoredArray
 
 _FIRST_BITS, _FURTHER_BITS = 8, 4
 _BLOCK_WORDS = 4
@@ -57,51 +59,49 @@ def _fill_up(values: np.ndarray, multiple: int) -> np.ndarray:
 class _Level(NamedTuple):
     size: int
     width: int
-    chunks: np.ndarray
-    # Both are empty on the last level.
-    bitmap: np.ndarray
-    directory: np.ndarray
+    chunks: StoredArray
+    # Both have an entry per block, and are empty on the last level.
+    bitmap: StoredArray
+    directory: StoredArray
 
     def all_chunks(self) -> np.ndarray:
-        if self.width == _FIRST_BITS:
-            return self.chunks
-        return np.column_stack([self.chunks & 15, self.chunks >> 4]).ravel()[: self.size]
+        packed = self.chunks.read()
+        return packed if self.width == _FIRST_BITS else np.column_stack([packed & 15, packed >> 4]).ravel()[: self.size]
 
     def chunks_at(self, places: np.ndarray) -> np.ndarray:
-        return self.chunks[places] if self.width == _FIRST_BITS else self.chunks[places >> 1] >> 4 * (places & 1) & 15
-
-    def continues(self, places: np.ndarray) -> np.ndarray:
-        return self.bitmap[places >> 6] >> (places & 63).astype(np.uint64) & 1 == 1
+        if self.width == _FIRST_BITS:
+            return self.chunks.take(places)
+        return self.chunks.take(places >> 1) >> 4 * (places & 1) & 15
 
-    def rank(self, places: np.ndarray) -> np.ndarray:
-        """The set bits before each place: those of earlier blocks, of earlier words in its block, and of its word."""
-        words = places >> 6
-        blocks, earlier_words = np.divmod(words, _BLOCK_WORDS)
-        per_word = np.bitwise_count(self.bitmap.reshape(-1, _BLOCK_WORDS)[blocks])
-        in_block = per_word.sum(axis=1, dtype=np.int64, where=np.arange(_BLOCK_WORDS) < earlier_words[:, None])
-        in_word = np.bitwise_count(self.bitmap[words] & (np.uint64(1) << (places & 63).astype(np.uint64)) - 1)
-        return self.directory[blocks] + in_block + in_word
+    def follow(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each entry continues, and its rank: the set bits of earlier blocks, earlier words and its word."""
+        blocks, words, bits = places // _BLOCK_BITS, places % _BLOCK_BITS >> 6, (places & 63).astype(np.uint64)
+        fetched = self.bitmap.take(blocks)
+        own_words = fetched[np.arange(len(places)), words]
+        in_block = np.bitwise_count(fetched).sum(axis=1, dtype=np.int64, where=np.arange(_BLOCK_WORDS) < words[:, None])
+        in_word = np.bitwise_count(own_words & (np.uint64(1) << bits) - 1)
+        return own_words >> bits & 1 == 1, self.directory.take(blocks) + in_block + in_word
 
 
 class DirectCodes:
-    """A view of what ``encode`` wrote. It copies nothing, so on a mapped file it touches only the bytes it needs."""
+    """A view of what ``encode`` wrote at ``offset`` in a file. It reads only the pages that it needs."""
 
-    def __init__(self, buffer: bytes | memoryview) -> None:
-        self._buffer, self._read = buffer, 0
-        n_symbols, n_levels = self._next_part("<u4", 2).tolist()
-        sizes = self._next_part("<u4", n_levels).tolist()
+    def __init__(self, file: pa.NativeFile, offset: int = 0) -> None:
+        self._file, self._next_offset = file, offset
+        n_symbols, n_levels = self._next_part("<u4", 2).read().tolist()
+        sizes = self._next_part("<u4", n_levels).read().tolist()
         self._symbols = self._next_part("<u4", n_symbols)
         self._levels = []
         for number, size in enumerate(sizes):
             width = _FURTHER_BITS if number else _FIRST_BITS
             n_blocks = -(-size // _BLOCK_BITS) if number + 1 < n_levels else 0
             chunks = self._next_part("u1", -(-size * width // 8))
-            bitmap, directory = self._next_part("<u8", n_blocks * _BLOCK_WORDS), self._next_part("<u4", n_blocks)
+            bitmap, directory = self._next_part(f"({_BLOCK_WORDS},)<u8", n_blocks), self._next_part("<u4", n_blocks)
             self._levels.append(_Level(size, width, chunks, bitmap, directory))
 
-    def _next_part(self, dtype: str, count: int) -> np.ndarray:
-        part = np.frombuffer(self._buffer, dtype, count, self._read)
-        self._read += part.nbytes + -part.nbytes % 8
+    def _next_part(self, dtype: str, count: int) -> StoredArray:
+        part = StoredArray(self._file, self._next_offset, dtype, count)
+        self._next_offset += part.n_bytes + -part.n_bytes % 8
         return part
 
     def take(self, positions: np.ndarray) -> np.ndarray:
@@ -110,16 +110,16 @@ class DirectCodes:
         places, shift = np.asarray(positions, np.int64), 0
         for level in self._levels:
             ranks[unfinished] |= level.chunks_at(places).astype(np.int64) << shift
-            if len(level.bitmap):
-                continues = level.continues(places)
-                unfinished, places, shift = unfinished[continues], level.rank(places[continues]), shift + level.width
-        return self._symbols[ranks]
+            if level.bitmap.size:
+                continues, next_places = level.follow(places)
+                unfinished, places, shift = unfinished[continues], next_places[continues], shift + level.width
+        return self._symbols.take(ranks)
 
     def to_numpy(self) -> np.ndarray:
         """All ids. Read in sequence, the levels line up without any rank being computed."""
         ranks = np.zeros(0, np.uint32)
         for level in reversed(self._levels):
             higher, ranks = ranks, level.all_chunks().astype(np.uint32)
-            continues = np.unpackbits(level.bitmap.view(np.uint8), bitorder="little").view(bool)
+            continues = np.unpackbits(level.bitmap.read().view(np.uint8), bitorder="little").view(bool)
             ranks[np.flatnonzero(continues)] |= higher << level.width
-        return self._symbols[ranks]
+        return self._symbols.read()[ranks]

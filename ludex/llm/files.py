@@ -2,17 +2,22 @@
 
 import uuid
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.llm.arrays import run_borders
 from ludex.scratch import materialize
 from ludex.sources import folders
 
+_PAGE_BYTES = 4096
+
 
 class SharedFolder(NamedTuple):
     """A folder as tasks see it: through Arrow's local, HDFS or object-store file system."""
@@ -30,6 +35,30 @@ class SharedFolder(NamedTuple):
         return file_system.open_input_file(f"{path}/{name}")
 
 
+class StoredArray:
+    """``size`` entries of one type that lie in a file from ``offset`` on. Nothing is read until it is asked for."""
+
+    def __init__(self, file: pa.NativeFile, offset: int, dtype: str, size: int) -> None:
+        self._file, self._offset, self._dtype = file, offset, np.dtype(dtype)
+        self.size, self.n_bytes = size, size * self._dtype.itemsize
+
+    def read(self) -> np.ndarray:
+        """All entries."""
+        return self._read_range(0, self.size)
+
+    def take(self, places: np.ndarray) -> np.ndarray:
+        """The entries at ``places``. Only their pages are read, neighbouring ones together."""
+        per_page = _PAGE_BYTES // self._dtype.itemsize
+        pages, page_numbers = np.unique(places // per_page, return_inverse=True)
+        runs = pairwise(run_borders(pages - np.arange(len(pages))))
+        fetched = [self._read_range(pages[first] * per_page, (pages[end - 1] + 1) * per_page) for first, end in runs]
+        return np.concatenate([np.empty(0, self._dtype), *fetched])[page_numbers * per_page + places % per_page]
+
+    def _read_range(self, start: int, end: int) -> np.ndarray:
+        n_bytes, offset = (min(end, self.size) - start) * self._dtype.itemsize, start * self._dtype.itemsize
+        return np.frombuffer(self._file.read_at(n_bytes, self._offset + offset), self._dtype)
+
+
 def shared_folder(spark: SparkSession, path: str) -> SharedFolder:
     """The folder that Spark means by ``path``."""
     return SharedFolder(folders.to_uri(spark, path))

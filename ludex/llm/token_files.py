@@ -25,6 +25,7 @@ from ludex.scratch import scratch_scope
 from ludex.sources.folders import publish
 
 _SEGMENT_TEXT_BYTES = 4 * 1024 * 1024
+_DOCUMENT_ROW_BYTES = 3 * 8
 _FILES = "file string, n_segments long, n_documents long, n_tokens long"
 _MANIFEST = f"{_FILES}, start long"
 
@@ -69,9 +70,10 @@ def read_tokens(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def tokens_at(positions: DataFrame, corpus: str) -> DataFrame:
-    """``position, token_id`` for each distinct ``position`` that lies in the corpus. No other token is decoded.
+    """``position, token_id`` for each distinct ``position`` that lies in the corpus.
 
-    Only the manifest is broadcast. It has one short row per task that wrote the corpus.
+    No other token is decoded, and only the few pages that hold a token's chunks are read. Only the
+    manifest is broadcast. It has one short row per task that wrote the corpus.
     """
     spark = positions.sparkSession
     files = _manifest(spark, corpus).toArrow().sort_by("start").to_pydict()
@@ -110,9 +112,9 @@ def _segment_table(file: pa.NativeFile, n_segments: int) -> np.ndarray:
 
 def _read_segment(file: pa.NativeFile, entry: np.ndarray) -> tuple[np.ndarray, DirectCodes]:
     offset, length, n_documents, _ = entry.tolist()
-    segment = memoryview(file.read_at(length, offset))
+    segment = file.read_at(length, offset)
     documents = np.frombuffer(segment, "<i8", 3 * n_documents).reshape(-1, 3)
-    return documents, DirectCodes(segment[documents.nbytes :])
+    return documents, DirectCodes(pa.BufferReader(segment), documents.nbytes)
 
 
 def _read_files(folder: SharedFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +137,8 @@ def _pick(folder: SharedFolder, manifest: Broadcast, batches: Iterator[pa.Record
             with folder.open(files["file"][number]) as file:
                 table = _segment_table(file, files["n_segments"][number])
                 for segment, in_segment in _split_at(offsets_of(table[:, 3]), in_file):
-                    found.append(_read_segment(file, table[segment])[1].take(in_segment))
+                    offset, _, n_documents, _ = table[segment].tolist()
+                    found.append(DirectCodes(file, offset + n_documents * _DOCUMENT_ROW_BYTES).take(in_segment))
         yield batch.append_column("token_id", pa.array(np.concatenate(found), pa.int64()))
 
 

@@ -1,5 +1,6 @@
 import zlib
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +46,19 @@ def word_tokenizer():
 def test_codes_give_every_id_in_sequence_and_by_position(n_ids, n_symbols):
     rng = np.random.default_rng(n_ids)
     ids, positions = rng.integers(0, n_symbols, n_ids).astype(np.uint32) * 3, rng.permutation(n_ids)
-    codes = DirectCodes(encode(ids))
+    codes = DirectCodes(pa.BufferReader(encode(ids)))
     assert np.array_equal(codes.to_numpy(), ids) and np.array_equal(codes.take(positions), ids[positions])
 
 
+def test_one_id_is_read_from_a_few_pages_of_a_large_segment():
+    ids = np.random.default_rng(0).integers(0, 49_000, 2_000_000).astype(np.uint32)
+    stored = b"8 before" + encode(ids)
+    for position in (0, 1_234_567, len(ids) - 1):
+        file = Mock(wraps=pa.BufferReader(stored))
+        assert DirectCodes(file, offset=8).take([position]).tolist() == [ids[position]]
+        assert sum(call.args[0] for call in file.read_at.call_args_list) < len(stored) / 100
+
+
 def test_frequent_ids_take_little_room():
     ids = 49_000 - np.random.default_rng(0).zipf(1.3, 500_000).clip(max=49_000).astype(np.uint32)
     assert len(encode(ids)) < 1.5 * len(ids)
