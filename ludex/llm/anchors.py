@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ludex.llm.arrays import eight_bytes, run_borders
+from ludex.llm.arrays import eight_bytes, ranges, run_borders
 
 # Windows are hashed in slabs that stay in the processor's cache.
 _SLAB_WINDOWS = 1 << 15
@@ -25,6 +25,13 @@ class AnchorRuns(NamedTuple):
     # Whether the anchor occurs at several places of the run itself.
     recurs: np.ndarray
 
+    def split(self, max_windows: int) -> "AnchorRuns":
+        """The same windows in runs of at most ``max_windows``, which keep the ``recurs`` of the whole run."""
+        n_parts = -((self.start - self.end) // max_windows)
+        parts = AnchorRuns(*(np.repeat(column, n_parts) for column in self))
+        starts = parts.start + ranges(np.zeros_like(n_parts), n_parts) * max_windows
+        return parts._replace(start=starts, end=np.minimum(starts + max_windows, parts.end))
+
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int) -> AnchorRuns:
     """Divide all windows of ``window`` bytes in a ragged array of texts into runs."""

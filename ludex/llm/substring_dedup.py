@@ -40,6 +40,8 @@ from ludex.sources.tables import spread
 # A shard is closed once it has this many bytes, and no key adds more than the second number to it.
 _SHARD_BYTES = 256 * 1024
 _MAX_KEY_BYTES = 2 * 1024 * 1024
+# No anchor divides periodic text, such as a long rule of dashes. Cut to this many windows, its passages are equal.
+_MAX_CUT_WINDOWS = 1024
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -151,7 +153,7 @@ def _combine_equal(passages: DataFrame) -> DataFrame:
 def _cut_by_anchors(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _SHARD_BYTES):
         data, offsets = ragged_bytes(chunk["text"])
-        runs = anchor_runs(data, offsets, length, anchor_length)
+        runs = anchor_runs(data, offsets, length, anchor_length).split(_MAX_CUT_WINDOWS)
         sizes = runs.end - runs.start + length - 1
         starts = (chunk["start"].to_numpy()[runs.row] + runs.start).astype(np.int32)
         cut = pa.record_batch({"key": runs.anchor, "doc_id": chunk["doc_id"].take(runs.row), "start": starts})

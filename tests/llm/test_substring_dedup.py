@@ -86,6 +86,18 @@ def test_oversized_keys_are_cut_again_without_loss(spark, as_if_huge, monkeypatc
     assert found_spans(spark, texts, 100) == brute_force(texts, 100)
 
 
+def test_periodic_text_of_any_lengths_cannot_overfill_a_shard(spark, monkeypatch):
+    def small_suffix_array(data):
+        assert len(data) < 100_000
+        return suffix_array(data)
+
+    monkeypatch.setattr(module, "_MAX_KEY_BYTES", 50_000)
+    monkeypatch.setattr(module, "suffix_array", small_suffix_array)
+    rules = [f"{prose(seed, 5)} {'-' * (3000 + 211 * seed)} {prose(-seed - 1, 5)}" for seed in range(30)]
+    texts = dict(enumerate([*rules, "-" * 400_000, "-=+" * 100_000]))
+    assert found_spans(spark, texts, 100) == brute_force(texts, 100)
+
+
 def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     passage = prose(1, 40)
     rows = [(1, f"{passage}é"), (1, f"{passage}é"), (2, f"x{passage}èy"), (3, passage), (None, passage), (4, None)]
