@@ -51,7 +51,7 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def list_column(values: np.ndarray, offsets: np.ndarray, is_null: pa.Array | None = None) -> pa.Array:
+def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray, is_null: pa.Array | None = None) -> pa.Array:
     """The rows of a ragged array as lists."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values, mask=is_null)
 

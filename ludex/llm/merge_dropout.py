@@ -8,8 +8,9 @@ No piece spans two characters that are never neighbours in the vocabulary, so a
 with independent agendas. Short words are processed side by side, one candidate of each per step.
 """
 
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,9 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from ludex.llm.arrays import binary_column, offsets_of, ragged_bytes, scramble, scramble_one
+from ludex.llm.arrays import list_column, offsets_of, run_borders, scramble, scramble_one
 
 _SPACE_MARK = "▁"
+# Merging keeps several numbers per character, so it takes about this many characters at a time, in whole words.
+_SLAB_CHARS = 256 * 1024
 # Words are processed in classes up to these lengths; a longer one has a heap of its own.
 _WORD_LENGTHS = (1, 2, 3, 4, 6, 8, 10, 12, 16, 24, 64, 255)
 # A candidate is one number that sorts as the agenda does: the piece's rank, the place in the word, the piece.
@@ -62,12 +65,15 @@ class PieceModel:
 
     def _index_pairs(self, ids: dict[str, int], ranks: list[int]) -> None:
         """List the pairs of symbols that merge, and the pairs of characters that are neighbours in some piece."""
-        pairs = {pair: _NO_CANDIDATE for piece in ids for pair in pairwise(piece)}
-        for piece, number in ids.items():
-            pairs |= {(piece[:at], piece[at:]): ranks[number] << _RANK_SHIFT | number for at in range(1, len(piece))}
+        neighbours = ((*pair, _NO_CANDIDATE) for piece in ids for pair in pairwise(piece))
+        merges = (
+            (piece[:at], piece[at:], ranks[number] << _RANK_SHIFT | number)
+            for piece, number in ids.items()
+            for at in range(1, len(piece))
+        )
         self._candidate_of = {
             ids[left] * self._n_symbols + ids[right]: candidate
-            for (left, right), candidate in pairs.items()
+            for left, right, candidate in chain(neighbours, merges)
             if left in ids and right in ids
         }
         self._pairs = pd.Index(list(self._candidate_of))
@@ -75,9 +81,31 @@ class PieceModel:
 
     def encode(self, texts: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts`` as a ragged array. A text's 64-bit key decides which of its merges are skipped."""
-        framed = [f" {text}." if text else "." for text in texts]
-        offsets = offsets_of([len(text) for text in framed])
-        points = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)
+        cut = [(row, *part) for row, text in enumerate(texts) for part in self._parts(text and f" {text}")]
+        rows, starts, parts = zip(*cut)
+        rows = np.array(rows)
+        part_keys = keys[rows] + (np.array(starts, np.uint64) << _PIECE_BITS)
+        slabs = pairwise(run_borders(offsets_of([len(part) for part in parts])[:-1] // _SLAB_CHARS))
+        encoded = [self._encode_parts(parts[first:end], part_keys[first:end], dropout) for first, end in slabs]
+        ids, sizes = map(np.concatenate, zip(*encoded))
+        return ids, offsets_of(sizes)[run_borders(rows)]
+
+    def _parts(self, text: str) -> Iterator[tuple[int, str]]:
+        """Cut a text between words into at least one part, each with its start. No merge crosses such a cut."""
+        start, end = 0, _SLAB_CHARS
+        while end < len(text):
+            left, right = self._symbol_of.item(ord(text[end - 1])), self._symbol_of.item(ord(text[end]))
+            if left * self._n_symbols + right in self._candidate_of:
+                end += 1
+            else:
+                yield start, text[start:end]
+                start, end = end, end + _SLAB_CHARS
+        yield start, text[start:]
+
+    def _encode_parts(self, parts: Sequence[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``parts``, and how many each has. A full stop holds the place of each part's end symbol."""
+        offsets = offsets_of([len(part) + 1 for part in parts])
+        points = np.frombuffer(".".join([*parts, ""]).encode("utf-32-le"), np.uint32)
         symbols = self._symbol_of[points]
         symbols[offsets[1:] - 1] = self._end
         self._merge(symbols, offsets, keys, skip_below=int(dropout * 2**63))
@@ -88,13 +116,12 @@ class PieceModel:
         n_ids[symbols == self._foreign] = np.searchsorted([0, 0x80, 0x800, 0x10000], foreign, "right")
         ids = np.repeat(symbols, n_ids)
         ids[ids == self._foreign] = self._byte_ids[np.frombuffer(foreign.tobytes().decode("utf-32-le").encode(), "u1")]
-        return ids, np.append(0, np.cumsum(n_ids)[symbols == self._end])
+        return ids, np.diff(np.cumsum(n_ids)[symbols == self._end], prepend=0)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The UTF-8 bytes that a ragged array of ids stands for."""
-        ids = np.where((0 <= ids) & (ids < len(self._surfaces)), ids, self._unknown_id)
-        data, piece_offsets = ragged_bytes(self._surfaces.take(ids))
-        texts = binary_column(data, piece_offsets[offsets])
+        pieces = self._surfaces.take(np.where((0 <= ids) & (ids < len(self._surfaces)), ids, self._unknown_id))
+        texts = pc.binary_join(list_column(pieces, offsets), b"")
         return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
 
     def _find_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

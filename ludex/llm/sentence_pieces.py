@@ -14,7 +14,7 @@ from ludex.llm.merge_dropout import PieceModel
 from ludex.llm.tables import once_per_worker, use_small_batches
 from ludex.sources.tables import spread
 
-# Merging keeps several numbers per character, and is fastest while they fit the processor's cache.
+# This much text is held at a time as Python strings, as ids and decoded again.
 _CHUNK_BYTES = 512 * 1024
 
 

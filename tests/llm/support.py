@@ -1,7 +1,8 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,6 +55,16 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=repr)
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and numpy hold at once for ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def groups_of(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, tuple[int, int]]:
     """Each id's number of links and the smallest id that it can reach."""
     partners = {node: set() for node in ids}

@@ -1,5 +1,6 @@
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -7,11 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from ludex.llm import queries
+from ludex.llm import merge_dropout, queries
 from ludex.llm.arrays import scramble_one
 from ludex.llm.merge_dropout import PieceModel
 from ludex.llm.sentence_pieces import decode_pieces, encode_pieces
-from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, tuples
+from tests.llm.support import ODD_TEXTS, corpus, in_order, peak_bytes, prose, tuples
 from tests.support import table_rows
 
 pytestmark = pytest.mark.usefixtures("tokenizer_files")
@@ -75,6 +76,19 @@ def test_dropout_equals_brute_force_and_decodes(model, library, texts, key, drop
     assert [library.decode(row) for row in rows] == texts
 
 
+@settings(deadline=None, max_examples=50)
+@given(TEXTS, st.integers(0, 2**64 - 1), st.integers(1, 40))
+def test_the_ids_do_not_depend_on_where_slabs_end(model, texts, key, slab_chars):
+    in_one_slab = encode(model, texts, key, 0.3)
+    with patch.object(merge_dropout, "_SLAB_CHARS", slab_chars):
+        assert encode(model, texts, key, 0.3) == in_one_slab
+
+
+def test_a_very_long_text_needs_only_a_few_times_its_size(model):
+    text = prose(1, 20_000) * 50
+    assert peak_bytes(lambda: model.encode([text], np.zeros(1, np.uint64), 0.1)) < 8 * len(text)
+
+
 def test_odd_rows_come_back_whole(spark, path, library):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 200_000), "ab" * 30_000]), (None, "no id"), (3, "one")]
     encoded = encode_pieces(corpus(spark, rows), path)
