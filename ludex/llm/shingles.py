@@ -11,6 +11,8 @@ _SPACE = ord(" ")
 _FOLD = bytes.maketrans(f"{ascii_uppercase}\t\n\v\f\r".encode(), f"{ascii_lowercase}     ".encode())
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ODD_FACTOR = 0x9E3779B97F4A7C15
+# Hashing keeps a dozen numbers per word, so it takes about this many bytes at a time, in whole words.
+_SLAB_BYTES = 128 * 1024
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +36,20 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = ragged_bytes(texts)
-    folded = np.frombuffer(np.insert(data, offsets[1:], _SPACE).tobytes().translate(_FOLD), np.uint8)
+    folded = np.insert(data, offsets[1:], _SPACE).tobytes().translate(_FOLD)
+    text_starts = offsets + np.arange(len(offsets))
+    slabs, word_offsets, first = [np.empty(0, np.uint64)], np.zeros_like(offsets), 0
+    while first < len(folded):
+        end = folded.find(_SPACE, first + _SLAB_BYTES) + 1 or len(folded)
+        hashes, starts = _hash_slab(np.frombuffer(folded, np.uint8, end - first, first))
+        slabs.append(hashes)
+        word_offsets += np.searchsorted(starts, text_starts - first)
+        first = end
+    return np.concatenate(slabs), word_offsets
+
+
+def _hash_slab(folded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the start of each word in bytes that end with a space."""
     starts, ends = np.flatnonzero(np.diff(folded != _SPACE, prepend=False)).reshape(-1, 2).T
 
     # A word's hash is the sum over its pieces of eight bytes, each hashed with its distance from the end.
@@ -44,7 +59,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     left = np.repeat(ends, n_pieces) - places
     pieces = eight_bytes(folded)[places] & _LOW_BYTES[np.minimum(left, 8)]
     sums = np.cumsum(scramble(scramble(pieces) + left.view(np.uint64)))[first_pieces[1:] - 1]
-    return np.diff(sums, prepend=np.uint64(0)), np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return np.diff(sums, prepend=np.uint64(0)), starts
 
 
 def _distinct(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

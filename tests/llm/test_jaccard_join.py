@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import chain, combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,14 @@ def test_hashed_shingles_overlap_as_the_words_do(texts, n_words):
     assert [len({*a} & {*b}) for a, b in combinations(hashed, 2)] == [len(a & b) for a, b in combinations(plain, 2)]
 
 
+@given(st.lists(st.none() | st.text("abAB \t\n\x00é", max_size=40)), st.integers(1, 20))
+def test_shingles_do_not_depend_on_where_slabs_end(texts, slab_bytes):
+    texts = pa.array(texts, pa.string())
+    in_one_slab = shingle_sets(texts, 3)
+    with patch("ludex.llm.shingles._SLAB_BYTES", slab_bytes):
+        assert all(map(np.array_equal, shingle_sets(texts, 3), in_one_slab))
+
+
 @pytest.mark.parametrize("n_elements, density", [(12, 0.5), (600, 0.9), (3000, 0.98)])
 def test_divide_skip_finds_every_set_with_enough_elements(n_elements, density):
     rng = np.random.default_rng(n_elements)
