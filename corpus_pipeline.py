@@ -16,9 +16,8 @@ from ludex.llm.mixing import mix
 from ludex.llm.queries import MIX_RECIPE, PIECE_MODEL, TOXICITY_THRESHOLD, tokenizer_path, toxicity_model
 from ludex.llm.sentence_pieces import encode_pieces
 from ludex.llm.substring_dedup import remove_repeats
-from ludex.llm.tables import stored_result
 from ludex.llm.toxicity import drop_toxic
-from ludex.scratch import materialize
+from ludex.scratch import materialize, stored_result
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from ludex.llm.arrays import list_column, matrix
 from ludex.llm.clusters import group_members, unite
-from ludex.llm.tables import attach, into_tiles, is_finite_vector, one_per_id, stored_result
-from ludex.scratch import materialize
+from ludex.llm.tables import attach, into_tiles, is_finite_vector, one_per_id
+from ludex.scratch import materialize, stored_result
 
 _KEY_BITS = 48
 _MIN_PREFIX_BITS = 8

@@ -28,17 +28,10 @@ from ludex.llm.arrays import list_column, ragged_lists, row_numbers, text_chunks
 from ludex.llm.clusters import classes_of, group_members, unite
 from ludex.llm.inverted_lists import InvertedLists
 from ludex.llm.shingles import shingle_sets
-from ludex.llm.tables import (
-    attach,
-    attach_to_row,
-    into_tiles,
-    join_evenly,
-    one_per_id,
-    stored_result,
-    use_small_batches,
-)
+from ludex.llm.tables import attach, attach_to_row, into_tiles, join_evenly, one_per_id
 from ludex.llm.unshared_shingles import count_unshared_shingles
-from ludex.scratch import materialize
+from ludex.scratch import materialize, stored_result
+from ludex.session import use_small_batches
 from ludex.sources.tables import spread
 
 # The most documents and shingles that one side of a tile is meant to hold.

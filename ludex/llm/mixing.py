@@ -15,9 +15,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.llm.tables import attach, attach_to_row, stored_result
+from ludex.llm.tables import attach, attach_to_row
 from ludex.operators.ordering import with_row_number
-from ludex.scratch import materialize, materialize_and_count
+from ludex.scratch import materialize, materialize_and_count, stored_result
 
 _DRAW_BITS = 60
 _BUCKET_BITS = 12

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ludex.llm.arrays import list_column, offsets_of, text_chunks
 from ludex.llm.merge_dropout import PieceModel
-from ludex.llm.tables import once_per_worker, use_small_batches
+from ludex.llm.tables import once_per_worker
+from ludex.session import use_small_batches
 from ludex.sources.tables import spread
 
 # This much text is held at a time as Python strings, as ids and decoded again.

@@ -25,16 +25,9 @@ from pyspark.sql import functions as F
 from ludex.llm.anchors import anchor_runs
 from ludex.llm.arrays import binary_column, offsets_of, ragged_bytes, ranges, run_borders, text_chunks
 from ludex.llm.suffix_array import permuted_common_prefixes, suffix_array
-from ludex.llm.tables import (
-    attach,
-    attach_to_row,
-    join_evenly,
-    one_per_id,
-    stored_result,
-    task_count,
-    use_small_batches,
-)
-from ludex.scratch import materialize, materialize_and_count
+from ludex.llm.tables import attach, attach_to_row, join_evenly, one_per_id, task_count
+from ludex.scratch import materialize, materialize_and_count, stored_result
+from ludex.session import use_small_batches
 from ludex.sources.tables import spread
 
 # A shard is closed once it has this many bytes, and no key adds more than the second number to it.

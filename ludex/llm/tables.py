@@ -7,35 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators.skew import crowded_keys, fits_broadcast, look_up, salted_join
-from ludex.scratch import scratch_folder, scratch_scope
-from ludex.session import temporary_settings, unless_chosen
 
 Model = TypeVar("Model")
 
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4_000_000)}
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size itself.
-
-    A batch is buffered several times outside the heap. The setting stays, because results are lazy.
-    """
-    for name, value in unless_chosen(spark, _SMALL_BATCHES).items():
-        spark.conf.set(name, value)
-
-
-def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Run a job of several steps and keep only its result, as a table in the shared folder.
-
-    The shuffle files of a step go as soon as its table is written, and the tables when the job ends.
-    """
-    path = scratch_folder(spark, "result")
-    with scratch_scope(spark), temporary_settings(spark, _DROP_FINISHED_SHUFFLES):
-        result = compute()
-        result.write.parquet(path)
-    return spark.read.schema(result.schema).parquet(path)
-
 
 def task_count(spark: SparkSession) -> int:
     """The partitions for a step that costs far more than its shuffle suggests; named, they are not coalesced."""

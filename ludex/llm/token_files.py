@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from ludex.llm.arrays import binary_column, offsets_of, ragged_bytes, run_borders, text_chunks
 from ludex.llm.direct_codes import DirectCodes, encode
 from ludex.llm.files import SharedFolder, new_file_name, shared_folder, write_files
-from ludex.llm.tables import once_per_worker, task_count, use_small_batches
+from ludex.llm.tables import once_per_worker, task_count
 from ludex.llm.tokenizing import TextTokenizer, WordTokenizer
 from ludex.scratch import scratch_scope
+from ludex.session import use_small_batches
 from ludex.sources.folders import publish
 
 _SEGMENT_TEXT_BYTES = 4 * 1024 * 1024

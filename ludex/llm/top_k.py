@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ludex.llm.arrays import matrix
-from ludex.llm.tables import is_finite_vector, one_per_id, stored_result
+from ludex.llm.tables import is_finite_vector, one_per_id
 from ludex.operators.ordering import top_per_key
-from ludex.scratch import materialize
+from ludex.scratch import materialize, stored_result
 
 _BIN_BITS = 8
 _BINS = 1 << _BIN_BITS

@@ -24,10 +24,10 @@ from ludex.llm.arrays import list_column, text_chunks
 from ludex.llm.label_model import LabelModel, fit_label_model
 from ludex.llm.shingles import shingle_sets
 from ludex.llm.stems import Words, mine_stems
-from ludex.llm.tables import use_small_batches
 from ludex.llm.voters import STANDARD_VOTERS, Pattern, Voter, cast_votes, mined_voters, stems_of
 from ludex.operators.skew import first_per_key
 from ludex.scratch import materialize, materialize_and_count, scratch_scope
+from ludex.session import use_small_batches
 from ludex.sources.tables import spread
 
 # The counts of the distinct ballots are collected, so their number, 2 ** voters at most, must stay small.

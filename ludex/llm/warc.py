@@ -20,8 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ludex.llm.arrays import CHUNK_BYTES
 from ludex.llm.capture_index import BLOCK_LINES, look_up_urls, write_index
 from ludex.llm.files import SharedFolder, new_file_name, shared_folder, write_files
-from ludex.llm.tables import attach, join_evenly, task_count, use_small_batches
+from ludex.llm.tables import attach, join_evenly, task_count
 from ludex.scratch import materialize, scratch_scope
+from ludex.session import use_small_batches
 from ludex.sources.folders import publish
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

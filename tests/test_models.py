@@ -193,6 +193,35 @@ def test_the_highest_quality_is_the_exact_result(spark, store_dir, monkeypatch):
     assert share_of_best(similarity.similar_titles(records(spark, store_dir), quality=1), store_dir) == pytest.approx(1)
 
 
+def prose(n_titles: int) -> list[np.ndarray]:
+    """Word numbers, made up for the tests, with the falling frequencies of a language."""
+    generator, chances = np.random.default_rng(7), 1 / np.arange(1, 301)
+    return [generator.choice(300, generator.integers(1, 40), p=chances / chances.sum()) for _ in range(n_titles)]
+
+
+def test_more_blocks_add_neither_shuffled_vectors_nor_candidates(spark, monkeypatch, capsys):
+    texts = [set(text.tolist()) for text in prose(400)]
+    rows = [(number, [(word, len(text) ** -0.5) for word in text]) for number, text in enumerate(texts)]
+    vectors = spark.createDataFrame(rows, "id long, terms array<struct<word: long, weight: double>>")
+    monkeypatch.setattr(similarity, "_BLOCK_TITLES", 40)
+    candidates = similarity._search(vectors, vectors, 5)
+    per_title = Counter(row.id for row in candidates.collect())
+    assert len(per_title) == 400 and max(per_title.values()) <= 20
+    candidates.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_neighbours_and_their_ties_do_not_depend_on_the_blocks(spark, tmp_path, monkeypatch):
+    texts = [" ".join(f"word{word}" for word in text) for text in prose(900)]
+    titles = [document(number, description=text) for number, text in enumerate(texts + texts[:20] * 8)]
+    write_table(tmp_path / "game_records.parquet", "game_records", titles)
+    in_one_block = rows_of(similarity.similar_titles(records(spark, str(tmp_path)), quality=1))
+    monkeypatch.setattr(similarity, "_BLOCK_TITLES", 150)
+    in_many = similarity.similar_titles(records(spark, str(tmp_path)), quality=1)
+    assert share_of_best(in_many, str(tmp_path)) == pytest.approx(1)
+    assert_same_rows(in_many, in_one_block)
+
+
 def test_decoys_that_hold_the_heaviest_words_do_not_hide_the_true_neighbours(spark, tmp_path):
     shared, texts = " ".join(f"all{number}" for number in range(300)), []
     for title in range(20):
