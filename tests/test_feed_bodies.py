@@ -3,8 +3,11 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-from ludex.sources.record_files import _pack_bodies
+from ludex.schemas import RECORD_FIELDS
+from ludex.sources.record_files import _pack_bodies, export_csv_feed, export_json_feed
 
 
 def test_one_emoji_does_not_multiply_the_memory_of_a_feed_file():
@@ -18,3 +21,17 @@ def test_one_emoji_does_not_multiply_the_memory_of_a_feed_file():
         tracemalloc.stop()
     assert packed.to_pylist() == [{"crawl_id": 1, "body": f"[{','.join(entries)}]"}]
     assert peak < 3 * packed.nbytes
+
+
+@pytest.mark.parametrize("export", [export_csv_feed, export_json_feed])
+def test_records_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, export):
+    def count_records(layout, max_characters, batches):
+        for batch in batches:
+            yield pa.record_batch({"crawl_id": [1], "body": [str(batch.num_rows)]})
+
+    monkeypatch.setattr("ludex.sources.record_files._pack_bodies", count_records)
+    fields = dict.fromkeys(RECORD_FIELDS, F.lit("")) | {"description": F.repeat(F.lit("x"), 100_000)}
+    records = spark.newSession().range(200, numPartitions=1).withColumns({"crawl_id": F.lit(1), **fields})
+    export(records, str(tmp_path))
+    sizes = [int(path.read_text()) for path in tmp_path.rglob("part-*")]
+    assert sum(sizes) == 200 and max(sizes) <= 50
