@@ -1,5 +1,7 @@
 """What the extraction holds in memory at a time. The pages here are made up for the tests."""
 
+import tracemalloc
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -36,3 +38,15 @@ def test_a_batch_size_that_the_session_chose_stays(spark):
     session.conf.set(BATCH_BYTES, "1000")
     extract(session.range(1).select(F.lit("<p>x").alias("html")), [], {"text": Field("p")})
     assert session.conf.get(BATCH_BYTES) == "1000"
+
+
+def test_a_long_page_is_scanned_to_its_end_in_less_memory_than_its_text():
+    html = "<p>first</p><table>" + "<td>12</td>" * 20_000 + "</table><p>1 < 2 <"
+    tracemalloc.start()
+    try:
+        records = PageScanner([Field("p")]).scan(html)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert records == [[["first", "1 < 2 <"]]]
+    assert peak < len(html)
