upsert_catalog: load the newest crawl first

Symptom: Merging 208,664 records read 4,650,711 rows, 22 times the input.
Evidence: Each crawl rewrote its titles in all four tables, only for the next to supersede them. Key validation reread 1,123,956 of those rows and compaction 788,705.
Fix: Crawls are still loaded one at a time, but by their last scraped_at, newest first. Older crawls then mostly move first_seen_at and add the titles that newer ones lack.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 1051 s, shuffle 2.92 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.86 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 212 -> 180 MB; at 6 GB of input CPU 3112 -> 2296 s, shuffle 19.85 -> 13.90 GB, spill 0.00 -> 0.00 GB, read 27.25 -> 22.51 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1171 -> 934 s, shuffle 2.91 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.85 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 212 -> 180 MB.

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ludex.functions.keys import stable_key
 from ludex.operators.cleaning import DEFAULT_RULES, CleaningRules
@@ -91,10 +92,20 @@ def upsert_crawls(records: DataFrame, catalog: CurrentCatalog) -> None:
     """Load the records one crawl at a time; every finished load leaves a valid catalog.
 
     One pass first sorts them into a folder per crawl, so that no load rescans the other crawls.
+    The newest crawl goes first. Older ones then mostly move ``first_seen_at``, so values that a later
+    crawl supersedes are not written to the four tables, checked and merged away again.
     """
     spark = records.sparkSession
     with scratch_scope(spark):
         folder = scratch_folder(spark, "crawls")
         records.write.partitionBy("crawl_id").parquet(folder)
-        for crawl in folders.list_names(spark, folder):
+        for crawl in _newest_first(spark, folder, records.schema):
             catalog.load(spark.read.schema(records.schema).option("basePath", folder).parquet(f"{folder}/{crawl}"))
+
+
+def _newest_first(spark: SparkSession, folder: str, schema: StructType) -> list[str]:
+    """The names of the crawls' folders by their last ``scraped_at``, since ids need not follow time."""
+    crawls = spark.read.schema(schema).parquet(folder).groupBy("crawl_id").agg(F.max("scraped_at").alias("ended_at"))
+    ordered = crawls.coalesce(1).orderBy(F.desc("ended_at"), F.col("crawl_id").cast("string")).select("crawl_id")
+    places = {f"crawl_id={crawl.crawl_id}": place for place, crawl in enumerate(ordered.collect())}
+    return sorted(folders.list_names(spark, folder), key=lambda name: places.get(name, len(places)))

@@ -13,7 +13,7 @@ from ludex.operators.constraints import KeyViolation, foreign_key_violations, pr
 from ludex.operators.soundness import sound_games
 from ludex.operators.tables import split_tables
 from ludex.plans.maintenance import GrowingCatalog, repair_tables
-from ludex.plans.upsert import CurrentCatalog
+from ludex.plans.upsert import CurrentCatalog, upsert_crawls
 from ludex.queries.inputs import records
 from ludex.schemas import CATALOG_TABLES, LONG, struct
 from ludex.sources.catalog import publish_catalog
@@ -124,6 +124,40 @@ def test_upserts_keep_keys_and_survive_stops_repeats_and_late_records(spark, tmp
     assert sorted(row.reason for row in catalog.set_aside().collect()) == ["no_developer", "no_source_key"]
 
 
+def test_upserting_crawls_stores_no_values_that_a_later_crawl_supersedes(spark, tmp_path):
+    days = {1: 10, 2: 20, 3: 5}
+    rows = [
+        document(crawl, crawl_id=crawl, source_key="moss", scraped_at=datetime(2024, 1, day), name=f"Day {day}")
+        for crawl, day in days.items()
+    ]
+    catalog = CurrentCatalog(spark, str(tmp_path))
+    upsert_crawls(documents(spark, rows), catalog)
+    (title,) = catalog.read().collect()
+    assert (title.name, title.first_seen_at.day, title.last_seen_at.day) == ("Day 20", 5, 20)
+    assert [row.name for row in spark.read.parquet(f"{tmp_path}/tables/*/games").collect()] == ["Day 20"]
+
+
+def test_upserting_odd_and_overlapping_crawls_equals_loading_them_by_id(spark, tmp_path):
+    def sighting(number, title, day, **changes):
+        return document(number, source_key=title, scraped_at=day and datetime(2024, 1, day), **changes)
+
+    crawls = {
+        1: [sighting(1, "moss", 9, name=None), *[sighting(2, "fern", 3)] * 2, *[sighting(3, None, 4)] * 2],
+        2: [sighting(4, "moss", 2), sighting(0, "fern", 3), sighting(5, "", 20), sighting(6, "ivy", 8, developer=None)],
+        3: [sighting(7, "moss", None), sighting(8, "reed", None)],
+        None: [sighting(9, "", 25, description="")],
+    }
+    loads = [[row | {"crawl_id": crawl} for row in rows] for crawl, rows in crawls.items()]
+    by_id, catalog = (CurrentCatalog(spark, str(tmp_path / name)) for name in ("by_id", "catalog"))
+    for rows in loads:
+        by_id.load(documents(spark, rows))
+    upsert_crawls(documents(spark, []), catalog)
+    upsert_crawls(documents(spark, [row for rows in loads for row in rows]), catalog)
+    assert catalog.read().count() == 4
+    assert_same_rows(catalog.read(), by_id.read())
+    assert_same_rows(catalog.set_aside(), by_id.set_aside())
+
+
 def test_keyed_tables_merge_only_the_versions_since_the_last_whole_one(spark, tmp_path):
     schemas = {"rows": struct(id=LONG, value=LONG)}
     tables = KeyedTables(spark, str(tmp_path / "all"), schemas, ["id"], looked_up=["rows"], max_change_ratio=1.5)
