@@ -63,10 +63,13 @@ class CurrentCatalog:
         self._set_aside.append_absent(materialize(rejected(records.withColumn("reason", reason))))
 
     def _merge(self, records: DataFrame) -> None:
-        """Write the titles that change. Of the stored catalog only their rows of the sources table are read."""
+        """Write the titles that change. Of the stored catalog only the sources table is read."""
         keys = {key: stable_key(F.lit(prefix), F.col("source_key")) for key, prefix in _KEY_PREFIXES.items()}
-        known = self._tables.read(SOURCES_TABLE, only=records.withColumns(keys)).select(
-            "source_key", _recency().alias("known"), F.col("first_seen_at").alias("known_since")
+        # A title's span only ever widens, so its versions can be merged in the shuffle that the join needs anyway.
+        known = (
+            self._tables.read_unmerged(SOURCES_TABLE, covering=records.withColumns(keys))
+            .groupBy("source_key")
+            .agg(F.max(_recency()).alias("known"), F.min("first_seen_at").alias("known_since"))
         )
         compared = current_titles(records, self._rules).join(known, "source_key", "left")
         is_newer = F.col("known").isNull() | (_recency() > F.col("known"))

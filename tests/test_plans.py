@@ -10,7 +10,7 @@ from ludex.plans.crawl import CrawlScope, open_requests, scrape
 from ludex.queries import reports
 from ludex.reports.quality import crawl_funnel
 from ludex.sources.dumps import dump_records
-from ludex.sources.lookups import Ledger, WantedKeys
+from ludex.sources.lookups import Ledger, WantedKeys, worth_looking_up
 from ludex.sources.tables import read_table, spread
 
 
@@ -69,6 +69,11 @@ def test_a_lookup_in_a_ledger_is_pushed_down_to_crawls_and_slots(spark, tmp_path
     assert sorted(found.collect()) == [(1, 5), (1, 9)]
 
 
+def test_a_batch_of_unknown_size_still_looks_up_its_keys(spark):
+    batch = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long, name string")
+    assert worth_looking_up(batch.select("id"), stored_bytes=1)
+
+
 def test_dumps_are_read_in_one_scan_without_a_shuffle(spark, store_dir, plan_of):
     plan = plan_of(dump_records(read_table(spark, store_dir, "dump_files")))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan

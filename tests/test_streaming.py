@@ -1,5 +1,6 @@
 """Streams store each result once, even when a batch comes again after a stop."""
 
+from datetime import datetime
 from itertools import count
 
 import pytest
@@ -7,16 +8,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ludex.plans.crawl import CrawlScope, ScrapeRules
+from ludex.plans.upsert import CurrentCatalog
 from ludex.queries import streams, streams_sql
 from ludex.queries.links_sql import FILTER_ALLOWED_DOMAINS, FILTER_ROBOTS_RULES
 from ludex.schemas import INPUT_TABLES
+from ludex.sources.lookups import WantedKeys
 from ludex.sources.outputs import RecordOutputs
 from ludex.sources.record_files import read_csv, read_jsonl
 from ludex.streaming import replay
 from ludex.streaming.crawl import known_requests, stream_records
+from ludex.streaming.documents import stream_catalog
 from ludex.streaming.runner import Inbox
 from tests.expected_results import EXPECTED
-from tests.support import Stopped, assert_same_rows, pick, rows_of, run_sql, write_table
+from tests.support import Stopped, assert_same_rows, document, pick, rows_of, run_sql, write_table
 
 FOLLOWABLE = f"SELECT * FROM ({FILTER_ALLOWED_DOMAINS}) SEMI JOIN ({FILTER_ROBOTS_RULES}) USING (row_id)"
 ORDER_FREE_STREAMS = [
@@ -126,3 +130,29 @@ def test_a_record_is_stored_in_the_batch_that_closes_its_chain_of_redirects(spar
         stored.append("".join(sorted(row.source_key[-1] for row in outputs.collection.read(spark).collect())))
     assert stored == ["a", "ab", "abc"]
     assert read_jsonl(spark, outputs.jsonl).count() == read_csv(spark, outputs.csv).count() == 3
+
+
+def test_only_a_batch_smaller_than_the_known_titles_is_read_again_for_its_keys(spark, tmp_path, monkeypatch):
+    def sighting(number, day, **changes):
+        return document(number, source_key="moss", scraped_at=day and datetime(2024, 1, day)) | changes
+
+    def wanted_keys(rows, keys):
+        lookups.append(WantedKeys(rows, keys))
+        return lookups[-1]
+
+    lookups, others = [], [document(number) for number in range(100, 1100)]
+    monkeypatch.setattr("ludex.sources.keyed_tables.WantedKeys", wanted_keys)
+    deliveries = [
+        [sighting(1, None)],
+        [sighting(2, 10), *[sighting(3, 20, name=None)] * 2, sighting(4, 30, source_key=None), *others],
+        [sighting(5, 15), sighting(6, 5)],
+    ]
+    catalog, inbox = CurrentCatalog(spark, f"{tmp_path}/catalog"), Inbox(f"{tmp_path}/inbox", f"{tmp_path}/progress")
+    for number, rows in enumerate(deliveries):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "game_records", rows)
+        stream_catalog(spark, inbox, catalog).awaitTermination()
+    titles = {title.source_key: title for title in catalog.read().collect()}
+    assert len(titles) == len(others) + 1
+    assert (titles["moss"].name, titles["moss"].first_seen_at.day, titles["moss"].last_seen_at.day) == (None, 5, 20)
+    assert [row.reason for row in catalog.set_aside().collect()] == ["no_source_key"]
+    assert [lookup.n_rows for lookup in lookups] == [2]
