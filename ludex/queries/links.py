@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ludex.operators import redirects
-from ludex.operators.links import REQUEST_KEY, AllowedDomains, RobotsRules, first_sightings
+from ludex.operators.links import REQUEST_KEY, AllowedDomains, RobotsRules, first_distinct_sightings
 from ludex.queries.inputs import listing_links
 from ludex.sources.tables import read_table
 
@@ -30,8 +30,8 @@ def filter_robots_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """One request per crawl and canonical address, with the listing values of its first sighting."""
     values = ("name", "release_date", "original_price_text", "final_price_text")
-    links = listing_links(spark, data_dir).select(*REQUEST_KEY, "seen_at", "row_id", *values).distinct()
-    firsts = first_sightings(links, ["seen_at", "row_id"])
+    links = listing_links(spark, data_dir).select(*REQUEST_KEY, "seen_at", "row_id", *values)
+    firsts = first_distinct_sightings(links, ["seen_at", "row_id"])
     return firsts.select(*REQUEST_KEY, "row_id", *values, "n_sightings")
 
 

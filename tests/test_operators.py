@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludex.operators.components import connected_components
+from ludex.operators.links import first_distinct_sightings, first_sightings
 from ludex.operators.ordering import OrderedGroups, exact_quantiles, highest, lowest, total, with_row_number
 from ludex.operators.routing import seed_urls
 from ludex.operators.skew import crowded_keys, fits_broadcast, key_slot, salted_join
@@ -95,3 +96,21 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     for node, component in connected_components(spark.createDataFrame(edges, "a int, b int")).collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == [list(part) for part in parts]
+
+
+@pytest.mark.parametrize("n_hot", [0, 40])
+def test_equal_sightings_count_once_with_or_without_a_crowded_address(spark, as_if_huge, n_hot):
+    rows = [
+        *[(1, "moss", 5, 1, None)] * 2,
+        (1, "moss", 5, 2, "Tied"),
+        (2, "moss", 7, 3, "Same id"),
+        (2, "moss", 6, 3, "Same id, other values"),
+        *[(1, None, 1, 4, "")] * 2,
+        (None, "", 3, 5, "No crawl"),
+        *[(None, "", None, None, None)] * 2,
+        *[(1, key, 9 - n % 4, 100 + n, f"Hot {n}") for key in ("hot", None) for n in range(n_hot)] * 2,
+    ]
+    links = spark.createDataFrame(rows, "crawl_id long, source_key string, seen_at int, row_id long, name string")
+    order = ["seen_at", "row_id"]
+    assert_same_rows(first_distinct_sightings(links, order), first_sightings(links.distinct(), order))
+    assert first_distinct_sightings(links.limit(0), order).isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from ludex.operators.cleaning import catalog_rows
 from ludex.plans.crawl import CrawlScope, open_requests, scrape
-from ludex.queries import reports
+from ludex.queries import links, reports
 from ludex.reports.quality import crawl_funnel
 from ludex.sources.dumps import dump_records
 from ludex.sources.lookups import Ledger, WantedKeys, worth_looking_up
@@ -74,6 +74,16 @@ def test_a_batch_of_unknown_size_still_looks_up_its_keys(spark):
     assert worth_looking_up(batch.select("id"), stored_bytes=1)
 
 
+def test_links_are_deduplicated_in_one_shuffle_and_one_sort(spark, awkward_dir, plan_of):
+    plan = plan_of(links.dedup_links(spark, awkward_dir))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_a_crowded_address_is_spread_over_tasks_before_it_is_grouped(spark, awkward_dir, as_if_huge, plan_of):
+    plan = plan_of(links.dedup_links(spark, awkward_dir))
+    assert re.search(r"Exchange hashpartitioning\((?=.*source_key)(?=.*row_id)", plan)
+
+
 def test_dumps_are_read_in_one_scan_without_a_shuffle(spark, store_dir, plan_of):
     plan = plan_of(dump_records(read_table(spark, store_dir, "dump_files")))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
